@@ -1,0 +1,7 @@
+SELECT table_name, CASE layer
+    WHEN 'barriers' THEN (SELECT count(*) FROM barriers)
+    WHEN 'basins' THEN (SELECT count(*) FROM basins)
+    WHEN 'river_network' THEN (SELECT count(*) FROM river_network)
+    WHEN 'reaches' THEN (SELECT count(*) FROM reaches)
+END AS row_count
+FROM (${layer_tables})

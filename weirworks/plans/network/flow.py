@@ -7,7 +7,7 @@ from weirworks.functions.values import amount, positive, weighted_mean
 from weirworks.operators.drainage import accumulate_upstream, downstream_totals, trace_downstream
 from weirworks.operators.joins import lookup
 from weirworks.plans.dams.impact import mean_scores
-from weirworks.plans.network.topology import as_links, one_each, river_links
+from weirworks.sources.links import as_links, one_each, river_links
 from weirworks.sources.tables import read_dams, read_reaches, read_table
 from weirworks.storage import materialize
 

@@ -9,9 +9,9 @@ from weirworks.functions.values import amount, positive
 from weirworks.operators.drainage import accumulate_upstream, trace_downstream
 from weirworks.operators.joins import lookup
 from weirworks.plans.network.flow import cut_where, dammed_reaches
-from weirworks.plans.network.topology import river_links
 from weirworks.plans.spatial.planned import on_nearest_reach
 from weirworks.session import concurrently
+from weirworks.sources.links import river_links
 from weirworks.sources.tables import read_dams, read_table
 from weirworks.storage import materialize
 

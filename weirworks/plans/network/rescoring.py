@@ -20,10 +20,10 @@ from weirworks.operators.frames import small_frame, union_labelled
 from weirworks.operators.joins import lookup
 from weirworks.operators.regression import least_squares
 from weirworks.plans.network.flow import regulation_pct
-from weirworks.plans.network.topology import as_links
 from weirworks.plans.rivers.reaches import FREE_FLOWING_CSI
 from weirworks.plans.spatial.planned import on_nearest_reach
 from weirworks.session import concurrently
+from weirworks.sources.links import as_links
 from weirworks.sources.parquet import write_parquet
 from weirworks.sources.tables import read_dams, read_reaches, read_table
 from weirworks.storage import materialize, output_folder

@@ -1,6 +1,6 @@
 """The shape of the river network itself: broken links, outlets, catchments and stream order."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirworks.functions.values import amount
@@ -8,27 +8,9 @@ from weirworks.operators.drainage import accumulate_upstream, loop_members, trac
 from weirworks.operators.frames import union_all
 from weirworks.operators.joins import lookup
 from weirworks.operators.stream_order import strahler_orders
+from weirworks.sources.links import as_links, one_each, river_links
 from weirworks.sources.tables import read_table
 
-# The `next_down` of a reach or basin that flows into the sea.
-MOUTH = 0
-
-
-def as_links(rows: DataFrame, node_id: str, **columns: Column) -> DataFrame:
-    """Reaches or basins in the form that the drainage operators take, with the named extra columns."""
-    target = F.nullif("next_down", F.lit(MOUTH)).alias("target")
-    return rows.select(F.col(node_id).alias("node"), target, *(value.alias(name) for name, value in columns.items()))
-
-
-def river_links(spark: SparkSession, data_dir: str, **columns: Column) -> DataFrame:
-    """The river network `as_links`."""
-    return as_links(read_table(spark, data_dir, "river_network"), "hyriv_id", **columns)
-
-
-def one_each() -> Column:
-    """A term whose sum counts nodes."""
-    return F.lit(1).cast("bigint")
-
 
 def network_link_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the reaches whose downstream link is missing, names no reach, or leads back to them in a loop."""
