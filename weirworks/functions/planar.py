@@ -1,88 +1,75 @@
-"""Distances, crossings and areas as Spark expressions. A segment is a struct of x1, y1, x2 and y2 in degrees."""
+"""Distances, crossings and areas as Spark expressions.
+
+The functions take the names of columns. A segment or an edge is a struct of x1, y1, x2 and y2 in degrees. The
+formulas are SQL text, which reads like the mathematics and reaches the JVM in one call instead of hundreds.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from weirworks.functions.geometry import ENDS
-from weirworks.functions.values import clamp
 
 EARTH_RADIUS_M = 6_371_008.8
-METRES_PER_DEGREE = 111_195.0
+METRES_PER_DEGREE = 111_195
 
 # How near to a border, in degrees, still counts as on it.
 BORDER_TOLERANCE = 1e-9
 
 
-def ends(segment: Column) -> tuple[Column, ...]:
-    """The coordinates x1, y1, x2 and y2 of a segment."""
-    return tuple(segment[name] for name in ENDS)
-
-
-def metres_to_segment(lon: Column, lat: Column, segment: Column) -> Column:
+def metres_to_segment(lon: str, lat: str, segment: str) -> Column:
     """The distance from a position to a segment, in a flat map centred on that position."""
-    x1, y1, x2, y2 = ends(segment)
-    squeeze = F.cos(F.radians(lat))
-    squared = _squared_distance_from_origin((x1 - lon) * squeeze, y1 - lat, (x2 - x1) * squeeze, y2 - y1)
-    return F.sqrt(squared) * METRES_PER_DEGREE
-
-
-def ranges_meet(a1: Column, a2: Column, b1: Column, b2: Column) -> Column:
-    """Whether two ranges come within the border tolerance: a cheap first test that spares most exact ones."""
-    starts_before_end = F.least(a1, a2) <= F.greatest(b1, b2) + BORDER_TOLERANCE
-    return starts_before_end & (F.least(b1, b2) <= F.greatest(a1, a2) + BORDER_TOLERANCE)
+    return F.expr(f"{METRES_PER_DEGREE} * sqrt({_squared_distance(lon, lat, segment, f'cos(radians({lat}))')})")
 
 
-def point_touches(x: Column, y: Column, edge: Column) -> Column:
-    """Whether a point lies on an edge, within the border tolerance."""
-    x1, y1, x2, y2 = ends(edge)
-    is_close = _squared_distance_from_origin(x1 - x, y1 - y, x2 - x1, y2 - y1) <= BORDER_TOLERANCE**2
-    return ranges_meet(y, y, y1, y2) & ranges_meet(x, x, x1, x2) & is_close
+def boxes_meet(one: str, other: str) -> Column:
+    """Whether the boxes around two segments come within the border tolerance: a cheap test to try first."""
+    return F.expr(
+        " AND ".join(
+            f"least({a}.{axis}1, {a}.{axis}2) <= greatest({b}.{axis}1, {b}.{axis}2) + {BORDER_TOLERANCE}"
+            for axis in "yx"
+            for a, b in ((one, other), (other, one))
+        )
+    )
 
 
-def segment_touches(segment: Column, edge: Column) -> Column:
-    """Whether a segment crosses an edge or comes within the border tolerance of it."""
-    ax, ay, bx, by = ends(segment)
-    cx, cy, dx, dy = ends(edge)
-    crosses = (_side(segment, cx, cy) * _side(segment, dx, dy) < 0) & (_side(edge, ax, ay) * _side(edge, bx, by) < 0)
-    end_on_edge = point_touches(ax, ay, edge) | point_touches(bx, by, edge)
-    corner_on_segment = point_touches(cx, cy, segment) | point_touches(dx, dy, segment)
-    return ranges_meet(ay, by, cy, dy) & ranges_meet(ax, bx, cx, dx) & (crosses | end_on_edge | corner_on_segment)
+def segments_touch(one: str, other: str) -> Column:
+    """Whether two segments cross or come within the border tolerance. Either may be a single point."""
+    both_ways = ((one, other), (other, one))
+    ends = [(f"{a}.x{end}", f"{a}.y{end}", b) for a, b in both_ways for end in (1, 2)]
+    sides = [_side(*end) for end in ends]
+    gaps = ", ".join(_squared_distance(*end) for end in ends)
+    crosses = f"{sides[0]} * {sides[1]} < 0 AND {sides[2]} * {sides[3]} < 0"
+    return F.expr(f"({crosses}) OR least({gaps}) <= {BORDER_TOLERANCE**2}")
 
 
-def ring_encloses(edges: Column, x: Column, y: Column) -> Column:
-    """Whether a point is inside a closed ring: a ray to the east then crosses an odd number of its edges."""
+def ray_crosses(x: str, y: str, edge: str) -> Column:
+    """Whether a ray to the east crosses an edge. From inside a ring it crosses an odd number of them."""
+    x1, y1, x2, y2 = _ends(edge)
+    return F.expr(f"({y1} > {y}) != ({y2} > {y}) AND {x} < {x1} + try_divide(({y} - {y1}) * ({x2} - {x1}), {y2} - {y1})")
 
-    def is_crossed(edge: Column) -> Column:
-        x1, y1, x2, y2 = ends(edge)
-        return ((y1 > y) != (y2 > y)) & (x < x1 + F.try_divide((y - y1) * (x2 - x1), y2 - y1))
 
-    return F.size(F.filter(edges, is_crossed)) % 2 == 1
-
-
-def area_skm(rings: Column) -> Column:
+def area_skm(rings: str) -> Column:
     """The surface of a shape's rings in km², less its holes, on a cylindrical equal-area map."""
+    # Measuring heights from the ring's own southern end keeps small rings precise.
+    heights = " + ".join(f"(sin(radians(edge.{y})) - sin(radians(ring.min_y)))" for y in ("y1", "y2"))
+    trapezoids = f"aggregate(ring.edges, 0d, (area, edge) -> area + radians(edge.x2 - edge.x1) * ({heights}) / 2)"
+    in_radians = f"aggregate({rings}, 0d, (total, ring) -> total + if(ring.is_hole, -1, 1) * abs({trapezoids}))"
+    return F.expr(in_radians) * (EARTH_RADIUS_M / 1000) ** 2
 
-    def signed_area(ring: Column) -> Column:
-        # Measuring heights from the ring's own southern end keeps small rings precise.
-        floor = F.sin(F.radians(ring["min_y"]))
-
-        def add_trapezoid(total: Column, edge: Column) -> Column:
-            x1, y1, x2, y2 = ends(edge)
-            return total + F.radians(x2 - x1) * ((F.sin(F.radians(y1)) - floor) + (F.sin(F.radians(y2)) - floor)) / 2
-
-        sign = F.when(ring["is_hole"], -1.0).otherwise(1.0)
-        return sign * F.abs(F.aggregate(ring["edges"], F.lit(0.0), add_trapezoid))
 
-    return F.aggregate(rings, F.lit(0.0), lambda total, ring: total + signed_area(ring)) * (EARTH_RADIUS_M / 1000) ** 2
+def _ends(segment: str) -> list[str]:
+    return [f"{segment}.{name}" for name in ENDS]
 
 
-def _squared_distance_from_origin(x: Column, y: Column, dx: Column, dy: Column) -> Column:
-    """For the segment that starts at (x, y) and runs along (dx, dy)."""
-    along = clamp(F.try_divide(-(x * dx + y * dy), dx * dx + dy * dy), 0.0, 1.0)
-    return F.pow(x + along * dx, 2) + F.pow(y + along * dy, 2)
+def _squared_distance(x: str, y: str, segment: str, x_scale: str | None = None) -> str:
+    x1, y1, x2, y2 = _ends(segment)
+    scaled = f" * {x_scale}" if x_scale else ""
+    to_x, to_y, run, rise = f"(({x} - {x1}){scaled})", f"({y} - {y1})", f"(({x2} - {x1}){scaled})", f"({y2} - {y1})"
+    along = f"least(greatest(try_divide({to_x} * {run} + {to_y} * {rise}, {run} * {run} + {rise} * {rise}), 0), 1)"
+    return f"pow({to_x} - {along} * {run}, 2) + pow({to_y} - {along} * {rise}, 2)"
 
 
-def _side(segment: Column, x: Column, y: Column) -> Column:
+def _side(x: str, y: str, segment: str) -> str:
     """1 if the point is to the left of the segment, -1 if to the right and 0 if in line."""
-    x1, y1, x2, y2 = ends(segment)
-    return F.signum((x2 - x1) * (y - y1) - (y2 - y1) * (x - x1))
+    x1, y1, x2, y2 = _ends(segment)
+    return f"signum(({x2} - {x1}) * ({y} - {y1}) - ({y2} - {y1}) * ({x} - {x1}))"

@@ -6,19 +6,25 @@ from pyspark.sql import functions as F
 MICROS_PER_DAY = 86_400_000_000
 
 
+def quoted(name: str) -> str:
+    """A name as a SQL identifier, so that dots, spaces and backticks in it mean nothing."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: Column | str) -> Column:
-    """The column of that exact name, even if it holds dots or backticks. A Column passes through."""
-    return F.col("`" + name.replace("`", "``") + "`") if isinstance(name, str) else name
+    """The column of that exact name. A Column passes through."""
+    return F.col(quoted(name)) if isinstance(name, str) else name
 
 
 def without_nan(value: Column | str) -> Column:
     """The number, with NaN as null."""
-    return F.when(~F.isnan(column(value)), column(value))
+    return F.nanvl(column(value), F.lit(None))
 
 
 def finite(value: Column | str) -> Column:
     """The number, or null if it is NaN or infinite. Spark orders NaN above infinity."""
-    return F.when(F.abs(column(value)) < float("inf"), column(value))
+    value = column(value)
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def positive(value: Column | str) -> Column:

@@ -26,4 +26,5 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _is_job(function: Callable) -> bool:
-    return not function.__name__.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    parameters = list(inspect.signature(function).parameters)
+    return not function.__name__.startswith("_") and parameters[:2] == ["spark", "data_dir"]

@@ -1,15 +1,15 @@
 """Cleaning steps for any table. Each is a projection: no shuffle, and unknown columns pass through untouched."""
 
+import math
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from weirworks.functions.names import simple_name, snake_name, unique_names
 from weirworks.functions.text import DATE_FORMATS, MISSING_CODE, first_number, parse_date
-from weirworks.functions.values import column, without_nan
+from weirworks.functions.values import column, quoted, without_nan
 
 
 def clean_names(table: DataFrame) -> DataFrame:
@@ -27,30 +27,19 @@ def rename_columns(table: DataFrame, renames: Mapping[str, str]) -> DataFrame:
     return _renamed(table, [renames.get(name, name) for name in table.columns])
 
 
-def is_sentinel(field: T.StructField, code: int = MISSING_CODE) -> Column:
-    """Whether a whole cell is the missing-value code: the number in a numeric column, its digits in a text column."""
-    if isinstance(field.dataType, T.NumericType):
-        return column(field.name) == code
-    if isinstance(field.dataType, T.StringType):
-        return column(field.name) == str(code)
-    return F.lit(False)
-
-
 def sentinel_to_null(table: DataFrame, keep: Collection[str] = (), code: int = MISSING_CODE) -> DataFrame:
-    """Turn the missing-value code into null, except in the `keep` columns, where it is a real value."""
-    return table.withColumns(
-        {
-            field.name: F.when(~is_sentinel(field, code), column(field.name))
-            for field in table.schema
-            if field.name not in keep and isinstance(field.dataType, (T.NumericType, T.StringType))
-        }
-    )
+    """Turn the missing-value code into null, except in the `keep` columns, where it is a real value.
+
+    Only whole cells count: the number in a numeric column, and exactly its digits in a text column.
+    """
+    names = [quoted(name) for name in table.columns if name not in keep]
+    return table.replace(code, None, names).replace(str(code), None, names)
 
 
 def nan_to_null(table: DataFrame) -> DataFrame:
     """Turn NaN into null. Left alone, NaN would sort above every number and spoil sums and means."""
-    fractional = [field.name for field in table.schema if isinstance(field.dataType, (T.FloatType, T.DoubleType))]
-    return table.withColumns({name: without_nan(name) for name in fractional})
+    fractional = [quoted(name) for name, data_type in table.dtypes if data_type in ("float", "double")]
+    return table.replace(math.nan, None, fractional) if fractional else table
 
 
 def cast_to_string(table: DataFrame, names: Sequence[str], null_as: str | None = None) -> DataFrame:
@@ -69,9 +58,9 @@ def strip_units(table: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def to_long(table: DataFrame, ids: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """One row per input row and measure, as `variable` and `value`. Missing measures keep their row."""
-    numbers = table.withColumns({name: without_nan(column(name).cast("double")) for name in measures})
-    return numbers.unpivot([column(name) for name in ids], [column(name) for name in measures], "variable", "value")
+    """One row per input row and numeric measure, as `variable` and `value`. Missing measures keep their row."""
+    long = table.unpivot(list(map(quoted, ids)), list(map(quoted, measures)), "variable", "value")
+    return long.withColumn("value", without_nan(F.col("value").cast("double")))
 
 
 def _renamed(table: DataFrame, names: Sequence[str]) -> DataFrame:

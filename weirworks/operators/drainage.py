@@ -1,138 +1,179 @@
 """Following links in a drainage network, where every node flows into at most one other.
 
-The operators take `links`: one row per `node` with its `target`. A null or unknown target is no link. Paths may be
-of any length and may end in a loop.
-
-They work by pointer jumping on a shrinking table. Each pass makes the links STRIDE times longer and carries on
-with only those nodes that some link still points at, so a path of n links takes about log(n) / log(STRIDE) passes,
-and on branching rivers each pass has about a third of the rows of the one before. Everything is a join or an
-aggregation on node ids: no network is ever gathered in one task. When a pass leaves the number of linked nodes
-unchanged, each of them is pointed at by another, which means that they are exactly the nodes on loops.
+The operators take `links`: one row per `node` with its `target`, both bigint. A null or unknown target is no link.
+Paths may be of any length and may end in a loop.
+
+They work by contraction. Spark sorts the nodes into even blocks of bounded size, whatever networks they belong to,
+and each task follows the paths in its blocks to where they leave. Only the nodes at which a path enters a block go
+on to the next level, and that level's answers are joined back. Reaches with neighbouring ids lie close together, so
+the second level is typically a few percent of the first. Where the ids are of no help, nodes are sorted next to
+their targets at random instead, which still removes a third of them per level.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirworks.operators import path_doubling
 from weirworks.operators.frames import union_all
 from weirworks.operators.joins import lookup
 from weirworks.storage import materialize_measured
 
-STRIDE = 4
+# No task holds more nodes than this at a time, and no level of more nodes is broadcast.
+MAX_BLOCK_NODES = 500_000
 
+# How the values of two consecutive spans make the value of the whole, in Spark SQL and in Arrow.
+_COMBINES = {
+    "sum": ("try_add({own}, coalesce({ahead}, 0))", path_doubling.add_known),
+    "least": ("least({own}, {ahead})", pc.min_element_wise),
+    "first": ("coalesce({own}, {ahead})", pc.coalesce),
+}
 
-def trace_downstream(links: DataFrame, sums: Sequence[str] = (), minima: Sequence[str] = ()) -> DataFrame:
-    """Follow every node to its `terminal`, taking sums and minima over the path, both ends included.
+
+def trace_downstream(
+    links: DataFrame,
+    sums: Sequence[str] = (),
+    minima: Sequence[str] = (),
+    firsts: Sequence[str] = (),
+    block_nodes: int = MAX_BLOCK_NODES,
+) -> DataFrame:
+    """Follow every node to its `terminal`, taking sums, minima and first non-null values along the whole path.
 
     If the path runs into a loop, `ends_in_loop` is true, the terminal is the loop's lowest node and the sums are
     null. Two nodes are therefore connected exactly if they have the same terminal. Other columns pass through.
     """
-    return _Spans(links, sums, minima).traced()
+    kinds = {"sum": sums, "least": minima, "first": firsts}
+    traced = _traced(_as_spans(links), {name: kind for kind in kinds for name in kinds[kind]}, _Level(block_nodes))
+    finite_sums = {name: F.expr(f"if(ends_in_loop, NULL, {name})") for name in sums}
+    return traced.withColumns(finite_sums).drop("target", "_lowest")
+
+
+def accumulate_upstream(
+    links: DataFrame, sums: Sequence[str] = (), maxima: Sequence[str] = (), block_nodes: int = MAX_BLOCK_NODES
+) -> DataFrame:
+    """For every node, the sums and maxima over itself and all nodes that drain through it.
+
+    On a loop they are null, and `loop_id` is the loop's lowest node. Elsewhere `loop_id` is null.
+    """
+    nodes = links.selectExpr("node", "target", *sums, *maxima, "bigint(NULL) AS loop_id")
+    totals = _accumulated(_as_spans(nodes), sums, maxima, _Level(block_nodes))
+    return totals.withColumns({name: F.expr(f"if(loop_id IS NULL, {name}, NULL)") for name in (*sums, *maxima)})
 
 
 def loop_members(links: DataFrame) -> DataFrame:
     """The nodes that lie on a loop, each with the loop's lowest node as `loop_id`."""
-    return _Spans(links).loop_members()
+    return accumulate_upstream(links).where("loop_id IS NOT NULL")
 
 
 def downstream_totals(links: DataFrame, sums: Sequence[str]) -> DataFrame:
     """For every node, the sums over itself and all nodes that it drains through. Those on a loop count once."""
     links = links.select("node", "target", *sums)
-    spans = _Spans(links, sums)
-    if spans.has_loops:
-        # A loop acts as an outlet that holds the totals of all its nodes.
-        looping = links.join(spans.loop_members(), "node")
+    looping, measured = materialize_measured(links.join(loop_members(links), "node"), nodes=F.count("*"))
+    if measured["nodes"]:
+        # Each node of a loop becomes an outlet that holds the totals of the whole loop.
         loop_totals = looping.groupBy("loop_id").agg(*(F.sum(name).alias(name) for name in sums))
-        outlets = lookup(spans.loop_members(), loop_totals, "loop_id").drop("loop_id")
-        spans = _Spans(union_all([links.join(spans.loop_members(), "node", "left_anti"), outlets]), sums)
-    return spans.traced().select("node", *sums)
-
-
-def accumulate_upstream(links: DataFrame, sums: Sequence[str], maxima: Sequence[str] = ()) -> DataFrame:
-    """For every node, the sums and maxima over itself and all nodes that drain through it. Null on a loop."""
-    # Values keep circling on loops, where they may overflow, but those totals are discarded.
-    totals = {name: F.try_sum(name) for name in sums} | {name: F.max(name) for name in maxima}
-    aggregates = [total.alias(name) for name, total in totals.items()]
-
-    level, measured = materialize_measured(links.select("node", "target", *totals), linked=F.count("target"))
-    finer_levels = []
-    while linked := measured["linked"]:
-        hops = level.select("node", "target")
-        inflow = level.where(F.isnotnull("target")).groupBy(F.col("target").alias("node")).agg(*aggregates)
-        # What flows into a node also passes the next STRIDE - 1 nodes; the following pass carries it further.
-        passed = _routes(inflow.join(hops, "node"), hops).select(
-            F.posexplode("route").alias("step", "node"), "target", *totals
+        outlets = lookup(looping.select("node", "loop_id"), loop_totals, "loop_id").drop("loop_id")
+        links = union_all([links.join(looping, "node", "left_anti"), outlets])
+    return trace_downstream(links, sums).select("node", *sums)
+
+
+@dataclass(frozen=True)
+class _Level:
+    """One level of contraction, which has at most `size` nodes."""
+
+    block_nodes: int
+    size: float = math.inf
+    depth: int = 0
+    ids_are_local: bool = True
+
+    @property
+    def is_one_block(self) -> bool:
+        return self.size <= self.block_nodes
+
+    def contract(self, spans: DataFrame, kinds: Mapping[str, str]) -> tuple[DataFrame, "_Level | None"]:
+        """Lengthen the spans within their `_block`, keeping the old target as `_link`, and plan the next level."""
+        if self.is_one_block:
+            return self._followed(spans.repartition(1), kinds), None
+
+        # A node lands beside its target if that draws the lowest number. Sorting spreads a crowd with one target.
+        draws = (F.xxhash64(F.xxhash64(end, F.lit(self.depth))) for end in ("node", F.coalesce("target", "node")))
+        in_order = spans.orderBy("node") if self.ids_are_local else spans.orderBy(F.least(*draws), "node")
+        stored, measured = materialize_measured(
+            self._followed(in_order, kinds),
+            nodes=F.count("*"),
+            exits=F.expr("if(min(_block) < max(_block), count_if(target = _link), 0)"),
+        )
+        exits = measured["exits"]
+        coarser = replace(self, size=exits, depth=self.depth + 1, ids_are_local=3 * exits <= measured["nodes"])
+        return stored, coarser if exits else None
+
+    def for_joining(self, answers: DataFrame) -> DataFrame:
+        """This level's answers, marked for broadcast if it was measured to be a single block."""
+        return F.broadcast(answers) if self.is_one_block else answers
+
+    def _followed(self, spans: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
+        combines = {name: _COMBINES[kind][1] for name, kind in {**kinds, "_lowest": "least"}.items()}
+        linked, block_nodes = spans.selectExpr("*", "target AS _link"), self.block_nodes
+
+        def follow_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _blocks(batches, block_nodes):
+                name = pa.repeat(block["node"][0], len(block))
+                yield from path_doubling.follow(block, combines).append_column("_block", name).to_batches()
+
+        return linked.mapInArrow(follow_blocks, linked.schema.toNullable().add("_block", "long"))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Regroup a task's batches into tables of at most so many rows."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        while sum(map(len, waiting)) > rows:
+            table = pa.Table.from_batches(waiting)
+            yield table[:rows].combine_chunks()
+            waiting = table[rows:].to_batches()
+    if waiting:
+        yield pa.Table.from_batches(waiting).combine_chunks()
+
+
+def _as_spans(links: DataFrame) -> DataFrame:
+    """A span is the path from `node` to `terminal`, whose link is `target`. At first it is a single node."""
+    return links.selectExpr("*", "node AS terminal", "false AS ends_in_loop", "node AS _lowest")
+
+
+def _traced(spans: DataFrame, kinds: Mapping[str, str], level: _Level) -> DataFrame:
+    longer, coarser = level.contract(spans, kinds)
+    if coarser is None:
+        return longer.select(*spans.columns)
+
+    formulas = {name: _COMBINES[kind][0] for name, kind in kinds.items()}
+    formulas |= dict.fromkeys(("terminal", "ends_in_loop"), "coalesce({ahead}, {own})")
+    entered = longer.selectExpr("target AS node").distinct()
+    entries = longer.select("node", "target", "_lowest", *formulas).join(coarser.for_joining(entered), "node")
+    rest = _traced(entries, kinds, coarser).selectExpr("node AS target", *(f"{name} AS _{name}" for name in formulas))
+    return lookup(longer, coarser.for_joining(rest), "target").selectExpr(
+        *(f"{formulas.get(name, name).format(own=name, ahead=f'_{name}')} AS {name}" for name in spans.columns)
+    )
+
+
+def _accumulated(spans: DataFrame, sums: Sequence[str], maxima: Sequence[str], level: _Level) -> DataFrame:
+    longer, coarser = level.contract(spans, {})
+    greatest = [*maxima, "loop_id"]
+    if coarser is not None:
+        totals = [*(F.sum(name).alias(name) for name in sums), *(F.max(name).alias(name) for name in greatest)]
+        inflow = longer.groupBy(F.col("target").alias("node")).agg(*totals)
+        entries = longer.drop("_link", "_block", *sums, *greatest).join(coarser.for_joining(inflow), "node")
+        arriving = _accumulated(entries, sums, maxima, coarser).selectExpr("node", "struct(*) AS _inflow")
+        longer = longer.join(coarser.for_joining(arriving), "node", "left").withColumns(
+            {name: F.expr(f"try_add(zeroifnull({name}), zeroifnull(_inflow.{name}))") for name in sums}
+            | {name: F.greatest(name, f"_inflow.{name}") for name in greatest}
         )
-        onward = F.max(F.when(F.col("step") == 0, F.col("target"))).alias("target")
-        coarser = passed.where(F.isnotnull("node")).groupBy("node").agg(onward, *aggregates)
-        coarser, measured = materialize_measured(coarser, linked=F.count("target"))
-        if measured["linked"] == linked:
-            break
-        finer_levels.append(level)
-        level = coarser
-
-    shares = union_all([level.withColumn("_loop", F.col("target")), *finer_levels])
-    off_loop = F.count("_loop") == 0
-    return shares.groupBy("node").agg(*(F.when(off_loop, total).alias(name) for name, total in totals.items()))
-
-
-def _routes(starts: DataFrame, hops: DataFrame) -> DataFrame:
-    """List in `route` each start and the nodes of its next STRIDE - 1 hops, and move its `target` past them."""
-    ahead = hops.select(F.col("node").alias("target"), F.col("node").alias("_reached"), F.col("target").alias("_next"))
-    routes = starts.withColumn("route", F.array("node"))
-    moved = {"route": F.array_append("route", F.col("_reached")), "target": F.col("_next")}
-    columns = [moved[name].alias(name) if name in moved else name for name in routes.columns]
-    for _ in range(STRIDE - 1):
-        routes = lookup(routes, ahead, "target").select(*columns)
-    return routes
-
-
-class _Spans:
-    """Levels of ever longer spans over ever fewer nodes. In the last one, only nodes on loops still have a target.
-
-    A span covers the path from `node` to `_last`, whose link is `target`. It carries that path's sums and minima,
-    and its `_lowest` node. The known targets of one level are the nodes of the next.
-    """
 
-    def __init__(self, links: DataFrame, sums: Sequence[str] = (), minima: Sequence[str] = ()):
-        self.sums = sums
-        self.joined = {
-            "target": "_next_target",
-            "_last": "coalesce(_next__last, _last)",
-            **{name: f"least({name}, _next_{name})" for name in ("_lowest", *minima)},
-            **{name: f"try_add({name}, coalesce(_next_{name}, 0))" for name in sums},
-        }
-        spans = links.withColumns({"_last": F.col("node"), "_lowest": F.col("node")})
-        level, measured = materialize_measured(spans, linked=F.count("target"))
-        self.levels = [level]
-        while linked := measured["linked"]:
-            targets = level.select(F.col("target").alias("node")).distinct()
-            pointed_at = level.select("node", *self.joined).join(targets, "node", "left_semi")
-            longer = pointed_at.withColumn("_was_lowest", F.col("_lowest"))
-            for _ in range(STRIDE - 1):
-                longer = self._extend(longer, pointed_at)
-            lowered = F.count_if(F.isnotnull("target") & (F.col("_lowest") < F.col("_was_lowest")))
-            level, measured = materialize_measured(longer, linked=F.count("target"), lowered=lowered)
-            if measured["linked"] == linked and not measured["lowered"]:
-                break
-            self.levels.append(level.drop("_was_lowest"))
-        self.has_loops = linked > 0
-
-    def loop_members(self) -> DataFrame:
-        return self.levels[-1].where(F.isnotnull("target")).select("node", F.col("_lowest").alias("loop_id"))
-
-    def traced(self) -> DataFrame:
-        *finer, coarsest = self.levels
-        in_loop = F.isnotnull("target")
-        whole = coarsest.withColumn("_last", F.when(in_loop, F.col("_lowest")).otherwise(F.col("_last")))
-        for spans in reversed(finer):
-            whole = self._extend(spans, whole)
-        results = {"terminal": F.col("_last"), "ends_in_loop": in_loop}
-        results |= {name: F.when(~in_loop, F.col(name)) for name in self.sums}
-        return whole.withColumns(results).drop("target", "_last", "_lowest")
-
-    def _extend(self, spans: DataFrame, following: DataFrame) -> DataFrame:
-        """Lengthen each span by the span of `following` that starts at its target."""
-        ahead = following.selectExpr("node AS target", *(f"{name} AS _next_{name}" for name in self.joined))
-        return lookup(spans, ahead, "target").selectExpr(*(f"{self.joined.get(n, n)} AS {n}" for n in spans.columns))
+    nodes = longer.selectExpr("_block", "_link AS target", "_lowest", "node", *sums, *greatest)
+    layout = nodes.drop("_block", "target", "_lowest").schema.toNullable()
+    return nodes.groupBy("_block").applyInArrow(lambda block: path_doubling.accumulate(block, sums, maxima), layout)

@@ -25,3 +25,12 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     layout = StructType.fromDDL(schema)
     records = [dict(zip(layout.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(layout)), layout)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal the rows of a scan out to all cores if it has fewer partitions than that, ahead of costly work per row.
+
+    Such an input is small, so moving it is cheap. A large one is returned as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)

@@ -1,12 +1,12 @@
 """Joins that stay balanced when one key, or the missing key, holds a large share of the rows."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirworks.functions.values import quoted
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", nulls_match: bool = False
@@ -23,15 +23,16 @@ def lookup(
     Nothing is hinted: Spark broadcasts `table` only if its measured size allows.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    lane = F.hash(*keys)
+    theirs = {key: f"_their_{key}" for key in keys}
+    lane = f"hash({', '.join(map(quoted, keys))})"
     if not nulls_match:
-        is_missing = reduce(or_, (F.isnull(key) for key in keys))
-        lane = F.when(is_missing, F.hash(rows.columns[0])).otherwise(lane)
+        is_missing = " OR ".join(f"{quoted(key)} IS NULL" for key in keys)
+        lane = f"if({is_missing}, hash({quoted(rows.columns[0])}), {lane})"
+    as_ours = (f"try_cast({quoted(theirs[key])} AS {rows.schema[key].dataType.simpleString()})" for key in keys)
 
-    theirs = {key: f"_their_{key}" for key in keys}
-    their_lane = F.hash(*(F.col(theirs[key]).try_cast(rows.schema[key].dataType) for key in keys))
-    equal = [F.equal_null(key, theirs[key]) if nulls_match else F.col(key) == F.col(theirs[key]) for key in keys]
-    return rows.join(table.withColumnsRenamed(theirs), [*equal, lane == their_lane], how).drop(*theirs.values())
+    equal = [f"{quoted(key)} {'<=>' if nulls_match else '='} {quoted(theirs[key])}" for key in keys]
+    condition = F.expr(" AND ".join([*equal, f"{lane} = hash({', '.join(as_ours)})"]))
+    return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
 def flag_known(rows: DataFrame, key: str, known: DataFrame, flag: str) -> DataFrame:

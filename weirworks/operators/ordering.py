@@ -36,14 +36,14 @@ def top_k_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return first_k(first_k(in_lanes, [*keys, "_lane"]).drop("_lane", rank), keys)
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column) -> DataFrame:
-    """For each key, the row that is greatest in `order`, with any further aggregates over the key's rows.
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
+    """For each key, the row that is greatest in `order`. Columns named in `aggregates` are taken over all its rows.
 
     It is an aggregation rather than a window, so a hot key is reduced to one row per task before the shuffle.
     """
-    values = [name for name in rows.columns if name not in keys]
-    grouped = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_latest"), *aggregates)
-    return grouped.select(*keys, "_latest.*", *grouped.columns[len(keys) + 1 :])
+    latest = F.max_by(F.struct(*rows.drop(*keys, *aggregates).columns), F.struct(*order)).alias("_latest")
+    grouped = rows.groupBy(*keys).agg(latest, *(value.alias(name) for name, value in aggregates.items()))
+    return grouped.select(*keys, "_latest.*", *aggregates)
 
 
 def add_row_index(rows: DataFrame, name: str, order: Sequence[str] = ()) -> DataFrame:

@@ -1,25 +1,37 @@
-"""Per-column statistics of whole tables, each table scanned once."""
+"""Per-column statistics of whole tables, with every column scanned once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from weirworks.functions.values import column
-from weirworks.operators.frames import small_frame, union_all, union_labelled
+from weirworks.functions.text import MISSING_CODE
+from weirworks.functions.values import quoted
+from weirworks.operators.frames import small_frame, union_all
 
 
-def per_column(table: DataFrame, names: list[str], statistics: Callable[[T.StructField], Mapping[str, Column]]) -> DataFrame:
-    """One row per named column: `column_name`, and the aggregates that `statistics` gives for its field."""
-    reports = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            *(value.alias(label) for label, value in statistics(table.schema[name]).items()),
-        )
-        for name in names
-    ]
-    return table.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
+def filled_counts(table: DataFrame) -> Column:
+    """Aggregate: an array with the number of non-null cells in each column of the table."""
+    return F.array(*(F.count(quoted(name)) for name in table.columns)).cast("array<bigint>")
+
+
+def sentinel_counts(table: DataFrame, code: int = MISSING_CODE) -> Column:
+    """Aggregate: an array with the number of cells in each column of the table that are the missing-value code."""
+
+    def count(field: T.StructField) -> str:
+        if isinstance(field.dataType, T.NumericType):
+            return f"count_if({quoted(field.name)} = {code})"
+        return f"count_if({quoted(field.name)} = '{code}')" if isinstance(field.dataType, T.StringType) else "0L"
+
+    return F.expr(f"array({', '.join(map(count, table.schema))})")
+
+
+def null_counts(table: DataFrame) -> DataFrame:
+    """One row per column: its `column_name`, the table's `row_count` and the column's `null_count`."""
+    counts = table.agg(F.count("*").alias("row_count"), filled_counts(table).alias("filled"))
+    named = counts.select("*", F.posexplode(F.lit(table.columns).cast("array<string>")))
+    return named.selectExpr("col AS column_name", "row_count", "row_count - filled[pos] AS null_count")
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -28,41 +40,43 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     Cells are counted per value before the shuffle, which spreads by value: a common value is one row per task, and
     no task receives a whole column.
     """
-    spark = next(iter(tables.values())).sparkSession
-    names = [(table, name) for table, rows in tables.items() for name in rows.columns]
-    cells = union_labelled(
-        {
-            table: rows.select(F.inline(F.array(*(_cell(names.index((table, f.name)), f) for f in rows.schema))))
-            for table, rows in tables.items()
-        },
-        "table_name",
-    )
-    values = cells.groupBy("column_no", "whole", "fraction", "text").agg(F.count("*").alias("rows"))
-    # An empty table has no cells, but its columns still belong in the profile.
-    every_column = small_frame(spark, [(number, 0) for number in range(len(names))], "column_no int, rows bigint")
+    labels: list[tuple[str, str]] = []
+    cells: dict[str, list[DataFrame]] = {}
+    for table, rows in tables.items():
+        for kind in sorted(set(map(_common_type, rows.schema))):
+            names = [field.name for field in rows.schema if _common_type(field) == kind]
+            values = ", ".join(f"{kind}({quoted(name)})" for name in names)
+            placed = rows.selectExpr(f"posexplode(array({values}))").selectExpr(f"pos + {len(labels)} AS label", "col")
+            cells.setdefault(kind, []).append(placed)
+            labels += [(table, name) for name in names]
 
-    number = F.coalesce("fraction", F.col("whole").cast("double"))
-    is_filled = number.isNotNull() | F.isnotnull("text")
-    profile = (
-        union_all([values, every_column])
-        .groupBy("column_no")
+    def distinct_values(kind: str) -> DataFrame:
+        number = "double(NULL)" if kind == "string" else "double(col)"
+        counted = union_all(cells[kind]).groupBy("label", "col").count()
+        return counted.selectExpr("label", "count AS cells", "col IS NOT NULL AS is_filled", f"{number} AS number")
+
+    # An empty table has no cells, but its columns still belong in the profile.
+    spark = next(iter(tables.values())).sparkSession
+    every_column = small_frame(spark, [(label, 0) for label in range(len(labels))], "label int, cells bigint")
+    table_name, column_name = (F.get(F.lit(list(names)), "label") for names in zip(*labels))
+    return (
+        union_all([every_column, *map(distinct_values, cells)])
+        .groupBy("label")
         .agg(
-            F.sum("rows").alias("row_count"),
-            F.sum(F.when(~is_filled, F.col("rows"))).alias("null_count"),
-            F.count_if(is_filled).alias("distinct_count"),
-            F.min(number).alias("min_value"),
-            F.max(number).alias("max_value"),
+            table_name.alias("table_name"),
+            column_name.alias("column_name"),
+            F.sum("cells").alias("row_count"),
+            F.expr("sum(if(is_filled, 0, cells))").alias("null_count"),
+            F.count_if("is_filled").alias("distinct_count"),
+            F.min("number").alias("min_value"),
+            F.max("number").alias("max_value"),
         )
+        .drop("label")
     )
-    table_names, column_names = (F.lit(list(labels))[F.col("column_no")] for labels in zip(*names))
-    return profile.select(table_names.alias("table_name"), column_names.alias("column_name"), "*").drop("column_no")
-
-
-def _cell(column_no: int, field: T.StructField) -> Column:
-    """A cell in a form common to all columns. Whole numbers stay exact, since large ids would merge as doubles."""
-    slot = "text"
-    if isinstance(field.dataType, T.NumericType):
-        slot = "whole" if isinstance(field.dataType, T.IntegralType) else "fraction"
-    slots = {"whole": "bigint", "fraction": "double", "text": "string"}
-    filled = ((column(field.name) if name == slot else F.lit(None)).cast(to).alias(name) for name, to in slots.items())
-    return F.struct(F.lit(column_no).alias("column_no"), *filled)
+
+
+def _common_type(field: T.StructField) -> str:
+    """The type in which a column is counted. Whole numbers stay exact, since large ids would merge as doubles."""
+    if isinstance(field.dataType, T.IntegralType):
+        return "bigint"
+    return "double" if isinstance(field.dataType, T.NumericType) else "string"

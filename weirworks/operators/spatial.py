@@ -1,11 +1,11 @@
 """Spatial joins, as equi-joins on grid cells followed by an exact test. Only things that share a cell ever meet."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirworks.functions import planar, wkb
 from weirworks.functions.geometry import line_course, line_segments, on_globe, polygon_rings, shape_summary
-from weirworks.functions.values import clamp
+from weirworks.operators.frames import spread
 from weirworks.operators.joins import lookup
 from weirworks.storage import materialize, materialize_measured
 
@@ -16,12 +16,17 @@ TIE_METRES = 0.001
 FINEST_CELL = 1 / 16
 CELL_GROWTH = 4
 
+# Rings are filed in pieces of this many edges, so that a probe only meets the part of an outline at its latitude.
+EDGES_PER_PIECE = 32
+
+_MARGIN = 2 * planar.BORDER_TOLERANCE
+
 
 def with_position(features: DataFrame) -> DataFrame:
     """Replace `shape` by `lon` and `lat`, which are null unless it is a readable point on the globe."""
-    point = F.col("_point")
-    is_valid = (point["kind"] == wkb.POINT) & on_globe(point["min_x"], point["min_y"])
-    position = {"lon": F.when(is_valid, point["min_x"]), "lat": F.when(is_valid, point["min_y"])}
+    lon, lat = F.col("_point.min_x"), F.col("_point.min_y")
+    is_valid = (F.col("_point.kind") == wkb.POINT) & on_globe(lon, lat)
+    position = {"lon": F.when(is_valid, lon), "lat": F.when(is_valid, lat)}
     return features.withColumn("_point", shape_summary("shape")).withColumns(position).drop("shape", "_point")
 
 
@@ -30,29 +35,27 @@ def nearest_line(points: DataFrame, lines: DataFrame, line_id: str, within_m: fl
 
     Among equally near lines the lowest id wins. Points that share a position are searched for once.
     """
-    lon, lat = F.col("lon"), F.col("lat")
     radius = (within_m + 2 * TIE_METRES) / planar.METRES_PER_DEGREE
-    height = F.lit(max(4 * radius, FINEST_CELL / 4))
+    height = f"{max(4 * radius, FINEST_CELL / 4)}d"
     # Cells widen towards the poles just as the search area does, so a point never looks into more than a few.
-    poleward_edge = F.least(F.greatest(F.abs(F.col("_row")), F.abs(F.col("_row") + 1)) * height + radius, F.lit(90))
-    width = height / F.cos(F.radians(poleward_edge))
-    half_span = radius / F.cos(F.radians(lat))
-
-    searches = _distinct_positions(points).withColumn("_row", _each_cell(lat - radius, lat + radius, height, 90))
-    searches = searches.withColumn("_column", _each_cell(lon - half_span, lon + half_span, width, 180))
-    segments = lines.select(line_id, F.explode(line_segments("shape")).alias("segment"))
-    distance = planar.metres_to_segment(lon, lat, F.col("segment"))
+    width = f"({height} / cos(radians(least(greatest(abs(_row), abs(_row + 1)) * {height} + {radius}d, 90))))"
+    half_span = f"{radius}d / cos(radians(lat))"
+    searches = (
+        _distinct_positions(points)
+        .selectExpr("*", _each_row(f"lat - {radius}d", f"lat + {radius}d", height))
+        .selectExpr("*", _each_column(f"lon - {half_span}", f"lon + {half_span}", width))
+    )
+    segments = spread(lines.select(line_id, "shape")).select(line_id, F.explode(line_segments("shape")).alias("segment"))
     nearby = materialize(
         _in_cells_along(segments, height, width)
         .join(searches, ["_row", "_column"])
-        .groupBy("lon", "lat", line_id)
-        .agg(F.min(distance).alias("_metres"))
+        .select("lon", "lat", line_id, planar.metres_to_segment("lon", "lat", "segment").alias("_metres"))
         .where(F.col("_metres") <= within_m + TIE_METRES)
     )
 
-    least = nearby.groupBy("lon", "lat").agg(F.min("_metres").alias("distance_m")).where(F.col("distance_m") <= within_m)
+    least = nearby.groupBy("lon", "lat").agg(F.min("_metres").alias("distance_m"))
     nearest = (
-        lookup(nearby, least, ["lon", "lat"], "inner")
+        lookup(nearby, least.where(F.col("distance_m") <= within_m), ["lon", "lat"], "inner")
         .where(F.col("_metres") <= F.col("distance_m") + TIE_METRES)
         .groupBy("lon", "lat")
         .agg(F.min(line_id).alias(line_id), F.min("distance_m").alias("distance_m"))
@@ -62,90 +65,115 @@ def nearest_line(points: DataFrame, lines: DataFrame, line_id: str, within_m: fl
 
 def polygons_at(points: DataFrame, polygons: DataFrame, polygon_id: str) -> DataFrame:
     """One row per distinct position (`lon`, `lat`) and id of a polygon (`shape`) that holds it, borders included."""
-    lon, lat, size = F.col("lon"), F.col("lat"), F.col("_size")
-    rings, sizes = _ring_index(polygons, polygon_id)
-    probes = _distinct_positions(points).withColumn("_size", F.explode(sizes))
-    probes = probes.withColumns({"_row": _cell(lat, size, 90), "_column": _cell(lon, size, 180)})
-    met = probes.join(rings, ["_size", "_row", "_column"]).where(_meets_extent(lon, lat, lon, lat))
-    on_border = F.exists("edges", lambda edge: planar.point_touches(lon, lat, edge))
-    enclosed = planar.ring_encloses(F.col("edges"), lon, lat)
-    return _covered(met, ["lon", "lat", polygon_id], on_border, enclosed).distinct()
+    probes = _distinct_positions(points).selectExpr("struct(lon AS x1, lat AS y1, lon AS x2, lat AS y2) AS segment")
+    return _covered(probes, polygons, polygon_id).selectExpr("_x AS lon", "_y AS lat", polygon_id).distinct()
 
 
 def lines_in_polygons(lines: DataFrame, line_id: str, polygons: DataFrame, polygon_id: str) -> DataFrame:
     """The distinct pairs of ids where a line runs through or touches a polygon. Both frames have a `shape`."""
-    segment, size = F.col("segment"), F.col("_size")
-    x1, y1, x2, y2 = planar.ends(segment)
-    rings, sizes = _ring_index(polygons, polygon_id)
-    segments = lines.select(line_id, F.explode(line_course("shape")).alias("segment"))
-    probes = _in_cells_along(segments.withColumn("_size", F.explode(sizes)), size, size)
-    met = probes.join(rings, ["_size", "_row", "_column"]).where(_meets_extent(x1, y1, x2, y2))
-    on_border = F.exists("edges", lambda edge: planar.segment_touches(segment, edge))
-    # A segment that touches no border lies wholly on the side where it starts.
-    enclosed = planar.ring_encloses(F.col("edges"), x1, y1)
-    return _covered(met, [polygon_id, line_id, "segment"], on_border, enclosed).drop("segment").distinct()
+    course = F.posexplode(line_course("shape")).alias("_segment_no", "segment")
+    probes = spread(lines.select(line_id, "shape")).select(line_id, course)
+    return _covered(probes, polygons, polygon_id).select(polygon_id, line_id).distinct()
 
 
 def _distinct_positions(points: DataFrame) -> DataFrame:
     return points.where(on_globe("lon", "lat")).select("lon", "lat").distinct()
 
 
-def _ring_index(polygons: DataFrame, polygon_id: str) -> tuple[DataFrame, Column]:
-    """Every ring under the cells that its extent touches, and an array of the cell sizes in use.
+def _covered(probes: DataFrame, polygons: DataFrame, polygon_id: str) -> DataFrame:
+    """Pair distinct probes with each polygon that their `segment` touches or lies in. Its start is `_x`, `_y`.
 
-    A ring gets the finest cells of which it spans at most two, so neither a pond nor a sea is filed more than nine
-    times. Polygon ids may repeat, so a hash of the shape tells their outlines apart.
+    A segment that touches no border lies wholly on the side where it starts, and that is inside a ring if a ray from
+    there crosses an odd number of the ring's edges. The ray is only cast in the cell that holds the start.
     """
-    margin = 2 * planar.BORDER_TOLERANCE
-    west, east = F.col("min_x") - margin, F.col("max_x") + margin
-    south, north = F.col("min_y") - margin, F.col("max_y") + margin
-    span = clamp(F.greatest(east - west, north - south), 2 * FINEST_CELL, 360.0)
-    size = FINEST_CELL * F.pow(float(CELL_GROWTH), F.ceil(F.log(float(CELL_GROWTH), span / (2 * FINEST_CELL))))
-
-    rings = polygons.select(polygon_id, F.xxhash64("shape").alias("_outline"), F.inline(polygon_rings("shape")))
-    rings, measured = materialize_measured(
-        rings.where(F.size("edges") > 0).withColumn("_size", size), sizes=F.collect_set("_size")
+    pieces, sizes = _filed_ring_pieces(polygons, polygon_id)
+    sized = probes.withColumn("_size", F.explode(F.lit(sizes).cast("array<double>")))
+    in_first_cell = F.expr(f"_row = {_row('segment.y1', '_size')} AND _column = {_column('segment.x1', '_size')}")
+    tests = {
+        "_crosses": F.col("_in_first_cell") & planar.ray_crosses("segment.x1", "segment.y1", "edge"),
+        "_is_close": planar.boxes_meet("segment", "edge"),
+    }
+    met = (
+        _in_cells_along(sized, "_size", "_size")
+        .join(pieces, ["_size", "_row", "_column"])
+        .where(planar.boxes_meet("segment", "extent"))
+        .select("*", in_first_cell.alias("_in_first_cell"))
+        .selectExpr("*", "segment.x1 AS _x", "segment.y1 AS _y", "explode(edges) AS edge")
+        .withColumns(tests)
+        .where("_crosses OR _is_close")
     )
-    filed = rings.withColumn("_row", _each_cell(south, north, F.col("_size"), 90))
-    filed = filed.withColumn("_column", _each_cell(west, east, F.col("_size"), 180))
-    return filed, F.lit(sorted(measured["sizes"])).cast("array<double>")
 
+    pair = [*probes.drop("segment").columns, "_x", "_y", polygon_id, "_outline", "polygon_no"]
+    per_ring = met.groupBy(*pair, "ring_no", "is_hole").agg(
+        F.bool_or(F.col("_is_close") & planar.segments_touch("segment", "edge")).alias("touches"),
+        F.expr("count_if(_crosses) % 2 = 1").alias("is_inside"),
+    )
+    is_covered = "bool_or(touches) OR (bool_or(is_inside AND NOT is_hole) AND NOT bool_or(is_inside AND is_hole))"
+    return per_ring.groupBy(*pair).agg(F.expr(is_covered).alias("_is_covered")).where("_is_covered")
 
-def _meets_extent(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
-    across = planar.ranges_meet(x1, x2, F.col("min_x"), F.col("max_x"))
-    return across & planar.ranges_meet(y1, y2, F.col("min_y"), F.col("max_y"))
 
+def _filed_ring_pieces(polygons: DataFrame, polygon_id: str) -> tuple[DataFrame, list[float]]:
+    """The pieces of every ring under the cells in which they matter, and the cell sizes in use.
 
-def _covered(met: DataFrame, pair: list[str], on_border: Column, enclosed: Column) -> DataFrame:
-    """The pairs for which some polygon is touched on a ring, or entered by its outer ring and by none of its holes."""
-    tested = met.select(*pair, "_outline", "polygon_no", "is_hole", on_border.alias("_on"), enclosed.alias("_in"))
-    is_inside = F.bool_or(F.col("_in") & ~F.col("is_hole")) & ~F.bool_or(F.col("_in") & F.col("is_hole"))
-    verdicts = tested.groupBy(*pair, "_outline", "polygon_no").agg((F.bool_or("_on") | is_inside).alias("_covered"))
-    return verdicts.where("_covered").select(*pair)
+    A piece matters at its own latitudes, from the ring's western end to its own eastern one: that is its `extent`.
+    A ring gets the finest cells of which it spans at most two, so neither a pond nor a sea is filed more than nine
+    times. Polygon ids may repeat, so each `_outline` is numbered as it is stored.
+    """
+    span = f"least(greatest(max_x - min_x, max_y - min_y, {2 * FINEST_CELL}d), 360)"
+    size = f"{FINEST_CELL}d * pow({CELL_GROWTH}, ceil(log({CELL_GROWTH}, {span} / {2 * FINEST_CELL}d)))"
+    rings, measured = materialize_measured(
+        polygons.withColumn("_outline", F.monotonically_increasing_id())
+        .select(polygon_id, "_outline", F.posexplode(polygon_rings("shape")).alias("ring_no", "ring"))
+        .select(polygon_id, "_outline", "ring_no", "ring.*")
+        .where("size(edges) > 0")
+        .selectExpr("*", f"{size} AS _size"),
+        sizes=F.collect_set("_size"),
+    )
+    extent = (
+        "struct(min_x AS x1, array_min(edges.y1 || edges.y2) AS y1,"
+        " array_max(edges.x1 || edges.x2) AS x2, array_max(edges.y1 || edges.y2) AS y2)"
+    )
+    pieces = (
+        rings.selectExpr("*", f"explode(sequence(1, size(edges), {EDGES_PER_PIECE})) AS _first_edge")
+        .withColumn("edges", F.expr(f"slice(edges, _first_edge, {EDGES_PER_PIECE})"))
+        .selectExpr("*", f"{extent} AS extent")
+        .selectExpr("*", _each_row(f"extent.y1 - {_MARGIN}", f"extent.y2 + {_MARGIN}", "_size"))
+        .selectExpr("*", _each_column(f"extent.x1 - {_MARGIN}", f"extent.x2 + {_MARGIN}", "_size"))
+    )
+    return pieces, sorted(measured["sizes"])
 
 
-def _in_cells_along(segments: DataFrame, height: Column, width: Column) -> DataFrame:
+def _in_cells_along(segments: DataFrame, height: str, width: str) -> DataFrame:
     """Repeat each `segment` for the cells that it passes, which for a long diagonal are far fewer than its box has."""
-    x1, y1, x2, y2 = planar.ends(F.col("segment"))
-    south, north, row = F.least(y1, y2), F.greatest(y1, y2), F.col("_row")
-    margin = planar.BORDER_TOLERANCE
 
-    def x_at(y: Column, if_level: float) -> Column:
-        return x1 + (x2 - x1) * clamp(F.coalesce(F.try_divide(y - y1, y2 - y1), F.lit(if_level)), 0.0, 1.0)
+    def x_at(y: str, if_level: int) -> str:
+        along = f"coalesce(try_divide({y} - segment.y1, segment.y2 - segment.y1), {if_level})"
+        return f"segment.x1 + (segment.x2 - segment.x1) * least(greatest({along}, 0), 1)"
 
     # The outermost rows reach out to infinity, so there the segment's own ends bound it.
-    bottom = F.when(row > _cell(south, height, 90), row * height - margin).otherwise(south)
-    top = F.when(row < _cell(north, height, 90), (row + 1) * height + margin).otherwise(north)
-    in_rows = segments.withColumn("_row", _each_cell(south, north, height, 90))
-    in_rows = in_rows.withColumns({"_from": x_at(bottom, 0.0), "_to": x_at(top, 1.0), "_width": width})
-    columns = _each_cell(F.least("_from", "_to") - margin, F.greatest("_from", "_to") + margin, F.col("_width"), 180)
-    return in_rows.withColumn("_column", columns).drop("_from", "_to", "_width")
+    bottom = f"if(_row > {_row('_south', height)}, _row * {height} - {_MARGIN}, _south)"
+    top = f"if(_row < {_row('_north', height)}, (_row + 1) * {height} + {_MARGIN}, _north)"
+    columns = _each_column(f"least(_from, _to) - {_MARGIN}", f"greatest(_from, _to) + {_MARGIN}", "_width")
+    return (
+        segments.selectExpr("*", "least(segment.y1, segment.y2) AS _south", "greatest(segment.y1, segment.y2) AS _north")
+        .selectExpr("*", _each_row("_south", "_north", height))
+        .selectExpr("*", f"{x_at(bottom, 0)} AS _from", f"{x_at(top, 1)} AS _to", f"{width} AS _width")
+        .selectExpr(*segments.columns, "_row", columns)
+    )
+
+
+def _row(lat: str, height: str) -> str:
+    """The number of a latitude's row of cells. Coordinates beyond the globe fall into the outermost cells."""
+    return f"int(floor(least(greatest({lat}, -90), 90) / {height}))"
+
+
+def _column(lon: str, width: str) -> str:
+    return f"int(floor(least(greatest({lon}, -180), 180) / {width}))"
 
 
-def _cell(coordinate: Column, size: Column, limit: int) -> Column:
-    """The cell number along one axis. Coordinates beyond the limit fall into the outermost cells."""
-    return F.floor(clamp(coordinate, -float(limit), float(limit)) / size).cast("int")
+def _each_row(south: str, north: str, height: str) -> str:
+    return f"explode(sequence({_row(south, height)}, {_row(north, height)})) AS _row"
 
 
-def _each_cell(low: Column, high: Column, size: Column, limit: int) -> Column:
-    return F.explode(F.sequence(_cell(low, size, limit), _cell(high, size, limit)))
+def _each_column(west: str, east: str, width: str) -> str:
+    return f"explode(sequence({_column(west, width)}, {_column(east, width)})) AS _column"

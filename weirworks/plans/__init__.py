@@ -1,4 +1,5 @@
 """The batch jobs, by topic. A job takes a session and the folder of raw tables, and returns a DataFrame.
 
-Jobs that write tables also take `out_dir`; without it they write to a new folder on shared storage.
+Jobs that write tables also take `out_dir`; without it they write to a new folder on shared storage. They replace
+their own tables inside that folder and leave everything else in it alone.
 """

@@ -36,10 +36,9 @@ def invalid_edits(edits: DataFrame) -> DataFrame:
     return edits.withColumn("problem", edit_problem()).where(F.isnotnull("problem"))
 
 
-def latest_edits(valid: DataFrame, *aggregates: Column) -> DataFrame:
-    """The last valid edit of every dam, with any further aggregates over its edits."""
-    edits = valid.select("dam_id", *EDIT_ORDER, "edit_kind", *EDITED_COLUMNS)
-    return latest_per_key(edits, ["dam_id"], EDIT_ORDER, *aggregates)
+def latest_edits(valid: DataFrame) -> DataFrame:
+    """The last valid edit of every dam."""
+    return latest_per_key(valid.select("dam_id", *EDIT_ORDER, "edit_kind", *EDITED_COLUMNS), ["dam_id"], EDIT_ORDER)
 
 
 def as_unedited(dams: DataFrame) -> DataFrame:
@@ -113,7 +112,7 @@ def barrier_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def barrier_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write every version of every dam to `out_dir`, with the period in which it held; the end is excluded.
+    """Write every version of every dam to `<out_dir>/history`, with the period in which it held, end excluded.
 
     The dam layer's own row is the first version and has no start. A delete ends a version without starting one.
     """
@@ -134,4 +133,4 @@ def barrier_history(spark: SparkSession, data_dir: str, out_dir: str | None = No
             *values,
         )
     )
-    return write_parquet(history, output_folder(spark, out_dir, "barrier_history"))
+    return write_parquet(history, f"{output_folder(spark, out_dir, 'barrier_history')}/history")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirworks.functions.text import text_key
-from weirworks.operators.frames import union_all
+from weirworks.operators.frames import spread, union_all
 from weirworks.operators.ordering import latest_per_key
 from weirworks.plans.deliveries.register_books import register_entries
 from weirworks.session import concurrently
@@ -29,12 +29,8 @@ def upsert_entries(table: SnapshotTable, entries: DataFrame, quarantine: str) ->
     has_key = F.isnotnull("country_key") & F.isnotnull("name_key")
     new = keyed.where(has_key).withColumn("in_old_edition", F.isnotnull("row_id"))
     candidates = union_all([table.read(), new]) if table.current() else new
-    latest = latest_per_key(candidates, REGISTER_KEY, list(ENTRY_ORDER), F.bool_or("in_old_edition").alias("_ever"))
-    concurrently(
-        table.spark,
-        lambda: table.replace(latest.withColumn("in_old_edition", F.col("_ever")).drop("_ever")),
-        lambda: write_parquet(keyed.where(~has_key), quarantine),
-    )
+    latest = latest_per_key(candidates, REGISTER_KEY, list(ENTRY_ORDER), in_old_edition=F.bool_or("in_old_edition"))
+    concurrently(table.spark, lambda: table.replace(latest), lambda: write_parquet(keyed.where(~has_key), quarantine))
 
 
 def register_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -50,7 +46,7 @@ def register_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = No
         if table.current() is None:
             upsert_entries(table, read_table(spark, data_dir, "register_rows"), f"{folder}/keyless/old_edition")
 
-    parsed = parse_workbooks(read_table(spark, data_dir, "register_books"))
+    parsed = parse_workbooks(spread(read_table(spark, data_dir, "register_books")))
     _, readable = concurrently(spark, store_old_edition, lambda: set_rejects_aside(parsed, f"{folder}/workbooks"))
     upsert_entries(table, register_entries(readable, "file_id", "received_at"), f"{folder}/keyless/workbooks")
 
@@ -61,10 +57,14 @@ def register_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def refresh_country_partition(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, country: str = "Turkey"
 ) -> DataFrame:
-    """Store the dams divided by country, reload one country alone, and show which load wrote each dam."""
+    """Store the dams divided by country, reload one country alone, and show which load wrote each dam.
+
+    The `PartitionedTable` is `<out_dir>/dams`.
+    """
+    folder = output_folder(spark, out_dir, "refresh_country_partition")
     dams = read_dams(spark, data_dir).withColumn("country", F.nullif("country", F.lit("")))
     first_load, second_load = (dams.withColumn("load_no", F.lit(number)) for number in (1, 2))
-    table = PartitionedTable(spark, output_folder(spark, out_dir, "refresh_country_partition"), by="country")
+    table = PartitionedTable(spark, f"{folder}/dams", by="country")
     table.write(first_load)
     table.reload(country, second_load)
     return table.read(first_load.schema).select("dam_id", "dam_name", "country", "cap_mcm", "load_no")

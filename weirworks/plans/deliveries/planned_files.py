@@ -35,10 +35,11 @@ def scan_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     """Read all planned-dam files into one typed table, whatever the case and order of their headers.
 
     Records with too many fields, and files whose headers collide, are listed with the reason under
-    `<out_dir>/verdict=rejected`. A position or year that is not a number becomes null.
+    `<out_dir>/records/verdict=rejected`. A position or year that is not a number becomes null.
     """
     parsed = parse_csv_files(read_table(spark, data_dir, "planned_files"))
-    return planned_records(set_rejects_aside(parsed, output_folder(spark, out_dir, "scan_csv")), "file_id")
+    folder = output_folder(spark, out_dir, "scan_csv")
+    return planned_records(set_rejects_aside(parsed, f"{folder}/records"), "file_id")
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirworks.operators.frames import spread
 from weirworks.sources.deliveries import accepted_rows, named_cells, set_rejects_aside
 from weirworks.sources.tables import read_table
 from weirworks.sources.workbooks import parse_workbooks
@@ -30,7 +31,8 @@ def scan_xlsx(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     """Read all register workbooks into one table of text, whatever the case and order of their headers.
 
     Cells stay text because a column such as the dam name mixes words and numbers. Workbooks that are damaged or
-    whose headers collide are listed with the reason under `<out_dir>/verdict=rejected`.
+    whose headers collide are listed with the reason under `<out_dir>/workbooks/verdict=rejected`.
     """
-    parsed = parse_workbooks(read_table(spark, data_dir, "register_books"))
-    return register_entries(set_rejects_aside(parsed, output_folder(spark, out_dir, "scan_xlsx")), "file_id")
+    parsed = parse_workbooks(spread(read_table(spark, data_dir, "register_books")))
+    folder = output_folder(spark, out_dir, "scan_xlsx")
+    return register_entries(set_rejects_aside(parsed, f"{folder}/workbooks"), "file_id")

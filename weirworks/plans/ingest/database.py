@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirworks.functions.values import column
 from weirworks.operators.frames import small_frame, union_labelled
+from weirworks.operators.profiling import filled_counts
 from weirworks.plans.dams.flagship import largest_by_storage, river_preview
 from weirworks.plans.ingest.exports import ROW_INDEX, export_csv
 from weirworks.plans.ingest.manifest import DatasetSpec, layer_manifest, planned_manifest
@@ -14,7 +14,7 @@ from weirworks.plans.ingest.refresh import ingest
 from weirworks.session import map_concurrently
 from weirworks.sources.catalog import Database
 from weirworks.sources.csv_files import read_csv
-from weirworks.sources.deliveries import data_columns
+from weirworks.sources.deliveries import without_origin
 from weirworks.sources.parquet import write_parquet
 from weirworks.storage import output_folder
 
@@ -36,8 +36,8 @@ def filled_cell_counts(database: Database) -> DataFrame:
     """The rows and non-null data cells of every table, which a damaged load would change."""
 
     def count(table: DataFrame) -> DataFrame:
-        filled = sum((F.count(column(name)) for name in data_columns(table) if name != ROW_INDEX), F.lit(0))
-        return table.agg(F.count("*").alias("row_count"), filled.cast("bigint").alias("filled_cells"))
+        filled = F.aggregate(filled_counts(without_origin(table).drop(ROW_INDEX)), F.expr("0L"), lambda a, b: a + b)
+        return table.agg(F.count("*").alias("row_count"), filled.alias("filled_cells"))
 
     return union_labelled({name: count(database.table(name)) for name in database.table_names()}, "table_name")
 

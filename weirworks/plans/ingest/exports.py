@@ -5,14 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirworks.functions.values import column
 from weirworks.operators import ordering
 from weirworks.operators.frames import union_labelled
-from weirworks.operators.profiling import per_column
+from weirworks.operators.profiling import null_counts
 from weirworks.plans.ingest.manifest import DatasetSpec, planned_manifest, register_manifest
 from weirworks.session import map_concurrently
 from weirworks.sources.csv_files import write_csv
-from weirworks.sources.deliveries import data_columns
+from weirworks.sources.deliveries import without_origin
 from weirworks.sources.layers import read_layer
 from weirworks.sources.parquet import write_parquet
 from weirworks.sources.tables import clean_dam_attributes, read_table, table_path
@@ -44,16 +43,7 @@ def export_csv(spark: SparkSession, manifest: Sequence[DatasetSpec], folder: str
 def wrangle_to_parquet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the layers and the register as cleaned Parquet, and count the rows and nulls of each written column."""
     written = export_parquet(spark, register_manifest(data_dir), output_folder(spark, out_dir, "wrangle_to_parquet"))
-    reports = {
-        name: per_column(
-            table,
-            data_columns(table),
-            lambda field: {"row_count": F.count("*"), "null_count": F.count("*") - F.count(column(field.name))},
-        )
-        for name, table in written.items()
-        if data_columns(table)
-    }
-    return union_labelled(reports, "dataset")
+    return union_labelled({name: null_counts(without_origin(table)) for name, table in written.items()}, "dataset")
 
 
 def wrangle_to_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -71,17 +61,17 @@ def wrangle_to_csv(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def sink_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the cleaned dam layer as CSV and read it back, to show that no number or text is damaged."""
+    """Export the cleaned dams as CSV to `<out_dir>/gdw` and read them back, to show that no value is damaged."""
     dams = clean_dam_attributes(read_layer(spark, table_path(data_dir, "barriers")))
-    written = write_csv(dams, output_folder(spark, out_dir, "sink_csv"))
+    written = write_csv(dams, f"{output_folder(spark, out_dir, 'sink_csv')}/gdw")
     attributes = ["dam_name", "country", "hyriv_id", "year_dam", "cap_mcm", "orig_src", "comments"]
     return written.select("dam_id", *attributes, F.col("shape").alias("wkt"))
 
 
 def sink_parquet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the cleaned dam layer as Parquet and read it back, with its types and shape bytes."""
+    """Export the cleaned dams as Parquet to `<out_dir>/gdw` and read them back, with their types and shapes."""
     dams = clean_dam_attributes(read_layer(spark, table_path(data_dir, "barriers")))
-    return write_parquet(dams, output_folder(spark, out_dir, "sink_parquet"))
+    return write_parquet(dams, f"{output_folder(spark, out_dir, 'sink_parquet')}/gdw")
 
 
 def scan_parquet(spark: SparkSession, data_dir: str, table: str = "river_network") -> DataFrame:

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirworks.operators import cleaning
+from weirworks.operators.frames import spread
 from weirworks.sources.csv_files import read_csv
 from weirworks.sources.csv_text import parse_csv_files
 from weirworks.sources.deliveries import read_deliveries, set_rejects_aside, with_all_columns
+from weirworks.sources.geodatabase import read_geodatabase
 from weirworks.sources.layers import LayeredDataset, read_layer
 from weirworks.sources.tables import table_path
 from weirworks.sources.workbooks import parse_workbooks
@@ -64,26 +66,24 @@ class DatasetSpec:
         return cleaning.cast_to_string(rows, [name for name in self.text_columns if name in rows.columns])
 
 
-def _as_table(parsed: DataFrame, folder: str) -> DataFrame:
-    return with_all_columns(set_rejects_aside(parsed, folder))
-
-
-def _read_csv_files(spark: SparkSession, spec: DatasetSpec, folder: str) -> DataFrame:
-    files = read_deliveries(spark, spec.path).withColumn("csv_text", F.col("file_bytes").cast("string"))
-    return _as_table(parse_csv_files(files), folder)
+def _read_delivered(spark: SparkSession, spec: DatasetSpec, folder: str) -> DataFrame:
+    files = spark.read.parquet(spec.path) if spec.type.endswith("_table") else read_deliveries(spark, spec.path)
+    if spec.type == "mixed_csv":
+        files = files.withColumn("csv_text", F.col("file_bytes").cast("string"))
+    parse = parse_workbooks if spec.type.startswith("xlsx") else parse_csv_files
+    return with_all_columns(set_rejects_aside(parse(spread(files)), folder))
 
 
 READERS: dict[str, Callable[[SparkSession, DatasetSpec, str], DataFrame]] = {
     # One Parquet table, or a folder that has one per layer.
     "parquet": lambda spark, spec, _: read_layer(spark, spec.path),
     "layers": lambda spark, spec, _: LayeredDataset.in_folder(spark, spec.path).read(spec.layer),
+    # A File Geodatabase, which takes the optional package pyogrio.
+    "gdb": lambda spark, spec, _: read_geodatabase(spark, spec.path, spec.layer),
     # CSV files that share a header, with inferred types.
     "csv": lambda spark, spec, _: read_csv(spark, spec.path),
     # Files whose headers may differ, as text: lying at a path or glob, or held in a table with one file per row.
-    "xlsx": lambda spark, spec, folder: _as_table(parse_workbooks(read_deliveries(spark, spec.path)), folder),
-    "mixed_csv": _read_csv_files,
-    "xlsx_table": lambda spark, spec, folder: _as_table(parse_workbooks(spark.read.parquet(spec.path)), folder),
-    "csv_table": lambda spark, spec, folder: _as_table(parse_csv_files(spark.read.parquet(spec.path)), folder),
+    **dict.fromkeys(("xlsx", "mixed_csv", "xlsx_table", "csv_table"), _read_delivered),
 }
 
 

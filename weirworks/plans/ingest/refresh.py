@@ -13,7 +13,7 @@ from weirworks.plans.ingest.manifest import DatasetSpec, register_manifest
 from weirworks.session import map_concurrently
 from weirworks.sources.catalog import Database
 from weirworks.sources.snapshots import Journal, Snapshot, SnapshotTable
-from weirworks.storage import output_folder
+from weirworks.storage import list_names, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -99,6 +99,12 @@ def ingest_report(outcomes: Sequence[Outcome], database: Database) -> DataFrame:
     return small_frame(database.spark, outcomes, layout).join(counts, "dataset", "left")
 
 
+def staged_tables(spark: SparkSession, staging: str) -> dict[str, DataFrame]:
+    """The last complete version of every table in a staging folder, for sessions that share no metastore."""
+    tables = {name: SnapshotTable(spark, f"{staging}/{name}") for name in list_names(spark, staging)}
+    return {name: table.read() for name, table in tables.items() if table.current()}
+
+
 def overnight_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
 ) -> DataFrame:

@@ -48,8 +48,8 @@ MAX_YEAR_GAP = 10
 def unified_dam_inventory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the three sources into one row per dam, with the most trusted value of each attribute.
 
-    `inventory_id` names the dam's founding record, such as "barriers:17". `out_dir` receives every source record
-    with its `inventory_id`, so that each merge can be traced.
+    `inventory_id` names the dam's founding record, such as "barriers:17". `<out_dir>/records` receives every source
+    record with its `inventory_id`, so that each merge can be traced.
     """
     records = materialize(_source_records(spark, data_dir))
     mapped = records.where(F.col("source") == MAPPED)
@@ -60,7 +60,7 @@ def unified_dam_inventory(spark: SparkSession, data_dir: str, out_dir: str | Non
     for source in (PLANNED, REGISTERED):
         known = materialize(known)
         known = union_all([known, _assigned(records.where(F.col("source") == source), known)])
-    known = write_parquet(known, output_folder(spark, out_dir, "unified_dam_inventory"))
+    known = write_parquet(known, f"{output_folder(spark, out_dir, 'unified_dam_inventory')}/records")
 
     counts = {"mapped_points": MAPPED, "register_entries": REGISTERED, "plans": PLANNED}
     dams = known.groupBy("inventory_id").agg(

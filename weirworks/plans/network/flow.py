@@ -88,8 +88,9 @@ def _next_dammed_reaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """`dammed_reaches` of the network, with the `next_reach` downstream that has a dam, and the way to it."""
     links = river_links(spark, data_dir, links=one_each(), distance_km=amount("length_km"))
     cut = cut_where(links.join(dammed_reaches(read_dams(spark, data_dir)), "node", "left"), F.isnotnull("dams"))
-    # A path in the cut network has at most one dammed reach, its last, so the least dam id on it is the next dam.
-    traced = trace_downstream(cut.withColumn("next_dam_id", F.col("first_dam_id")), ["links", "distance_km"], ["next_dam_id"])
+    # A path in the cut network ends at the first dammed reach on it.
+    cut = cut.withColumn("next_dam_id", F.col("first_dam_id"))
+    traced = trace_downstream(cut, sums=["links", "distance_km"], firsts=["next_dam_id"])
     to_dams = materialize(traced.where(F.isnotnull("next_dam_id")).withColumnRenamed("terminal", "next_reach"))
 
     way = ["next_reach", "next_dam_id", "links", "distance_km"]

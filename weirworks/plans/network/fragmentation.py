@@ -41,7 +41,7 @@ def planned_dam_fragmentation(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         lambda: on_nearest_reach(planned, read_table(spark, data_dir, "river_network")),
         lambda: materialize(trace_downstream(cut)),
-        lambda: accumulate_upstream(cut, ["km"]),
+        lambda: accumulate_upstream(cut, ["km"]).select("node", "km"),
     )
     # A dam splits nothing on a fragment's last reach, or on a loop, where there is no upstream total.
     cut_off = F.when(F.col("terminal") != F.col("hyriv_id"), F.zeroifnull("upstream_km")).otherwise(0.0)
@@ -54,44 +54,37 @@ def planned_dam_fragmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def network_connectivity_over_time(spark: SparkSession, data_dir: str, years: Sequence[int] = SNAPSHOT_YEARS) -> DataFrame:
+def network_connectivity_over_time(
+    spark: SparkSession, data_dir: str, years: Sequence[int] = SNAPSHOT_YEARS
+) -> DataFrame:
     """For each river network and year, the chance in percent that no dam then stood between two points on it.
 
-    A dam of unknown age has always stood. The reaches are traced once, with every dam in place; the years are then
-    worked out together on the much smaller network of the resulting fragments.
+    A dam of unknown age has always stood. One trace serves all years: in each, a reach's fragment is named by the
+    first reach on its way down that then had a dam, and the fragment at the network's end has no name.
     """
-    fragments = materialize(_linked_fragments(spark, data_dir, years))
-
-    # The network of fragments is repeated for every year, and once before all years, when it has no cuts.
-    era, uncut = F.col("era"), -1
-    standing = F.zeroifnull(F.get("dams_by_year", era))
-    repeated = fragments.withColumn("era", F.explode(F.sequence(F.lit(uncut), F.lit(len(years) - 1)))).select(
-        F.struct(era, F.col("fragment").alias("id")).alias("node"),
-        F.when((standing == 0) & F.isnotnull("below"), F.struct(era, F.col("below").alias("id"))).alias("target"),
-        standing.alias("dams"),
-        "km",
-        "lowest_reach",
-    )
-    traced = trace_downstream(repeated).select("node.*", F.col("terminal.id").alias("piece"), "dams", "km", "lowest_reach")
-    traced = materialize(traced)
+    standing = [F.expr(f"count_if(year_dam IS NULL OR year_dam <= {year}) AS dams_{year}") for year in years]
+    dams = read_dams(spark, data_dir, "hyriv_id", "year_dam").groupBy(F.col("hyriv_id").alias("node")).agg(*standing)
+    links = river_links(spark, data_dir, km=amount("length_km")).join(dams, "node", "left")
+    cuts = [f"fragment_{year}" for year in years]
+    links = links.selectExpr("*", *(f"if(dams_{year} > 0, node, NULL) AS fragment_{year}" for year in years))
 
-    networks = traced.where(era == uncut).select(F.col("id").alias("piece"), F.col("piece").alias("network"))
-    pieces = (
-        traced.where(era != uncut)
-        .groupBy("piece", era)
-        .agg(F.sum("km").alias("km"), F.sum("dams").alias("dams"), F.min("lowest_reach").alias("lowest_reach"))
+    # Reaches that share a fragment in every year are totalled before they are repeated per year.
+    stretches = trace_downstream(links, firsts=cuts).groupBy("terminal", *cuts).agg(
+        F.min("node").alias("node"), *(F.sum(name).alias(name) for name in ("km", *dams.columns[1:]))
     )
+    per_year = ", ".join(f"{year}, fragment_{year}, zeroifnull(dams_{year})" for year in years)
     return (
-        pieces.join(networks, "piece")
-        .groupBy("network", era)
+        stretches.selectExpr("terminal", "node", "km", f"stack({len(years)}, {per_year}) AS (as_of_year, fragment, dams)")
+        .groupBy("terminal", "as_of_year", "fragment")
+        .agg(F.min("node").alias("node"), F.sum("dams").alias("dams"), F.sum("km").alias("km"))
+        .groupBy("terminal", "as_of_year")
         .agg(
-            F.min("lowest_reach").alias("network_id"),
-            F.lit(list(years))[era].alias("as_of_year"),
+            F.min("node").alias("network_id"),
             F.sum("dams").alias("dams"),
             F.count("*").alias("fragments"),
-            (100 * F.try_divide(F.sum(F.pow("km", 2)), F.pow(F.sum("km"), 2))).alias("connectivity_pct"),
+            F.expr("100 * try_divide(sum(km * km), sum(km) * sum(km))").alias("connectivity_pct"),
         )
-        .drop("network", "era")
+        .select("network_id", "as_of_year", "dams", "fragments", "connectivity_pct")
     )
 
 
@@ -99,19 +92,3 @@ def _cut_network(spark: SparkSession, data_dir: str) -> DataFrame:
     dams = dammed_reaches(read_dams(spark, data_dir)).select("node", "first_dam_id")
     links = river_links(spark, data_dir, km=amount("length_km")).join(dams, "node", "left")
     return cut_where(links, F.isnotnull("first_dam_id")).drop("cut_link")
-
-
-def _linked_fragments(spark: SparkSession, data_dir: str, years: Sequence[int]) -> DataFrame:
-    """Each `fragment` with its length, the fragment `below` its dam, and how many dams close it in each year."""
-    built = F.coalesce("year_dam", F.lit(min(years)))
-    dams = (
-        read_dams(spark, data_dir, "hyriv_id", "year_dam")
-        .groupBy(F.col("hyriv_id").alias("node"))
-        .agg(F.array(*(F.count_if(built <= year) for year in years)).alias("dams_by_year"))
-    )
-    links = river_links(spark, data_dir, km=amount("length_km")).join(dams, "node", "left")
-    reaches = materialize(trace_downstream(cut_where(links, F.isnotnull("dams_by_year"))))
-    sizes = reaches.groupBy(F.col("terminal").alias("fragment")).agg(F.sum("km").alias("km"), F.min("node").alias("lowest_reach"))
-    closing = reaches.where(F.isnotnull("dams_by_year")).select(F.col("node").alias("fragment"), "dams_by_year", "cut_link")
-    closing = lookup(closing, reaches.select("node", "terminal").toDF("cut_link", "below"), "cut_link")
-    return sizes.join(closing.drop("cut_link"), "fragment", "left")

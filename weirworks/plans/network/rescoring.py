@@ -37,7 +37,7 @@ DISCHARGE_RANGE = 5.0
 def rescore_connectivity_with_plans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give every scored reach its `planned_csi`, and say whether it would stop flowing freely.
 
-    A score never rises, and stays as it is where no plan adds pressure. The fitted costs go to `out_dir`.
+    A score never rises, and stays as it is where no plan adds pressure. The fitted costs go to `<out_dir>/costs`.
     """
     dams, rivers = read_dams(spark, data_dir), read_table(spark, data_dir, "river_network")
     planned = _with_likely_storage(on_nearest_reach(read_table(spark, data_dir, "planned_dams"), rivers), dams)
@@ -46,7 +46,7 @@ def rescore_connectivity_with_plans(spark: SparkSession, data_dir: str, out_dir:
 
     costs = _fit_costs(reaches.where(F.isnotnull("csi") & F.isnotnull("now")).select("csi", "now.*"))
     report = small_frame(spark, costs.items(), "pressure string, index_points double")
-    write_parquet(report.coalesce(1), output_folder(spark, out_dir, "rescore_connectivity_with_plans"))
+    write_parquet(report.coalesce(1), f"{output_folder(spark, out_dir, 'rescore_connectivity_with_plans')}/costs")
 
     csi = F.col("csi")
     loss = sum(cost * F.zeroifnull(F.col("then")[name] - F.col("now")[name]) for name, cost in costs.items())

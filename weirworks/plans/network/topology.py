@@ -8,8 +8,9 @@ from weirworks.operators.drainage import accumulate_upstream, loop_members, trac
 from weirworks.operators.frames import union_all
 from weirworks.operators.joins import lookup
 from weirworks.operators.stream_order import strahler_orders
-from weirworks.sources.links import as_links, one_each, river_links
+from weirworks.sources.links import MOUTH, as_links, one_each, river_links
 from weirworks.sources.tables import read_table
+from weirworks.storage import materialize
 
 
 def network_link_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +20,7 @@ def network_link_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     dangling = lookup(inland, reaches.select(F.col("hyriv_id").alias("next_down")), "next_down", "left_anti")
     fault = F.when(F.isnull("next_down"), "missing_link").otherwise("unknown_link")
 
-    members = loop_members(as_links(reaches, "hyriv_id")).toDF("hyriv_id", "loop_id")
+    members = materialize(loop_members(as_links(reaches, "hyriv_id")).toDF("hyriv_id", "loop_id"))
     looping = lookup(members, members.groupBy("loop_id").agg(F.count("*").alias("loop_size")), "loop_id")
     return union_all([dangling.select("hyriv_id", fault.alias("fault")), looping.withColumn("fault", F.lit("loop"))])
 
@@ -38,7 +39,7 @@ def reach_outlet(spark: SparkSession, data_dir: str) -> DataFrame:
 def upstream_catchment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the reaches, land and river length that drain through every reach, itself included. Null on a loop."""
     own = {"upstream_reaches": one_each(), "upstream_skm": amount("catch_skm"), "upstream_km": amount("length_km")}
-    return accumulate_upstream(river_links(spark, data_dir, **own), list(own)).withColumnRenamed("node", "hyriv_id")
+    return accumulate_upstream(river_links(spark, data_dir, **own), list(own)).selectExpr("node AS hyriv_id", *own)
 
 
 def strahler_order(spark: SparkSession, data_dir: str) -> DataFrame:

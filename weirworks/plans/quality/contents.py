@@ -55,13 +55,13 @@ def with_broken_rules(dams: DataFrame, reach_ids: DataFrame, basin_ids: DataFram
 def validate_barriers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check the dams' keys, years and measures before loading, and list each broken rule.
 
-    Sound dams are written to `<out_dir>/verdict=accepted` and the others to `<out_dir>/verdict=quarantined`.
+    Sound dams go to `<out_dir>/dams/verdict=accepted` and the others to `<out_dir>/dams/verdict=quarantined`.
     """
     dams = read_dams(spark, data_dir)
     reach_ids, basin_ids = read_key(spark, data_dir, "reaches.reach_id"), read_key(spark, data_dir, "basins.hybas_id")
     verdict = F.when(F.size("broken_rules") == 0, "accepted").otherwise("quarantined")
     checked = with_broken_rules(dams, reach_ids, basin_ids).withColumn("verdict", verdict)
-    stored = write_divided(checked, output_folder(spark, out_dir, "validate_barriers"), "verdict")
+    stored = write_divided(checked, f"{output_folder(spark, out_dir, 'validate_barriers')}/dams", "verdict")
     written, delivered = concurrently(spark, stored.count, dams.count)
     if written != delivered:
         raise RuntimeError(f"{written} dams were accepted or quarantined, but {delivered} were delivered.")

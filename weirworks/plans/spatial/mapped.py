@@ -16,18 +16,19 @@ def barrier_position_check(spark: SparkSession, data_dir: str, within_m: float =
     """Measure how far each dam's point is from the reach that its key names, or say why that cannot be done."""
     dams = read_dams(spark, data_dir, "dam_id", "hyriv_id", "shape")
     # Most reaches have no dam, and their shapes are never decoded.
-    dammed = read_table(spark, data_dir, "river_network").join(dams.select("hyriv_id").distinct(), "hyriv_id", "left_semi")
-    paired = lookup(with_position(dams), dammed.select("hyriv_id", line_segments("shape").alias("segments")), "hyriv_id")
-    distances = F.transform("segments", lambda segment: planar.metres_to_segment(F.col("lon"), F.col("lat"), segment))
-    measured = paired.withColumn("metres", F.round(F.array_min(distances)))
-    status = (
-        F.when(F.isnull("lon"), "no_point")
-        .when(F.isnull("segments"), "no_reach")
-        .when(F.isnull("metres"), "no_line")
-        .when(F.col("metres") > within_m, "far")
-        .otherwise("ok")
+    dammed = read_table(spark, data_dir, "river_network").join(dams.select("hyriv_id").distinct(), "hyriv_id")
+    lines = dammed.select("hyriv_id", line_segments("shape").alias("segments"))
+    obstacle = F.when(F.isnull("lon"), "no_point").when(F.isnull("segments"), "no_reach").alias("obstacle")
+    measured = (
+        lookup(with_position(dams), lines, "hyriv_id")
+        .select("dam_id", "lon", "lat", "segments", obstacle)
+        .withColumn("segment", F.explode_outer("segments"))
+        .groupBy("dam_id", "obstacle")
+        .agg(F.round(F.min(planar.metres_to_segment("lon", "lat", "segment"))).alias("metres"))
     )
-    return measured.select("dam_id", status.alias("status"), F.col("metres").try_cast("bigint").alias("distance_m"))
+    verdict = F.when(F.isnull("metres"), "no_line").when(F.col("metres") > within_m, "far").otherwise("ok")
+    distance = F.col("metres").try_cast("bigint").alias("distance_m")
+    return measured.select("dam_id", F.coalesce("obstacle", verdict).alias("status"), distance)
 
 
 def reservoir_area(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def reservoir_area(spark: SparkSession, data_dir: str) -> DataFrame:
     outlines = read_table(spark, data_dir, "reservoirs").select(
         polygon_rings("shape").alias("rings"), F.nullif("dam_id", F.lit(MISSING_CODE)).alias("dam_id")
     )
-    areas = outlines.select(planar.area_skm(F.col("rings")).alias("area_skm"), "dam_id")
+    areas = outlines.select(planar.area_skm("rings").alias("area_skm"), "dam_id")
     storage = read_dams(spark, data_dir, "dam_id", "cap_mcm", where=F.col("cap_mcm") >= 0)
     depth = F.when(F.col("area_skm") > 0, F.col("cap_mcm") / F.col("area_skm"))
     return lookup(areas, storage, "dam_id").select("dam_id", "area_skm", depth.alias("mean_depth_m"))

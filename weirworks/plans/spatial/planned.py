@@ -24,10 +24,11 @@ def on_nearest_reach(planned: DataFrame, river_network: DataFrame, within_m: flo
 def planned_dams_to_reach(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, within_m: float = MAX_RIVER_DISTANCE_M
 ) -> DataFrame:
-    """Find the nearest reach of each planned dam. The planned dams are written to `out_dir` with this new key."""
+    """Find the nearest reach of each planned dam, and write them with this new key to `<out_dir>/planned_dams`."""
     planned, rivers = read_table(spark, data_dir, "planned_dams"), read_table(spark, data_dir, "river_network")
     folder = output_folder(spark, out_dir, "planned_dams_to_reach")
-    return write_parquet(on_nearest_reach(planned, rivers, within_m), folder).select("row_id", "hyriv_id", "distance_m")
+    keyed = write_parquet(on_nearest_reach(planned, rivers, within_m), f"{folder}/planned_dams")
+    return keyed.select("row_id", "hyriv_id", "distance_m")
 
 
 def planned_dams_to_basin(spark: SparkSession, data_dir: str) -> DataFrame:

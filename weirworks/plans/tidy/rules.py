@@ -1,16 +1,14 @@
 """Each tidy-data rule, applied to the tables that need it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
-from weirworks.functions.values import column
 from weirworks.operators import cleaning
-from weirworks.operators.frames import union_labelled
-from weirworks.operators.profiling import per_column
+from weirworks.operators.frames import small_frame, union_labelled
+from weirworks.operators.profiling import filled_counts, sentinel_counts
 from weirworks.session import map_concurrently
 from weirworks.sources.layers import LayeredDataset
-from weirworks.sources.parquet import write_parquet
+from weirworks.sources.parquet import write_counted
 from weirworks.sources.tables import ELEVATIONS, LAYERS, MONTHLY_RAIN, read_table
 from weirworks.storage import output_folder
 
@@ -32,20 +30,18 @@ def sentinel_to_null_except(
     folder = output_folder(spark, out_dir, "sentinel_to_null_except")
     dataset = LayeredDataset.of_tables(spark, data_dir)
 
-    def census(field: StructField) -> dict:
-        return {"sentinels": F.count_if(cleaning.is_sentinel(field)), "nulls": F.count_if(column(field.name).isNull())}
-
     def clean(name: str) -> DataFrame:
-        raw = dataset.read(name)
-        stages = {"before": raw, "after": write_parquet(cleaning.sentinel_to_null(raw, keep), f"{folder}/{name}")}
-        return union_labelled({stage: per_column(rows, raw.columns, census) for stage, rows in stages.items()}, "stage")
+        # The cells are counted on their way to being written, so each layer is read once.
+        raw, delivered = dataset.read(name), Observation()
+        counted = raw.observe(delivered, filled_counts(raw).alias("filled"), sentinel_counts(raw).alias("sentinels"))
+        rows = write_counted(cleaning.sentinel_to_null(counted, keep), f"{folder}/{name}")
+        counts = zip(raw.columns, delivered.get["sentinels"], (rows - filled for filled in delivered.get["filled"]))
+        return small_frame(spark, counts, "column_name string, sentinels bigint, nulls bigint")
 
     counts = union_labelled(dict(zip(LAYERS, map_concurrently(spark, clean, LAYERS))), "table_name")
-    is_after = F.col("stage") == "after"
-    return counts.groupBy("table_name", "column_name").agg(
-        F.sum(F.when(is_after, -F.col("sentinels")).otherwise(F.col("sentinels"))).alias("replaced"),
-        F.sum(F.when(is_after, F.col("sentinels"))).alias("kept"),
-        F.sum(F.when(is_after, F.col("nulls"))).alias("null_count"),
+    kept = F.when(F.col("column_name").isin(*keep), F.col("sentinels")).otherwise(0)
+    return counts.withColumn("kept", kept).selectExpr(
+        "table_name", "column_name", "sentinels - kept AS replaced", "kept", "nulls + sentinels - kept AS null_count"
     )
 
 

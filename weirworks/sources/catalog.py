@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from weirworks.functions.values import quoted
 from weirworks.operators.frames import small_frame, union_labelled
 from weirworks.sources.snapshots import SnapshotTable
 from weirworks.storage import qualified
@@ -21,11 +22,14 @@ class Database:
     name: str
 
     @classmethod
-    def open(cls, spark: SparkSession, location: str, name: str | None = None) -> "Database":
-        """The database of that name, created at `location` if it is new. Without a name, a new empty one."""
+    def open(cls, spark: SparkSession, location: str | None = None, name: str | None = None) -> "Database":
+        """The database of that name, or a new one without a name. It is created at `location` or in the warehouse."""
         name = name or f"dams_{uuid.uuid4().hex}"
-        folder = qualified(spark, location).replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(name)} LOCATION '{folder}'")
+        statement = f"CREATE DATABASE IF NOT EXISTS {quoted(name)}"
+        if location:
+            spark.sql(f"{statement} LOCATION :folder", {"folder": qualified(spark, location)})
+        else:
+            spark.sql(statement)
         return cls(spark, name)
 
     def table(self, table: str) -> DataFrame:
@@ -33,7 +37,7 @@ class Database:
 
     def table_names(self) -> list[str]:
         """The stored tables, without the session's temporary views."""
-        listing = self.spark.sql(f"SHOW TABLES IN {_quoted(self.name)}").collect()
+        listing = self.spark.sql(f"SHOW TABLES IN {quoted(self.name)}").collect()
         return sorted(entry["tableName"] for entry in listing if not entry["isTemporary"])
 
     def create_table(self, table: str, rows: DataFrame) -> None:
@@ -66,8 +70,4 @@ class Database:
         return union_labelled(counts, "table_name")
 
     def _full_name(self, table: str) -> str:
-        return f"{_quoted(self.name)}.{_quoted(table)}"
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+        return f"{quoted(self.name)}.{quoted(table)}"

@@ -89,6 +89,6 @@ def with_all_columns(parsed: DataFrame) -> DataFrame:
     return accepted_rows(parsed).select(*named_cells({name: name for name in names}), *origin)
 
 
-def data_columns(table: DataFrame) -> list[str]:
-    """The names of a table's columns, without those that only record where a row came from."""
-    return [name for name in table.columns if name not in ("_file_id", "_row_no")]
+def without_origin(table: DataFrame) -> DataFrame:
+    """A table without the columns that only record which file and row each of its rows came from."""
+    return table.drop("_file_id", "_row_no")

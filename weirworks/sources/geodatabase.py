@@ -1,0 +1,48 @@
+"""Reading a layer straight from a File Geodatabase, or any other format that GDAL knows.
+
+This needs the optional package pyogrio on every node, and a path that every node can open: a shared mount, or one of
+GDAL's virtual paths such as /vsis3/. Each task reads its own range of features.
+"""
+
+import math
+from collections.abc import Iterator
+from types import ModuleType
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
+
+FEATURES_PER_TASK = 100_000
+
+
+def read_geodatabase(
+    spark: SparkSession, path: str, layer: str | None = None, features_per_task: int = FEATURES_PER_TASK
+) -> DataFrame:
+    """All fields of a layer, by default the first by name. Its geometry is WKB, with the `crs` in its metadata."""
+    names = sorted(name for name, _ in _pyogrio().list_layers(path))
+    layer = min(names, default=None) if layer is None else layer
+    if layer not in names:
+        raise LookupError(f"No layer {layer!r}; the dataset has {names}.")
+
+    def read_features(first: int, count: int) -> tuple[dict, pa.Table]:
+        return _pyogrio().read_arrow(path, layer=layer, skip_features=first, max_features=count)
+
+    def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in batch["id"].to_pylist():
+                yield from read_features(first, features_per_task)[1].to_batches()
+
+    description, example = read_features(0, 1)
+    features = _pyogrio().read_info(path, layer=layer, force_feature_count=True)["features"]
+    starts = spark.range(0, features, features_per_task, max(1, math.ceil(features / features_per_task)))
+    rows = starts.mapInArrow(read_ranges, from_arrow_schema(example.schema))
+    geometry = description["geometry_name"] or "wkb_geometry"
+    return rows.withMetadata(geometry, {"crs": description["crs"] or "unknown"}) if geometry in rows.columns else rows
+
+
+def _pyogrio() -> ModuleType:
+    try:
+        import pyogrio
+    except ImportError as error:
+        raise RuntimeError("Install pyogrio to read geodatabases, or export their layers to Parquet.") from error
+    return pyogrio

@@ -50,9 +50,7 @@ def parse_workbooks(books: DataFrame) -> DataFrame:
     """
     books = books.drop("file_name")
     schema = f"{books.drop('file_bytes').schema.toDDL()}, row_no int, header array<string>, cells array<string>"
-    # Unpacking costs far more than moving the compressed bytes, so the files are dealt out evenly first.
-    tasks = max(books.sparkSession.sparkContext.defaultParallelism, books.rdd.getNumPartitions())
-    rows = books.repartition(tasks, "file_id").mapInArrow(_unpack, f"{schema}, problem string")
+    rows = books.mapInArrow(_unpack, f"{schema}, problem string")
     rows = rows.withColumn("header", simple_header(F.col("header")))
     rows = rows.withColumn("problem", F.coalesce("problem", header_problem(F.col("header"))))
     return rows.where(F.isnull("problem") | (F.col("row_no") == 0))

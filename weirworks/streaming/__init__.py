@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables current as files and corrections arrive.
 
-Each job is a `StreamJob`, to be started on any stream with the right columns. The function beside it feeds an
-archived table through the same job, which is how history is backfilled.
+Each job is a `StreamJob`, which can be started on any stream with the right columns. The function beside it either
+catches up with the Parquet files that are new in an `inbox` folder or, without one, backfills from the archived table.
 """

@@ -6,80 +6,88 @@ from pyspark.sql import functions as F
 from weirworks.functions.values import MICROS_PER_DAY, utc_date
 from weirworks.operators.frames import union_all
 from weirworks.operators.joins import lookup
-from weirworks.plans.changes.edits import apply_edits, as_unedited, invalid_edits, latest_edits, standing_dams, valid_edits
+from weirworks.operators.ordering import latest_per_key
+from weirworks.plans.changes import edits
 from weirworks.plans.dams.flagship import highest_discharge, score_totals
 from weirworks.plans.dams.impact import mean_scores
 from weirworks.sources.snapshots import SnapshotTable
-from weirworks.sources.tables import read_dams, read_reaches, read_table
+from weirworks.sources.tables import read_dams, read_reaches
 from weirworks.storage import materialize, output_folder
-from weirworks.streaming.job import StreamJob, replay
+from weirworks.streaming.job import StreamJob, cached, first_sightings
 from weirworks.streaming.tables import BatchTable
 
 
 class EditedDamStream(StreamJob):
     """Keeps in `dams` the latest state of every edited dam, with the connectivity of its reach."""
 
+    SOURCE = "barrier_edits"
+    VALUES = ("dam_name", "hyriv_id", "cap_mcm")
+
     def __init__(self, spark: SparkSession, folder: str, reaches: DataFrame):
         super().__init__(spark, folder)
         self.scores = materialize(mean_scores(reaches).select("hyriv_id", "avg_csi"))
-        self.dams = BatchTable(spark, f"{folder}/dams", keys=["dam_id"])
+        self.dams = BatchTable(spark, f"{folder}/dams", merge=self._per_dam)
         self.quarantine = BatchTable(spark, f"{folder}/quarantine")
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        latest = latest_edits(valid_edits(stream).dropDuplicates(["edit_id"]), F.count("*").alias("edits"))
-        return union_all([invalid_edits(stream), latest])
+        valid = edits.valid_edits(stream).select("dam_id", *edits.EDIT_ORDER, "edit_kind", *self.VALUES)
+        return union_all([edits.invalid_edits(stream), first_sightings(valid)])
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
-        self.quarantine.write(changes.where(F.isnotnull("problem")).drop("edits"), batch_id)
-        is_deleted = F.col("edit_kind") == "delete"
-        states = changes.where(F.isnull("problem")).select(
-            "dam_id",
-            "edits",
-            F.col("edit_id").alias("last_edit_id"),
-            is_deleted.alias("is_deleted"),
-            *(F.when(~is_deleted, F.col(name)).alias(name) for name in ("dam_name", "hyriv_id", "cap_mcm")),
-        )
-        self.dams.write(lookup(states, self.scores, "hyriv_id"), batch_id)
+        with cached(changes):
+            self.quarantine.write(changes.where("problem IS NOT NULL"), batch_id)
+            states = changes.where("problem IS NULL").selectExpr(
+                "dam_id",
+                *edits.EDIT_ORDER,
+                "1L AS edits",
+                "edit_kind = 'delete' AS is_deleted",
+                *(f"if(edit_kind = 'upsert', {name}, NULL) AS {name}" for name in self.VALUES),
+            )
+            self.dams.write(lookup(self._per_dam(states), self.scores, "hyriv_id"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.dams.read()
+        state = ["edits", "edit_id AS last_edit_id", "is_deleted"]
+        return self.dams.read().selectExpr("dam_id", *state, *self.VALUES, "avg_csi")
+
+    @staticmethod
+    def _per_dam(states: DataFrame) -> DataFrame:
+        return latest_per_key(states, ["dam_id"], edits.EDIT_ORDER, edits=F.sum("edits"))
 
 
 class EditActivityStream(StreamJob):
     """Keeps in `days` the edits, repeated deliveries, dams and late edits of each UTC day and kind of edit."""
 
+    SOURCE = "barrier_edits"
     KEYS = ("edit_day", "edit_kind")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.days = BatchTable(spark, f"{folder}/days", keys=self.KEYS)
+        self.days = BatchTable(spark, f"{folder}/days", merge=self._per_day, compact_every=1)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        delay = F.unix_micros("received_at") - F.unix_micros("edited_at")
-        deliveries = stream.where(F.isnotnull("edited_at")).withColumn("edit_day", utc_date("edited_at"))
-        # A stream cannot count distinct values, but it can pass on the first sighting of each edit and each dam.
-        sightings = deliveries.withColumn("is_late", delay > MICROS_PER_DAY).unpivot(
-            [*self.KEYS, "is_late"], ["edit_id", "dam_id"], "sighted", "id"
-        )
-        first_sightings = sightings.where(F.isnotnull("id")).dropDuplicates([*self.KEYS, "sighted", "id"])
-        is_edit = F.col("sighted") == "edit_id"
-        return (
-            union_all([first_sightings, deliveries.select(*self.KEYS)])
-            .groupBy(*self.KEYS)
-            .agg(
-                F.count_if(is_edit).alias("edits"),
-                (F.count_if(F.isnull("sighted")) - F.count_if(is_edit)).alias("repeats"),
-                F.count_if(F.col("sighted") == "dam_id").alias("dams"),
-                F.count_if(is_edit & F.col("is_late")).alias("late_edits"),
-            )
+        """Every delivery, and the first sighting of each edit and of each dam on a day: counts of these add up."""
+        deliveries = stream.where("edited_at IS NOT NULL").withColumn("edit_day", utc_date("edited_at"))
+        is_late = f"unix_micros(received_at) - unix_micros(edited_at) > {MICROS_PER_DAY}"
+        sightings = deliveries.selectExpr(
+            *self.KEYS, f"stack(2, 'edit', edit_id, {is_late}, 'dam', dam_id, false) AS (sighted, id, is_late)"
         )
+        return union_all([first_sightings(sightings.where("id IS NOT NULL")), deliveries.select(*self.KEYS)])
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
-        self.days.write(changes, batch_id)
+        added = changes.groupBy(*self.KEYS).agg(
+            F.expr("count_if(sighted = 'edit') AS edits"),
+            F.expr("count_if(sighted IS NULL) - count_if(sighted = 'edit') AS repeats"),
+            F.expr("count_if(sighted = 'dam') AS dams"),
+            F.expr("count_if(is_late) AS late_edits"),
+        )
+        self.days.write(added, batch_id)
 
     def result(self) -> DataFrame:
         return self.days.read()
 
+    def _per_day(self, counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*self.KEYS).agg(*(F.sum(name).alias(name) for name in counts.drop(*self.KEYS).columns))
+
 
 class TopDamsStream(StreamJob):
     """Publishes in `answer`, after every batch, the connectivity at a country's k dams of highest discharge.
@@ -88,42 +96,53 @@ class TopDamsStream(StreamJob):
     country's dams and the latest edit of every dam.
     """
 
+    SOURCE = "barrier_edits"
+
     def __init__(self, spark: SparkSession, folder: str, dams: DataFrame, reaches: DataFrame, country: str, k: int):
         super().__init__(spark, folder)
         self.country, self.k = country, k
-        at_home = dams.where(F.col("country") == country).select("dam_id", "dam_name", "country", "hyriv_id", "dis_avg_ls")
-        self.original_dams, self.totals = as_unedited(materialize(at_home)), materialize(score_totals(reaches))
-        self.edits = BatchTable(spark, f"{folder}/latest_edits", keys=["dam_id"])
+        at_home = dams.where(F.col("country") == country)
+        self.original_dams = edits.as_unedited(at_home.select("dam_id", "dam_name", "country", "hyriv_id", "dis_avg_ls"))
+        self.totals = materialize(score_totals(reaches))
+        self.latest_edits = BatchTable(spark, f"{folder}/latest_edits", merge=edits.latest_edits)
         self.answer = SnapshotTable(spark, f"{folder}/answer")
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return latest_edits(valid_edits(stream))
+        return edits.valid_edits(stream)
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
-        self.edits.write(changes, batch_id)
-        dams = standing_dams(apply_edits(self.original_dams, self.edits.read()))
+        self.latest_edits.write(edits.latest_edits(changes), batch_id)
+        dams = edits.standing_dams(edits.apply_edits(self.original_dams, self.latest_edits.read()))
         self.answer.replace(highest_discharge(dams, self.totals, self.country, self.k), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.answer.read()
 
 
-def stream_barrier_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the corrections through `EditedDamStream` and return the latest state of every edited dam."""
-    job = EditedDamStream(spark, output_folder(spark, out_dir, "stream_barrier_upsert"), read_reaches(spark, data_dir))
-    return replay(job, read_table(spark, data_dir, "barrier_edits"))
+def stream_barrier_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
+    """Follow the corrections and return the latest state of every edited dam, with its reach's connectivity."""
+    folder = output_folder(spark, out_dir, "stream_barrier_upsert")
+    return EditedDamStream(spark, folder, read_reaches(spark, data_dir)).run(data_dir, inbox)
 
 
-def stream_edit_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the corrections through `EditActivityStream` and return the daily counts."""
-    job = EditActivityStream(spark, output_folder(spark, out_dir, "stream_edit_activity"))
-    return replay(job, read_table(spark, data_dir, "barrier_edits"))
+def stream_edit_activity(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
+    """Follow the corrections and return their daily counts, which show when the feed stalls, repeats or lags."""
+    return EditActivityStream(spark, output_folder(spark, out_dir, "stream_edit_activity")).run(data_dir, inbox)
 
 
 def stream_top_dams_connectivity(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, country: str = "Turkey", k: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    inbox: str | None = None,
+    country: str = "Turkey",
+    k: int = 5,
 ) -> DataFrame:
-    """Replay the corrections through `TopDamsStream` and return its last answer."""
+    """Follow the corrections and return the connectivity at the k dams of a country that now discharge most."""
     folder = output_folder(spark, out_dir, "stream_top_dams_connectivity")
-    job = TopDamsStream(spark, folder, read_dams(spark, data_dir), read_reaches(spark, data_dir), country, k)
-    return replay(job, read_table(spark, data_dir, "barrier_edits"))
+    dams = read_dams(spark, data_dir, where=F.col("country") == country)
+    return TopDamsStream(spark, folder, dams, read_reaches(spark, data_dir), country, k).run(data_dir, inbox)

@@ -1,111 +1,109 @@
 """Loading register workbooks and planned-dam files as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirworks.functions.text import first_number
-from weirworks.operators.frames import union_all
 from weirworks.plans.deliveries.planned_files import planned_records
 from weirworks.plans.deliveries.register_books import register_entries
 from weirworks.session import concurrently
 from weirworks.sources.csv_text import parse_csv_files
 from weirworks.sources.deliveries import rejected_rows
-from weirworks.sources.snapshots import SnapshotTable
-from weirworks.sources.tables import read_table
 from weirworks.sources.workbooks import parse_workbooks
 from weirworks.storage import output_folder
-from weirworks.streaming.job import StreamJob, replay
+from weirworks.streaming.job import StreamJob, cached
 from weirworks.streaming.tables import BatchTable
 
 
 class RegisterBookStream(StreamJob):
     """Loads each distinct workbook into `entries` once, however often and under whatever name it is delivered.
 
-    A workbook is known by the SHA-256 `digest` of its bytes, and only that is kept in the stream's state.
+    A workbook is known by the SHA-256 `digest` of its bytes. It counts as loaded once it is in the `ledger`, which is
+    therefore written last.
     """
 
+    SOURCE = "register_books"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.deliveries = BatchTable(spark, f"{folder}/deliveries")
+        self.ledger = BatchTable(spark, f"{folder}/ledger", merge=self._per_workbook)
         self.entries = BatchTable(spark, f"{folder}/entries")
         self.quarantine = BatchTable(spark, f"{folder}/quarantine")
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        books = stream.withColumn("digest", F.sha2("file_bytes", 256))
-        first_seen = books.dropDuplicates(["digest"])
-        return union_all([first_seen, books.drop("file_bytes")])
+        ledger_line = ["sha2(file_bytes, 256) AS digest", "1L AS deliveries", "received_at AS first_received_at"]
+        return stream.selectExpr("file_id", "file_bytes", *ledger_line)
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
-        self.deliveries.write(changes.where(F.isnull("file_bytes")).drop("file_bytes"), batch_id)
-        parsed = parse_workbooks(changes.where(F.isnotnull("file_bytes"))).persist()
-        try:
-            self.entries.write(register_entries(parsed, "digest"), batch_id)
-            self.quarantine.write(rejected_rows(parsed).select("digest", "file_id", "problem"), batch_id)
-        finally:
-            parsed.unpersist()
+        with cached(self._per_workbook(changes, F.any_value("file_bytes").alias("file_bytes"))) as books:
+            new = books.join(self.ledger.read(), "digest", "left_anti") if self.ledger.exists() else books
+            with cached(parse_workbooks(new.select("file_id", "digest", "file_bytes"))) as parsed:
+                self.entries.write(register_entries(parsed, "digest"), batch_id)
+                self.quarantine.write(rejected_rows(parsed).select("digest", "file_id", "problem"), batch_id)
+            self.ledger.write(books.drop("file_bytes"), batch_id)
 
     def result(self) -> DataFrame:
-        """The ledger: one row per workbook, with its deliveries and the rows that it has in `entries`."""
-        workbooks = (
-            self.deliveries.read()
-            .groupBy("digest")
-            .agg(F.min("file_id").alias("file_id"), F.count("*").alias("deliveries"), F.min("received_at").alias("first_received_at"))
-        )
+        """One row per workbook, with its deliveries and the rows that it has in `entries`."""
         return (
-            workbooks.join(self.entries.read().groupBy("digest").count(), "digest", "left")
+            self.ledger.read()
+            .join(self.entries.read().groupBy("digest").count(), "digest", "left")
             .join(self.quarantine.read().select("digest", "problem"), "digest", "left")
             .withColumn("status", F.when(F.isnull("problem"), "loaded").otherwise("rejected"))
             .select("file_id", "deliveries", "first_received_at", "status", F.zeroifnull("count").alias("row_count"))
         )
 
+    @staticmethod
+    def _per_workbook(deliveries: DataFrame, *aggregates: Column) -> DataFrame:
+        earliest = (F.min(name).alias(name) for name in ("file_id", "first_received_at"))
+        return deliveries.groupBy("digest").agg(*earliest, F.sum("deliveries").alias("deliveries"), *aggregates)
+
 
 class PlannedFileStream(StreamJob):
     """Appends each file's records to `records` and adds them to the running `totals` per country and stage."""
 
+    SOURCE = "planned_files"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.records = BatchTable(spark, f"{folder}/records")
         self.quarantine = BatchTable(spark, f"{folder}/quarantine")
-        self.totals = SnapshotTable(spark, f"{folder}/totals")
-
-    def changes(self, stream: DataFrame) -> DataFrame:
-        return parse_csv_files(stream)
+        self.totals = BatchTable(spark, f"{folder}/totals", merge=self._per_country_and_stage, compact_every=1)
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
-        records = planned_records(changes, "file_id", "received_at")
-        self.records.write(records, batch_id)
-        concurrently(
-            self.spark,
-            lambda: self.quarantine.write(rejected_rows(changes), batch_id),
-            lambda: self._add_to_totals(records, batch_id),
-        )
+        with cached(parse_csv_files(changes)) as parsed:
+            records = planned_records(parsed, "file_id", "received_at")
+            self.records.write(records, batch_id)
+            # A file lies in one batch only, so even the counts of distinct files add up.
+            per_file = records.groupBy("country", "stage", "file_id").agg(
+                F.count("*").alias("planned"),
+                F.lit(1).alias("file_count"),
+                F.sum(first_number("capacity_text")).alias("planned_mw"),
+                F.max("received_at").alias("last_received_at"),
+            )
+            concurrently(
+                self.spark,
+                lambda: self.quarantine.write(rejected_rows(parsed), batch_id),
+                lambda: self.totals.write(self._per_country_and_stage(per_file), batch_id),
+            )
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
-    def _add_to_totals(self, records: DataFrame, batch_id: int) -> None:
-        stored = self.totals.current()
-        if stored and stored.notes["batch_id"] >= batch_id:
-            return
-        # A file lies in one batch only, so even the counts of distinct files add up.
-        added = records.groupBy("country", "stage", "file_id").agg(
-            F.count("*").alias("planned"),
-            F.lit(1).alias("file_count"),
-            F.sum(first_number("capacity_text")).alias("planned_mw"),
-            F.max("received_at").alias("last_received_at"),
-        )
-        sums = [F.sum(name).alias(name) for name in ("planned", "file_count", "planned_mw")]
-        grouped = (union_all([added, self.totals.read()]) if stored else added).groupBy("country", "stage")
-        self.totals.replace(grouped.agg(*sums, F.max("last_received_at").alias("last_received_at")), batch_id=batch_id)
+    @staticmethod
+    def _per_country_and_stage(totals: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("planned", "file_count", "planned_mw"))
+        return totals.groupBy("country", "stage").agg(*sums, F.max("last_received_at").alias("last_received_at"))
 
 
-def stream_register_books(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the delivered workbooks through `RegisterBookStream` and return its ledger."""
-    job = RegisterBookStream(spark, output_folder(spark, out_dir, "stream_register_books"))
-    return replay(job, read_table(spark, data_dir, "register_books"))
+def stream_register_books(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
+    """Load the workbooks as they arrive, each distinct one once, and return the ledger of deliveries."""
+    return RegisterBookStream(spark, output_folder(spark, out_dir, "stream_register_books")).run(data_dir, inbox)
 
 
-def stream_planned_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the delivered CSV files through `PlannedFileStream` and return its totals."""
-    job = PlannedFileStream(spark, output_folder(spark, out_dir, "stream_planned_files"))
-    return replay(job, read_table(spark, data_dir, "planned_files"))
+def stream_planned_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: str | None = None
+) -> DataFrame:
+    """Load the planned-dam files as they arrive, and return the running totals per country and stage."""
+    return PlannedFileStream(spark, output_folder(spark, out_dir, "stream_planned_files")).run(data_dir, inbox)

@@ -1,14 +1,20 @@
-"""What all streaming jobs share: starting from saved progress, and replaying an archive."""
+"""What all streaming jobs share: starting from saved progress, following a folder and replaying an archive."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import pairwise
-from typing import Any
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weirworks.storage import scratch_folder
+from weirworks.sources.tables import SCHEMAS, read_table
+from weirworks.storage import list_names
+
+# A backlog is worked off in micro-batches of at most this much input for each core of the cluster.
+BATCH_BYTES_PER_CORE = 512 << 20
 
 
 class StreamJob(ABC):
@@ -18,12 +24,15 @@ class StreamJob(ABC):
     partitioned by key; on a cluster, keep it in RocksDB (`spark.sql.streaming.stateStore.providerClass`).
     """
 
+    # The raw table whose columns the stream has.
+    SOURCE: ClassVar[str]
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
-    @abstractmethod
     def changes(self, stream: DataFrame) -> DataFrame:
-        """The streaming plan: what each micro-batch adds or changes."""
+        """The streaming plan: what each micro-batch hands to `store`."""
+        return stream
 
     @abstractmethod
     def store(self, changes: DataFrame, batch_id: int) -> None:
@@ -35,36 +44,53 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start the job, or continue it from its saved progress. `trigger` is as for `DataStreamWriter.trigger`."""
-        writer = self.changes(stream).writeStream.outputMode("update").foreachBatch(self._store_once)
+        writer = self.changes(stream).writeStream.outputMode("update").foreachBatch(self.store)
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def _store_once(self, changes: DataFrame, batch_id: int) -> None:
-        # Unless it is cached, every use of a batch would parse it and update the state again.
-        changes.persist()
-        try:
-            self.store(changes, batch_id)
-        finally:
-            changes.unpersist()
-
-
-def replay(job: StreamJob, archive: DataFrame, periods: int = 3) -> DataFrame:
-    """Feed an archived table to a new job in order of `received_at`, a period at a time, and return its result.
-
-    The job is stopped halfway and started again, so a backfill also proves that its saved progress can be resumed.
+    def catch_up(self, inbox: str) -> None:
+        """Work through the Parquet files in a folder that the job has not seen yet, and stop."""
+        batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        reader = self.spark.readStream.schema(SCHEMAS[self.SOURCE]).option("maxBytesPerTrigger", batch_bytes)
+        self.start(reader.parquet(inbox), availableNow=True).awaitTermination()
+
+    def backfill(self, archive: DataFrame, periods: int = 3) -> None:
+        """Deliver an archive to `<folder>/inbox` in order of arrival, catching up after each period.
+
+        The stream stops after every period and restarts from its saved progress, as a scheduled job would.
+        """
+        inbox, arrival = f"{self.folder}/inbox", F.unix_micros("received_at")
+        if list_names(self.spark, inbox):
+            raise FileExistsError(f"{inbox} already has deliveries, which a backfill would repeat.")
+        borders = archive.agg(F.percentile_approx(arrival, [n / periods for n in range(1, periods + 1)])).first()[0]
+        for start, end in pairwise([-(2**63), *(borders or [0])[:-1], 2**63 - 1]):
+            archive.where((arrival > start) & (arrival <= end)).write.mode("append").parquet(inbox)
+            self.catch_up(inbox)
+
+    def run(self, data_dir: str, inbox: str | None) -> DataFrame:
+        """Catch up with `inbox` or, without one, backfill from the raw table; then return the result."""
+        if inbox:
+            self.catch_up(inbox)
+        else:
+            self.backfill(read_table(self.spark, data_dir, self.SOURCE))
+        return self.result()
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """The distinct rows of a stream, each in the micro-batch that first has it.
+
+    `dropDuplicates` would send all copies of a row to one task, whereas an aggregation merges them before the
+    shuffle. The current time is fixed for each micro-batch, so a row is new if it has been seen at one time only.
     """
-    spark, inbox = job.spark, scratch_folder(job.spark)
-    arrival = F.unix_micros("received_at")
-    borders = archive.agg(F.percentile_approx(arrival, [n / periods for n in range(1, periods + 1)])).first()[0]
-    borders = [-(2**63), *(borders or [0] * periods)[:-1], 2**63 - 1]
-    deliveries = [archive.where((arrival > start) & (arrival <= end)) for start, end in pairwise(borders)]
-
-    for leg in (deliveries[: periods // 2], deliveries[periods // 2 :]):
-        query = job.start(spark.readStream.schema(archive.schema).parquet(inbox))
-        try:
-            for delivery in leg:
-                delivery.write.mode("append").parquet(inbox)
-                query.processAllAvailable()
-        finally:
-            query.stop()
-    return job.result()
+    sightings = stream.withColumn("_seen_at", F.current_timestamp()).groupBy(*stream.columns)
+    return sightings.agg(F.expr("min(_seen_at) = max(_seen_at) AS _is_new")).where("_is_new").drop("_is_new")
+
+
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Hold a micro-batch while it is written to several tables. Each would otherwise compute it again."""
+    batch.persist()
+    try:
+        yield batch
+    finally:
+        batch.unpersist()

@@ -1,14 +1,12 @@
 """Parquet tables that micro-batches add to exactly once, at a cost that follows the batch and not the table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weirworks.operators.frames import union_all
-from weirworks.operators.ordering import latest_per_key
 from weirworks.sources.snapshots import Journal
 
 
@@ -16,41 +14,41 @@ from weirworks.sources.snapshots import Journal
 class BatchTable:
     """One folder per micro-batch, visible once the journal names it. A batch that is run again changes nothing.
 
-    Without `keys`, a batch's rows are appended. With `keys` they are upserted: readers take each key's row from its
-    latest batch, and every `compact_every` batches the whole table is written out, so that they never have more
-    folders than that to merge. Folders before the journal's `first` batch are no longer read and may be deleted.
+    Without `merge`, a batch's rows are appended. With it they are upserted: `merge` reduces rows to one per key, and
+    readers apply it across the batches. Every `compact_every` batches the merged table is written out and starts a
+    new generation, so that readers never have more folders than that. Earlier generations are no longer read.
     """
 
     spark: SparkSession
     folder: str
-    keys: Sequence[str] = ()
+    merge: Callable[[DataFrame], DataFrame] | None = None
     compact_every: int = 32
 
+    def exists(self) -> bool:
+        return self._journal.last() is not None
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch. If the table has a `merge`, the rows must already be one per key."""
         note = self._journal.last()
         if note and note["last"] >= batch_id:
             return
         first = note["first"] if note else batch_id
-        if self.keys and batch_id - first >= self.compact_every:
-            rows = self._merged(union_all([rows.withColumn("batch", F.lit(batch_id)), self._batches(note)]))
-            first = batch_id
-        rows.write.mode("overwrite").parquet(f"{self.folder}/rows/batch={batch_id}")
+        if self.merge and batch_id - first >= self.compact_every:
+            rows, first = self.merge(rows.unionByName(self._generation(note))), batch_id
+        rows.write.mode("overwrite").parquet(f"{self.folder}/from-{first}/batch={batch_id}")
         self._journal.add(batch_id, {"first": first, "last": batch_id, "schema": rows.schema.jsonValue()})
 
     def read(self) -> DataFrame:
         note = self._journal.last()
         if note is None:
             raise FileNotFoundError(f"No batch has been written to {self.folder}.")
-        return self._merged(self._batches(note))
+        rows = self._generation(note)
+        return self.merge(rows) if self.merge and note["first"] < note["last"] else rows
 
-    def _batches(self, note: dict) -> DataFrame:
+    def _generation(self, note: dict) -> DataFrame:
         schema = StructType.fromJson(note["schema"]).add("batch", "long")
-        stored = self.spark.read.schema(schema).parquet(f"{self.folder}/rows")
-        return stored.where(F.col("batch").between(note["first"], note["last"]))
-
-    def _merged(self, batches: DataFrame) -> DataFrame:
-        current = latest_per_key(batches, self.keys, ["batch"]) if self.keys else batches
-        return current.select(*batches.columns).drop("batch")
+        stored = self.spark.read.schema(schema).parquet(f"{self.folder}/from-{note['first']}")
+        return stored.where(F.col("batch") <= note["last"]).drop("batch")
 
     @property
     def _journal(self) -> Journal:
