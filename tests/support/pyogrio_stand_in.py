@@ -1,0 +1,18 @@
+"""A made-up stand-in for the three calls into pyogrio. It serves a folder of Parquet files as a geodatabase."""
+
+from pathlib import Path
+
+import pyarrow.parquet as pq
+
+
+def list_layers(path):
+    return [(file.stem, "Unknown") for file in Path(path).glob("*.parquet")]
+
+
+def read_info(path, layer, force_feature_count):
+    return {"features": pq.read_metadata(f"{path}/{layer}.parquet").num_rows if force_feature_count else -1}
+
+
+def read_arrow(path, layer, skip_features, max_features):
+    features = pq.read_table(f"{path}/{layer}.parquet").slice(skip_features, max_features)
+    return {"crs": "EPSG:4326", "geometry_name": "shape"}, features

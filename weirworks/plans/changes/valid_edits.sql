@@ -4,7 +4,7 @@ SELECT DISTINCT
     nullif(country, '-99') AS country,
     nullif(hyriv_id, -99) AS hyriv_id,
     nullif(year_dam, -99) AS year_dam,
-    nullif(nullif(cap_mcm, -99), 'NaN'::DOUBLE) AS cap_mcm,
+    if(isnan(cap_mcm), NULL, nullif(cap_mcm, -99)) AS cap_mcm,
     nullif(dis_avg_ls, -99) AS dis_avg_ls
 FROM barrier_edits
 WHERE dam_id IS NOT NULL AND edited_at IS NOT NULL AND edit_kind IN ('upsert', 'delete')

@@ -76,7 +76,8 @@ def group_max_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def largest_dams(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """List the k dams with the largest known storage."""
-    return largest_by_storage(read_dams(spark, data_dir, "dam_name", "country", "cap_mcm"), k)
+    dams = read_dams(spark, data_dir, "dam_name", "country", "cap_mcm", where=F.isnotnull("cap_mcm"))
+    return largest_by_storage(dams, k)
 
 
 def dam_river_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:

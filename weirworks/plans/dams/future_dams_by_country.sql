@@ -1,5 +1,5 @@
 WITH future (source, country, capacity_mw) AS (
-    SELECT 'planned', country, nullif(capacity_mw, 'NaN'::DOUBLE) FROM planned_dams
+    SELECT 'planned', country, if(isnan(capacity_mw), NULL, capacity_mw) FROM planned_dams
     UNION ALL
     SELECT 'mapped', country, NULL FROM barriers WHERE year_dam > 2021
     UNION ALL

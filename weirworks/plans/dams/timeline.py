@@ -22,7 +22,8 @@ def dams_per_year(rows: DataFrame, year: Column, first_year: int = FIRST_CHARTED
 
 def year_histogram(spark: SparkSession, data_dir: str, first_year: int = FIRST_CHARTED_YEAR) -> DataFrame:
     """Count the mapped dams per year: the table behind the bar chart of dam building."""
-    return dams_per_year(read_dams(spark, data_dir, "year_dam"), F.col("year_dam"), first_year)
+    year = F.col("year_dam")
+    return dams_per_year(read_dams(spark, data_dir, "year_dam", where=year >= first_year), year, first_year)
 
 
 def count_future_dams(spark: SparkSession, data_dir: str, after: int = LAST_MAPPED_YEAR) -> DataFrame:

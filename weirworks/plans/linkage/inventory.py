@@ -38,6 +38,7 @@ TRUST = {
     "status": (REGISTERED, PLANNED),
     "position": (MAPPED, PLANNED),
 }
+NAME_KEY = ("country_key", "dam_name_key")
 STAGES = {"P": "planned", "U": "under construction"}
 
 # Beyond these, two records of the same name are different dams. Plans have coarse positions and starting years.
@@ -110,22 +111,34 @@ def _assigned(records: DataFrame, known: DataFrame) -> DataFrame:
 
 def _links(records: DataFrame, known: DataFrame) -> DataFrame:
     """`source_id` and `inventory_id`, where the name fits just one known dam in some block and nothing contradicts."""
-    wanted = _in_blocks(records)
-    names = _in_blocks(known).select("block", "dam_name_key", "inventory_id").distinct()
-    sole = closest_names(wanted, names, "block", "dam_name_key", "inventory_id").where(F.col("candidates") == 1)
+    sole_bearers = (
+        _in_blocks(known)
+        .groupBy(*NAME_KEY, "block")
+        .agg(F.min("inventory_id").alias("inventory_id"), F.max("inventory_id").alias("other"))
+        .where("inventory_id = other")
+    )
+    proposed = lookup(_in_blocks(_respelled(records, known)), sole_bearers, [*NAME_KEY, "block"], "inner")
     founders = known.where(F.col("inventory_id") == _inventory_id(F.col("source_id")))
     facts = founders.select("inventory_id", F.struct("river_key", "year", "position").alias("dam"))
-    proposed = lookup(lookup(wanted, sole, ["block", "dam_name_key"], "inner"), facts, "inventory_id", "inner")
-    best = F.min_by("inventory_id", F.struct("edits", "breadth")).alias("inventory_id")
-    return proposed.where(_is_compatible(F.col("dam"))).groupBy("source_id").agg(best)
+    plausible = lookup(proposed, facts, "inventory_id", "inner").where(_is_compatible(F.col("dam")))
+    return plausible.groupBy("source_id").agg(F.min_by("inventory_id", "breadth").alias("inventory_id"))
+
+
+def _respelled(records: DataFrame, known: DataFrame) -> DataFrame:
+    """The records whose name is known in their country, or one typing error from just one that is, under that name."""
+    spellings = known.select(*NAME_KEY).distinct().withColumn("spelling", F.col("dam_name_key"))
+    closest = closest_names(records, spellings, *NAME_KEY, "spelling").where("candidates = 1")
+    return lookup(records, closest, NAME_KEY, "inner").withColumn("dam_name_key", F.col("spelling"))
 
 
 def _in_blocks(records: DataFrame) -> DataFrame:
     """Repeat each record for its blocks, from narrow to the whole country. Narrow ones tell namesakes apart."""
-    river, year = F.concat(F.lit("|on "), "river_key"), F.concat(F.lit("|in "), "year")
-    square = F.concat(F.lit("|at "), F.round("position.lon", 1), F.lit(" "), F.round("position.lat", 1))
-    blocks = [F.concat("country_key", *parts) for parts in ([square], [river, year], [river], [year], [])]
-    return records.select("*", F.posexplode(F.array(*blocks)).alias("breadth", "block")).where(F.isnotnull("block"))
+    square = "'at ' || round(position.lon, 1) || ' ' || round(position.lat, 1)"
+    river, year = "'on ' || river_key", "'in ' || year"
+    # Two years at most MAX_YEAR_GAP apart share at least one of two staggered eras.
+    eras = [f"'era {shift} ' || ((year + {shift}) div {2 * MAX_YEAR_GAP})" for shift in (0, MAX_YEAR_GAP)]
+    blocks = ", ".join([square, f"{river} || ' ' || {year}", river, year, *eras, "'anywhere'"])
+    return records.selectExpr("*", f"posexplode(array({blocks})) AS (breadth, block)").where("block IS NOT NULL")
 
 
 def _is_compatible(dam: Column) -> Column:

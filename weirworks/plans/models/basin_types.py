@@ -33,7 +33,7 @@ def cluster_basins(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     centres = typed.groupBy("cluster_id").agg(F.array(*(F.avg(F.get("scaled", i)) for i in places))).collect()
     description = [(cluster, name, centre[i], *scaling[i]) for cluster, centre in centres for i, name in enumerate(FEATURES)]
     layout = "cluster_id int, feature string, scaled_mean double, feature_mean double, feature_stddev double"
-    write_parquet(small_frame(spark, description, layout).coalesce(1), output_folder(spark, out_dir, "cluster_basins"))
+    write_parquet(small_frame(spark, description, layout).coalesce(1), f"{output_folder(spark, out_dir, 'cluster_basins')}/cluster_means")
 
     placed = typed.join(F.broadcast(small_frame(spark, centres, "cluster_id int, centre array<double>")), "cluster_id")
     distance = sum(F.pow(F.get("scaled", i) - F.get("centre", i), 2) for i in places)

@@ -11,7 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirworks.functions.values import finite
+from weirworks.functions.values import clamp, finite
 from weirworks.operators.sampling import lottery_number
 from weirworks.sources.parquet import write_parquet
 from weirworks.storage import materialize, materialize_measured
@@ -39,21 +39,22 @@ def inputs_column(measures: Sequence[Column]) -> Column:
     return F.array(*map(F.zeroifnull, known), *(value.isNull().cast("double") for value in known)).alias("inputs")
 
 
-def regress(examples: DataFrame, folder: str, untrained: float) -> DataFrame:
-    """Add a `prediction` of the numeric `label` from `inputs`, or `untrained` if no row has `split` "train".
+def regress(examples: DataFrame, folder: str, low: float, high: float) -> DataFrame:
+    """Add a `prediction` from `low` to `high` of the numeric `label`, learnt from the `inputs` of the "train" rows.
 
     The model is saved in `<folder>/model` and that copy predicts. `<folder>/report` sets its root mean squared
-    error on the test rows beside that of always predicting the training mean.
+    error on the test rows beside that of always predicting the training mean. With nothing to learn from, the
+    prediction is the middle of the range.
     """
     is_training = F.col("split") == "train"
     examples, measured = materialize_measured(examples, mean=F.avg(F.when(is_training, F.col("label"))))
     if measured["mean"] is None:
         log.warning("There are no training rows, so no model is saved in %s.", folder)
-        return examples.withColumn("prediction", F.lit(untrained))
+        return examples.withColumn("prediction", F.lit((low + high) / 2))
 
     examples = examples.withColumn("features", array_to_vector("inputs"))
     model = LinearRegression(regParam=PENALTY, solver="normal").fit(examples.where(is_training))
-    scored = _saved(model, folder).transform(examples)
+    scored = _saved(model, folder).transform(examples).withColumn("prediction", clamp(F.col("prediction"), low, high))
     errors = [F.sqrt(F.avg(F.pow(F.col("label") - guess, 2))) for guess in (F.col("prediction"), measured["mean"])]
     _write_report(scored, "rmse", *errors, folder)
     return scored

@@ -53,9 +53,8 @@ def predict_reach_connectivity(spark: SparkSession, data_dir: str, out_dir: str
         split_column("label", seed, "hyriv_id", F.when(F.isnull("hyriv_id"), F.col("objectid"))),
         inputs_column([flow, flow * flow, *sizes, *map(F.col, SURROUNDINGS)]),
     )
-    scored = regress(examples, output_folder(spark, out_dir, "predict_reach_connectivity"), untrained=100.0)
-    predicted = clamp(F.col("prediction"), 0.0, 100.0)
-    return scored.select("objectid", F.col("label").alias("csi"), "split", predicted.alias("predicted_csi"))
+    scored = regress(examples, output_folder(spark, out_dir, "predict_reach_connectivity"), low=0.0, high=100.0)
+    return scored.selectExpr("objectid", "label AS csi", "split", "prediction AS predicted_csi")
 
 
 def impute_dam_capacity(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 42) -> DataFrame:
@@ -64,10 +63,9 @@ def impute_dam_capacity(spark: SparkSession, data_dir: str, out_dir: str | None
     measures = [*map(_logarithm, ("dam_hgt_m", "dis_avg_ls", "power_mw")), _plausible_year()]
     label = F.log("cap_mcm").alias("label")
     examples = dams.select("dam_id", "cap_mcm", label, split_column("cap_mcm", seed, "dam_id"), inputs_column(measures))
-    scored = regress(examples, output_folder(spark, out_dir, "impute_dam_capacity"), untrained=0.0)
-    predicted = F.exp(clamp(F.col("prediction"), -MAX_EXPONENT, MAX_EXPONENT))
-    filled = F.coalesce("cap_mcm", predicted)
-    return scored.select("dam_id", "cap_mcm", "split", predicted.alias("predicted_mcm"), filled.alias("filled_mcm"))
+    scored = regress(examples, output_folder(spark, out_dir, "impute_dam_capacity"), -MAX_EXPONENT, MAX_EXPONENT)
+    predicted = scored.select("dam_id", "cap_mcm", "split", F.exp("prediction").alias("predicted_mcm"))
+    return predicted.withColumn("filled_mcm", F.coalesce("cap_mcm", "predicted_mcm"))
 
 
 def classify_dam_use(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 42) -> DataFrame:

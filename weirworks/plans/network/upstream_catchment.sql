@@ -2,8 +2,9 @@ WITH paths AS MATERIALIZED (${river_paths})
 SELECT hyriv_id, upstream.* EXCLUDE (node)
 FROM river_network
 LEFT JOIN (
-    SELECT node, count(*) AS upstream_reaches, sum(skm) AS upstream_skm, sum(km) AS upstream_km
+    SELECT paths.node, count(*) AS upstream_reaches, sum(source.skm) AS upstream_skm, sum(source.km) AS upstream_km
     FROM paths
-    WHERE node NOT IN (SELECT origin FROM paths WHERE target = origin)
-    GROUP BY node
+    JOIN (${river_links}) AS source ON source.node = origin
+    WHERE paths.node NOT IN (SELECT origin FROM paths WHERE target = origin)
+    GROUP BY paths.node
 ) AS upstream ON hyriv_id = node

@@ -9,7 +9,7 @@ SELECT
     100 * (SELECT count(*) FROM barriers WHERE nullif(hybas_l12, -99) = hybas_id) / nullif(river_km, 0)
         AS dams_per_100_km
 FROM (
-    SELECT hybas_id, sum(greatest(nullif(length_km, 'NaN'::DOUBLE), 0)) AS river_km
+    SELECT hybas_id, sum(if(length_km > 0 AND NOT isnan(length_km), length_km, 0)) AS river_km
     FROM basins
     LEFT JOIN river_network ON nullif(hybas_l12, -99) = hybas_id
     GROUP BY ALL

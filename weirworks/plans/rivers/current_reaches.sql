@@ -1,7 +1,7 @@
 SELECT
     reach_id, bas_id, country,
-    greatest(nullif(length_km, 'NaN'::DOUBLE), 0) AS km,
-    greatest(nullif(volume_tcm, 'NaN'::DOUBLE), 0) AS volume,
+    if(length_km > 0 AND NOT isnan(length_km), length_km, 0) AS km,
+    if(volume_tcm > 0 AND NOT isnan(volume_tcm), volume_tcm, 0) AS volume,
     CASE WHEN isfinite(csi) THEN csi END AS score,
     (SELECT count(*) FROM barriers WHERE hyriv_id = reach_id) AS dams
 FROM reaches

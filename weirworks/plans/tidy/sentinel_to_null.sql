@@ -6,10 +6,10 @@ SELECT
     nullif(hyriv_id, -99) AS hyriv_id,
     nullif(hybas_l12, -99) AS hybas_l12,
     nullif(year_dam, -99) AS year_dam,
-    nullif(nullif(dam_hgt_m, -99), 'NaN'::DOUBLE) AS dam_hgt_m,
-    nullif(nullif(cap_mcm, -99), 'NaN'::DOUBLE) AS cap_mcm,
+    if(isnan(dam_hgt_m), NULL, nullif(dam_hgt_m, -99)) AS dam_hgt_m,
+    if(isnan(cap_mcm), NULL, nullif(cap_mcm, -99)) AS cap_mcm,
     nullif(dis_avg_ls, -99) AS dis_avg_ls,
-    nullif(nullif(power_mw, -99), 'NaN'::DOUBLE) AS power_mw,
+    if(isnan(power_mw), NULL, nullif(power_mw, -99)) AS power_mw,
     nullif(main_use, '-99') AS main_use,
     nullif(orig_src, '-99') AS orig_src,
     nullif(comments, '-99') AS comments,

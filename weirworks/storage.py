@@ -33,11 +33,19 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     return folder
 
 
+def new_folder(spark: SparkSession, folder: str) -> str:
+    """Make a folder and return it. If it exists, raise rather than mix with what an earlier run left there."""
+    file_system, path = _resolve(spark, folder)
+    if file_system.exists(path):
+        raise FileExistsError(f"{folder} already exists.")
+    file_system.mkdirs(path)
+    return folder
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder on shared storage that is removed when the application ends."""
-    folder = f"{shared_root(spark)}/scratch-{uuid.uuid4().hex}"
+    folder = new_folder(spark, f"{shared_root(spark)}/scratch-{uuid.uuid4().hex}")
     file_system, path = _resolve(spark, folder)
-    file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return folder
 

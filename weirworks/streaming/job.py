@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirworks.sources.tables import SCHEMAS, read_table
-from weirworks.storage import list_names
+from weirworks.storage import new_folder
 
 # A backlog is worked off in micro-batches of at most this much input for each core of the cluster.
 BATCH_BYTES_PER_CORE = 512 << 20
@@ -48,24 +48,31 @@ class StreamJob(ABC):
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, inbox: str) -> None:
-        """Work through the Parquet files in a folder that the job has not seen yet, and stop."""
+    def files_in(self, inbox: str) -> DataFrame:
+        """The stream of Parquet files that arrive in a folder."""
         batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        reader = self.spark.readStream.schema(SCHEMAS[self.SOURCE]).option("maxBytesPerTrigger", batch_bytes)
-        self.start(reader.parquet(inbox), availableNow=True).awaitTermination()
+        return self.spark.readStream.schema(SCHEMAS[self.SOURCE]).option("maxBytesPerTrigger", batch_bytes).parquet(inbox)
+
+    def catch_up(self, inbox: str) -> None:
+        """Work through the files in a folder that the job has not seen yet, and stop."""
+        self.start(self.files_in(inbox), availableNow=True).awaitTermination()
 
     def backfill(self, archive: DataFrame, periods: int = 3) -> None:
-        """Deliver an archive to `<folder>/inbox` in order of arrival, catching up after each period.
+        """Deliver an archive to `<folder>/inbox` in order of arrival, a period at a time.
 
-        The stream stops after every period and restarts from its saved progress, as a scheduled job would.
+        The stream is stopped halfway and started again, so a backfill also proves that its progress can be resumed.
         """
-        inbox, arrival = f"{self.folder}/inbox", F.unix_micros("received_at")
-        if list_names(self.spark, inbox):
-            raise FileExistsError(f"{inbox} already has deliveries, which a backfill would repeat.")
+        inbox, arrival = new_folder(self.spark, f"{self.folder}/inbox"), F.unix_micros("received_at")
         borders = archive.agg(F.percentile_approx(arrival, [n / periods for n in range(1, periods + 1)])).first()[0]
-        for start, end in pairwise([-(2**63), *(borders or [0])[:-1], 2**63 - 1]):
-            archive.where((arrival > start) & (arrival <= end)).write.mode("append").parquet(inbox)
-            self.catch_up(inbox)
+        spans = list(pairwise([-(2**63), *(borders or [0] * periods)[:-1], 2**63 - 1]))
+        for leg in (spans[: periods // 2], spans[periods // 2 :]):
+            query = self.start(self.files_in(inbox))
+            try:
+                for start, end in leg:
+                    archive.where(arrival.between(start + 1, end)).write.mode("append").parquet(inbox)
+                    query.processAllAvailable()
+            finally:
+                query.stop()
 
     def run(self, data_dir: str, inbox: str | None) -> DataFrame:
         """Catch up with `inbox` or, without one, backfill from the raw table; then return the result."""

@@ -31,6 +31,8 @@ class BatchTable:
         """Add a batch. If the table has a `merge`, the rows must already be one per key."""
         note = self._journal.last()
         if note and note["last"] >= batch_id:
+            # A stream only commits its state for a batch that has been read to the end.
+            rows.write.format("noop").mode("overwrite").save()
             return
         first = note["first"] if note else batch_id
         if self.merge and batch_id - first >= self.compact_every:
