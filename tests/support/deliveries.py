@@ -79,14 +79,15 @@ def read_workbook(content: bytes) -> tuple[list[str], Records] | None:
         return "".join(node.data for found in element.getElementsByTagName(tag) for node in found.childNodes)
 
     shared = [inner(entry, "t") for entry in elements("sharedStrings.xml", "si")]
-    formats = [style.getAttribute("numFmtId") for listed in elements("styles.xml", "cellXfs") for style in listed.childNodes]
-    dated = {"14", *(entry.getAttribute("numFmtId") for entry in elements("styles.xml", "numFmt") if "yy" in entry.toxml())}
+    styles = [style for listed in elements("styles.xml", "cellXfs") for style in listed.childNodes]
+    custom_dates = (entry for entry in elements("styles.xml", "numFmt") if "yy" in entry.getAttribute("formatCode"))
+    date_formats = {"14", *(entry.getAttribute("numFmtId") for entry in custom_dates)}
 
     def text(cell: minidom.Element) -> str:
         kind, value, style = cell.getAttribute("t"), inner(cell, "v"), cell.getAttribute("s")
         if kind not in ("", "n") or not value:
             return shared[int(value)] if kind == "s" else value + inner(cell, "t")
-        if style and formats[int(style)] in dated:
+        if style and styles[int(style)].getAttribute("numFmtId") in date_formats:
             return str(_DAY_ZERO + timedelta(float(value)))
         return f"{Decimal(repr(float(value))):f}".removesuffix(".0")
 
@@ -104,7 +105,8 @@ def read_workbook(content: bytes) -> tuple[list[str], Records] | None:
 
 def read_csv_text(text: str) -> tuple[list[str], Records] | None:
     """The cleaned header and the accepted records by number, or None for a file that has to be rejected."""
-    header, *records = list(filter(None, csv.reader(io.StringIO(text.removeprefix("\N{BYTE ORDER MARK}"), newline="")))) or [[]]
+    lines = io.StringIO(text.removeprefix("\N{BYTE ORDER MARK}"), newline="")
+    header, *records = list(filter(None, csv.reader(lines))) or [[]]
     names = list(map(cleaned, header))
     rows = {
         number: dict.fromkeys(names) | {name: field or None for name, field in zip(names, record)}

@@ -26,6 +26,8 @@ DATE_TEXTS = [
     *("2020-02-03", " 03/02/2020 ", "31/02/2020", "29/02/2000", "1900-02-29", "3/2/2020", "2020-02", "0000-01-01"),
     *("0001-01-01", "1582-10-10", "9999-12-31", "2020-02-03 10:00", "2020-02-03\n", "-99", "", None),
 ]
+BASIN_CODES = ["211111111111", "211111111112", "212000000000", "011111111111", "21111111111", "2" * 12 + "\n", None]
+STAGES = ["P", "U", None]
 STATUSES = ["In operation", "Under construction", " UNDER CONSTRUCTION ", "-99", "", None]
 FAR_PLACES = [(179.9999, 10.0), (-179.9999, 10.0), (0.0, 90.0), (120.0, 89.9999), (0.0, 0.0), (200.0, 45.0)]
 ODD_SHAPES = [
@@ -88,7 +90,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         ),
         "basins": draw.rows(
             dict(hybas_id=basin_ids, next_down=draw.links(basin_ids)),
-            pfaf_id=["211111111111", "211111111112", "212000000000", "011111111111", "21111111111", "2" * 12 + "\n", None],
+            pfaf_id=BASIN_CODES,
             **dict(sub_area=AMOUNTS, pop_ct_ssu=AMOUNTS, shape=draw.polygon),
             **dict.fromkeys(("ele_mt_sav", "tmp_dc_syr", "for_pc_sse", "crp_pc_sse", *MONTHLY_RAIN), WHOLES),
         ),
@@ -99,7 +101,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             {**plan, **dict(zip(("lon", "lat"), draw.choice([*[draw.place()] * 12, (None, 45.0), (10.0, math.nan)])))}
             for plan in draw.rows(
                 dict(row_id=draw.ids(120)),
-                **dict(dam_name=NAMES, country=COUNTRIES, capacity_mw=AMOUNTS, stage=["P", "U", None], start_year=YEARS),
+                **dict(dam_name=NAMES, country=COUNTRIES, capacity_mw=AMOUNTS, stage=STAGES, start_year=YEARS),
             )
         ],
         "barrier_edits": edits + edits[:20] + edits[:1] * 70,
@@ -111,10 +113,10 @@ class _Draws(Random):
 
     def rows(self, given: dict[str, list], **pools) -> list[dict]:
         """The given columns, with each other one drawn from a list or made by a function."""
-        return [
-            dict(zip(given, values)) | {name: pool() if callable(pool) else self.choice(pool) for name, pool in pools.items()}
-            for values in zip(*given.values())
-        ]
+        rows = [dict(zip(given, values)) for values in zip(*given.values())]
+        for row in rows:
+            row |= {name: pool() if callable(pool) else self.choice(pool) for name, pool in pools.items()}
+        return rows
 
     def ids(self, count: int, *special: int) -> list[int]:
         """Unique ids in no order. The two largest would be equal as doubles."""
@@ -176,7 +178,8 @@ class _Draws(Random):
 
     def deliveries(self, column: str, contents: list) -> list[dict]:
         contents = contents + contents[:1] * 3 + contents[-1:]
-        return self.rows({column: contents, "file_id": self.ids(len(contents))}, file_name=["a"], received_at=self.moment)
+        files = {column: contents, "file_id": self.ids(len(contents))}
+        return self.rows(files, file_name=["same name"], received_at=self.moment)
 
     def _mostly(self, kind: str, parts: list | Point) -> bytes | None:
         return self.choice(ODD_SHAPES) if self.random() < 0.25 else encode(kind, parts, self.choice("<>"))

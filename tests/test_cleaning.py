@@ -56,7 +56,8 @@ def test_colliding_names_are_refused_or_numbered(spark):
 def test_only_whole_cells_are_sentinels_whatever_the_columns_are_called(spark):
     look_alikes = [(-990, -99.5, "-99.0", 0, b"", []), (2**60 + 1, 99.0, " -99", None, None, None)]
     layout = "`res. id` bigint, `a``b` double, `${name}` string, elevation int, shape binary, list array<int>"
-    table = small_frame(spark, [(-99, -99.0, "-99", -99, b"-99", [-99]), (1, math.nan, "", 1, b"", []), *look_alikes], layout)
+    missing = [(-99, -99.0, "-99", -99, b"-99", [-99]), (1, math.nan, "", 1, b"", [])]
+    table = small_frame(spark, missing + look_alikes, layout)
     cleaned = cleaning.nan_to_null(cleaning.sentinel_to_null(table, keep=["elevation"]))
     assert cleaned.dtypes == table.dtypes
     assert_same_rows(cleaned, [(None, None, None, -99, b"-99", [-99]), (1, None, "", 1, b"", []), *look_alikes])
@@ -71,7 +72,7 @@ def test_casting_to_text_keeps_nulls_unless_told_otherwise(spark):
 @pytest.mark.parametrize(
     ("read", "cases"),
     [
-        (text.first_number, {"1,250.5 Mcm": 1250.5, "-3m": -3.0, "12-16 m": 12.0, "c. .5": 0.5, "1e3": 1.0, "n/a": None}),
+        (text.first_number, {"1,250.5 Mcm": 1250.5, "-3m": -3.0, "12-16 m": 12.0, "c. .5": 0.5, "1e3": 1.0, "?": None}),
         (text.parse_decimal, {" -1.5e2 ": -150.0, "+3": 3.0, "1d": None, "NaN": None, "1e999": None, "1\n": None}),
         (text.parse_int, {"2030.0": 2030, "2030.5": None, "2147483647": 2147483647, "2147483648": None}),
         (text.parse_year, {"1990": 1990, "1990.0": 1990, "1990.00": None, "c. 1990": None, "١٩٩٠": None}),

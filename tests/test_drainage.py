@@ -43,7 +43,8 @@ def test_tracing_matches_walking(cluster_like, shuffled):
         loop = path[path.index(links[path[-1]]) :] if links[path[-1]] in path else []
         marks = [mark(step) for step in path if mark(step) is not None]
         total = None if loop else sum(map(weight, path))
-        expected.append((node, total, min(marks, default=None), next(iter(marks), None), min(loop or path[-1:]), bool(loop)))
+        least, first, terminal = min(marks, default=None), next(iter(marks), None), min(loop or path[-1:])
+        expected.append((node, total, least, first, terminal, bool(loop)))
 
     traced = trace_downstream(as_frame(cluster_like, links), ["weight"], ["mark"], ["first_mark"], block_nodes=25)
     assert_same_rows(traced.select("node", "weight", "mark", "first_mark", "terminal", "ends_in_loop"), expected)
@@ -56,8 +57,10 @@ def test_accumulating_matches_walking(cluster_like, shuffled):
     for node, path in paths.items():
         upstream = [source for source in links if node in paths[source]]
         greatest = max((mark(source) for source in upstream if mark(source) is not None), default=None)
-        is_on_loop = links[path[-1]] == node
-        expected.append((node, None, None, min(path)) if is_on_loop else (node, sum(map(weight, upstream)), greatest, None))
+        if links[path[-1]] == node:
+            expected.append((node, None, None, min(path)))
+        else:
+            expected.append((node, sum(map(weight, upstream)), greatest, None))
 
     assert_same_rows(accumulate_upstream(as_frame(cluster_like, links), ["weight"], ["mark"], block_nodes=25), expected)
 

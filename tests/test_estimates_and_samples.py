@@ -38,9 +38,10 @@ def test_approx_key_overlap(spark, data_dir):
 def test_approx_distinct_by_country(spark, data_dir):
     reaches = raw_rows(data_dir, "reaches")
     groups = {(True, None): reaches, **grouped(reaches, lambda reach: (False, reach["country"]))}
+    counted = ("reach_id", "bas_id", "river_name")
     estimates = sketches.approx_distinct_by_country(spark, data_dir).collect()
     assert {row[:2]: row[2:] for row in estimates} == {
-        key: (len(rows), *(near(len({row[name] for row in rows} - {None})) for name in ("reach_id", "bas_id", "river_name")))
+        key: (len(rows), *(near(len({row[name] for row in rows} - {None})) for name in counted))
         for key, rows in groups.items()
     }
 

@@ -27,7 +27,8 @@ def blobs(draw) -> bytes:
         parts = st.lists(parts, max_size=3)
     blob = shapes.encode(kind, draw(parts), draw(st.sampled_from("<>")))
     place = draw(st.integers(0, len(blob)))
-    return draw(st.sampled_from([blob, blob, blob[:place], blob[:place] + draw(st.binary(max_size=2)) + blob[place + 1 :]]))
+    damaged = blob[:place] + draw(st.binary(max_size=2)) + blob[place + 1 :]
+    return draw(st.sampled_from([blob, blob, blob[:place], damaged]))
 
 
 def status(blob: bytes | None) -> str:
@@ -83,7 +84,8 @@ def test_geometry_audit(spark, data_dir, tmp_path):
         points[layer, found] += len(shapes.points_of(shapes.decode(blob)[1]))
         faulty += [(layer, feature, found)] * (found != "ok")
 
-    assert_same_rows(geometry_audit(spark, data_dir, str(tmp_path)), [(*key, counts[key], points[key]) for key in counts])
+    audit = geometry_audit(spark, data_dir, str(tmp_path))
+    assert_same_rows(audit, [(*key, counts[key], points[key]) for key in counts])
     assert_same_rows(stored_rows(tmp_path / "faulty_features"), faulty)
 
 

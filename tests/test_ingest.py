@@ -138,7 +138,8 @@ def test_sink_csv_damages_nothing_and_leaves_one_copy(spark, data_dir, tmp_path)
     (tmp_path / "notes.txt").write_text("not the job's own file")
     exports.sink_csv(spark, data_dir, str(tmp_path))
     dams = exports.sink_csv(spark, data_dir, str(tmp_path))
-    assert_same_rows(dams, [[dam[name] for name in (*dams.columns[:-1], "shape")] for dam in as_in_csv(data_dir)["gdw"]])
+    columns = [*dams.columns[:-1], "shape"]
+    assert_same_rows(dams, [[dam[name] for name in columns] for dam in as_in_csv(data_dir)["gdw"]])
     assert (tmp_path / "notes.txt").exists()
 
 

@@ -80,7 +80,8 @@ def test_the_inventory_merges_what_belongs_together_and_nothing_else(spark, tmp_
             listed(3, "Aldermere", lon=20.0, lat=40.0, start_year=2035),
         ],
     )
-    columns = ["inventory_id", "mapped_points", "register_entries", "plans", "year", "height_m", "capacity_mcm", "power_mw"]
+    counts = ["mapped_points", "register_entries", "plans"]
+    columns = ["inventory_id", *counts, "year", "height_m", "capacity_mcm", "power_mw"]
     assert_same_rows(
         unified_dam_inventory(spark, folder).select(*columns),
         [

@@ -1,7 +1,6 @@
 """The models on rows that they have not seen, and on inputs that give them nothing to learn from."""
 
 import math
-from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -46,7 +45,7 @@ def test_the_regression_equals_least_squares_over_all_pairs(spark, data_dir):
 
 
 def test_dependent_predictors_give_no_coefficients(spark, tmp_path):
-    dams = [{"dam_id": n, "hyriv_id": n, "dis_avg_ls": n, "dam_hgt_m": n * n, "cap_mcm": n % 3 + 1} for n in range(1, 9)]
+    dams = [dict(dam_id=n, hyriv_id=n, dis_avg_ls=n, dam_hgt_m=n * n, cap_mcm=n % 3 + 1) for n in range(1, 9)]
     reaches = [{"objectid": n, "reach_id": n, "csi": 10 * n} for n in range(1, 9)]
     fit = predictions.fit_connectivity_regression(spark, write_tables(tmp_path, barriers=dams, reaches=reaches))
     assert_same_rows(fit, [(term, None, 8, None) for term in TERMS])
@@ -116,20 +115,16 @@ def test_basin_types_are_tight_and_repeatable(spark, sample_dir, tmp_path):
 
 def test_a_planned_dam_costs_its_river_what_a_like_dam_costs_another(spark, tmp_path):
     """Three equal rivers of five reaches: one has a dam on its middle reach, one gets the same dam, one stays free."""
-    dammed_scores = [100.0, 100.0, 40.0, 100.0, 100.0]
-    places = [(10 * river + step + 1, river, step) for river in range(3) for step in range(5)]
+    lines = {n: encode("LineString", [divmod(n, 10)] * 2) for start in (1, 11, 21) for n in range(start, start + 5)}
     folder = write_tables(
         tmp_path,
-        river_network=[
-            {"hyriv_id": n, "next_down": n + 1, "dis_m3_pyr": 10**step, "shape": encode("LineString", [(river, step)] * 2)}
-            for n, river, step in places
-        ],
-        reaches=[{"objectid": n, "reach_id": n, "csi": 100 if river else dammed_scores[step]} for n, river, step in places],
+        river_network=[dict(hyriv_id=n, next_down=n + 1, dis_m3_pyr=10 ** (n % 10), shape=lines[n]) for n in lines],
+        reaches=[{"objectid": n, "reach_id": n, "csi": 40.0 if n == 3 else 100.0} for n in lines],
         barriers=[{"dam_id": 1, "hyriv_id": 3, "cap_mcm": 500.0, "power_mw": 10.0}],
-        planned_dams=[{"row_id": 1, "lon": 1.0, "lat": 2.0, "capacity_mw": 10.0}],
+        planned_dams=[{"row_id": 1, "lon": 1.0, "lat": 3.0, "capacity_mw": 10.0}],
     )
     rescored = rescore_connectivity_with_plans(spark, folder).select("hyriv_id", "planned_csi", "loses_free_flow")
-    assert_same_rows(rescored, [(n, 100.0 if river == 2 else dammed_scores[step], n == 13) for n, river, step in places])
+    assert_same_rows(rescored, [(n, 40.0 if n in (3, 13) else 100.0, n == 13) for n in lines])
 
 
 def test_plans_never_raise_a_score(spark, data_dir):

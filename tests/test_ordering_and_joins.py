@@ -13,7 +13,8 @@ from weirworks.operators.frames import small_frame
 def skewed(cluster_like) -> DataFrame:
     """Half the rows share one key, and another quarter has none."""
     key = "CASE WHEN id % 2 = 0 THEN 7 WHEN id % 4 = 1 THEN id % 50 END AS key"
-    return cluster_like.range(0, 4000, 1, 4).selectExpr("id", key, "nullif(id * 37 % 11, 3) AS value", "id % 5 AS amount")
+    rows = cluster_like.range(0, 4000, 1, 4)
+    return rows.selectExpr("id", key, "nullif(id * 37 % 11, 3) AS value", "id % 5 AS amount")
 
 
 def largest_share(rows: DataFrame) -> float:
@@ -41,7 +42,8 @@ def test_exact_median(skewed):
 
 def test_top_k_per_group(skewed):
     order = [F.desc_nulls_last("value"), F.col("id")]
-    expected = skewed.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy(order))).where("rank <= 3")
+    rank = F.row_number().over(Window.partitionBy("key").orderBy(order))
+    expected = skewed.withColumn("rank", rank).where("rank <= 3")
     assert_same_rows(ordering.top_k_per_group(skewed, ["key"], order, 3, "rank"), expected)
 
 
@@ -67,4 +69,4 @@ def test_null_is_a_shared_key_but_never_a_matched_one(spark):
     left = small_frame(spark, [(1,), (2,), (2,), (None,)], "a bigint")
     right = small_frame(spark, [(2,), (2,), (3,), (None,)], "b bigint")
     assert_same_rows(joins.shared_keys(left, right), [(2,), (None,)])
-    assert_same_rows(joins.key_coverage(left, right), [(2, 1, 1)])
+    assert_same_rows(joins.key_coverage({"a": left, "b": right}, [("a", "b")]), [("a", "b", 2, 1, 1)])

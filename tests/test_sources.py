@@ -41,7 +41,8 @@ def test_inferred_types_lose_nothing(spark, tmp_path):
     (tmp_path / "a.csv").write_text("\n".join(lines))
     table = read_csv(spark, str(tmp_path))
     assert [data_type for _, data_type in table.dtypes] == ["bigint", "string", "double", "string", "string", "string"]
-    assert_same_rows(table, [(2**62 + 1, str(10**20 + 1), 1.0, "12d", "NaN", None), (-3, "1", 2500.0, "7", "null", None)])
+    expected = [(2**62 + 1, str(10**20 + 1), 1.0, "12d", "NaN", None), (-3, "1", 2500.0, "7", "null", None)]
+    assert_same_rows(table, expected)
 
 
 def test_a_failed_replacement_leaves_the_old_rows(spark, tmp_path):

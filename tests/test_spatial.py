@@ -36,8 +36,8 @@ def holds(polygon: list, point: Point) -> bool:
     x, y = point
 
     def is_inside(ring: list[Point]) -> bool:
-        above = [(ax > x) != (bx > x) and y < ay + (by - ay) * (x - ax) / (bx - ax) for (ax, ay), (bx, by) in edges(ring)]
-        return sum(above) % 2 == 1
+        heights = [ay + (by - ay) * (x - ax) / (bx - ax) for (ax, ay), (bx, by) in edges(ring) if (ax > x) != (bx > x)]
+        return sum(height > y for height in heights) % 2 == 1
 
     if any((distances(point, edges(ring)) <= TOLERANCE).any() for ring in polygon):
         return True
@@ -129,7 +129,7 @@ def test_planned_dam_fragmentation(spark, data_dir):
     reaches = raw_rows(data_dir, "river_network")
     km = {reach["hyriv_id"]: counted_amount(reach["length_km"]) for reach in reaches}
     dammed = {dam["hyriv_id"] for dam in raw_rows(data_dir, "barriers")} - {-99}
-    links = {reach["hyriv_id"]: None if reach["hyriv_id"] in dammed else reach["next_down"] or None for reach in reaches}
+    links = {reach["hyriv_id"]: reach["next_down"] or None for reach in reaches} | dict.fromkeys(dammed & km.keys())
     fragments = connected_groups(links, (link for link in links.items() if link[1] in links))
 
     expected = []
@@ -137,7 +137,7 @@ def test_planned_dam_fragmentation(spark, data_dir):
         if (reach := plan["hyriv_id"]) is not None:
             splits = links[reach] in links and reach not in path_from(links[reach], links)
             cut_off = math.fsum(km[other] for other in fragments[reach] if splits and reach in path_from(other, links))
-            per_mw = cut_off / plan["capacity_mw"] if is_finite(plan["capacity_mw"]) and plan["capacity_mw"] > 0 else None
+            per_mw = cut_off / power if is_finite(power := plan["capacity_mw"]) and power > 0 else None
             expected.append((plan["row_id"], reach, math.fsum(map(km.get, fragments[reach])), cut_off, per_mw))
     assert_same_rows(planned_dam_fragmentation(spark, data_dir), expected)
 

@@ -67,11 +67,15 @@ def test_shuffled_arrival_with_crashes(spark, odd_dir, tmp_path, monkeypatch, jo
                 catch_up()
 
     statement = equivalent_sql(job)
-    assert_same_rows(catch_up(), run_statement(statement, odd_dir).to_pylist() if statement else expected_ledger(odd_dir))
+    expected = run_statement(statement, odd_dir).to_pylist() if statement else expected_ledger(odd_dir)
+    assert_same_rows(catch_up(), expected)
 
 
 def test_a_batch_table_merges_across_compactions_and_ignores_repeats(spark, tmp_path):
-    table = BatchTable(spark, str(tmp_path), lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), compact_every=2)
+    def total(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    table = BatchTable(spark, str(tmp_path), merge=total, compact_every=2)
     for batch_id in (0, 1, 1, 2, 2, 3):
         table.write(small_frame(spark, [("all", 1), (str(batch_id % 2), batch_id)], "key string, n bigint"), batch_id)
     assert_same_rows(table.read(), [("all", 4), ("0", 2), ("1", 4)])

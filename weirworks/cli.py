@@ -25,8 +25,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _list_jobs(_: Namespace) -> None:
-    for name, job in sorted(all_jobs().items()):
-        print(f"{name:36}{inspect.getdoc(job).splitlines()[0]}")
+    print("\n".join(f"{name:36}{inspect.getdoc(job).splitlines()[0]}" for name, job in sorted(all_jobs().items())))
 
 
 def _run_job(options: Namespace) -> None:

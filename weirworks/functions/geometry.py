@@ -57,9 +57,8 @@ def on_globe(lon: Column | str, lat: Column | str) -> Column:
     return column(lon).between(-180, 180) & column(lat).between(-90, 90)
 
 
-@_shape_udf(_SUMMARY)
-def shape_summary(blobs: pa.Array) -> pa.Array:
-    """A shape's WKB type code (0 if unreadable), number of points and extent, and whether it is degenerate.
+def summarize(blobs: pa.Array) -> pa.Array:
+    """Each shape's WKB type code (0 if unreadable), number of points and extent, and whether it is degenerate.
 
     Degenerate means a line of under two points, or a ring that has under four or does not end where it starts.
     """
@@ -75,6 +74,9 @@ def shape_summary(blobs: pa.Array) -> pa.Array:
     return _struct(_SUMMARY, shapes.kind, np.diff(offsets), degenerate, *_bounds(shapes.xy, offsets))
 
 
+shape_summary = _shape_udf(_SUMMARY)(summarize)
+
+
 @_shape_udf(_SEGMENTS)
 def line_segments(blobs: pa.Array) -> pa.Array:
     """The segments between neighbouring points of a line or multiline. Any other shape has none."""

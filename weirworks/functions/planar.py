@@ -45,7 +45,8 @@ def segments_touch(one: str, other: str) -> Column:
 def ray_crosses(x: str, y: str, edge: str) -> Column:
     """Whether a ray to the east crosses an edge. From inside a ring it crosses an odd number of them."""
     x1, y1, x2, y2 = _ends(edge)
-    return F.expr(f"({y1} > {y}) != ({y2} > {y}) AND {x} < {x1} + try_divide(({y} - {y1}) * ({x2} - {x1}), {y2} - {y1})")
+    edge_x = f"{x1} + try_divide(({y} - {y1}) * ({x2} - {x1}), {y2} - {y1})"
+    return F.expr(f"({y1} > {y}) != ({y2} > {y}) AND {x} < {edge_x}")
 
 
 def area_skm(rings: str) -> Column:

@@ -3,7 +3,8 @@
 import re
 from collections.abc import Sequence
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -34,12 +35,12 @@ def folded_key(text: Column | str) -> Column:
     return F.nullif(F.regexp_replace(F.lower(decomposed), r"[^\p{L}\p{Nd}]+", ""), F.lit(""))
 
 
-def _canonical_decomposition(texts: pd.Series) -> pd.Series:
-    return texts.str.normalize("NFD")
+def _canonical_decomposition(texts: pa.Array) -> pa.Array:
+    return pc.utf8_normalize(texts, "NFD")
 
 
 # Spark has no Unicode normalisation. The nondeterministic mark keeps filters on the key from repeating the call.
-_decompose = F.pandas_udf(_canonical_decomposition, StringType()).asNondeterministic()
+_decompose = F.arrow_udf(_canonical_decomposition, StringType()).asNondeterministic()
 
 
 def first_number(text: Column | str) -> Column:

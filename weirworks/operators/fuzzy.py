@@ -1,24 +1,22 @@
 """Matching names that differ by at most one typing error, with equi-joins and no pairwise comparison.
 
 Two names of equal length differ in one character exactly if they agree once that place is left out of both. A name
-is one character longer than another exactly if leaving out some place gives the other. So each name is listed once
-per place, and the candidates are totalled per listing before the join: no join multiplies rows, however many
-namesakes there are.
+is one character longer than another exactly if leaving out some place gives the other. So each name is listed whole
+and once without each place, and the candidates are totalled per listing before the join. A search therefore meets
+about one row per place at most, however many namesakes and look-alikes there are.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirworks.operators.joins import lookup
+from weirworks.operators.frames import spread, union_labelled
+from weirworks.storage import materialize
 
 MIN_FUZZY_LENGTH = 5
 
 # Listings longer than this are replaced by a digest, so the shuffle grows with a name's length and not its square.
 MAX_LISTING_LENGTH = 64
 
-# Kinds of listing beside the place numbers: a whole name, and a name less one character at any place.
-_WHOLE, _SHORTENED = 0, -1
-
 
 def closest_names(wanted: DataFrame, known: DataFrame, block: str, name: str, known_id: str) -> DataFrame:
     """For each distinct (block, name) of `wanted` with a candidate in `known`, describe the closest candidates.
@@ -27,37 +25,34 @@ def closest_names(wanted: DataFrame, known: DataFrame, block: str, name: str, kn
     differs by one inserted, deleted or replaced character. `edits` is 0 if any name is the same, else 1;
     `candidates` counts the known rows at that distance and `known_id` is the lowest of their ids.
     """
-    totals = [F.sum("candidates").alias("candidates"), F.min(known_id).alias(known_id)]
-    namesakes = known.dropna(subset=[block, name]).withColumn("candidates", F.lit(1)).groupBy(block, name).agg(*totals)
-    index = _listings(namesakes, name, is_search=False).groupBy(block, "_text", "_kind").agg(*totals)
-    searches = _listings(wanted.select(block, name).dropna().distinct(), name, is_search=True)
-
-    found = lookup(searches, index, [block, "_text", "_kind"], "inner")
-    is_same = F.col("edits") == 0
-    return found.groupBy(block, name).agg(
-        F.coalesce(F.min(F.when(is_same, F.col(known_id))), F.min(known_id)).alias(known_id),
-        F.min("edits").alias("edits"),
-        F.coalesce(F.sum(F.when(is_same, F.col("candidates"))), F.sum("candidates")).alias("candidates"),
-    )
+    totals = [F.min(known_id).alias(known_id), F.sum("candidates").alias("candidates")]
+    sides = {False: known.selectExpr(block, name, known_id, "1L AS candidates"), True: wanted.select(block, name)}
+    named = union_labelled(sides, "_wanted").dropna(subset=[block, name])
+    names = materialize(named.groupBy(block, name).agg(*totals, F.max("_wanted").alias("_wanted")))
+
+    # Only names without an equal are searched for. The join reuses the partitions in which the index is totalled.
+    searches = _listings(names.where("candidates IS NULL").select(block, name), name).alias("search")
+    listed = _listings(names.where("candidates > 0"), name).repartition("_text", block)
+    index = listed.groupBy("_text", block, "_place", "_starts_run").agg(*totals).alias("index")
+    one_edit_apart = """
+        CASE WHEN search._place = 0 THEN index._starts_run
+            WHEN index._place = 0 THEN search._starts_run
+            ELSE search._place = index._place END
+    """
+    near = searches.join(index, ["_text", block]).where(one_edit_apart).groupBy(block, name).agg(*totals)
+    return union_labelled({0: names.where("_wanted AND candidates > 0").drop("_wanted"), 1: near}, "edits")
 
 
-def _listings(names: DataFrame, name: str, is_search: bool) -> DataFrame:
-    """Repeat each name for the (_text, _kind) that it is filed under, or that a search for it has to look up."""
-    text, place, length = F.col(name), F.col("_place"), F.length(name)
-    is_long = length >= MIN_FUZZY_LENGTH
-    placed = names.withColumn("_place", F.explode(F.sequence(F.lit(0), F.when(is_long, length).otherwise(0))))
-    placed = placed.withColumn("_text", F.when(place == 0, text).otherwise(F.overlay(text, F.lit(""), place, 1)))
-    # Leaving out either "l" of "mill" gives the same text, so only the first of a run may count as shortened.
-    starts_run = (place == 1) | ((place > 1) & (F.substring(text, place, 1) != F.substring(text, place - 1, 1)))
-
-    def listing(applies: Column, kind: Column | int, edits: int) -> Column:
-        return F.when(applies, F.struct(F.lit(kind).alias("_kind"), F.lit(edits).alias("edits")))
-
-    listings = [listing(place == 0, _WHOLE, 0), listing(place > 0, place, 1)]
-    if is_search:
-        listings += [listing((place == 0) & is_long, _SHORTENED, 1), listing(starts_run & (length > MIN_FUZZY_LENGTH), _WHOLE, 1)]
-    else:
-        listings += [listing(starts_run, _SHORTENED, 1)]
-    compact = F.when(F.length("_text") > MAX_LISTING_LENGTH, F.concat(F.lit("#"), F.sha2("_text", 256)))
-    listed = placed.withColumn("_text", compact.otherwise(F.col("_text"))).select("*", F.inline(F.array(*listings)))
-    return listed.where(F.isnotnull("_kind")).drop("_place")
+def _listings(names: DataFrame, name: str) -> DataFrame:
+    """Repeat each name that is long enough as a `_text` that lacks the character at `_place`; 0 leaves it whole.
+
+    Leaving out either "l" of "mill" gives the same text, so only the one that `_starts_run` counts as inserted.
+    """
+    starts_run = f"_place = 1 OR (_place > 1 AND substr({name}, _place, 1) != substr({name}, _place - 1, 1))"
+    return (
+        spread(names.where(F.length(name) >= MIN_FUZZY_LENGTH))
+        .selectExpr("*", f"explode(sequence(0, length({name}))) AS _place")
+        .withColumn("_starts_run", F.expr(starts_run))
+        .withColumn("_text", F.expr(f"if(_place = 0, {name}, overlay({name}, '', _place, 1))"))
+        .withColumn("_text", F.expr(f"if(length(_text) > {MAX_LISTING_LENGTH}, '#' || sha2(_text, 256), _text)"))
+    )

@@ -1,11 +1,13 @@
 """Joins that stay balanced when one key, or the missing key, holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirworks.functions.values import quoted
+from weirworks.operators.frames import union_labelled
 
 
 def lookup(
@@ -25,7 +27,7 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     theirs = {key: f"_their_{key}" for key in keys}
     lane = f"hash({', '.join(map(quoted, keys))})"
-    if not nulls_match:
+    if how in ("left", "left_anti") and not nulls_match:
         is_missing = " OR ".join(f"{quoted(key)} IS NULL" for key in keys)
         lane = f"if({is_missing}, hash({quoted(rows.columns[0])}), {lane})"
     as_ours = (f"try_cast({quoted(theirs[key])} AS {rows.schema[key].dataType.simpleString()})" for key in keys)
@@ -35,6 +37,15 @@ def lookup(
     return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
+def matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in `others`.
+
+    It thins out a large table ahead of an aggregation or outer join. While the distinct keys are few enough for
+    Spark to broadcast them, the other rows are never shuffled at all.
+    """
+    return lookup(rows, others.select(key).distinct(), key, "left_semi")
+
+
 def flag_known(rows: DataFrame, key: str, known: DataFrame, flag: str) -> DataFrame:
     """Add a boolean column that says whether a row's key occurs in the one-column frame `known`."""
     keys = known.toDF(key).distinct().withColumn(flag, F.lit(True))
@@ -48,14 +59,22 @@ def shared_keys(left: DataFrame, right: DataFrame) -> DataFrame:
     return sides.groupBy(name).agg(F.bit_or("_side").alias("_sides")).where(F.col("_sides") == 3).select(name)
 
 
-def key_coverage(child: DataFrame, parent: DataFrame) -> DataFrame:
-    """One row that counts the matched, orphan and null keys in a one-column frame, given the parent's keys."""
-    children = child.toDF("key").select("key", F.lit(1).alias("rows"), F.lit(False).alias("in_parent"))
-    parents = parent.toDF("key").dropna().select("key", F.lit(0), F.lit(True))
-    keys = children.union(parents).groupBy("key").agg(F.sum("rows").alias("rows"), F.max("in_parent").alias("found"))
-    outcomes = {
-        "matched_rows": F.col("found"),
-        "orphan_rows": ~F.col("found") & F.isnotnull("key"),
-        "null_key_rows": F.isnull("key"),
-    }
-    return keys.agg(*(F.zeroifnull(F.sum(F.when(test, F.col("rows")))).alias(name) for name, test in outcomes.items()))
+def key_coverage(keys: Mapping[str, DataFrame], relationships: Sequence[tuple[str, str]]) -> DataFrame:
+    """For each child and parent among the named one-column frames, the child's matched, orphan and null keys.
+
+    All frames are counted per value in one aggregation, so each is read once however many relationships it is in.
+    """
+    counts = {name: f"in_{number}" for number, name in enumerate(keys)}
+    values = union_labelled({number: frame.toDF("key") for number, frame in enumerate(keys.values())}, "frame")
+    per_value = values.groupBy("key").agg(*(F.expr(f"count_if(frame = {n}) AS in_{n}") for n in range(len(keys))))
+
+    def coverage(child: str, parent: str) -> Column:
+        outcomes = {
+            "matched_rows": f"key IS NOT NULL AND {counts[parent]} > 0",
+            "orphan_rows": f"key IS NOT NULL AND {counts[parent]} = 0",
+            "null_key_rows": "key IS NULL",
+        }
+        totals = (F.expr(f"zeroifnull(sum(if({test}, {counts[child]}, 0))) AS {n}") for n, test in outcomes.items())
+        return F.struct(F.lit(child).alias("child_key"), F.lit(parent).alias("parent_key"), *totals)
+
+    return per_value.agg(F.array(*starmap(coverage, relationships)).alias("lines")).select(F.inline("lines"))

@@ -7,8 +7,6 @@ smaller cubes until they are settled too.
 """
 
 import math
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +40,7 @@ def proximity_groups(points: DataFrame, point_id: str, within_m: float) -> DataF
 
     cubes = materialize(_cubes(placed, side))
     joined = connected_components(_touching_cubes(placed, cubes, side, chord)).toDF("id", "component")
-    grouped = lookup(cubes.select("id", "cube", "points"), joined, "id").withColumn("group_id", F.coalesce("component", "id"))
+    grouped = cubes.join(joined, "id", "left").withColumn("group_id", F.coalesce("component", "id"))
     sizes = grouped.groupBy("group_id").agg(F.sum("points").alias("group_size"))
     groups = lookup(grouped.select("cube", "group_id"), sizes, "group_id", "inner")
     return lookup(placed.select(F.col("id").alias(point_id), _cube(side)), groups, "cube", "inner").drop("cube")
@@ -56,8 +54,7 @@ def _touching_cubes(points: DataFrame, cubes: DataFrame, side: float, chord: flo
     for axis in AXES:
         low, high = F.col("left")[f"min_{axis}"] - chord, F.col("left")[f"max_{axis}"] + chord
         visits = visits.withColumn(axis, F.explode(F.sequence(F.floor(low / tile), F.floor(high / tile))))
-    pairs = visits.join(homes, list(AXES)).select(F.col("left.id").alias("a"), F.col("right.id").alias("b"), "left", "right")
-    pairs = pairs.where(F.col("a") < F.col("b"))
+    pairs = visits.join(homes, list(AXES)).selectExpr("left.id AS a", "right.id AS b", "left", "right").where("a < b")
 
     settled = []
     for _ in range(MAX_SPLITS):
@@ -78,14 +75,13 @@ def _touching_cubes(points: DataFrame, cubes: DataFrame, side: float, chord: flo
 
 def _judge(pairs: DataFrame, chord: float) -> DataFrame:
     """Drop the pairs whose extents are too far apart, and say in `touch` whether the sample points are neighbours."""
-    left, right = F.col("left"), F.col("right")
 
-    def within_chord(steps: list[Column]) -> Column:
-        return reduce(add, (step * step for step in steps)) <= chord * chord
+    def within_chord(step: str) -> str:
+        return f"{' + '.join(f'pow({step.format(axis=axis)}, 2)' for axis in AXES)} <= {chord * chord}d"
 
-    gaps = [F.greatest(left[f"min_{a}"] - right[f"max_{a}"], right[f"min_{a}"] - left[f"max_{a}"], F.lit(0)) for a in AXES]
-    touch = within_chord([left[axis] - right[axis] for axis in AXES])
-    return pairs.where(within_chord(gaps)).select("a", "b", "left", "right", touch.alias("touch"))
+    gap = "greatest(left.min_{axis} - right.max_{axis}, right.min_{axis} - left.max_{axis}, 0)"
+    touch = within_chord("left.{axis} - right.{axis}")
+    return pairs.where(within_chord(gap)).selectExpr("a", "b", "left", "right", f"{touch} AS touch")
 
 
 def _cubes(points: DataFrame, side: float, *keys: str) -> DataFrame:

@@ -45,7 +45,8 @@ def nearest_line(points: DataFrame, lines: DataFrame, line_id: str, within_m: fl
         .selectExpr("*", _each_row(f"lat - {radius}d", f"lat + {radius}d", height))
         .selectExpr("*", _each_column(f"lon - {half_span}", f"lon + {half_span}", width))
     )
-    segments = spread(lines.select(line_id, "shape")).select(line_id, F.explode(line_segments("shape")).alias("segment"))
+    shapes = spread(lines.select(line_id, "shape"))
+    segments = shapes.select(line_id, F.explode(line_segments("shape")).alias("segment"))
     nearby = materialize(
         _in_cells_along(segments, height, width)
         .join(searches, ["_row", "_column"])
@@ -155,7 +156,8 @@ def _in_cells_along(segments: DataFrame, height: str, width: str) -> DataFrame:
     top = f"if(_row < {_row('_north', height)}, (_row + 1) * {height} + {_MARGIN}, _north)"
     columns = _each_column(f"least(_from, _to) - {_MARGIN}", f"greatest(_from, _to) + {_MARGIN}", "_width")
     return (
-        segments.selectExpr("*", "least(segment.y1, segment.y2) AS _south", "greatest(segment.y1, segment.y2) AS _north")
+        segments.withColumn("_south", F.least("segment.y1", "segment.y2"))
+        .withColumn("_north", F.greatest("segment.y1", "segment.y2"))
         .selectExpr("*", _each_row("_south", "_north", height))
         .selectExpr("*", f"{x_at(bottom, 0)} AS _from", f"{x_at(top, 1)} AS _to", f"{width} AS _width")
         .selectExpr(*segments.columns, "_row", columns)

@@ -96,14 +96,16 @@ def merge_barrier_edits(spark: SparkSession, data_dir: str, out_dir: str | None
 def barrier_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report which dams a merge of the edits would add, remove or change, and in which columns."""
     old, new = F.col("old"), F.col("new")
-    dams = read_dams(spark, data_dir, "dam_id", *EDITED_COLUMNS).select("dam_id", F.struct(*EDITED_COLUMNS).alias("old"))
+    dams = read_dams(spark, data_dir).select("dam_id", F.struct(*EDITED_COLUMNS).alias("old"))
     edited = latest_edits(valid_edits(read_table(spark, data_dir, "barrier_edits"))).select(
         "dam_id", F.when(F.col("edit_kind") == "upsert", F.struct(*EDITED_COLUMNS)).alias("new")
     )
     differing = F.concat_ws(",", *(F.when(~old[name].eqNullSafe(new[name]), name) for name in sorted(EDITED_COLUMNS)))
     in_both = old.isNotNull() & new.isNotNull()
     change_kind = (
-        F.when(in_both, F.when(differing != "", "changed")).when(new.isNotNull(), "added").when(old.isNotNull(), "removed")
+        F.when(in_both, F.when(differing != "", "changed"))
+        .when(new.isNotNull(), "added")
+        .when(old.isNotNull(), "removed")
     )
     changes = edited.join(dams, "dam_id", "left").select(
         "dam_id", change_kind.alias("change_kind"), F.when(in_both, differing).alias("changed_columns")

@@ -51,7 +51,8 @@ def register_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = No
     upsert_entries(table, register_entries(readable, "file_id", "received_at"), f"{folder}/keyless/workbooks")
 
     outcome = F.when(F.isnull("file_id"), "kept").when(F.col("in_old_edition"), "updated").otherwise("inserted")
-    return table.read().select(*REGISTER_KEY, "year_built", "capacity", "dam_status", "file_id", outcome.alias("outcome"))
+    entries = table.read().withColumn("outcome", outcome)
+    return entries.select(*REGISTER_KEY, "year_built", "capacity", "dam_status", "file_id", "outcome")
 
 
 def refresh_country_partition(

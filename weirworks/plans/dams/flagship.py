@@ -57,7 +57,7 @@ def river_preview(dams: DataFrame, reaches: DataFrame, n: int = 5) -> DataFrame:
 
 def top_dams_connectivity(spark: SparkSession, data_dir: str, country: str = "Turkey", k: int = 5) -> DataFrame:
     """How well connected is the river at the k dams of a country that have the highest discharge?"""
-    dams = read_dams(spark, data_dir, "hyriv_id", "dam_name", "country", "dis_avg_ls", where=F.col("country") == country)
+    dams = read_dams(spark, data_dir, where=F.col("country") == country)
     return highest_discharge(dams, score_totals(read_reaches(spark, data_dir)), country, k)
 
 
@@ -70,8 +70,7 @@ def top_dams_per_country(spark: SparkSession, data_dir: str, k: int = 5) -> Data
 
 def group_max_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest discharge and mean connectivity of every dam name in every country."""
-    dams = read_dams(spark, data_dir, "hyriv_id", "dam_name", "country", "dis_avg_ls")
-    return connectivity_by_name(dams, score_totals(read_reaches(spark, data_dir)))
+    return connectivity_by_name(read_dams(spark, data_dir), score_totals(read_reaches(spark, data_dir)))
 
 
 def largest_dams(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

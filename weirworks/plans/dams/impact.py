@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirworks.functions.values import finite
+from weirworks.operators.frames import union_labelled
 from weirworks.operators.joins import lookup
 from weirworks.operators.ordering import exact_median, scan_groups
 from weirworks.sources.tables import read_dams, read_reaches
@@ -38,9 +39,9 @@ def discharge_connectivity_correlation(spark: SparkSession, data_dir: str) -> Da
     The pairs are never formed. On one reach every dam meets every score, so the sum of their products is the sum of
     the dams' terms times the sum of the scores' terms, and each value's weight is its number of partners.
     """
-    values = materialize(_paired_values(read_dams(spark, data_dir, "hyriv_id", "country", "dis_avg_ls"), read_reaches(spark, data_dir)))
+    values = materialize(_paired_values(read_dams(spark, data_dir), read_reaches(spark, data_dir)))
     weight, keys = F.col("weight"), ["country", "is_score", "value"]
-    distribution = values.groupBy(*keys).agg(F.sum(weight).alias("weight"), F.sum(weight * F.col("value")).alias("mass"))
+    distribution = values.groupBy(*keys).agg(F.expr("sum(weight) AS weight"), F.expr("sum(weight * value) AS mass"))
     # Tied values share their mean rank. Both terms are measured from their mean within the country.
     terms = scan_groups(distribution, keys[:2], keys[2:], sums=["weight", "mass"]).select(
         *keys,
@@ -75,15 +76,12 @@ def discharge_connectivity_correlation(spark: SparkSession, data_dir: str) -> Da
 
 def _paired_values(dams: DataFrame, reaches: DataFrame) -> DataFrame:
     """Per country and reach, each distinct discharge and score with its `count`, and its `weight` in the pairs."""
-    dams = dams.dropna(subset=["hyriv_id", "dis_avg_ls"])
-    scored = reaches.where(finite("csi").isNotNull())
+    discharges = dams.selectExpr("hyriv_id", "country", "double(dis_avg_ls) AS value").where("value IS NOT NULL")
+    scores = reaches.select("hyriv_id", finite("csi").alias("value")).where("value IS NOT NULL")
 
-    def side(rows: DataFrame, partners: DataFrame, is_score: bool) -> DataFrame:
-        counted = rows.groupBy(*rows.columns).count()
-        met = lookup(counted, partners.groupBy(*partners.columns).agg(F.count("*").alias("partners")), "hyriv_id", "inner")
-        weight = (F.col("count") * F.col("partners")).alias("weight")
-        return met.select("country", "hyriv_id", F.lit(is_score).alias("is_score"), "value", "count", weight)
+    def weighted(values: DataFrame, other_side: DataFrame) -> DataFrame:
+        partners = other_side.groupBy(*other_side.drop("value").columns).agg(F.count("*").alias("partners"))
+        met = lookup(values.groupBy(*values.columns).count(), partners, "hyriv_id", "inner")
+        return met.selectExpr("country", "hyriv_id", "value", "count", "count * partners AS weight")
 
-    discharges = dams.select("hyriv_id", "country", F.col("dis_avg_ls").cast("double").alias("value"))
-    scores = scored.select("hyriv_id", F.col("csi").alias("value"))
-    return side(discharges, scored.select("hyriv_id"), False).union(side(scores, dams.select("hyriv_id", "country"), True))
+    return union_labelled({False: weighted(discharges, scores), True: weighted(scores, discharges)}, "is_score")

@@ -21,7 +21,7 @@ def dam_master_table(spark: SparkSession, data_dir: str, out_dir: str | None = N
         "hyriv_id", "reach_rows", F.try_divide("score_sum", "scores").alias("avg_csi")
     )
     rivers = read_table(spark, data_dir, "river_network").select("hyriv_id", "dis_m3_pyr", "ele_mt_cav")
-    basins = read_table(spark, data_dir, "basins").select(F.col("hybas_id").alias("hybas_l12"), "sub_area", "pop_ct_ssu")
+    basins = read_table(spark, data_dir, "basins").selectExpr("hybas_id AS hybas_l12", "sub_area", "pop_ct_ssu")
     reservoirs = read_table(spark, data_dir, "reservoirs").select("dam_id")
 
     wide = (

@@ -31,7 +31,8 @@ def filter_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_range(spark: SparkSession, data_dir: str, first_year: int = 1900) -> DataFrame:
     """The dams built or due in a given year or later."""
-    return read_dams(spark, data_dir, "dam_id", "dam_name", "country", "year_dam", where=F.col("year_dam") >= first_year)
+    in_range = F.col("year_dam") >= first_year
+    return read_dams(spark, data_dir, "dam_id", "dam_name", "country", "year_dam", where=in_range)
 
 
 def top_k(spark: SparkSession, data_dir: str, by: str = "dis_avg_ls", k: int = 10) -> DataFrame:

@@ -69,6 +69,8 @@ def storage_growth(spark: SparkSession, data_dir: str, first_year: int = FIRST_C
     )
     # The window sees one row per year, however many dams a country has.
     to_date = Window.partitionBy("country").orderBy("year_dam")
-    return yearly.withColumns(
-        {"dams_to_date": F.sum("dams_built").over(to_date), "storage_to_date_mcm": F.sum("storage_added_mcm").over(to_date)}
+    return yearly.select(
+        "*",
+        F.sum("dams_built").over(to_date).alias("dams_to_date"),
+        F.sum("storage_added_mcm").over(to_date).alias("storage_to_date_mcm"),
     )

@@ -31,7 +31,8 @@ def approx_key_overlap(spark: SparkSession, data_dir: str, pairs: Sequence[Seque
         sketches = keys.agg(*(F.theta_sketch_agg(side, THETA_BITS).alias(side) for side in keys.columns))
         sizes = [F.theta_sketch_estimate(side).alias(f"{side}_distinct") for side in keys.columns]
         shared = F.least(F.theta_sketch_estimate(F.theta_intersection("left", "right")), *sizes)
-        return sketches.select(F.lit(left).alias("left_key"), F.lit(right).alias("right_key"), *sizes, shared.alias("shared"))
+        names = [F.lit(left).alias("left_key"), F.lit(right).alias("right_key")]
+        return sketches.select(*names, *sizes, shared.alias("shared"))
 
     return union_all(overlap(*pair) for pair in pairs)
 
@@ -58,7 +59,9 @@ def approx_distinct_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_connectivity_quantiles(spark: SparkSession, data_dir: str, percents: Sequence[int] = (5, 25, 50, 75, 95)) -> DataFrame:
+def approx_connectivity_quantiles(
+    spark: SparkSession, data_dir: str, percents: Sequence[int] = (5, 25, 50, 75, 95)
+) -> DataFrame:
     """Estimate percentiles of connectivity and of discharge over each country's reaches."""
     measures = ["csi", "dis_av_cms"]
     reaches = read_table(spark, data_dir, "reaches").select("country", *(finite(name).alias(name) for name in measures))

@@ -85,7 +85,11 @@ def row_count_audit(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def create_table_as(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None, table: str = "basinatlas"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    database: str | None = None,
+    table: str = "basinatlas",
 ) -> DataFrame:
     """Store one cleaned layer as a new table and return it. A table of that name is an error and stays unchanged."""
     folder = output_folder(spark, out_dir, "create_table_as")

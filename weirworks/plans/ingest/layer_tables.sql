@@ -1,2 +1,3 @@
-SELECT * FROM (VALUES ('barriers', 'gdw'), ('basins', 'basinatlas'), ('river_network', 'riveratlas'), ('reaches', 'ffr'))
+SELECT *
+FROM (VALUES ('barriers', 'gdw'), ('basins', 'basinatlas'), ('river_network', 'riveratlas'), ('reaches', 'ffr'))
     AS layer_tables (layer, table_name)

@@ -44,15 +44,18 @@ def geometry_audit(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     shape = F.col("summary")
     status = (
-        F.when(F.col("is_missing"), "missing")
+        F.when(F.isnull("shape"), "missing")
         .when(shape["kind"] == wkb.UNREADABLE, "unreadable")
         .when(shape["points"] == 0, "empty")
         .when(~(on_globe(shape["min_x"], shape["min_y"]) & on_globe(shape["max_x"], shape["max_y"])), "out_of_range")
         .when(shape["degenerate"], "degenerate")
         .otherwise("ok")
     )
-    summaries = _all_shapes(spark, data_dir).withColumns({"is_missing": F.isnull("shape"), "summary": shape_summary("shape")})
-    audited = materialize(summaries.select("layer", "feature_id", status.alias("status"), shape["points"].alias("points")))
+    audited = materialize(
+        _all_shapes(spark, data_dir)
+        .withColumn("summary", shape_summary("shape"))
+        .select("layer", "feature_id", status.alias("status"), "summary.points")
+    )
     faulty = audited.where(F.col("status") != "ok").drop("points")
     write_parquet(faulty, f"{output_folder(spark, out_dir, 'geometry_audit')}/faulty_features")
     return audited.groupBy("layer", "status").agg(F.count("*").alias("features"), F.sum("points").alias("points"))

@@ -14,12 +14,13 @@ from weirworks.functions.text import folded_key, tidy_text
 from weirworks.functions.values import positive
 from weirworks.operators.frames import union_all, union_labelled
 from weirworks.operators.fuzzy import closest_names
-from weirworks.operators.joins import lookup
+from weirworks.operators.joins import lookup, matching
 from weirworks.operators.proximity import proximity_groups
 from weirworks.operators.spatial import with_position
 from weirworks.plans.linkage.matching import SAME_DAM_M
 from weirworks.plans.quality.contents import PLAUSIBLE_YEARS
 from weirworks.plans.tidy.register import typed_entries
+from weirworks.session import concurrently
 from weirworks.sources.parquet import write_parquet
 from weirworks.sources.tables import read_dams, read_table
 from weirworks.storage import materialize, output_folder
@@ -38,13 +39,24 @@ TRUST = {
     "status": (REGISTERED, PLANNED),
     "position": (MAPPED, PLANNED),
 }
-NAME_KEY = ("country_key", "dam_name_key")
 STAGES = {"P": "planned", "U": "under construction"}
 
 # Beyond these, two records of the same name are different dams. Plans have coarse positions and starting years.
 MAX_POSITION_GAP_M = 10_000
 MAX_YEAR_GAP = 10
 
+# What tells namesakes in a country apart, from the most to the least telling. Two years that are at most
+# MAX_YEAR_GAP apart share one of the two staggered eras.
+BLOCKS = (
+    ("rint(10 * position.lon)", "rint(10 * position.lat)"),
+    ("river_key", "year"),
+    ("river_key",),
+    ("year",),
+    (f"year div {2 * MAX_YEAR_GAP}",),
+    (f"(year + {MAX_YEAR_GAP}) div {2 * MAX_YEAR_GAP}",),
+    ("country_key",),
+)
+
 
 def unified_dam_inventory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the three sources into one row per dam, with the most trusted value of each attribute.
@@ -52,27 +64,27 @@ def unified_dam_inventory(spark: SparkSession, data_dir: str, out_dir: str | Non
     `inventory_id` names the dam's founding record, such as "barriers:17". `<out_dir>/records` receives every source
     record with its `inventory_id`, so that each merge can be traced.
     """
+    folder = output_folder(spark, out_dir, "unified_dam_inventory")
     records = materialize(_source_records(spark, data_dir))
-    mapped = records.where(F.col("source") == MAPPED)
-    groups = proximity_groups(mapped.select("source_id", "position.*"), "source_id", SAME_DAM_M)
-    known = mapped.join(groups, "source_id", "left").select(
-        *records.columns, _inventory_id(F.coalesce("group_id", "source_id")).alias("inventory_id")
-    )
-    for source in (PLANNED, REGISTERED):
-        known = materialize(known)
-        known = union_all([known, _assigned(records.where(F.col("source") == source), known)])
-    known = write_parquet(known, f"{output_folder(spark, out_dir, 'unified_dam_inventory')}/records")
+    mapped, planned, registered = (records.where(F.col("source") == name) for name in (MAPPED, PLANNED, REGISTERED))
+
+    def locate() -> DataFrame:
+        dams = materialize(_grouped_by_position(mapped))
+        return union_all([dams, materialize(_assigned(planned, dams))])
+
+    located, respelled = concurrently(spark, locate, lambda: materialize(_respelled(registered, mapped.union(planned))))
+    assigned = write_parquet(union_all([located, _assigned(respelled, located)]), f"{folder}/records")
 
     counts = {"mapped_points": MAPPED, "register_entries": REGISTERED, "plans": PLANNED}
-    dams = known.groupBy("inventory_id").agg(
+    inventory = assigned.groupBy("inventory_id").agg(
         *(_most_trusted(name, sources) for name, sources in TRUST.items()),
         *(F.count_if(F.col("source") == source).alias(name) for name, source in counts.items()),
     )
-    return dams.select(*("position.*" if name == "position" else name for name in dams.columns))
+    return inventory.select(*("position.*" if name == "position" else name for name in inventory.columns))
 
 
 def _source_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All three sources in one layout, with implausible values as null and with matching keys."""
+    """All three sources in one layout, with implausible values as null. `name_id` stands for country and name."""
     mapped = with_position(read_dams(spark, data_dir)).withColumnsRenamed(
         {"dam_id": "source_id", "year_dam": "year", "dam_hgt_m": "height_m", "cap_mcm": "capacity_mcm"}
     )
@@ -84,69 +96,73 @@ def _source_records(spark: SparkSession, data_dir: str) -> DataFrame:
     planned = planned.withColumnsRenamed({"row_id": "source_id", "start_year": "year", "capacity_mw": "power_mw"})
 
     # (0, 0) is where a list puts a dam whose position it does not know.
-    is_placed = on_globe("lon", "lat") & ((F.col("lon") != 0) | (F.col("lat") != 0))
-    return union_labelled({MAPPED: mapped, REGISTERED: registered, PLANNED: planned}, "source").select(
+    is_placed = on_globe("lon", "lat") & F.expr("lon != 0 OR lat != 0")
+    records = union_labelled({MAPPED: mapped, REGISTERED: registered, PLANNED: planned}, "source").select(
         "source_id",
         "source",
         *(tidy_text(name).alias(name) for name in ("dam_name", "country", "river")),
-        *(folded_key(tidy_text(name)).alias(f"{name}_key") for name in ("dam_name", "country", "river")),
+        *(folded_key(F.trim(name)).alias(f"{name}_key") for name in ("dam_name", "country", "river")),
         *(positive(name).alias(name) for name in ("height_m", "capacity_mcm", "power_mw")),
         F.when(F.col("year").between(*PLAUSIBLE_YEARS), F.col("year")).alias("year"),
         F.lower("status").alias("status"),
         F.when(is_placed, F.struct("lon", "lat")).alias("position"),
         "last_update",
     )
+    return records.selectExpr("*", f"{_hash_if_known('country_key', 'dam_name_key')} AS name_id")
+
+
+def _grouped_by_position(mapped: DataFrame) -> DataFrame:
+    groups = proximity_groups(mapped.select("source_id", "position.*"), "source_id", SAME_DAM_M)
+    founder = F.coalesce("group_id", "source_id")
+    return mapped.join(groups, "source_id", "left").select(*mapped.columns, _inventory_id(founder))
+
+
+def _respelled(typed: DataFrame, known: DataFrame) -> DataFrame:
+    """Give a hand-typed record the `name_id` of a known name if that is the only one a typing error away."""
+    name = ["country_key", "dam_name_key"]
+    closest = closest_names(typed, known.select(*name, "name_id").distinct(), *name, "name_id")
+    corrections = closest.where("edits = 1 AND candidates = 1").selectExpr(*name, "name_id AS corrected")
+    return lookup(typed, corrections, name).withColumn("name_id", F.coalesce("corrected", "name_id")).drop("corrected")
 
 
 def _assigned(records: DataFrame, known: DataFrame) -> DataFrame:
     """The records of one source, each with the `inventory_id` of a known dam or else of a new one."""
-    linked = materialize(records.join(_links(records, known), "source_id", "left"))
-    # A record without a name has nothing by which to recognise its repeats.
-    identity = F.struct("country_key", "dam_name_key", "river_key", "year", "position")
-    keyed = linked.withColumn("identity", F.when(F.isnull("inventory_id") & F.isnotnull("dam_name_key"), identity))
+    # Repeats agree in all that linking looks at, so they are linked alike. Without a name none can be recognised.
+    identity = "if(name_id IS NULL, NULL, struct(name_id, river_key, year, position)) AS identity"
+    keyed = records.selectExpr("*", identity)
     founders = keyed.groupBy("identity").agg(F.min("source_id").alias("founder"))
-    inventory_id = F.coalesce("inventory_id", _inventory_id(F.coalesce("founder", "source_id")))
-    return lookup(keyed, founders, "identity").select(*records.columns, inventory_id.alias("inventory_id"))
+    linked = lookup(keyed, founders, "identity").join(_links(records, known), "source_id", "left")
+    new_dam = _inventory_id(F.coalesce("founder", "source_id"))
+    return linked.select(*records.columns, F.coalesce("link", new_dam).alias("inventory_id"))
 
 
 def _links(records: DataFrame, known: DataFrame) -> DataFrame:
-    """`source_id` and `inventory_id`, where the name fits just one known dam in some block and nothing contradicts."""
+    """`source_id` and `link`, where the name fits just one known dam in some block and nothing contradicts."""
+    bearer = F.struct("inventory_id", "river_key", "year", "position")
     sole_bearers = (
-        _in_blocks(known)
-        .groupBy(*NAME_KEY, "block")
-        .agg(F.min("inventory_id").alias("inventory_id"), F.max("inventory_id").alias("other"))
-        .where("inventory_id = other")
+        _in_blocks(matching(known, records, "name_id"))
+        .groupBy("name_id", "breadth", "block")
+        .agg(
+            F.min_by(bearer, F.struct("source", "source_id")).alias("dam"),
+            F.expr("min(inventory_id) = max(inventory_id) AS is_sole"),
+        )
+        .where("is_sole")
     )
-    proposed = lookup(_in_blocks(_respelled(records, known)), sole_bearers, [*NAME_KEY, "block"], "inner")
-    founders = known.where(F.col("inventory_id") == _inventory_id(F.col("source_id")))
-    facts = founders.select("inventory_id", F.struct("river_key", "year", "position").alias("dam"))
-    plausible = lookup(proposed, facts, "inventory_id", "inner").where(_is_compatible(F.col("dam")))
-    return plausible.groupBy("source_id").agg(F.min_by("inventory_id", "breadth").alias("inventory_id"))
-
-
-def _respelled(records: DataFrame, known: DataFrame) -> DataFrame:
-    """The records whose name is known in their country, or one typing error from just one that is, under that name."""
-    spellings = known.select(*NAME_KEY).distinct().withColumn("spelling", F.col("dam_name_key"))
-    closest = closest_names(records, spellings, *NAME_KEY, "spelling").where("candidates = 1")
-    return lookup(records, closest, NAME_KEY, "inner").withColumn("dam_name_key", F.col("spelling"))
+    proposed = lookup(_in_blocks(records), sole_bearers, ["name_id", "breadth", "block"], "inner")
+    return proposed.where(_is_plausible()).groupBy("source_id").agg(F.expr("min_by(dam.inventory_id, breadth) AS link"))
 
 
 def _in_blocks(records: DataFrame) -> DataFrame:
-    """Repeat each record for its blocks, from narrow to the whole country. Narrow ones tell namesakes apart."""
-    square = "'at ' || round(position.lon, 1) || ' ' || round(position.lat, 1)"
-    river, year = "'on ' || river_key", "'in ' || year"
-    # Two years at most MAX_YEAR_GAP apart share at least one of two staggered eras.
-    eras = [f"'era {shift} ' || ((year + {shift}) div {2 * MAX_YEAR_GAP})" for shift in (0, MAX_YEAR_GAP)]
-    blocks = ", ".join([square, f"{river} || ' ' || {year}", river, year, *eras, "'anywhere'"])
+    blocks = ", ".join(_hash_if_known(*parts) for parts in BLOCKS)
     return records.selectExpr("*", f"posexplode(array({blocks})) AS (breadth, block)").where("block IS NOT NULL")
 
 
-def _is_compatible(dam: Column) -> Column:
+def _is_plausible() -> Column:
     """Positions decide if both are known. Otherwise the river or the year has to agree, if either can be compared."""
-    here, there = F.col("position"), dam["position"]
-    degrees = F.hypot((here["lon"] - there["lon"]) * F.cos(F.radians(here["lat"])), here["lat"] - there["lat"])
-    agrees = F.greatest(F.col("river_key") == dam["river_key"], F.abs(F.col("year") - dam["year"]) <= MAX_YEAR_GAP)
-    return F.coalesce(degrees * METRES_PER_DEGREE <= MAX_POSITION_GAP_M, agrees, F.lit(True))
+    east, north = "(position.lon - dam.position.lon) * cos(radians(position.lat))", "position.lat - dam.position.lat"
+    is_near = f"hypot({east}, {north}) * {METRES_PER_DEGREE} <= {MAX_POSITION_GAP_M}"
+    agrees = f"greatest(river_key = dam.river_key, abs(year - dam.year) <= {MAX_YEAR_GAP})"
+    return F.expr(f"coalesce({is_near}, {agrees}, true)")
 
 
 def _most_trusted(name: str, sources: tuple[str, ...]) -> Column:
@@ -155,5 +171,10 @@ def _most_trusted(name: str, sources: tuple[str, ...]) -> Column:
     return F.max_by(name, F.when(F.isnotnull(name), preference)).alias(name)
 
 
+def _hash_if_known(*values: str) -> str:
+    is_known = " AND ".join(f"({value}) IS NOT NULL" for value in values)
+    return f"if({is_known}, xxhash64({', '.join(values)}), NULL)"
+
+
 def _inventory_id(founder: Column) -> Column:
-    return F.concat("source", F.lit(":"), founder)
+    return F.concat("source", F.lit(":"), founder).alias("inventory_id")

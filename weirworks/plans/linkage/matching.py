@@ -20,11 +20,11 @@ def register_barrier_match(spark: SparkSession, data_dir: str) -> DataFrame:
     Case, accents, spaces and punctuation are ignored. `candidates` counts the equally good dams, so a link is only
     certain where it is 1; `dam_id` is the lowest of them.
     """
-    keys = [folded_key("country").alias("country_key"), folded_key("dam_name").alias("name_key")]
-    entries = read_table(spark, data_dir, "register_rows").select("row_id", *keys)
-    dams = read_table(spark, data_dir, "barriers").select("dam_id", *keys)
-    linked = lookup(entries, closest_names(entries, dams, "country_key", "name_key", "dam_id"), ["country_key", "name_key"])
-    return linked.select("row_id", "dam_id", F.col("edits").alias("name_edits"), F.zeroifnull("candidates").alias("candidates"))
+    keys = {"country_key": folded_key("country"), "name_key": folded_key("dam_name")}
+    entries = read_table(spark, data_dir, "register_rows").withColumns(keys).select("row_id", *keys)
+    dams = read_table(spark, data_dir, "barriers").withColumns(keys)
+    linked = lookup(entries, closest_names(entries, dams, *keys, "dam_id"), list(keys))
+    return linked.selectExpr("row_id", "dam_id", "edits AS name_edits", "zeroifnull(candidates) AS candidates")
 
 
 def duplicate_barrier_groups(spark: SparkSession, data_dir: str, within_m: float = SAME_DAM_M) -> DataFrame:

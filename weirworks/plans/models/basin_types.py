@@ -1,11 +1,11 @@
 """Sorting basins into types, so that dams can be compared in like settings."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirworks.operators.frames import small_frame, union_all
+from weirworks.operators.frames import small_frame, union_labelled
 from weirworks.sources.parquet import write_parquet
 from weirworks.sources.tables import MONTHLY_RAIN, read_table
 from weirworks.storage import output_folder
@@ -15,37 +15,48 @@ BASINS_PER_TASK = 50_000
 MAX_RESTARTS = 5
 
 
-def cluster_basins(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 8, seed: int = 42) -> DataFrame:
-    """Group the basins that have all FEATURES into k types by k-means on standardised values.
+def cluster_basins(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 8, seed: int = 42
+) -> DataFrame:
+    """Group the basins into k types by terrain, land cover and climate, by k-means on standardised values.
 
-    `sq_distance` is a basin's squared distance to the mean of its type. `out_dir` receives those means, with the mean
-    and standard deviation that each feature was scaled by.
+    Basins that lack one of the FEATURES get no type. `sq_distance` is a basin's squared distance to the mean of its
+    type. `<out_dir>/cluster_means` receives those means, and what each feature was scaled by.
     """
-    basins = read_table(spark, data_dir, "basins").select("hybas_id", F.array(*FEATURES).cast("array<double>").alias("raw"))
-    basins = basins.withColumn("is_complete", F.size(F.array_compact("raw")) == len(FEATURES))
-    complete, places = basins.where("is_complete"), range(len(FEATURES))
-
-    count, *scaling = complete.agg(F.count("*"), *(F.struct(F.avg(F.get("raw", i)), F.stddev_pop(F.get("raw", i))) for i in places)).first()
-    scaled = F.array(*((F.get("raw", i) - mean) / spread if spread else F.lit(0.0) for i, (mean, spread) in enumerate(scaling)))
-    points = complete.withColumn("scaled", scaled).withColumn("features", array_to_vector("scaled"))
-    typed = _fit(points, count, k, seed).transform(points) if count else points.withColumn("cluster_id", F.lit(0))
-
-    centres = typed.groupBy("cluster_id").agg(F.array(*(F.avg(F.get("scaled", i)) for i in places))).collect()
-    description = [(cluster, name, centre[i], *scaling[i]) for cluster, centre in centres for i, name in enumerate(FEATURES)]
+    basins = read_table(spark, data_dir, "basins").select("hybas_id", *FEATURES)
+    is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in FEATURES))
+    complete = basins.where(is_complete)
+    count, means, deviations = complete.agg(F.count("*"), _per_feature("avg"), _per_feature("stddev_pop")).first()
+    scaled = [
+        f"({name} - {mean}d) / {deviation}d AS {name}" if deviation else f"0d AS {name}"
+        for name, mean, deviation in zip(FEATURES, means, deviations)
+    ]
+    typed = _with_cluster_id(complete.selectExpr("hybas_id", *scaled), count, k, seed)
+
+    centres = typed.groupBy("cluster_id").agg(_per_feature("avg")).collect()
+    lines = [(cluster, *line) for cluster, centre in centres for line in zip(FEATURES, centre, means, deviations)]
     layout = "cluster_id int, feature string, scaled_mean double, feature_mean double, feature_stddev double"
-    write_parquet(small_frame(spark, description, layout).coalesce(1), f"{output_folder(spark, out_dir, 'cluster_basins')}/cluster_means")
+    folder = output_folder(spark, out_dir, "cluster_basins")
+    write_parquet(small_frame(spark, lines, layout).coalesce(1), f"{folder}/cluster_means")
 
+    distance = " + ".join(f"pow({name} - centre[{place}], 2)" for place, name in enumerate(FEATURES))
     placed = typed.join(F.broadcast(small_frame(spark, centres, "cluster_id int, centre array<double>")), "cluster_id")
-    distance = sum(F.pow(F.get("scaled", i) - F.get("centre", i), 2) for i in places)
-    everything = union_all([placed.withColumn("sq_distance", distance), basins.where(~F.col("is_complete"))])
-    return everything.select("hybas_id", "is_complete", "cluster_id", "sq_distance")
+    parts = {True: placed.withColumn("sq_distance", F.expr(distance)), False: basins.where(~is_complete)}
+    return union_labelled(parts, "is_complete").select("hybas_id", "is_complete", "cluster_id", "sq_distance")
+
+
+def _per_feature(aggregate: str) -> Column:
+    return F.array(*(F.expr(f"{aggregate}({name})") for name in FEATURES))
 
 
-def _fit(points: DataFrame, count: int, k: int, seed: int) -> KMeansModel:
+def _with_cluster_id(scaled: DataFrame, count: int, k: int, seed: int) -> DataFrame:
+    if not count:
+        return scaled.withColumn("cluster_id", F.lit(0))
+    points = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(scaled)
     # The starting centres depend on the order and division of the rows, so both are fixed by the ids.
     settled = points.repartition(count // BASINS_PER_TASK + 1, "hybas_id").sortWithinPartitions("hybas_id")
     for restart in range(MAX_RESTARTS):
         model = KMeans(k=k, seed=seed + restart, maxIter=200, tol=0.01, predictionCol="cluster_id").fit(settled)
         if all(model.summary.clusterSizes):
             break
-    return model
+    return model.transform(points)

@@ -1,17 +1,18 @@
-"""What the predictive jobs share: a repeatable split, inputs that tolerate gaps, and a saved model with a report."""
+"""What the predictive jobs share: a repeatable split, inputs that tolerate gaps, and a saved model with a report.
+
+Examples are rows with a `label`, a `split` and a struct of numeric `inputs`.
+"""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import IndexToString, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirworks.functions.values import clamp, finite
+from weirworks.functions.values import clamp, quoted
 from weirworks.operators.sampling import lottery_number
 from weirworks.sources.parquet import write_parquet
 from weirworks.storage import materialize, materialize_measured
@@ -23,7 +24,7 @@ TEST_SHARE = 0.2
 # A light ridge penalty keeps the fit stable when inputs are nearly the same, as two discharges are.
 PENALTY = 1e-3
 
-# Uses rarer than this many others are never suggested, which bounds the size of the classifier.
+# Labels rarer than this many others are never suggested, which bounds the size of the classifier.
 MAX_CLASSES = 100
 
 
@@ -33,27 +34,19 @@ def split_column(label: str, seed: int, *group: Column | str) -> Column:
     return F.when(F.isnull(label), "unlabelled").when(chance < TEST_SHARE, "test").otherwise("train").alias("split")
 
 
-def inputs_column(measures: Sequence[Column]) -> Column:
-    """The measures, each with a flag for being missing, so that a model learns its own stand-in for a gap."""
-    known = [finite(measure.cast("double")) for measure in measures]
-    return F.array(*map(F.zeroifnull, known), *(value.isNull().cast("double") for value in known)).alias("inputs")
-
-
 def regress(examples: DataFrame, folder: str, low: float, high: float) -> DataFrame:
-    """Add a `prediction` from `low` to `high` of the numeric `label`, learnt from the `inputs` of the "train" rows.
+    """Add a `prediction` from `low` to `high` of the numeric label; the middle of that range if no row trains.
 
     The model is saved in `<folder>/model` and that copy predicts. `<folder>/report` sets its root mean squared
-    error on the test rows beside that of always predicting the training mean. With nothing to learn from, the
-    prediction is the middle of the range.
+    error on the test rows beside that of always predicting the training mean.
     """
-    is_training = F.col("split") == "train"
-    examples, measured = materialize_measured(examples, mean=F.avg(F.when(is_training, F.col("label"))))
+    examples, measured = materialize_measured(examples, mean=F.expr("avg(if(split = 'train', label, NULL))"))
     if measured["mean"] is None:
         log.warning("There are no training rows, so no model is saved in %s.", folder)
         return examples.withColumn("prediction", F.lit((low + high) / 2))
 
-    examples = examples.withColumn("features", array_to_vector("inputs"))
-    model = LinearRegression(regParam=PENALTY, solver="normal").fit(examples.where(is_training))
+    examples = _with_features(examples)
+    model = LinearRegression(regParam=PENALTY, solver="normal").fit(examples.where("split = 'train'"))
     scored = _saved(model, folder).transform(examples).withColumn("prediction", clamp(F.col("prediction"), low, high))
     errors = [F.sqrt(F.avg(F.pow(F.col("label") - guess, 2))) for guess in (F.col("prediction"), measured["mean"])]
     _write_report(scored, "rmse", *errors, folder)
@@ -61,35 +54,45 @@ def regress(examples: DataFrame, folder: str, low: float, high: float) -> DataFr
 
 
 def classify(examples: DataFrame, folder: str) -> DataFrame:
-    """Add a `prediction` of the text `label` from `inputs`, or null if no row has `split` "train".
+    """Add a `prediction` of the text label; null if no row trains.
 
     The model is saved in `<folder>/model` and that copy predicts. `<folder>/report` sets its accuracy on the test
     rows beside that of always predicting the commonest training label.
     """
-    examples = materialize(examples).withColumn("features", array_to_vector("inputs"))
-    training = examples.where(F.col("split") == "train")
-    classes = [row["label"] for row in training.groupBy("label").count().orderBy(F.desc("count"), "label").take(MAX_CLASSES)]
+    examples = _with_features(materialize(examples))
+    training = examples.where("split = 'train'")
+    commonest_first = training.groupBy("label").count().orderBy(F.desc("count"), "label")
+    classes = [row["label"] for row in commonest_first.take(MAX_CLASSES)]
     if not classes:
         log.warning("There are no training rows, so no model is saved in %s.", folder)
         return examples.withColumn("prediction", F.lit(None).cast("string"))
 
-    numbered = training.withColumn("class_no", F.array_position(F.lit(classes), F.col("label")) - 1)
-    learner = LogisticRegression(labelCol="class_no", predictionCol="predicted_no", regParam=PENALTY, maxIter=30, tol=1e-3)
+    numbered = training.withColumn("label", F.array_position(F.lit(classes), F.col("label")) - 1)
+    learner = LogisticRegression(predictionCol="predicted_no", regParam=PENALTY, maxIter=30, tol=1e-3)
     naming = IndexToString(inputCol="predicted_no", outputCol="prediction", labels=classes)
-    model = PipelineModel([learner.fit(numbered.where(F.col("class_no") >= 0)), naming])
+    model = PipelineModel([learner.fit(numbered.where("label >= 0")), naming])
     scored = _saved(model, folder).transform(examples)
     hit_rates = [F.avg((F.col("label") == guess).cast("double")) for guess in (F.col("prediction"), classes[0])]
     _write_report(scored, "accuracy", *hit_rates, folder)
     return scored
 
 
+def _with_features(examples: DataFrame) -> DataFrame:
+    """Each input comes with a flag for being missing, so that a model learns its own stand-in for a gap."""
+    inputs = [f"inputs.{quoted(name)}" for name in examples.schema["inputs"].dataType.names]
+    terms = [term for value in inputs for term in (f"coalesce(double({value}), 0)", f"double({value} IS NULL)")]
+    features = {f"_feature_{number}": F.expr(term) for number, term in enumerate(terms)}
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    return assembler.transform(examples.withColumns(features)).drop("inputs", *features)
+
+
 def _saved(model: Transformer, folder: str) -> Transformer:
     model.write().overwrite().save(f"{folder}/model")
     return type(model).load(f"{folder}/model")
 
 
 def _write_report(scored: DataFrame, metric: str, model: Column, baseline: Column, folder: str) -> None:
-    report = scored.where(F.col("split") == "test").agg(
+    report = scored.where("split = 'test'").agg(
         F.lit(metric).alias("metric"), F.count("*").alias("test_rows"), model.alias("model"), baseline.alias("baseline")
     )
     write_parquet(report, f"{folder}/report")

@@ -7,7 +7,7 @@ from weirworks.functions.values import clamp, finite, positive
 from weirworks.operators.frames import small_frame
 from weirworks.operators.joins import lookup
 from weirworks.operators.regression import least_squares
-from weirworks.plans.models.learning import classify, inputs_column, regress, split_column
+from weirworks.plans.models.learning import classify, regress, split_column
 from weirworks.plans.quality.contents import PLAUSIBLE_YEARS
 from weirworks.sources.tables import read_dams, read_reaches, read_table
 from weirworks.storage import materialize, output_folder
@@ -36,7 +36,9 @@ def fit_connectivity_regression(spark: SparkSession, data_dir: str) -> DataFrame
     return small_frame(spark, terms, "term string, coefficient double, pairs bigint, r_squared double")
 
 
-def predict_reach_connectivity(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 42) -> DataFrame:
+def predict_reach_connectivity(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 42
+) -> DataFrame:
     """Estimate every reach's score from its flow, land use and dams. Rows of one reach are never split up."""
     reaches = read_reaches(spark, data_dir).select(
         "objectid", "hyriv_id", "length_km", "dis_av_cms", "volume_tcm", finite("csi").alias("label")
@@ -51,7 +53,7 @@ def predict_reach_connectivity(spark: SparkSession, data_dir: str, out_dir: str
         "objectid",
         "label",
         split_column("label", seed, "hyriv_id", F.when(F.isnull("hyriv_id"), F.col("objectid"))),
-        inputs_column([flow, flow * flow, *sizes, *map(F.col, SURROUNDINGS)]),
+        F.struct(flow, flow * flow, *sizes, *SURROUNDINGS).alias("inputs"),
     )
     scored = regress(examples, output_folder(spark, out_dir, "predict_reach_connectivity"), low=0.0, high=100.0)
     return scored.selectExpr("objectid", "label AS csi", "split", "prediction AS predicted_csi")
@@ -60,9 +62,9 @@ def predict_reach_connectivity(spark: SparkSession, data_dir: str, out_dir: str
 def impute_dam_capacity(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 42) -> DataFrame:
     """Estimate every dam's storage as a power law of its height, discharge and power, and fill it in where missing."""
     dams = read_dams(spark, data_dir).withColumn("cap_mcm", positive("cap_mcm"))
-    measures = [*map(_logarithm, ("dam_hgt_m", "dis_avg_ls", "power_mw")), _plausible_year()]
+    inputs = F.struct(*map(_logarithm, ("dam_hgt_m", "dis_avg_ls", "power_mw")), _plausible_year()).alias("inputs")
     label = F.log("cap_mcm").alias("label")
-    examples = dams.select("dam_id", "cap_mcm", label, split_column("cap_mcm", seed, "dam_id"), inputs_column(measures))
+    examples = dams.select("dam_id", "cap_mcm", label, split_column("cap_mcm", seed, "dam_id"), inputs)
     scored = regress(examples, output_folder(spark, out_dir, "impute_dam_capacity"), -MAX_EXPONENT, MAX_EXPONENT)
     predicted = scored.select("dam_id", "cap_mcm", "split", F.exp("prediction").alias("predicted_mcm"))
     return predicted.withColumn("filled_mcm", F.coalesce("cap_mcm", "predicted_mcm"))
@@ -71,12 +73,12 @@ def impute_dam_capacity(spark: SparkSession, data_dir: str, out_dir: str | None
 def classify_dam_use(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 42) -> DataFrame:
     """Suggest every dam's main use from its size, age and surroundings. Installed power would give the answer away."""
     rivers = read_table(spark, data_dir, "river_network").select("hyriv_id", *SURROUNDINGS)
-    measures = [*map(_logarithm, SIZE_TERMS.values()), _plausible_year(), *map(F.col, SURROUNDINGS)]
+    inputs = F.struct(*map(_logarithm, SIZE_TERMS.values()), _plausible_year(), *SURROUNDINGS).alias("inputs")
     examples = lookup(read_dams(spark, data_dir), rivers, "hyriv_id").select(
-        "dam_id", F.col("main_use").alias("label"), split_column("main_use", seed, "dam_id"), inputs_column(measures)
+        "dam_id", F.col("main_use").alias("label"), split_column("main_use", seed, "dam_id"), inputs
     )
     scored = classify(examples, output_folder(spark, out_dir, "classify_dam_use"))
-    return scored.select("dam_id", F.col("label").alias("main_use"), "split", F.col("prediction").alias("predicted_use"))
+    return scored.selectExpr("dam_id", "label AS main_use", "split", "prediction AS predicted_use")
 
 
 def _logarithm(name: str) -> Column:

@@ -23,14 +23,18 @@ def dammed_reaches(dams: DataFrame) -> DataFrame:
     return (
         dams.where(F.isnotnull("hyriv_id"))
         .groupBy(F.col("hyriv_id").alias("node"))
-        .agg(F.count("*").alias("dams"), F.min("dam_id").alias("first_dam_id"), F.sum(amount("cap_mcm")).alias("storage_mcm"))
+        .agg(
+            F.count("*").alias("dams"),
+            F.min("dam_id").alias("first_dam_id"),
+            F.sum(amount("cap_mcm")).alias("storage_mcm"),
+        )
     )
 
 
 def cut_where(links: DataFrame, is_dammed: Column) -> DataFrame:
     """Remove the links of dammed reaches, since a dam stands at its reach's lower end. They move to `cut_link`."""
     target = F.col("target")
-    return links.withColumns({"cut_link": F.when(is_dammed, target), "target": F.when(is_dammed, None).otherwise(target)})
+    return links.withColumns({"cut_link": F.when(is_dammed, target), "target": F.when(~is_dammed, target)})
 
 
 def regulation_pct(storage_mcm: Column, discharge_cms: Column) -> Column:

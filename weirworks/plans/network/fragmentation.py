@@ -69,12 +69,12 @@ def network_connectivity_over_time(
     links = links.selectExpr("*", *(f"if(dams_{year} > 0, node, NULL) AS fragment_{year}" for year in years))
 
     # Reaches that share a fragment in every year are totalled before they are repeated per year.
-    stretches = trace_downstream(links, firsts=cuts).groupBy("terminal", *cuts).agg(
-        F.min("node").alias("node"), *(F.sum(name).alias(name) for name in ("km", *dams.columns[1:]))
-    )
     per_year = ", ".join(f"{year}, fragment_{year}, zeroifnull(dams_{year})" for year in years)
     return (
-        stretches.selectExpr("terminal", "node", "km", f"stack({len(years)}, {per_year}) AS (as_of_year, fragment, dams)")
+        trace_downstream(links, firsts=cuts)
+        .groupBy("terminal", *cuts)
+        .agg(F.min("node").alias("node"), *(F.sum(name).alias(name) for name in ("km", *dams.columns[1:])))
+        .selectExpr("terminal", "node", "km", f"stack({len(years)}, {per_year}) AS (as_of_year, fragment, dams)")
         .groupBy("terminal", "as_of_year", "fragment")
         .agg(F.min("node").alias("node"), F.sum("dams").alias("dams"), F.sum("km").alias("km"))
         .groupBy("terminal", "as_of_year")

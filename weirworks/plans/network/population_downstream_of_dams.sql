@@ -6,7 +6,8 @@ WITH RECURSIVE reached (origin, hybas_id) AS (
 SELECT dam_id, basin_count, people_thousands
 FROM barriers
 LEFT JOIN (
-    SELECT origin, count(*) AS basin_count, sum(if(pop_ct_ssu > 0 AND NOT isnan(pop_ct_ssu), pop_ct_ssu, 0)) AS people_thousands
+    SELECT origin, count(*) AS basin_count,
+        sum(if(pop_ct_ssu > 0 AND NOT isnan(pop_ct_ssu), pop_ct_ssu, 0)) AS people_thousands
     FROM reached
     JOIN basins USING (hybas_id)
     GROUP BY origin

@@ -46,17 +46,18 @@ def rescore_connectivity_with_plans(spark: SparkSession, data_dir: str, out_dir:
 
     costs = _fit_costs(reaches.where(F.isnotnull("csi") & F.isnotnull("now")).select("csi", "now.*"))
     report = small_frame(spark, costs.items(), "pressure string, index_points double")
-    write_parquet(report.coalesce(1), f"{output_folder(spark, out_dir, 'rescore_connectivity_with_plans')}/costs")
+    folder = output_folder(spark, out_dir, "rescore_connectivity_with_plans")
+    write_parquet(report.coalesce(1), f"{folder}/costs")
 
     csi = F.col("csi")
     loss = sum(cost * F.zeroifnull(F.col("then")[name] - F.col("now")[name]) for name, cost in costs.items())
     planned_csi = csi - F.least(loss, F.greatest(csi, F.lit(0.0)))
-    stops_flowing_freely = (csi >= FREE_FLOWING_CSI) & (planned_csi < FREE_FLOWING_CSI)
-    return reaches.select("objectid", "hyriv_id", csi, planned_csi.alias("planned_csi"), stops_flowing_freely.alias("loses_free_flow"))
+    loses_free_flow = ((csi >= FREE_FLOWING_CSI) & (planned_csi < FREE_FLOWING_CSI)).alias("loses_free_flow")
+    return reaches.select("objectid", "hyriv_id", csi, planned_csi.alias("planned_csi"), loses_free_flow)
 
 
 def dam_pressures(rivers: DataFrame, built: DataFrame, planned: DataFrame) -> DataFrame:
-    """Per reach, the PRESSURES `now` and `then`, when the planned dams stand too. Dams have `hyriv_id` and `cap_mcm`."""
+    """Per reach, the PRESSURES `now` and `then`, with the planned dams too. Dams have `hyriv_id` and `cap_mcm`."""
     sources = {"built": built, "planned": planned}
     dams = union_labelled({name: rows.select("hyriv_id", "cap_mcm") for name, rows in sources.items()}, "source")
     stands = {"now": F.col("source") == "built", "then": F.lit(True)}
@@ -66,14 +67,14 @@ def dam_pressures(rivers: DataFrame, built: DataFrame, planned: DataFrame) -> Da
     )
 
     links = as_links(rivers, "hyriv_id", discharge=positive("dis_m3_pyr")).join(on_reach, "node", "left")
-    for time in stands:
-        at_dam = F.when(F.isnotnull(f"own_{time}"), F.col("discharge"))
-        links = links.withColumns({f"stored_{time}": F.col(f"own_{time}"), f"above_{time}": at_dam, f"below_{time}": at_dam})
+    at_dam = {time: F.when(F.isnotnull(f"own_{time}"), F.col("discharge")) for time in stands}
+    stored = {f"stored_{time}": F.col(f"own_{time}") for time in stands}
+    above, below = ({f"{side}_{time}": at_dam[time] for time in stands} for side in ("above", "below"))
     # Discharge grows downstream, so the dams most like a reach are the largest above it and the smallest below it.
     upstream, downstream = concurrently(
         rivers.sparkSession,
-        lambda: accumulate_upstream(links, ["stored_now", "stored_then"], maxima=["above_now", "above_then"]),
-        lambda: trace_downstream(links.drop("stored_now", "stored_then", "above_now", "above_then"), minima=["below_now", "below_then"]),
+        lambda: accumulate_upstream(links.withColumns(stored | above), sums=list(stored), maxima=list(above)),
+        lambda: trace_downstream(links.withColumns(below), minima=list(below)),
     )
 
     def pressures(time: str) -> Column:
@@ -90,7 +91,8 @@ def dam_pressures(rivers: DataFrame, built: DataFrame, planned: DataFrame) -> Da
 def _with_likely_storage(planned: DataFrame, dams: DataFrame) -> DataFrame:
     """Plans state power but no storage. They get the built dams' typical storage per megawatt, or else per dam."""
     log_storage = F.log(positive("cap_mcm"))
-    per_mw, per_dam = dams.agg(F.exp(F.avg(log_storage - F.log(positive("power_mw")))), F.exp(F.avg(log_storage))).first()
+    typical = dams.agg(F.exp(F.avg(log_storage - F.log(positive("power_mw")))), F.exp(F.avg(log_storage)))
+    per_mw, per_dam = typical.first()
     return planned.withColumn("cap_mcm", F.coalesce(positive("capacity_mw") * F.lit(per_mw), F.lit(per_dam)))
 
 

@@ -65,14 +65,18 @@ def validate_barriers(spark: SparkSession, data_dir: str, out_dir: str | None =
     written, delivered = concurrently(spark, stored.count, dams.count)
     if written != delivered:
         raise RuntimeError(f"{written} dams were accepted or quarantined, but {delivered} were delivered.")
-    return stored.where(F.col("verdict") == "quarantined").select("dam_id", F.explode("broken_rules").alias("rule_name"))
+    return stored.where("verdict = 'quarantined'").select("dam_id", F.explode("broken_rules").alias("rule_name"))
 
 
 def sample_n(spark: SparkSession, data_dir: str, n: int = 5, seed: int = 42) -> DataFrame:
     """Draw n reaches and n basins at random, to compare the look of their basin ids."""
-    ids = {"reaches": ("objectid", "bas_id"), "basins": ("hybas_id", "hybas_id")}
-    tables = {name: read_table(spark, data_dir, name).select(*pair).toDF("feature_id", "basin_id") for name, pair in ids.items()}
-    return union_labelled({name: sampling.sample_n(rows, n, "feature_id", seed) for name, rows in tables.items()}, "table_name")
+
+    def draw(table: str, feature_id: str, basin_id: str) -> DataFrame:
+        rows = read_table(spark, data_dir, table).select(feature_id, basin_id).toDF("feature_id", "basin_id")
+        return sampling.sample_n(rows, n, "feature_id", seed)
+
+    samples = {"reaches": draw("reaches", "objectid", "bas_id"), "basins": draw("basins", "hybas_id", "hybas_id")}
+    return union_labelled(samples, "table_name")
 
 
 def stratified_reach_sample(spark: SparkSession, data_dir: str, n: int = 100, seed: int = 42) -> DataFrame:

@@ -1,11 +1,12 @@
 """Whether the tables that are meant to be joined really share their keys."""
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirworks.functions.values import without_nan
 from weirworks.operators import joins
-from weirworks.operators.frames import union_all
 from weirworks.sources.tables import read_dams, read_key, read_table
 
 RELATIONSHIPS = (
@@ -20,12 +21,8 @@ RELATIONSHIPS = (
 
 def key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each child and parent key, count the child rows that match, that match nothing and that have no key."""
-    return union_all(
-        joins.key_coverage(read_key(spark, data_dir, child), read_key(spark, data_dir, parent)).select(
-            F.lit(child).alias("child_key"), F.lit(parent).alias("parent_key"), "*"
-        )
-        for child, parent in RELATIONSHIPS
-    )
+    names = dict.fromkeys(chain.from_iterable(RELATIONSHIPS))
+    return joins.key_coverage({name: read_key(spark, data_dir, name) for name in names}, RELATIONSHIPS)
 
 
 def intersect_keys(spark: SparkSession, data_dir: str) -> DataFrame:

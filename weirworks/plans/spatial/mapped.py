@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from weirworks.functions import planar
 from weirworks.functions.geometry import line_segments, polygon_rings
 from weirworks.functions.text import MISSING_CODE
-from weirworks.operators.joins import lookup
+from weirworks.operators.joins import lookup, matching
 from weirworks.operators.spatial import lines_in_polygons, with_position
 from weirworks.plans.spatial.planned import MAX_RIVER_DISTANCE_M
 from weirworks.sources.tables import read_dams, read_table
@@ -16,7 +16,7 @@ def barrier_position_check(spark: SparkSession, data_dir: str, within_m: float =
     """Measure how far each dam's point is from the reach that its key names, or say why that cannot be done."""
     dams = read_dams(spark, data_dir, "dam_id", "hyriv_id", "shape")
     # Most reaches have no dam, and their shapes are never decoded.
-    dammed = read_table(spark, data_dir, "river_network").join(dams.select("hyriv_id").distinct(), "hyriv_id")
+    dammed = matching(read_table(spark, data_dir, "river_network"), dams, "hyriv_id")
     lines = dammed.select("hyriv_id", line_segments("shape").alias("segments"))
     obstacle = F.when(F.isnull("lon"), "no_point").when(F.isnull("segments"), "no_reach").alias("obstacle")
     measured = (

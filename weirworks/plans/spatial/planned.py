@@ -41,7 +41,8 @@ def planned_dams_to_basin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def planned_dams_on_free_rivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per country and stage, the planned dams and megawatts that would land on free-flowing reaches."""
-    located = on_nearest_reach(read_table(spark, data_dir, "planned_dams"), read_table(spark, data_dir, "river_network"))
+    planned, rivers = read_table(spark, data_dir, "planned_dams"), read_table(spark, data_dir, "river_network")
+    located = on_nearest_reach(planned, rivers)
     free = current_reaches(read_reaches(spark, data_dir), "csi").where(finite("csi") >= FREE_FLOWING_CSI)
     is_free = F.col("is_free")
     return (

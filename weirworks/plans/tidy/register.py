@@ -28,8 +28,9 @@ def typed_entries(entries: DataFrame) -> DataFrame:
 
 def unreadable_cells(entries: DataFrame) -> DataFrame:
     """The filled cells that `typed_entries` has to leave null, for someone to correct."""
-    failed = [F.when(tidy_text(name).isNotNull() & _reading(name).isNull(), F.col(name)).alias(name) for name in READINGS]
-    return entries.select("row_id", *failed).unpivot("row_id", list(READINGS), "column_name", "text").dropna()
+    is_unreadable = {name: tidy_text(name).isNotNull() & _reading(name).isNull() for name in READINGS}
+    failed = entries.withColumns({name: F.when(test, F.col(name)) for name, test in is_unreadable.items()})
+    return failed.unpivot("row_id", list(READINGS), "column_name", "text").dropna()
 
 
 def tidy_register(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

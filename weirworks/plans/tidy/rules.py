@@ -47,8 +47,8 @@ def sentinel_to_null_except(
 
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the register's hand-typed dates as YYYY-MM-DD or DD/MM/YYYY, beside the text that each came from."""
-    typed = read_table(spark, data_dir, "register_rows").select("row_id", F.col("last_update").alias("raw_text"), "last_update")
-    return cleaning.normalize_dates(typed, ["last_update"])
+    entries = read_table(spark, data_dir, "register_rows").withColumn("raw_text", F.col("last_update"))
+    return cleaning.normalize_dates(entries, ["last_update"]).select("row_id", "raw_text", "last_update")
 
 
 def strip_units(spark: SparkSession, data_dir: str) -> DataFrame:

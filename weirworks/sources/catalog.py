@@ -47,9 +47,10 @@ class Database:
     def replace_table(self, table: str, staged: SnapshotTable) -> None:
         """Point a table at the complete version of staged files, in place of any earlier table. No row is copied."""
         snapshot = staged.current()
+        schema = StructType.fromJson(snapshot.schema)
         location = qualified(self.spark, staged.location(snapshot.version))
         self.spark.sql(f"DROP TABLE IF EXISTS {self._full_name(table)}")
-        self.spark.catalog.createTable(self._full_name(table), location, "parquet", StructType.fromJson(snapshot.schema))
+        self.spark.catalog.createTable(self._full_name(table), location, "parquet", schema)
 
     def describe(self, tables: Iterable[str] | None = None) -> DataFrame:
         """The columns of the given tables (all by default), with their types and nullability."""

@@ -65,7 +65,7 @@ def set_rejects_aside(parsed: DataFrame, folder: str) -> DataFrame:
     verdict = F.when(is_rejected, "rejected").otherwise("accepted")
     stored = write_divided(observed.withColumn("verdict", verdict), folder, "verdict")
     if any((rejected := seen.get).values()):
-        log.warning("Rejected %d files and %d rows; see %s/verdict=rejected", rejected["files"], rejected["rows"], folder)
+        log.warning("Rejected %d files and %d rows; see %s", rejected["files"], rejected["rows"], folder)
     return stored.where(F.col("verdict") == "accepted").drop("verdict")
 
 

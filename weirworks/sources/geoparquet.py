@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from weirworks.functions import wkb
-from weirworks.functions.geometry import BOUNDS, shape_summary
-from weirworks.functions.values import column
+from weirworks.functions.geometry import BOUNDS, summarize
 from weirworks.sources.layers import LON_LAT, geometry_column
 from weirworks.storage import qualified
 
@@ -61,8 +60,8 @@ def write_geoparquet(layer: DataFrame, path: str, quarantine: str) -> DataFrame:
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = _PartFile(folder, schema, geometry, crs)
-        for batch in batches:
-            summaries, rows = batch["_summary"], batch.drop_columns("_summary")
+        for rows in batches:
+            summaries = summarize(rows[geometry])
             readable = pc.not_equal(summaries.field("kind"), wkb.UNREADABLE)
             part.add(rows.set_column(place, geometry, pc.if_else(readable, rows[geometry], None)), summaries)
             yield rows.filter(pc.and_not(rows[geometry].is_valid(), readable))
@@ -72,8 +71,7 @@ def write_geoparquet(layer: DataFrame, path: str, quarantine: str) -> DataFrame:
     layer.limit(0).withColumn("_none", F.lit(0)).write.option("partitionOverwriteMode", "static").parquet(
         path, mode="overwrite", partitionBy="_none"
     )
-    unreadable = layer.withColumn("_summary", shape_summary(column(geometry))).mapInArrow(write_partition, layer.schema)
-    unreadable.write.mode("overwrite").parquet(quarantine)
+    layer.mapInArrow(write_partition, layer.schema).write.mode("overwrite").parquet(quarantine)
     return spark.read.schema(layer.schema).parquet(path)
 
 

@@ -58,8 +58,10 @@ def read_layer(spark: SparkSession, path: str, crs: str = LON_LAT) -> DataFrame:
 
 def geometry_column(layer: DataFrame) -> str | None:
     """The name of the layer's geometry column, if it has one."""
-    binary = (field for field in layer.schema if field.dataType == BinaryType())
-    return next((field.name for field in binary if "crs" in field.metadata or field.name.lower() in GEOMETRY_NAMES), None)
+    for field in layer.schema:
+        if field.dataType == BinaryType() and ("crs" in field.metadata or field.name.lower() in GEOMETRY_NAMES):
+            return field.name
+    return None
 
 
 def describe_layers(layers: Mapping[str, DataFrame]) -> DataFrame:

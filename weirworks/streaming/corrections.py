@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from weirworks.functions.values import MICROS_PER_DAY, utc_date
 from weirworks.operators.frames import union_all
-from weirworks.operators.joins import lookup
+from weirworks.operators.joins import lookup, matching
 from weirworks.operators.ordering import latest_per_key
 from weirworks.plans.changes import edits
 from weirworks.plans.dams.flagship import highest_discharge, score_totals
@@ -43,7 +43,8 @@ class EditedDamStream(StreamJob):
                 "edit_kind = 'delete' AS is_deleted",
                 *(f"if(edit_kind = 'upsert', {name}, NULL) AS {name}" for name in self.VALUES),
             )
-            self.dams.write(lookup(self._per_dam(states), self.scores, "hyriv_id"), batch_id)
+            scores = matching(self.scores, states, "hyriv_id")
+            self.dams.write(lookup(self._per_dam(states), scores, "hyriv_id"), batch_id)
 
     def result(self) -> DataFrame:
         state = ["edits", "edit_id AS last_edit_id", "is_deleted"]
@@ -101,8 +102,8 @@ class TopDamsStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, dams: DataFrame, reaches: DataFrame, country: str, k: int):
         super().__init__(spark, folder)
         self.country, self.k = country, k
-        at_home = dams.where(F.col("country") == country)
-        self.original_dams = edits.as_unedited(at_home.select("dam_id", "dam_name", "country", "hyriv_id", "dis_avg_ls"))
+        at_home = dams.where(F.col("country") == country).select("dam_id", *edits.EDITED_COLUMNS)
+        self.original_dams = edits.as_unedited(at_home)
         self.totals = materialize(score_totals(reaches))
         self.latest_edits = BatchTable(spark, f"{folder}/latest_edits", merge=edits.latest_edits)
         self.answer = SnapshotTable(spark, f"{folder}/answer")

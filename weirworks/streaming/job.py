@@ -51,7 +51,8 @@ class StreamJob(ABC):
     def files_in(self, inbox: str) -> DataFrame:
         """The stream of Parquet files that arrive in a folder."""
         batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        return self.spark.readStream.schema(SCHEMAS[self.SOURCE]).option("maxBytesPerTrigger", batch_bytes).parquet(inbox)
+        reader = self.spark.readStream.schema(SCHEMAS[self.SOURCE])
+        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(inbox)
 
     def catch_up(self, inbox: str) -> None:
         """Work through the files in a folder that the job has not seen yet, and stop."""
