@@ -5,11 +5,12 @@ from random import Random
 import pytest
 
 from tests.support.networks import path_from, strahler_by_definition
-from tests.support.rows import assert_same_rows, grouped, raw_rows
+from tests.support.rows import assert_same_rows, grouped, raw_rows, write_tables
 from weirworks.operators.components import connected_components
 from weirworks.operators.drainage import accumulate_upstream, downstream_totals, trace_downstream
 from weirworks.operators.frames import small_frame
 from weirworks.operators.stream_order import strahler_orders
+from weirworks.plans.network.siting import dams_by_stream_order
 from weirworks.plans.network.topology import strahler_order
 
 
@@ -89,6 +90,17 @@ def test_strahler_order(spark, data_dir):
     assert_same_rows(strahler_order(spark, data_dir), expected)
 
 
+def test_dams_by_stream_order(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        river_network=[{"hyriv_id": n, "next_down": below} for n, below in {1: 3, 2: 3, 3: 0, 4: 4}.items()],
+        reaches=[{"reach_id": n, "csi": csi} for n, csi in [(1, 40.0), (1, 60.0), (2, 100.0), (3, 90.0)]],
+        barriers=[{"dam_id": 1, "hyriv_id": 1, "cap_mcm": 5.0}, {"dam_id": 2, "hyriv_id": 1, "cap_mcm": -99.0}],
+    )
+    expected = [(1, 2, 2, 5.0, 50.0, 100.0), (2, 1, 0, 0.0, None, 90.0), (None, 1, 0, 0.0, None, None)]
+    assert_same_rows(dams_by_stream_order(spark, folder), expected)
+
+
 def test_components_of_shuffled_chains(spark):
     nodes = Random(5).sample(range(10_000), 300)
     chains = [nodes[:200], nodes[200:298], nodes[298:]]

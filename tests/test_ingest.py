@@ -105,14 +105,16 @@ def test_a_manifest_can_name_plain_files(spark, tmp_path):
     manifest = [
         DatasetSpec("Books", f"{tmp_path}/*.xlsx", "xlsx", clear_sentinels=True),
         DatasetSpec("typed", f"{tmp_path}/a.csv", "csv", text_columns=["dam_name"]),
+        DatasetSpec("declared", f"{tmp_path}/a.csv", "csv", csv_options={"schema": "dam int, power string"}),
         DatasetSpec("texts", f"{tmp_path}/*.csv", "mixed_csv"),
         DatasetSpec("lakes", write_tables(tmp_path / "layers", reservoirs=[{"dam_id": 4}]), "layers", "reservoirs"),
         DatasetSpec("unknown", str(tmp_path), "shapefile"),
     ]
     database = Database.open(spark)
-    assert [outcome.status for outcome in ingest(manifest, f"{tmp_path}/staging", database)] == [*["ok"] * 4, "failed"]
+    assert [outcome.status for outcome in ingest(manifest, f"{tmp_path}/staging", database)] == [*["ok"] * 5, "failed"]
     assert_same_rows(without_origin(database.table("books")), [("1990", None), ("Alder", None)])
     assert_same_rows(database.table("typed"), [("7", 1.5), ("8", 2.0)])
+    assert_same_rows(database.table("declared"), [(7, "1.5"), (8, "2")])
     assert_same_rows(without_origin(database.table("texts")), [("7", "1.5"), ("8", "2")])
     assert_same_rows(database.table("lakes"), [(4, None, None)])
 

@@ -1,6 +1,7 @@
 """Layers, CSV folders, replaceable tables and shared storage."""
 
 import shutil
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,12 +10,12 @@ import pytest
 from tests.support import pyogrio_stand_in
 from tests.support.rows import assert_same_rows, file_times, raw_rows
 from weirworks.operators.frames import small_frame
-from weirworks.sources.csv_files import read_csv
+from weirworks.sources.csv_files import read_csv, write_csv
 from weirworks.sources.geodatabase import read_geodatabase
 from weirworks.sources.layers import LayeredDataset
 from weirworks.sources.parquet import write_parquet
 from weirworks.sources.partitioned import PartitionedTable
-from weirworks.sources.snapshots import SnapshotTable
+from weirworks.sources.snapshots import Journal, SnapshotTable
 from weirworks.storage import materialize, shared_root
 
 
@@ -37,12 +38,28 @@ def test_a_geodatabase_layer_is_read_in_ranges_of_features(spark, odd_dir, tmp_p
 
 
 def test_inferred_types_lose_nothing(spark, tmp_path):
-    lines = ["id,long_id,size,code,word,blank", f"{2**62 + 1},{10**20 + 1},1,12d,NaN,", "-3,1,2.5e3,7,null,"]
+    rows = [(2**62 + 1, 1.0, str(10**20 + 1), "007", "12d", "NaN", None), (-3, 2.5e30, "1", "7", "7", "null", None)]
+    lines = ["id,size,long_id,code,suffixed,word,blank", *(",".join(map(str, row[:-1])) + "," for row in rows)]
     (tmp_path / "a.csv").write_text("\n".join(lines))
     table = read_csv(spark, str(tmp_path))
-    assert [data_type for _, data_type in table.dtypes] == ["bigint", "string", "double", "string", "string", "string"]
-    expected = [(2**62 + 1, str(10**20 + 1), 1.0, "12d", "NaN", None), (-3, "1", 2500.0, "7", "null", None)]
-    assert_same_rows(table, expected)
+    assert [data_type for _, data_type in table.dtypes] == ["bigint", "double", *["string"] * 5]
+    assert_same_rows(table, rows)
+
+
+def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
+    awkward = ["a", '"', ",", "\n", "\r", "\\", " ", "#", "\0", "\N{BYTE ORDER MARK}"]
+    texts = ["".join(chars) for length in range(1, 5) for chars in product(awkward, repeat=length)]
+    rows = [(text, None, text) for text in texts]
+    table = small_frame(spark, rows, "`first, \"name\"` string, gap string, last string")
+    assert_same_rows(write_csv(table, f"{tmp_path}/texts"), rows)
+
+
+def test_a_journal_finds_its_last_note_at_every_length(spark, tmp_path):
+    journal = Journal(spark, f"{tmp_path}/journal")
+    assert journal.last() is None
+    for number in range(18):
+        journal.add({"number": number})
+        assert journal.last() == {"number": number}
 
 
 def test_a_failed_replacement_leaves_the_old_rows(spark, tmp_path):

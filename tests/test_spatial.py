@@ -74,15 +74,21 @@ def parts_by_id(data_dir: str, table: str, key: str, kind: str) -> list[tuple]:
 
 
 @cache
-def located_plans(data_dir: str) -> list[dict]:
+def river_segments(data_dir: str) -> tuple[np.ndarray, ...]:
     lines = parts_by_id(data_dir, "river_network", "hyriv_id", "LineString")
-    ids, segments = map(np.array, zip(*((reach, segment) for reach, line in lines for segment in pairwise(line))))
-    plans = [{**plan, "hyriv_id": None, "distance_m": None} for plan in raw_rows(data_dir, "planned_dams")]
-    for plan in plans:
-        point = plan["lon"], plan["lat"]
-        if shapes.is_on_globe(*point) and (away := metres(point, segments)).min() <= 1000:
-            plan.update(hyriv_id=int(ids[away <= away.min() + 0.001].min()), distance_m=round(away.min()))
-    return plans
+    return tuple(map(np.array, zip(*((reach, segment) for reach, line in lines for segment in pairwise(line)))))
+
+
+def nearest_reach(data_dir: str, point: Point) -> dict:
+    ids, segments = river_segments(data_dir)
+    if shapes.is_on_globe(*point) and (away := metres(point, segments)).min() <= 1000:
+        return {"hyriv_id": int(ids[away <= away.min() + 0.001].min()), "distance_m": round(away.min())}
+    return {"hyriv_id": None, "distance_m": None}
+
+
+@cache
+def located_plans(data_dir: str) -> list[dict]:
+    return [plan | nearest_reach(data_dir, (plan["lon"], plan["lat"])) for plan in raw_rows(data_dir, "planned_dams")]
 
 
 def expected_groups(data_dir: str) -> list[tuple]:
@@ -142,7 +148,7 @@ def test_planned_dam_fragmentation(spark, data_dir):
     assert_same_rows(planned_dam_fragmentation(spark, data_dir), expected)
 
 
-def test_barrier_position_check(spark, data_dir):
+def test_position_check_and_suggested_keys(spark, data_dir):
     lines = {reach["hyriv_id"]: shapes.segments(reach["shape"]) for reach in raw_rows(data_dir, "river_network")}
 
     def check(dam: dict) -> tuple[str, int | None]:
@@ -155,8 +161,14 @@ def test_barrier_position_check(spark, data_dir):
         distance = round(metres(point, lines[dam["hyriv_id"]]).min())
         return "far" if distance > 1000 else "ok", distance
 
-    expected = [(dam["dam_id"], *check(dam)) for dam in raw_rows(data_dir, "barriers")]
-    assert_same_rows(mapped.barrier_position_check(spark, data_dir), expected)
+    dams = raw_rows(data_dir, "barriers")
+    assert_same_rows(mapped.barrier_position_check(spark, data_dir), [(dam["dam_id"], *check(dam)) for dam in dams])
+    suggestions = [
+        (dam["dam_id"], status, *nearest_reach(data_dir, shapes.position(dam["shape"])).values())
+        for dam in dams
+        if (status := check(dam)[0]) in ("no_reach", "far")
+    ]
+    assert_same_rows(mapped.suggest_reach_keys(spark, data_dir).drop("hyriv_id"), suggestions)
 
 
 def test_reservoir_area(spark, data_dir):

@@ -1,5 +1,6 @@
 """The streams must end with the same tables whatever the order of arrival, and whenever they are cut short."""
 
+from functools import partialmethod
 from random import Random
 
 import pytest
@@ -48,23 +49,19 @@ def test_shuffled_arrival_with_crashes(spark, odd_dir, tmp_path, monkeypatch, jo
     def catch_up():
         return job(spark, odd_dir, f"{tmp_path}/out", f"{tmp_path}/inbox")
 
-    def crash_at_the_last_table(journal: Journal, number: int, note: dict) -> None:
-        """The first batch dies just after its last table is published, and the second one just before."""
+    def crash(journal: Journal, note: dict, after_publishing: bool) -> None:
         is_last = journal.folder.endswith(f"/{last_table}/journal")
-        crashes = is_last and number not in attempted
-        if not crashes or not attempted:
-            add(journal, number, note)
-        if crashes and len(attempted) < 2:
-            attempted.add(number)
+        if after_publishing or not is_last:
+            add(journal, note)
+        if is_last:
             raise OSError("made-up crash")
 
-    attempted: set[int] = set()
-    with monkeypatch.context() as patch:
-        patch.setattr(Journal, "add", crash_at_the_last_table)
-        for half in range(2):
-            write_rows(tmp_path / f"inbox/{half}.parquet", source, rows[half::2])
-            with pytest.raises(StreamingQueryException, match="made-up crash"):
-                catch_up()
+    # The first batch dies just after its last table is published, and the second one just before.
+    for half in range(2):
+        write_rows(tmp_path / f"inbox/{half}.parquet", source, rows[half::2])
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+            patch.setattr(Journal, "add", partialmethod(crash, after_publishing=half == 0))
+            catch_up()
 
     statement = equivalent_sql(job)
     expected = run_statement(statement, odd_dir).to_pylist() if statement else expected_ledger(odd_dir)

@@ -34,28 +34,50 @@ def follow(block: pa.Table, combines: Mapping[str, Combine]) -> pa.Table:
 
 def accumulate(block: pa.Table, sums: Sequence[str], maxima: Sequence[str]) -> pa.Table:
     """Total each node's values over all that drains through it. On a loop, `loop_id` becomes its `_lowest`."""
-    *jumps, beyond = _jumps(block)
-    flows = [(pc.indices_nonzero(ahead.is_valid()).to_numpy(), ahead.drop_null().to_numpy()) for ahead in jumps]
+    flow = _Flow(block)
+    return pa.table(
+        {
+            "node": block["node"],
+            **{name: flow.passed_down(block[name].fill_null(0).to_numpy(), np.add) for name in sums},
+            **{name: flow.greatest_upstream(block[name]) for name in maxima},
+            "loop_id": flow.greatest_upstream(pc.if_else(flow.on_loop, block["_lowest"], block["loop_id"])),
+        }
+    )
+
+
+def strahler(block: pa.Table) -> pa.Table:
+    """The stream order in a block of whole networks; null on a loop.
+
+    A node exceeds an order exactly if it lies at or below a junction of two streams that reach that order.
+    """
+    flow = _Flow(block)
+    sources, receivers = flow.steps[0]
+    order, reaches_order = np.zeros(len(block), np.int32), ~flow.on_loop
+    while reaches_order.any():
+        order += reaches_order
+        tributaries = np.bincount(receivers[reaches_order[sources]], minlength=len(block))
+        reaches_order = (flow.passed_down(tributaries, np.maximum) >= 2) & ~flow.on_loop
+    return pa.table({"node": block["node"], "strahler": pa.array(order, mask=flow.on_loop)})
 
-    def passed_down(values: np.ndarray, combine: np.ufunc) -> np.ndarray:
+
+class _Flow:
+    """A block's jumps as pairs of row numbers, along which values can be passed downstream."""
+
+    def __init__(self, block: pa.Table):
+        *jumps, beyond = _jumps(block)
+        self.steps = [(np.flatnonzero(ahead.is_valid()), ahead.drop_null().to_numpy()) for ahead in jumps]
+        self.on_loop = np.bincount(beyond.drop_null().to_numpy(), minlength=len(block)) > 0
+
+    def passed_down(self, values: np.ndarray, combine: np.ufunc) -> np.ndarray:
         totals = values.copy()
-        for sources, receivers in flows:
+        for sources, receivers in self.steps:
             combine.at(totals, receivers, totals[sources])
         return totals
 
-    def greatest_upstream(values: pa.ChunkedArray) -> pa.ChunkedArray:
+    def greatest_upstream(self, values: pa.ChunkedArray) -> pa.ChunkedArray:
+        """Ranks are passed down in place of the values, which may be of any type and may be null."""
         ascending = pc.array_sort_indices(values, null_placement="at_start").to_numpy()
-        return values.take(ascending[passed_down(np.argsort(ascending), np.maximum)])
-
-    on_loop = pc.is_in(block["node"], block["node"].take(beyond))
-    return pa.table(
-        {
-            "node": block["node"],
-            **{name: passed_down(block[name].fill_null(0).to_numpy(), np.add) for name in sums},
-            **{name: greatest_upstream(block[name]) for name in maxima},
-            "loop_id": greatest_upstream(pc.if_else(on_loop, block["_lowest"], block["loop_id"])),
-        }
-    )
+        return values.take(ascending[self.passed_down(np.argsort(ascending), np.maximum)])
 
 
 def _jumps(block: pa.Table) -> list[pa.Array]:

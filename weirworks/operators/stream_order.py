@@ -1,11 +1,9 @@
 """Strahler stream order in a drainage network of any size."""
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirworks.operators import path_doubling
 from weirworks.operators.drainage import trace_downstream
 from weirworks.operators.joins import lookup
 from weirworks.storage import materialize, materialize_measured
@@ -37,25 +35,7 @@ def _orders(nodes: DataFrame, max_nodes: int) -> DataFrame:
 
 def _order_in_tasks(nodes: DataFrame, packs: int) -> DataFrame:
     packed = nodes.select("node", "target", F.pmod(F.xxhash64("network"), F.lit(packs)).alias("pack"))
-    return packed.groupBy("pack").applyInArrow(_order_pack, "node bigint, strahler int")
-
-
-def _order_pack(pack: pa.Table) -> pa.Table:
-    """Order whole networks from their sources down. Nodes on loops never become ready and stay null."""
-    below = pc.index_in(pack["target"], pack["node"]).fill_null(-1).to_numpy()
-    waiting = np.bincount(below[below >= 0], minlength=len(below))
-    order, highest, at_highest = np.zeros((3, len(below)), np.int32)
-    ready = np.flatnonzero(waiting == 0)
-    while len(ready):
-        order[ready] = highest[ready] + (at_highest[ready] != 1)
-        ready = ready[below[ready] >= 0]
-        fed, highest_before = below[ready], highest[below[ready]]
-        np.maximum.at(highest, fed, order[ready])
-        at_highest[fed[highest[fed] > highest_before]] = 0
-        np.add.at(at_highest, fed[order[ready] == highest[fed]], 1)
-        np.subtract.at(waiting, fed, 1)
-        ready = np.unique(fed[waiting[fed] == 0])
-    return pa.table({"node": pack["node"], "strahler": pa.array(order, mask=order == 0)})
+    return packed.groupBy("pack").applyInArrow(path_doubling.strahler, "node bigint, strahler int")
 
 
 def _order_by_pruning(nodes: DataFrame, max_nodes: int) -> DataFrame:

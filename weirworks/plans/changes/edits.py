@@ -93,6 +93,13 @@ def merge_barrier_edits(spark: SparkSession, data_dir: str, out_dir: str | None
     return standing_dams(table.read()).select("dam_id", *EDITED_COLUMNS, "orig_src", "last_edit_id")
 
 
+def barriers_as_of(spark: SparkSession, data_dir: str, as_of: str = "2025-01-01T00:00:00Z") -> DataFrame:
+    """The dams as they stood after the edits made up to a moment, to reproduce an answer given at that time."""
+    edits = read_table(spark, data_dir, "barrier_edits").where(F.col("edited_at") <= F.to_timestamp(F.lit(as_of)))
+    merged = apply_edits(as_unedited(read_dams(spark, data_dir)), latest_edits(valid_edits(edits)))
+    return standing_dams(merged).select("dam_id", *EDITED_COLUMNS, "last_edit_id")
+
+
 def barrier_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report which dams a merge of the edits would add, remove or change, and in which columns."""
     old, new = F.col("old"), F.col("new")

@@ -32,6 +32,7 @@ class DatasetSpec:
         keep_sentinels_in: Columns in which -99 is real all the same, by their cleaned names.
         renames: New names for cleaned column names, to align join keys.
         text_columns: Columns to store as text whatever they hold.
+        csv_options: For the type "csv", further arguments of `read_csv`, such as a `schema` or `sep`.
     """
 
     name: str
@@ -42,6 +43,7 @@ class DatasetSpec:
     keep_sentinels_in: Sequence[str] = ()
     renames: Mapping[str, str] = field(default_factory=dict)
     text_columns: Sequence[str] = ()
+    csv_options: Mapping[str, str | bool] = field(default_factory=dict)
 
     @property
     def table(self) -> str:
@@ -81,7 +83,7 @@ READERS: dict[str, Callable[[SparkSession, DatasetSpec, str], DataFrame]] = {
     # A File Geodatabase, which takes the optional package pyogrio.
     "gdb": lambda spark, spec, _: read_geodatabase(spark, spec.path, spec.layer),
     # CSV files that share a header, with inferred types.
-    "csv": lambda spark, spec, _: read_csv(spark, spec.path),
+    "csv": lambda spark, spec, _: read_csv(spark, spec.path, **spec.csv_options),
     # Files whose headers may differ, as text: lying at a path or glob, or held in a table with one file per row.
     **dict.fromkeys(("xlsx", "mixed_csv", "xlsx_table", "csv_table"), _read_delivered),
 }

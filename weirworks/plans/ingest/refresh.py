@@ -41,15 +41,14 @@ class IngestRun:
     def begin(cls, spark: SparkSession, staging: str, manifest: Sequence[DatasetSpec], resume: bool) -> "IngestRun":
         """Start a new refresh or, with `resume`, the next attempt at the last one."""
         journal = Journal(spark, f"{staging}/attempts")
-        note = journal.last() or {"entry": 0, "run": 0, "attempt": 0}
-        last = cls(spark, staging, note["run"], note["attempt"])
+        last = cls(spark, staging, **(journal.last() or {"run": 0, "attempt": 0}))
         if not (resume and last.run):
             run, attempt = last.run + 1, 1
         elif all(map(last.finished, manifest)):
             return last
         else:
             run, attempt = last.run, last.attempt + 1
-        journal.add(note["entry"] + 1, {"entry": note["entry"] + 1, "run": run, "attempt": attempt})
+        journal.add({"run": run, "attempt": attempt})
         return cls(spark, staging, run, attempt)
 
     def staged_table(self, spec: DatasetSpec) -> SnapshotTable:

@@ -8,27 +8,26 @@ from weirworks.functions.geometry import line_segments, polygon_rings
 from weirworks.functions.text import MISSING_CODE
 from weirworks.operators.joins import lookup, matching
 from weirworks.operators.spatial import lines_in_polygons, with_position
-from weirworks.plans.spatial.planned import MAX_RIVER_DISTANCE_M
+from weirworks.plans.spatial.planned import MAX_RIVER_DISTANCE_M, on_nearest_reach
 from weirworks.sources.tables import read_dams, read_table
+from weirworks.storage import materialize
 
 
 def barrier_position_check(spark: SparkSession, data_dir: str, within_m: float = MAX_RIVER_DISTANCE_M) -> DataFrame:
     """Measure how far each dam's point is from the reach that its key names, or say why that cannot be done."""
-    dams = read_dams(spark, data_dir, "dam_id", "hyriv_id", "shape")
-    # Most reaches have no dam, and their shapes are never decoded.
-    dammed = matching(read_table(spark, data_dir, "river_network"), dams, "hyriv_id")
-    lines = dammed.select("hyriv_id", line_segments("shape").alias("segments"))
-    obstacle = F.when(F.isnull("lon"), "no_point").when(F.isnull("segments"), "no_reach").alias("obstacle")
-    measured = (
-        lookup(with_position(dams), lines, "hyriv_id")
-        .select("dam_id", "lon", "lat", "segments", obstacle)
-        .withColumn("segment", F.explode_outer("segments"))
-        .groupBy("dam_id", "obstacle")
-        .agg(F.round(F.min(planar.metres_to_segment("lon", "lat", "segment"))).alias("metres"))
-    )
-    verdict = F.when(F.isnull("metres"), "no_line").when(F.col("metres") > within_m, "far").otherwise("ok")
-    distance = F.col("metres").try_cast("bigint").alias("distance_m")
-    return measured.select("dam_id", F.coalesce("obstacle", verdict).alias("status"), distance)
+    checked = _checked_positions(read_dams(spark, data_dir), read_table(spark, data_dir, "river_network"), within_m)
+    return checked.selectExpr("dam_id", "status", "try_cast(metres AS bigint) AS distance_m")
+
+
+def suggest_reach_keys(spark: SparkSession, data_dir: str, within_m: float = MAX_RIVER_DISTANCE_M) -> DataFrame:
+    """Suggest the nearest reach for each mapped dam whose own key is missing, unknown or names a faraway reach.
+
+    Such dams drop out of every join to the rivers, or join the wrong one. Nothing is suggested if no reach is near.
+    """
+    rivers = read_table(spark, data_dir, "river_network")
+    checked = _checked_positions(read_dams(spark, data_dir), rivers, within_m).withColumnRenamed("hyriv_id", "own_key")
+    located = on_nearest_reach(materialize(checked.where("status IN ('no_reach', 'far')")), rivers, within_m)
+    return located.selectExpr("dam_id", "own_key AS hyriv_id", "status", "hyriv_id AS nearest_hyriv_id", "distance_m")
 
 
 def reservoir_area(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +46,24 @@ def reservoir_flooded_reaches(spark: SparkSession, data_dir: str) -> DataFrame:
     reservoirs = read_table(spark, data_dir, "reservoirs").where(F.col("dam_id") != MISSING_CODE)
     outlines = reservoirs.select("dam_id", "shape").distinct()
     return lines_in_polygons(read_table(spark, data_dir, "river_network"), "hyriv_id", outlines, "dam_id")
+
+
+def _checked_positions(dams: DataFrame, rivers: DataFrame, within_m: float) -> DataFrame:
+    """Each dam's key and position, with the whole `metres` between the two and a `status`."""
+    # Most reaches have no dam, and their shapes are never decoded.
+    lines = matching(rivers, dams, "hyriv_id").select("hyriv_id", line_segments("shape").alias("segments"))
+    status = (
+        F.when(F.isnull("lon"), "no_point")
+        .when(~F.col("has_reach"), "no_reach")
+        .when(F.isnull("metres"), "no_line")
+        .when(F.col("metres") > within_m, "far")
+        .otherwise("ok")
+    )
+    return (
+        lookup(with_position(dams.select("dam_id", "hyriv_id", "shape")), lines, "hyriv_id")
+        .withColumn("has_reach", F.isnotnull("segments"))
+        .withColumn("segment", F.explode_outer("segments"))
+        .groupBy("dam_id", "hyriv_id", "lon", "lat", "has_reach")
+        .agg(F.round(F.min(planar.metres_to_segment("lon", "lat", "segment"))).alias("metres"))
+        .withColumn("status", status)
+    )

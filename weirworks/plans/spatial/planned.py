@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from weirworks.functions.values import amount, finite
 from weirworks.operators.joins import flag_known, lookup
 from weirworks.operators.spatial import nearest_line, polygons_at
-from weirworks.plans.rivers.reaches import FREE_FLOWING_CSI, current_reaches
+from weirworks.plans.rivers.reaches import FREE_FLOWING_CSI
 from weirworks.sources.parquet import write_parquet
 from weirworks.sources.tables import read_reaches, read_table
 from weirworks.storage import output_folder
@@ -15,9 +15,9 @@ from weirworks.storage import output_folder
 MAX_RIVER_DISTANCE_M = 1000
 
 
-def on_nearest_reach(planned: DataFrame, river_network: DataFrame, within_m: float = MAX_RIVER_DISTANCE_M) -> DataFrame:
-    """Add to planned dams the `hyriv_id` of the nearest reach and `distance_m`, in whole metres."""
-    located = nearest_line(planned, river_network, "hyriv_id", within_m)
+def on_nearest_reach(dams: DataFrame, river_network: DataFrame, within_m: float = MAX_RIVER_DISTANCE_M) -> DataFrame:
+    """Add to dams (`lon`, `lat`) the `hyriv_id` of the nearest reach and `distance_m`, in whole metres."""
+    located = nearest_line(dams, river_network, "hyriv_id", within_m)
     return located.withColumn("distance_m", F.round("distance_m").cast("bigint"))
 
 
@@ -43,7 +43,8 @@ def planned_dams_on_free_rivers(spark: SparkSession, data_dir: str) -> DataFrame
     """Count, per country and stage, the planned dams and megawatts that would land on free-flowing reaches."""
     planned, rivers = read_table(spark, data_dir, "planned_dams"), read_table(spark, data_dir, "river_network")
     located = on_nearest_reach(planned, rivers)
-    free = current_reaches(read_reaches(spark, data_dir), "csi").where(finite("csi") >= FREE_FLOWING_CSI)
+    scores = read_reaches(spark, data_dir).groupBy("hyriv_id").agg(F.max_by("csi", "objectid").alias("csi"))
+    free = scores.where(finite("csi") >= FREE_FLOWING_CSI)
     is_free = F.col("is_free")
     return (
         flag_known(located, "hyriv_id", free.select("hyriv_id"), "is_free")

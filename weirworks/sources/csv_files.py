@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weirworks.functions.geometry import shape_to_wkt
-from weirworks.functions.values import column
+from weirworks.functions.values import column, quoted
 from weirworks.sources.layers import geometry_column
 
 # From narrow to wide: a column has the widest type that any of its fields needs.
@@ -21,7 +21,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_DECIMAL = r"\A-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
+_DECIMAL = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
@@ -48,9 +48,9 @@ def read_csv(
     Name the `line_end` where it is known: Spark otherwise detects it, and rewrites line breaks inside fields to
     match. Files without `quoted_line_breaks` can be split, so that several tasks share a large one.
     """
-    rows = spark.read.csv(
-        path, schema, **_DIALECT, sep=sep, lineSep=line_end, multiLine=quoted_line_breaks, mode="FAILFAST"
-    )
+    # Left at its default, the escape for an escape is NUL, and that character would vanish from quoted fields.
+    reader = spark.read.options(mode="FAILFAST", charToEscapeQuoteEscaping='"')
+    rows = reader.csv(path, schema, **_DIALECT, sep=sep, lineSep=line_end, multiLine=quoted_line_breaks)
     return rows if schema else infer_types(rows)
 
 
@@ -59,7 +59,7 @@ def field_type(text: Column) -> Column:
     return (
         F.when(text.isNull() | (text == ""), FIELD_TYPES.index("empty"))
         .when(text.rlike(r"\A-?[0-9]{1,18}\z"), FIELD_TYPES.index("bigint"))
-        .when(text.rlike(_DECIMAL), FIELD_TYPES.index("double"))
+        .when(text.rlike(rf"\A{_DECIMAL}\z"), FIELD_TYPES.index("double"))
         .otherwise(FIELD_TYPES.index("string"))
     )
 
@@ -67,18 +67,19 @@ def field_type(text: Column) -> Column:
 def infer_types(texts: DataFrame) -> DataFrame:
     """Make the all-numeric columns of a table of text bigint or double, judging by every row.
 
-    Spark's own inference would also take "12d" or "NaN" for numbers and would lose digits of very long ids.
+    Spark's own inference would also take "12d" or "NaN" for numbers, and would lose the leading zeros of a code and
+    the last digits of a very long id.
     """
 
-    def lossless_type(text: Column) -> Column:
-        whole = F.when(text.try_cast("bigint").isNotNull(), FIELD_TYPES.index("bigint"))
-        return F.coalesce(
-            F.when(text.isNull(), FIELD_TYPES.index("empty"))
-            .when(text.rlike(r"\A-?[0-9]+\z"), whole)
-            .when(text.rlike(rf"{_DECIMAL}|\A-?Infinity\z"), FIELD_TYPES.index("double")),
-            F.lit(FIELD_TYPES.index("string")),
-        )
+    def lossless_type(text: str) -> Column:
+        empty, bigint, double, string = range(len(FIELD_TYPES))
+        return F.expr(rf"""
+            CASE WHEN {text} IS NULL THEN {empty}
+                WHEN string(try_cast({text} AS bigint)) = {text} THEN {bigint}
+                WHEN {text} RLIKE r'\A(?!-?[0-9]+\z)(?:{_DECIMAL}|-?Infinity)\z' THEN {double}
+                ELSE {string} END
+        """)
 
-    widest = texts.agg(*(F.max(lossless_type(column(name))) for name in texts.columns)).first()
+    widest = texts.agg(*(F.max(lossless_type(quoted(name))) for name in texts.columns)).first()
     types = {name: FIELD_TYPES[place or 0] for name, place in zip(texts.columns, widest)}
     return texts.withColumns({name: column(name).cast(to) for name, to in types.items() if to in ("bigint", "double")})

@@ -41,15 +41,15 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
 
     # Record 0 is the header; it stands for the file, and is all that is kept of a rejected or empty one.
     last_record = F.when(F.isnull("problem"), F.greatest(F.size("records") - 1, F.lit(0))).otherwise(0)
-    chunks = F.transform(
-        F.sequence(F.lit(0), last_record, F.lit(RECORDS_PER_CHUNK)),
-        lambda start: F.slice("records", start + 1, F.least(last_record - start + 1, F.lit(RECORDS_PER_CHUNK))),
+    carried, first = ["file_id", "received_at", "header", "problem"], F.col("first_record")
+    chunk = F.slice("records", first + 1, F.least(last_record - first + 1, F.lit(RECORDS_PER_CHUNK)))
+    rows = (
+        judged.withColumn("first_record", F.explode(F.sequence(F.lit(0), last_record, F.lit(RECORDS_PER_CHUNK))))
+        .select(*carried, first, chunk.alias("chunk"))
+        .repartition("file_id", first)
+        .select(*carried, first, F.posexplode_outer("chunk").alias("place", "record"))
     )
-    carried = ["file_id", "received_at", "header", "problem"]
-    dealt = judged.select(*carried, F.posexplode(chunks).alias("chunk_no", "chunk")).repartition("file_id", "chunk_no")
-
-    rows = dealt.select(*carried, "chunk_no", F.posexplode_outer("chunk").alias("place", "record"))
-    row_no = F.col("chunk_no") * RECORDS_PER_CHUNK + F.zeroifnull("place")
+    row_no = first + F.zeroifnull("place")
     cells = F.transform(_fields(F.col("record")), lambda field: F.nullif(field, F.lit("")))
     rows = rows.select(*carried, row_no.alias("row_no"), F.explode(F.array(F.when(row_no > 0, cells))).alias("cells"))
     problem = F.coalesce("problem", F.when(F.array_size("cells") > F.array_size("header"), TOO_MANY_FIELDS))

@@ -1,6 +1,7 @@
 """A Parquet table that is replaced all at once, for jobs that must leave the old rows readable if they stop."""
 
 import json
+from bisect import bisect_left
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -8,22 +9,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from weirworks.sources.parquet import write_counted
-from weirworks.storage import list_names, publish_text, read_text
+from weirworks.storage import exists, publish_text, read_text
 
 
 @dataclass(frozen=True)
 class Journal:
-    """A folder of numbered JSON notes, of which the last one holds. A note appears whole or not at all."""
+    """A folder of JSON notes numbered from 0, of which the last one holds. A note appears whole or not at all."""
 
     spark: SparkSession
     folder: str
 
     def last(self) -> dict[str, Any] | None:
-        names = list_names(self.spark, self.folder)
-        return json.loads(read_text(self.spark, f"{self.folder}/{names[-1]}")) if names else None
+        count = self._count()
+        return json.loads(read_text(self.spark, self._location(count - 1))) if count else None
 
-    def add(self, number: int, note: dict[str, Any]) -> None:
-        publish_text(self.spark, self.folder, f"{number:012}.json", json.dumps(note))
+    def add(self, note: dict[str, Any]) -> None:
+        publish_text(self.spark, self._location(self._count()), json.dumps(note))
+
+    def _count(self) -> int:
+        """Found by bisection, since a stream adds a note with every batch and a listing would keep getting slower."""
+
+        def is_free(number: int) -> bool:
+            return not exists(self.spark, self._location(number))
+
+        limit = 1
+        while not is_free(limit - 1):
+            limit *= 2
+        return bisect_left(range(limit - 1), True, lo=limit // 2, key=is_free)
+
+    def _location(self, number: int) -> str:
+        return f"{self.folder}/{number:012}.json"
 
 
 @dataclass(frozen=True)
@@ -69,7 +84,7 @@ class SnapshotTable:
         if expected_rows not in (None, row_count):
             raise ValueError(f"{self.folder} was not replaced: expected {expected_rows} rows, got {row_count}.")
         snapshot = Snapshot(version, row_count, rows.schema.jsonValue(), notes)
-        self._journal.add(version, asdict(snapshot))
+        self._journal.add(asdict(snapshot))
         return snapshot
 
     @property

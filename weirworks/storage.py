@@ -5,6 +5,7 @@ executor, cut the lineage of iterative jobs and give the optimizer true sizes to
 """
 
 import logging
+import posixpath
 import tempfile
 import uuid
 from typing import Any
@@ -71,6 +72,12 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a location."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones. A missing folder has none."""
     file_system, path = _resolve(spark, folder)
@@ -90,17 +97,17 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+def publish_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small file that appears whole or not at all. An existing file is never replaced."""
-    file_system, final = _resolve(spark, f"{folder}/{name}")
-    _, draft = _resolve(spark, f"{folder}/_{uuid.uuid4().hex}")
+    file_system, final = _resolve(spark, location)
+    _, draft = _resolve(spark, f"{posixpath.dirname(location)}/_{uuid.uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
     if file_system.exists(final) or not file_system.rename(draft, final):
-        raise FileExistsError(f"{folder}/{name} was written by another job.")
+        raise FileExistsError(f"{location} was written by another job.")
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:

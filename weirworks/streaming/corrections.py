@@ -103,7 +103,7 @@ class TopDamsStream(StreamJob):
         super().__init__(spark, folder)
         self.country, self.k = country, k
         at_home = dams.where(F.col("country") == country).select("dam_id", *edits.EDITED_COLUMNS)
-        self.original_dams = edits.as_unedited(at_home)
+        self.original_dams = edits.as_unedited(materialize(at_home))
         self.totals = materialize(score_totals(reaches))
         self.latest_edits = BatchTable(spark, f"{folder}/latest_edits", merge=edits.latest_edits)
         self.answer = SnapshotTable(spark, f"{folder}/answer")

@@ -38,7 +38,7 @@ class BatchTable:
         if self.merge and batch_id - first >= self.compact_every:
             rows, first = self.merge(rows.unionByName(self._generation(note))), batch_id
         rows.write.mode("overwrite").parquet(f"{self.folder}/from-{first}/batch={batch_id}")
-        self._journal.add(batch_id, {"first": first, "last": batch_id, "schema": rows.schema.jsonValue()})
+        self._journal.add({"first": first, "last": batch_id, "schema": rows.schema.jsonValue()})
 
     def read(self) -> DataFrame:
         note = self._journal.last()
