@@ -21,7 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": f"{folder}/warehouse",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = start_session("local[*]", settings)
+    # A task gets two attempts, so that tests can make the first one fail.
+    session = start_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -42,6 +42,15 @@ def test_every_kind_of_cell_becomes_text(spark, tmp_path):
     assert_same_rows(entries.select("sheet_row", "dam_name"), enumerate(cells.values(), start=2))
 
 
+def test_a_long_sheet_is_read_whole_and_a_late_fault_rejects_it_whole(spark, tmp_path):
+    rows = [["Dam Name"], *([f"Dam {number}"] for number in range(2, 25_000))]
+    # Made-up damage: the second workbook ends in a cell whose XML is malformed.
+    books = [workbook(rows), workbook([*rows, [b"><v>1"]])]
+    folder = write_tables(tmp_path, register_books=[{"file_id": n, "file_bytes": book} for n, book in enumerate(books)])
+    entries = scan_xlsx(spark, folder).select("file_id", "sheet_row", "dam_name")
+    assert_same_rows(entries, [(0, number, f"Dam {number}") for number in range(2, 25_000)])
+
+
 def test_explore_datasets(spark, data_dir):
     mapped = [dam["year_dam"] or 0 for dam in raw_rows(data_dir, "barriers")]
     texts = [entry["year"] or "" for entry in workbook_entries(data_dir)]

@@ -78,6 +78,14 @@ def test_a_failed_dataset_keeps_its_table_and_the_others_are_replaced(spark, tmp
     assert elsewhere.table_names() == ["basinatlas"], "files staged by an earlier run must not be loaded"
 
 
+def test_every_refresh_shows_its_own_rows(spark, tmp_path):
+    database = Database.open(spark)
+    for night in range(4):
+        manifest = layer_manifest(write_tables(tmp_path, barriers=[{"dam_id": night}]))[:1]
+        ingest(manifest, f"{tmp_path}/staging", database)
+        assert_same_rows(database.table("gdw").select("dam_id"), [(night,)])
+
+
 def test_resuming_keeps_finished_files_and_stages_half_written_ones_anew(spark, odd_dir, tmp_path):
     manifest, staging, database = layer_manifest(odd_dir)[:3], str(tmp_path), Database.open(spark)
     interrupted = IngestRun.begin(spark, staging, manifest, resume=False)

@@ -30,10 +30,11 @@ def closest_names(wanted: DataFrame, known: DataFrame, block: str, name: str, kn
     named = union_labelled(sides, "_wanted").dropna(subset=[block, name])
     names = materialize(named.groupBy(block, name).agg(*totals, F.max("_wanted").alias("_wanted")))
 
-    # Only names without an equal are searched for. The join reuses the partitions in which the index is totalled.
+    # Only names without an equal are searched for. Spark would underrate the size of the listings, so it is told to
+    # merge them, in the partitions in which the index is totalled, rather than broadcast either side.
     searches = _listings(names.where("candidates IS NULL").select(block, name), name).alias("search")
     listed = _listings(names.where("candidates > 0"), name).repartition("_text", block)
-    index = listed.groupBy("_text", block, "_place", "_starts_run").agg(*totals).alias("index")
+    index = listed.groupBy("_text", block, "_place", "_starts_run").agg(*totals).hint("merge").alias("index")
     one_edit_apart = """
         CASE WHEN search._place = 0 THEN index._starts_run
             WHEN index._place = 0 THEN search._starts_run

@@ -66,7 +66,7 @@ def dam_pressures(rivers: DataFrame, built: DataFrame, planned: DataFrame) -> Da
         *(F.sum(F.when(test, storage)).alias(f"own_{time}") for time, test in stands.items())
     )
 
-    links = as_links(rivers, "hyriv_id", discharge=positive("dis_m3_pyr")).join(on_reach, "node", "left")
+    links = as_links(rivers, "hyriv_id", discharge=positive("dis_m3_pyr")).join(materialize(on_reach), "node", "left")
     at_dam = {time: F.when(F.isnotnull(f"own_{time}"), F.col("discharge")) for time in stands}
     stored = {f"stored_{time}": F.col(f"own_{time}") for time in stands}
     above, below = ({f"{side}_{time}": at_dam[time] for time in stands} for side in ("above", "below"))

@@ -1,7 +1,7 @@
 """Reading the first sheet of many .xlsx workbooks as text cells.
 
 A workbook is a zip archive, which cannot be split, and the format caps a sheet at about a million rows. Each is
-therefore unpacked by one task; Spark spreads the workbooks, and cleans and checks the headers.
+therefore unpacked by one task; Spark deals out the workbooks, and cleans and checks the headers.
 """
 
 import io
@@ -11,6 +11,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import date, timedelta
+from functools import cache
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -23,6 +24,7 @@ from weirworks.functions.names import simple_header
 from weirworks.sources.deliveries import MAX_COLUMNS, header_problem
 
 ROWS_PER_BATCH = 10_000
+XML_CHUNK_BYTES = 1 << 16
 
 # The built-in number formats of the Office Open XML standard that show a date.
 _DATE_FORMAT_IDS = frozenset([*range(14, 18), 22, *range(27, 32), *range(34, 37), *range(50, 59)])
@@ -92,34 +94,35 @@ class _Workbook:
         self.archive = archive
         main_part = self._related("").get("officeDocument", "xl/workbook.xml")
         parts, book = self._related(main_part), self._parse(main_part)
+        # The two editions of the format name their tags in different namespaces.
+        self.ns = book.tag.removesuffix("workbook")
         first_sheet = book.findall("{*}sheets/{*}sheet")[0]
-        self.sheet_part = parts[{_local(name): value for name, value in first_sheet.items()}["id"]]
+        self.sheet_part = parts[{name.rpartition("}")[2]: value for name, value in first_sheet.items()}["id"]]
         self.counts_from_1904 = any(entry.get("date1904") in ("1", "true") for entry in book.findall("{*}workbookPr"))
         self.shared_strings, self.date_styles = [], set()
         if "sharedStrings" in parts:
-            self.shared_strings = [_rich_text(entry) for entry in self._stream(parts["sharedStrings"], "si")]
+            self.shared_strings = list(map(self._rich_text, self._stream(parts["sharedStrings"], "{*}sst")))
         if "styles" in parts:
             self.date_styles = _date_styles(self._parse(parts["styles"]))
 
     def rows(self) -> Iterator[tuple[int, list[str | None]]]:
         """The number and cells of every filled row. A row or cell without an address follows the one before."""
-        row_no = 0
-        for row in self._stream(self.sheet_part, "row"):
+        row_no, column_place = 0, cache(_column_place)
+        for row in self._stream(self.sheet_part, "*/{*}sheetData"):
             row_no, place, filled = int(row.get("r", row_no + 1)), -1, {}
             for cell in row:
-                place = _column_place(cell.get("r")) if cell.get("r") else place + 1
+                place = column_place(address.rstrip("0123456789")) if (address := cell.get("r")) else place + 1
                 if text := self._text(cell):
                     filled[place] = text
             if not 0 < row_no < 2**31 or max(filled, default=0) >= MAX_COLUMNS:
                 raise ValueError("cell address out of range")
             if filled:
-                yield row_no, [filled.get(place) for place in range(max(filled) + 1)]
+                yield row_no, list(map(filled.get, range(max(filled) + 1)))
 
     def _text(self, cell: Element) -> str:
-        kind, children = cell.get("t", "n"), {_local(child.tag): child for child in cell}
-        if "is" in children:
-            return _rich_text(children["is"])
-        value = children["v"].text if "v" in children else None
+        kind, value = cell.get("t", "n"), cell.findtext(f"{self.ns}v")
+        if kind == "inlineStr":
+            return "".join(map(self._rich_text, cell))
         if not value:
             return ""
         if kind == "s":
@@ -133,6 +136,14 @@ class _Workbook:
         as_date = cell.get("s", "0") in self.date_styles and self._date(float(value))
         return as_date or np.format_float_positional(float(value) + 0.0, trim="-")
 
+    def _rich_text(self, holder: Element) -> str:
+        """The text of a string or of its runs, without phonetic hints, and with escapes such as _x000D_ undone."""
+        text = "".join([run.findtext(f"{self.ns}t", "") for run in (holder, *holder.findall(f"{self.ns}r"))])
+        if "_x" not in text:
+            return text
+        unescaped = re.sub("_x([0-9A-Fa-f]{4})_", lambda escape: chr(int(escape[1], 16)), text)
+        return unescaped.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+
     def _date(self, serial: float) -> str | None:
         # The 1900 system counts a 29 February 1900 that never was, as day 60.
         origin = date(1904, 1, 1) if self.counts_from_1904 else date(1899, 12, 31 if serial < 60 else 30)
@@ -150,37 +161,28 @@ class _Workbook:
     def _parse(self, part: str) -> Element:
         return ElementTree.fromstring(self.archive.read(part))
 
-    def _stream(self, part: str, tag: str) -> Iterator[Element]:
-        """The elements with a tag, one at a time, without holding the whole document."""
+    def _stream(self, part: str, parent_path: str) -> Iterator[Element]:
+        """The children of one element, as they are completed, without holding the whole document."""
+        builder = ElementTree.TreeBuilder()
+        document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
         with self.archive.open(part) as source:
-            for _, element in ElementTree.iterparse(source):
-                if element.tag.endswith(tag) and _local(element.tag) == tag:
-                    yield element
-                    element.clear()
-
-
-def _local(tag: str) -> str:
-    return tag.rpartition("}")[2]
+            while chunk := source.read(XML_CHUNK_BYTES):
+                parser.feed(chunk)
+                for parent in document.findall(parent_path):
+                    yield from parent[:-1]
+                    del parent[:-1]
+        parser.close()
+        yield from document.findall(f"{parent_path}/*")
 
 
-def _column_place(address: str) -> int:
-    """The column of an address, from 0: "B7" gives 1."""
+def _column_place(letters: str) -> int:
+    """The number of a column, from 0: "B" gives 1."""
     number = 0
-    for letter in address.rstrip("0123456789").upper():
+    for letter in letters.upper():
         number = number * 26 + ord(letter) - ord("A") + 1
     return number - 1
 
 
-def _rich_text(holder: Element) -> str:
-    """The text of a string or of its runs, without phonetic hints, and with escapes such as _x000D_ undone."""
-    pieces = [piece for child in holder for piece in (child if _local(child.tag) == "r" else [child])]
-    text = "".join(piece.text or "" for piece in pieces if _local(piece.tag) == "t")
-    if "_x" not in text:
-        return text
-    unescaped = re.sub("_x([0-9A-Fa-f]{4})_", lambda escape: chr(int(escape[1], 16)), text)
-    return unescaped.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
-
-
 def _date_styles(styles: Element) -> set[str]:
     """The numbers of the cell styles that show a date."""
     codes = {entry.get("numFmtId"): entry.get("formatCode", "") for entry in styles.findall("{*}numFmts/{*}numFmt")}
