@@ -46,7 +46,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    """Tables with enough rows for estimates and models to be judged."""
+    """Tables with enough rows for estimates and models to be assessed."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

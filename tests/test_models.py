@@ -113,6 +113,21 @@ def test_basin_types_are_tight_and_repeatable(spark, sample_dir, tmp_path):
     assert_same_rows(cluster_basins(spark, reversed_dir), typed)
 
 
+@pytest.mark.parametrize("values", [[5], [5, 5], [1, 2], [1, 1, 2, 9]])
+def test_fewer_distinct_basins_than_types_each_get_their_own(spark, tmp_path, values):
+    basins = [{"hybas_id": number, **dict.fromkeys(FEATURES, value)} for number, value in enumerate(values)]
+    typed = as_dicts(cluster_basins(spark, write_tables(tmp_path, basins=basins)))
+    assert len(grouped(typed, "cluster_id")) == len(set(values))
+    assert [basin["sq_distance"] for basin in typed] == [0] * len(values)
+
+
+def test_without_inputs_the_training_mean_is_predicted(spark, tmp_path):
+    dams = [{"dam_id": number, "cap_mcm": number} for number in range(1, 30)]
+    scored = predictions.impute_dam_capacity(spark, write_tables(tmp_path, barriers=dams)).toPandas()
+    typical = np.exp(np.log(scored[scored["split"] == "train"].cap_mcm).mean())
+    assert scored.predicted_mcm.to_numpy() == pytest.approx(typical)
+
+
 def test_a_planned_dam_costs_its_river_what_a_like_dam_costs_another(spark, tmp_path):
     """Three equal rivers of five reaches: one has a dam on its middle reach, one gets the same dam, one stays free."""
     lines = {n: encode("LineString", [divmod(n, 10)] * 2) for start in (1, 11, 21) for n in range(start, start + 5)}

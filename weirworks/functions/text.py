@@ -45,15 +45,14 @@ _decompose = F.arrow_udf(_canonical_decomposition, StringType()).asNondeterminis
 
 def first_number(text: Column | str) -> Column:
     """The first number in a text, ignoring thousands commas, units and remarks: "c. 1,250.5 Mcm" gives 1250.5."""
-    digits = F.regexp_extract(F.replace(column(text), F.lit(",")), r"-?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)", 0)
+    without_commas = F.replace(column(text), F.lit(","))
     # Adding zero turns -0.0 into 0.0.
-    return digits.try_cast("double") + 0.0
+    return _matched(without_commas, r"-?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)", "double") + 0.0
 
 
 def parse_decimal(text: Column | str) -> Column:
     """The number that the whole text spells, with an optional exponent and surrounding spaces."""
-    pattern = r"\A *([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?) *\z"
-    return finite(F.regexp_extract(column(text), pattern, 1).try_cast("double"))
+    return finite(_matched(text, r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z", "double"))
 
 
 def parse_int(text: Column | str) -> Column:
@@ -64,7 +63,7 @@ def parse_int(text: Column | str) -> Column:
 
 def parse_year(text: Column | str) -> Column:
     """The year in a text of exactly four digits, optionally followed by ".0"."""
-    return F.regexp_extract(column(text), r"\A([0-9]{4})(?:\.0)?\z", 1).try_cast("int")
+    return _matched(text, r"\A[0-9]{4}(?=(?:\.0)?\z)", "int")
 
 
 def parse_date(text: Column | str, formats: Sequence[str] = DATE_FORMATS) -> Column:
@@ -75,3 +74,8 @@ def parse_date(text: Column | str, formats: Sequence[str] = DATE_FORMATS) -> Col
         layout = re.sub("[yMd]", "[0-9]", re.escape(date_format).replace("yyyy", "(?!0000)yyyy"))
         readings.append(F.when(trimmed.rlike(rf"\A{layout}\z"), F.try_to_date(trimmed, date_format)))
     return F.coalesce(*readings)
+
+
+def _matched(text: Column | str, pattern: str, data_type: str) -> Column:
+    """The first match as a number. Only matches are cast, since every failed `try_cast` costs an exception."""
+    return F.regexp_substr(column(text), F.lit(pattern)).cast(data_type)

@@ -13,6 +13,7 @@ their targets at random instead, which still removes a third of them per level.
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -95,22 +96,23 @@ class _Level:
     def is_one_block(self) -> bool:
         return self.size <= self.block_nodes
 
-    def contract(self, spans: DataFrame, kinds: Mapping[str, str]) -> tuple[DataFrame, "_Level | None"]:
-        """Lengthen the spans within their `_block`, keeping the old target as `_link`, and plan the next level."""
+    def lengthen(self, spans: DataFrame, kinds: Mapping[str, str]) -> "_Contraction":
+        """Lengthen the spans within their blocks, and plan the next level."""
         if self.is_one_block:
-            return self._followed(spans.repartition(1), kinds), None
+            return _Contraction(self._followed(spans.repartition(1), kinds), tasks=1, coarser=None)
 
-        # A node lands beside its target if that draws the lowest number. Sorting spreads a crowd with one target.
+        # A node lands beside its target if that draws lower than both its neighbours. A crowd is split by its ids.
         draws = (F.xxhash64(F.xxhash64(end, F.lit(self.depth))) for end in ("node", F.coalesce("target", "node")))
         in_order = spans.orderBy("node") if self.ids_are_local else spans.orderBy(F.least(*draws), "node")
         stored, measured = materialize_measured(
             self._followed(in_order, kinds),
             nodes=F.count("*"),
+            tasks=F.expr("zeroifnull(max(_task)) + 1"),
             exits=F.expr("if(min(_block) < max(_block), count_if(target = _link), 0)"),
         )
         exits = measured["exits"]
         coarser = replace(self, size=exits, depth=self.depth + 1, ids_are_local=3 * exits <= measured["nodes"])
-        return stored, coarser if exits else None
+        return _Contraction(stored, measured["tasks"], coarser if exits else None)
 
     def for_joining(self, answers: DataFrame) -> DataFrame:
         """This level's answers, marked for broadcast if it was measured to be a single block."""
@@ -125,7 +127,16 @@ class _Level:
                 name = pa.repeat(block["node"][0], len(block))
                 yield from path_doubling.follow(block, combines).append_column("_block", name).to_batches()
 
-        return linked.mapInArrow(follow_blocks, linked.schema.toNullable().add("_block", "long"))
+        followed = linked.mapInArrow(follow_blocks, linked.schema.toNullable().add("_block", "long"))
+        return followed.withColumn("_task", F.spark_partition_id())
+
+
+class _Contraction(NamedTuple):
+    """Lengthened spans, each with its old target as `_link`, its `_block` and the `_task` that held that block."""
+
+    spans: DataFrame
+    tasks: int
+    coarser: _Level | None
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
@@ -147,7 +158,8 @@ def _as_spans(links: DataFrame) -> DataFrame:
 
 
 def _traced(spans: DataFrame, kinds: Mapping[str, str], level: _Level) -> DataFrame:
-    longer, coarser = level.contract(spans, kinds)
+    """Lengthen spans to the ends of their paths: within their blocks, then by the answer for where they leave."""
+    longer, _, coarser = level.lengthen(spans, kinds)
     if coarser is None:
         return longer.select(*spans.columns)
 
@@ -162,18 +174,21 @@ def _traced(spans: DataFrame, kinds: Mapping[str, str], level: _Level) -> DataFr
 
 
 def _accumulated(spans: DataFrame, sums: Sequence[str], maxima: Sequence[str], level: _Level) -> DataFrame:
-    longer, coarser = level.contract(spans, {})
+    """Add to each node what flows into it from other blocks, and then pass the values down within the blocks."""
+    longer, tasks, coarser = level.lengthen(spans, {})
     greatest = [*maxima, "loop_id"]
     if coarser is not None:
         totals = [*(F.sum(name).alias(name) for name in sums), *(F.max(name).alias(name) for name in greatest)]
         inflow = longer.groupBy(F.col("target").alias("node")).agg(*totals)
-        entries = longer.drop("_link", "_block", *sums, *greatest).join(coarser.for_joining(inflow), "node")
+        entries = longer.select(*spans.columns).drop(*sums, *greatest).join(coarser.for_joining(inflow), "node")
         arriving = _accumulated(entries, sums, maxima, coarser).selectExpr("node", "struct(*) AS _inflow")
         longer = longer.join(coarser.for_joining(arriving), "node", "left").withColumns(
             {name: F.expr(f"try_add(zeroifnull({name}), zeroifnull(_inflow.{name}))") for name in sums}
             | {name: F.greatest(name, f"_inflow.{name}") for name in greatest}
         )
 
-    nodes = longer.selectExpr("_block", "_link AS target", "_lowest", "node", *sums, *greatest)
-    layout = nodes.drop("_block", "target", "_lowest").schema.toNullable()
-    return nodes.groupBy("_block").applyInArrow(lambda block: path_doubling.accumulate(block, sums, maxima), layout)
+    # The blocks are dealt out as evenly as before. By their hashes, some tasks would get several times their share.
+    nodes = longer.selectExpr("_task", "_block", "_link AS target", "_lowest", "node", *sums, *greatest)
+    blocks = nodes.repartitionById(tasks, "_task").groupBy("_task", "_block")
+    layout = nodes.select("node", *sums, *greatest).schema.toNullable()
+    return blocks.applyInArrow(lambda block: path_doubling.accumulate(block, sums, maxima), layout)

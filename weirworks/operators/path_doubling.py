@@ -18,7 +18,7 @@ def add_known(own: pa.Array, ahead: pa.Array) -> pa.Array:
 
 
 def follow(block: pa.Table, combines: Mapping[str, Combine]) -> pa.Table:
-    """Lengthen every span until it ends, leaves the block or has gone round a loop, combining its values."""
+    """Lengthen every span until it ends, leaves the block or has gone around a loop, combining its values."""
     *jumps, beyond = _jumps(block)
     columns = {name: block[name] for name in block.column_names}
     last = pa.array(np.arange(len(block)))

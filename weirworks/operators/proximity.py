@@ -58,11 +58,12 @@ def _touching_cubes(points: DataFrame, cubes: DataFrame, side: float, chord: flo
 
     settled = []
     for _ in range(MAX_SPLITS):
-        judged, measured = materialize_measured(_judge(pairs, chord), open=F.count_if(~F.col("touch")))
-        settled.append(judged.where("touch").select("a", "b"))
+        compared, measured = materialize_measured(_compared(pairs, chord), open=F.count_if(~F.col("touch")))
+        settled.append(compared.where("touch").select("a", "b"))
         if not measured["open"]:
             break
-        pairs = judged.where(~F.col("touch")).join(settled[-1].distinct(), ["a", "b"], "left_anti")
+        # Pairs that are still open are replaced by all pairs of their cubes' occupied eighths.
+        pairs = compared.where(~F.col("touch")).join(settled[-1].distinct(), ["a", "b"], "left_anti")
         in_question = pairs.select(F.explode(F.array("left.cube", "right.cube")).alias("cube")).distinct()
         points = materialize(lookup(points.select("id", *AXES, _cube(side)), in_question, "cube", "left_semi"))
         side /= 2
@@ -73,11 +74,12 @@ def _touching_cubes(points: DataFrame, cubes: DataFrame, side: float, chord: flo
     return union_all(settled)
 
 
-def _judge(pairs: DataFrame, chord: float) -> DataFrame:
+def _compared(pairs: DataFrame, chord: float) -> DataFrame:
     """Drop the pairs whose extents are too far apart, and say in `touch` whether the sample points are neighbours."""
 
     def within_chord(step: str) -> str:
-        return f"{' + '.join(f'pow({step.format(axis=axis)}, 2)' for axis in AXES)} <= {chord * chord}d"
+        squares = (f"pow({step.format(axis=axis)}, 2)" for axis in AXES)
+        return f"{' + '.join(squares)} <= {chord * chord}d"
 
     gap = "greatest(left.min_{axis} - right.max_{axis}, right.min_{axis} - left.max_{axis}, 0)"
     touch = within_chord("left.{axis} - right.{axis}")

@@ -34,7 +34,7 @@ def _orders(nodes: DataFrame, max_nodes: int) -> DataFrame:
 
 
 def _order_in_tasks(nodes: DataFrame, packs: int) -> DataFrame:
-    packed = nodes.select("node", "target", F.pmod(F.xxhash64("network"), F.lit(packs)).alias("pack"))
+    packed = nodes.selectExpr("node", "target", f"pmod(hash(network), {packs}) AS pack").repartitionById(packs, "pack")
     return packed.groupBy("pack").applyInArrow(path_doubling.strahler, "node bigint, strahler int")
 
 

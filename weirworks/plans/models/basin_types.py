@@ -31,7 +31,8 @@ def cluster_basins(
         f"({name} - {mean}d) / {deviation}d AS {name}" if deviation else f"0d AS {name}"
         for name, mean, deviation in zip(FEATURES, means, deviations)
     ]
-    typed = _with_cluster_id(complete.selectExpr("hybas_id", *scaled), count, k, seed)
+    points = complete.selectExpr("hybas_id", *scaled)
+    typed = _with_cluster_id(points, count, k, seed) if any(deviations) else points.withColumn("cluster_id", F.lit(0))
 
     centres = typed.groupBy("cluster_id").agg(_per_feature("avg")).collect()
     lines = [(cluster, *line) for cluster, centre in centres for line in zip(FEATURES, centre, means, deviations)]
@@ -50,8 +51,6 @@ def _per_feature(aggregate: str) -> Column:
 
 
 def _with_cluster_id(scaled: DataFrame, count: int, k: int, seed: int) -> DataFrame:
-    if not count:
-        return scaled.withColumn("cluster_id", F.lit(0))
     points = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(scaled)
     # The starting centres depend on the order and division of the rows, so both are fixed by the ids.
     settled = points.repartition(count // BASINS_PER_TASK + 1, "hybas_id").sortWithinPartitions("hybas_id")

@@ -9,7 +9,6 @@ from weirworks.operators.joins import lookup
 from weirworks.plans.dams.impact import mean_scores
 from weirworks.sources.links import as_links, one_each, river_links
 from weirworks.sources.tables import read_dams, read_reaches, read_table
-from weirworks.storage import materialize
 
 # The million cubic metres that a flow of one cubic metre a second carries in a year.
 YEARLY_MCM_PER_CMS = 31.536
@@ -32,9 +31,8 @@ def dammed_reaches(dams: DataFrame) -> DataFrame:
 
 
 def cut_where(links: DataFrame, is_dammed: Column) -> DataFrame:
-    """Remove the links of dammed reaches, since a dam stands at its reach's lower end. They move to `cut_link`."""
-    target = F.col("target")
-    return links.withColumns({"cut_link": F.when(is_dammed, target), "target": F.when(~is_dammed, target)})
+    """Remove the links of dammed reaches, since a dam stands at its reach's lower end."""
+    return links.withColumn("target", F.when(~is_dammed, F.col("target")))
 
 
 def regulation_pct(storage_mcm: Column, discharge_cms: Column) -> Column:
@@ -90,14 +88,13 @@ def population_downstream_of_dams(spark: SparkSession, data_dir: str) -> DataFra
 
 def _next_dammed_reaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """`dammed_reaches` of the network, with the `next_reach` downstream that has a dam, and the way to it."""
+    dammed = dammed_reaches(read_dams(spark, data_dir))
     links = river_links(spark, data_dir, links=one_each(), distance_km=amount("length_km"))
-    cut = cut_where(links.join(dammed_reaches(read_dams(spark, data_dir)), "node", "left"), F.isnotnull("dams"))
-    # A path in the cut network ends at the first dammed reach on it.
-    cut = cut.withColumn("next_dam_id", F.col("first_dam_id"))
-    traced = trace_downstream(cut, sums=["links", "distance_km"], firsts=["next_dam_id"])
-    to_dams = materialize(traced.where(F.isnotnull("next_dam_id")).withColumnRenamed("terminal", "next_reach"))
-
-    way = ["next_reach", "next_dam_id", "links", "distance_km"]
-    dammed = to_dams.where(F.isnotnull("dams")).drop(*way)
-    onward = lookup(dammed, to_dams.select(F.col("node").alias("cut_link"), *way), "cut_link")
-    return onward.withColumns({name: F.when(F.col("next_reach") != F.col("node"), F.col(name)) for name in way})
+    marked = links.join(dammed.selectExpr("node", "first_dam_id AS next_dam_id"), "node", "left")
+    # A path in the cut network ends at the first dammed reach on it, so a dam's way is that of the reach below it.
+    cut = cut_where(marked, F.isnotnull("next_dam_id"))
+    ways = trace_downstream(cut, sums=["links", "distance_km"], firsts=["next_dam_id"]).where("next_dam_id IS NOT NULL")
+    ways = ways.selectExpr("node AS target", "terminal AS next_reach", "next_dam_id", "links", "distance_km")
+
+    onward = lookup(dammed.join(links.select("node", "target"), "node"), ways, "target")
+    return onward.withColumns({name: F.expr(f"if(next_reach != node, {name}, NULL)") for name in ways.columns[1:]})

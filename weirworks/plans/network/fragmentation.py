@@ -91,4 +91,4 @@ def network_connectivity_over_time(
 def _cut_network(spark: SparkSession, data_dir: str) -> DataFrame:
     dams = dammed_reaches(read_dams(spark, data_dir)).select("node", "first_dam_id")
     links = river_links(spark, data_dir, km=amount("length_km")).join(dams, "node", "left")
-    return cut_where(links, F.isnotnull("first_dam_id")).drop("cut_link")
+    return cut_where(links, F.isnotnull("first_dam_id"))

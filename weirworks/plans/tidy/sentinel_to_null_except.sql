@@ -1,5 +1,5 @@
 WITH cells AS (${../quality/layer_cells}),
-judged AS (
+marked AS (
     SELECT *, coalesce(text = '-99' OR number = -99, false) AS is_sentinel,
         column_name IN ('ele_mt_cav', 'ele_mt_sav') AS is_kept
     FROM cells
@@ -10,5 +10,5 @@ SELECT
     count(*) FILTER (is_sentinel AND NOT is_kept) AS replaced,
     count(*) FILTER (is_sentinel AND is_kept) AS kept,
     count(is_cell) FILTER (text IS NULL OR (is_sentinel AND NOT is_kept)) AS null_count
-FROM judged
+FROM marked
 GROUP BY ALL

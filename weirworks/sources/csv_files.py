@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weirworks.functions.geometry import shape_to_wkt
-from weirworks.functions.values import column, quoted
+from weirworks.functions.values import column
 from weirworks.sources.layers import geometry_column
 
 # From narrow to wide: a column has the widest type that any of its fields needs.
@@ -65,7 +65,7 @@ def field_type(text: Column) -> Column:
 
 
 def infer_types(texts: DataFrame) -> DataFrame:
-    """Make the all-numeric columns of a table of text bigint or double, judging by every row.
+    """Make the all-numeric columns of a table of text bigint or double, going by every row.
 
     Spark's own inference would also take "12d" or "NaN" for numbers, and would lose the leading zeros of a code and
     the last digits of a very long id.
@@ -73,13 +73,16 @@ def infer_types(texts: DataFrame) -> DataFrame:
 
     def lossless_type(text: str) -> Column:
         empty, bigint, double, string = range(len(FIELD_TYPES))
+        reads_back = f"string(try_cast({text} AS bigint)) = {text}"
         return F.expr(rf"""
             CASE WHEN {text} IS NULL THEN {empty}
-                WHEN string(try_cast({text} AS bigint)) = {text} THEN {bigint}
-                WHEN {text} RLIKE r'\A(?!-?[0-9]+\z)(?:{_DECIMAL}|-?Infinity)\z' THEN {double}
+                WHEN {text} RLIKE r'\A-?[0-9]+\z' THEN if({reads_back}, {bigint}, {string})
+                WHEN {text} RLIKE r'\A(?:{_DECIMAL}|-?Infinity)\z' THEN {double}
                 ELSE {string} END
         """)
 
-    widest = texts.agg(*(F.max(lossless_type(quoted(name))) for name in texts.columns)).first()
+    # The headers come from outside, so they are kept out of the SQL text.
+    numbered = texts.toDF(*(f"text_{place}" for place in range(len(texts.columns))))
+    widest = numbered.agg(*(F.max(lossless_type(name)) for name in numbered.columns)).first()
     types = {name: FIELD_TYPES[place or 0] for name, place in zip(texts.columns, widest)}
     return texts.withColumns({name: column(name).cast(to) for name, to in types.items() if to in ("bigint", "double")})

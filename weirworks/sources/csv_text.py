@@ -35,16 +35,15 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
     # Exploding a one-element array pins a costly expression, which Spark would otherwise copy into later filters.
     split = files.select("file_id", "received_at", F.explode(F.array(records)).alias("records"))
     header = simple_header(_fields(F.get("records", 0)))
-    judged = split.select("*", F.explode(F.array(header)).alias("header")).withColumn(
-        "problem", header_problem(F.col("header"))
-    )
+    headed = split.withColumn("header", F.explode(F.array(header)))
+    checked = headed.withColumn("problem", header_problem(F.col("header")))
 
     # Record 0 is the header; it stands for the file, and is all that is kept of a rejected or empty one.
     last_record = F.when(F.isnull("problem"), F.greatest(F.size("records") - 1, F.lit(0))).otherwise(0)
     carried, first = ["file_id", "received_at", "header", "problem"], F.col("first_record")
     chunk = F.slice("records", first + 1, F.least(last_record - first + 1, F.lit(RECORDS_PER_CHUNK)))
     rows = (
-        judged.withColumn("first_record", F.explode(F.sequence(F.lit(0), last_record, F.lit(RECORDS_PER_CHUNK))))
+        checked.withColumn("first_record", F.explode(F.sequence(F.lit(0), last_record, F.lit(RECORDS_PER_CHUNK))))
         .select(*carried, first, chunk.alias("chunk"))
         .repartition("file_id", first)
         .select(*carried, first, F.posexplode_outer("chunk").alias("place", "record"))
