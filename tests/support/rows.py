@@ -51,7 +51,8 @@ def run_statement(statement: str, data_dir: str) -> pa.Table:
     """What DuckDB returns for a statement over the raw tables."""
     with duckdb.connect() as database:
         for table in SCHEMAS:
-            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+            # Parquet statistics leave out NaN, and DuckDB would otherwise conclude from them that there is none.
+            database.sql(f"FROM read_parquet('{data_dir}/{table}.parquet', can_have_nan = true)").create_view(table)
         return database.sql(statement).to_arrow_table()
 
 

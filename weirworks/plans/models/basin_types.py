@@ -31,8 +31,7 @@ def cluster_basins(
         f"({name} - {mean}d) / {deviation}d AS {name}" if deviation else f"0d AS {name}"
         for name, mean, deviation in zip(FEATURES, means, deviations)
     ]
-    points = complete.selectExpr("hybas_id", *scaled)
-    typed = _with_cluster_id(points, count, k, seed) if any(deviations) else points.withColumn("cluster_id", F.lit(0))
+    typed = _with_cluster_id(complete.selectExpr("hybas_id", *scaled), count, k, seed)
 
     centres = typed.groupBy("cluster_id").agg(_per_feature("avg")).collect()
     lines = [(cluster, *line) for cluster, centre in centres for line in zip(FEATURES, centre, means, deviations)]
@@ -51,11 +50,17 @@ def _per_feature(aggregate: str) -> Column:
 
 
 def _with_cluster_id(scaled: DataFrame, count: int, k: int, seed: int) -> DataFrame:
+    # Spark's k-means fails unless it finds k distinct starting centres. Each step of that search finds at least one.
+    k = scaled.select(*FEATURES).distinct().limit(k).count()
+    if k < 2:
+        return scaled.withColumn("cluster_id", F.lit(0))
+    learner = KMeans(k=k, initSteps=k, maxIter=200, tol=0.01, predictionCol="cluster_id")
+
     points = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(scaled)
     # The starting centres depend on the order and division of the rows, so both are fixed by the ids.
     settled = points.repartition(count // BASINS_PER_TASK + 1, "hybas_id").sortWithinPartitions("hybas_id")
     for restart in range(MAX_RESTARTS):
-        model = KMeans(k=k, seed=seed + restart, maxIter=200, tol=0.01, predictionCol="cluster_id").fit(settled)
+        model = learner.setSeed(seed + restart).fit(settled)
         if all(model.summary.clusterSizes):
             break
     return model.transform(points)
