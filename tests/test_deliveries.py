@@ -4,11 +4,15 @@ import re
 from collections import Counter
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from tests.support.deliveries import REGISTER_HEADER, cleaned, read_csv_text, read_workbook, workbook, workbook_entries
 from tests.support.rows import assert_same_rows, raw_rows, stored_rows, write_tables
 from weirworks.plans.dams.timeline import explore_datasets
 from weirworks.plans.deliveries.planned_files import scan_csv
 from weirworks.plans.deliveries.register_books import scan_xlsx
+from weirworks.sources.tables import read_table
+from weirworks.sources.workbooks import parse_workbooks
 
 
 def test_scan_xlsx(spark, data_dir, tmp_path):
@@ -51,6 +55,11 @@ def test_a_long_sheet_is_read_whole_and_a_late_fault_rejects_it_whole(spark, tmp
     assert_same_rows(entries, [(0, number, f"Dam {number}") for number in range(2, 25_000)])
 
 
+def test_workbooks_that_arrive_in_one_split_are_unpacked_by_many_tasks(cluster_like, sample_dir):
+    parsed = parse_workbooks(read_table(cluster_like, sample_dir, "register_books").coalesce(1))
+    assert parsed.select(F.spark_partition_id()).distinct().count() > 4
+
+
 def test_explore_datasets(spark, data_dir):
     mapped = [dam["year_dam"] or 0 for dam in raw_rows(data_dir, "barriers")]
     texts = [entry["year"] or "" for entry in workbook_entries(data_dir)]

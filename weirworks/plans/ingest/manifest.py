@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirworks.operators import cleaning
-from weirworks.operators.frames import spread
 from weirworks.sources.csv_files import read_csv
 from weirworks.sources.csv_text import parse_csv_files
 from weirworks.sources.deliveries import read_deliveries, set_rejects_aside, with_all_columns
@@ -73,7 +72,7 @@ def _read_delivered(spark: SparkSession, spec: DatasetSpec, folder: str) -> Data
     if spec.type == "mixed_csv":
         files = files.withColumn("csv_text", F.col("file_bytes").cast("string"))
     parse = parse_workbooks if spec.type.startswith("xlsx") else parse_csv_files
-    return with_all_columns(set_rejects_aside(parse(spread(files)), folder))
+    return with_all_columns(set_rejects_aside(parse(files), folder))
 
 
 READERS: dict[str, Callable[[SparkSession, DatasetSpec, str], DataFrame]] = {

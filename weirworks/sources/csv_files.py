@@ -73,11 +73,10 @@ def infer_types(texts: DataFrame) -> DataFrame:
 
     def lossless_type(text: str) -> Column:
         empty, bigint, double, string = range(len(FIELD_TYPES))
-        reads_back = f"string(try_cast({text} AS bigint)) = {text}"
         return F.expr(rf"""
             CASE WHEN {text} IS NULL THEN {empty}
-                WHEN {text} RLIKE r'\A-?[0-9]+\z' THEN if({reads_back}, {bigint}, {string})
-                WHEN {text} RLIKE r'\A(?:{_DECIMAL}|-?Infinity)\z' THEN {double}
+                WHEN {text} RLIKE r'\A(?:0|-?[1-9][0-9]*)\z' AND try_cast({text} AS bigint) IS NOT NULL THEN {bigint}
+                WHEN {text} RLIKE r'\A(?!-?[0-9]+\z)(?:{_DECIMAL}|-?Infinity)\z' THEN {double}
                 ELSE {string} END
         """)
 

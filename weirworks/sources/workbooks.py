@@ -52,7 +52,8 @@ def parse_workbooks(books: DataFrame) -> DataFrame:
     """
     books = books.drop("file_name")
     schema = f"{books.drop('file_bytes').schema.toDDL()}, row_no int, header array<string>, cells array<string>"
-    rows = books.mapInArrow(_unpack, f"{schema}, problem string")
+    # Unpacking costs far more than moving the compressed bytes, and one split of a scan may hold most of the files.
+    rows = books.repartition("file_id").mapInArrow(_unpack, f"{schema}, problem string")
     rows = rows.withColumn("header", simple_header(F.col("header")))
     rows = rows.withColumn("problem", F.coalesce("problem", header_problem(F.col("header"))))
     return rows.where(F.isnull("problem") | (F.col("row_no") == 0))
