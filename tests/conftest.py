@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests.support.odd_tables import odd_tables
 from tests.support.rows import write_tables
+from tests.support.sessions import session_settings
 from weirworks.session import start_session
 
 
@@ -32,11 +33,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def cluster_like(spark: SparkSession) -> Iterator[SparkSession]:
     """The session, planning as it would for large tables: no automatic broadcasts and no merged partitions."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield spark
-    for name in settings:
-        spark.conf.unset(name)
+    with session_settings(spark, settings):
+        yield spark
 
 
 @pytest.fixture(scope="session")

@@ -1,10 +1,13 @@
 """The operators that stand in for windows and plain joins: same results, but no task gets a whole hot group."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tests.support.rows import assert_same_rows
+from tests.support.rows import as_dicts, assert_same_rows
+from tests.support.sessions import session_settings
 from weirworks.operators import joins, ordering
 from weirworks.operators.frames import small_frame
 
@@ -18,8 +21,9 @@ def skewed(cluster_like) -> DataFrame:
 
 
 def largest_share(rows: DataFrame) -> float:
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
+    """The share of the rows that the busiest task delivers. All columns are fetched, so none is pruned on the way."""
+    sizes = Counter(row["task"] for row in as_dicts(rows.withColumn("task", F.spark_partition_id())))
+    return max(sizes.values()) / sizes.total()
 
 
 def test_scan_groups_equals_a_window_and_splits_the_hot_group(skewed):
@@ -33,7 +37,7 @@ def test_scan_groups_equals_a_window_and_splits_the_hot_group(skewed):
     )
     scanned = ordering.scan_groups(skewed, ["key"], ["value", "id"], sums=["amount"], leads=["value"])
     assert_same_rows(scanned, expected)
-    assert largest_share(scanned.where("amount_so_far >= 0")) < 0.5
+    assert largest_share(scanned) < 0.5
 
 
 def test_exact_median(skewed):
@@ -65,6 +69,19 @@ def test_lookup_scatters_rows_without_a_key(skewed):
     assert largest_share(joins.lookup(keyless, skewed.selectExpr("id AS key"), "key")) < 0.25
 
 
+def test_a_hot_key_is_split_in_each_of_two_lookups_of_aggregates(cluster_like):
+    low_thresholds = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    rows = cluster_like.range(0, 20_000, 1, 8).selectExpr("id", "if(id % 4 = 0, id, 7) AS key")
+    counts, greatest = rows.groupBy("key").count(), rows.groupBy("key").max("id")
+    with session_settings(cluster_like, low_thresholds):
+        joined = joins.lookup(joins.lookup(rows, counts, "key"), greatest, "key")
+        assert largest_share(joined) < 0.25
+
+
 def test_null_is_a_shared_key_but_never_a_matched_one(spark):
     left = small_frame(spark, [(1,), (2,), (2,), (None,)], "a bigint")
     right = small_frame(spark, [(2,), (2,), (3,), (None,)], "b bigint")

@@ -1,5 +1,6 @@
 """The streams must end with the same tables whatever the order of arrival, and whenever they are cut short."""
 
+from datetime import UTC, datetime
 from functools import partialmethod
 from random import Random
 
@@ -8,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support.deliveries import read_workbook
-from tests.support.rows import assert_same_rows, grouped, raw_rows, run_statement, write_rows
+from tests.support.rows import assert_same_rows, grouped, raw_rows, run_statement, write_rows, write_tables
 from weirworks.equivalent_sql import equivalent_sql
 from weirworks.operators.frames import small_frame
 from weirworks.sources.snapshots import Journal
@@ -68,6 +69,23 @@ def test_shuffled_arrival_with_crashes(spark, odd_dir, tmp_path, monkeypatch, jo
     assert_same_rows(catch_up(), expected)
 
 
+def test_what_cannot_be_loaded_is_quarantined_with_its_reason(spark, tmp_path):
+    day = datetime(2025, 1, 1, tzinfo=UTC)
+    sound = {"edit_id": 1, "dam_id": 1, "edit_kind": "upsert", "edited_at": day, "received_at": day}
+    edits = [sound, sound | {"edit_id": 2, "dam_id": None}, sound | {"edit_id": 3, "edit_kind": "merge"}]
+    files = [{"file_id": 1, "received_at": day, "csv_text": "Stage\nP\nP,surplus"}]
+    folder = write_tables(tmp_path, barrier_edits=edits, planned_files=files)
+
+    def quarantined(job):
+        assert job(spark, folder, f"{tmp_path}/{job.__name__}").count() == 1
+        return BatchTable(spark, f"{tmp_path}/{job.__name__}/quarantine").read()
+
+    invalid = quarantined(corrections.stream_barrier_upsert).select("edit_id", "problem")
+    assert_same_rows(invalid, [(2, "no dam id"), (3, "unknown kind")])
+    rejected = quarantined(deliveries.stream_planned_files).select("cells", "problem")
+    assert_same_rows(rejected, [(["P", "surplus"], "more fields than the header has")])
+
+
 def test_a_batch_table_merges_across_compactions_and_ignores_repeats(spark, tmp_path):
     def total(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))

@@ -19,21 +19,23 @@ def lookup(
 
     - Rows with a null key can match nothing, so they take their lane from their first column instead and are
       scattered rather than piled up in one task.
-    - Adaptive execution only splits a hot key when both sides come straight from a shuffle. A table that was just
-      grouped by the key would be joined in place and defeat that; with the lane it is shuffled afresh.
+    - Adaptive execution only splits a hot key when both sides come straight from a shuffle. A side that was just
+      grouped or joined by the key would stay in place and defeat that; with the lane it is shuffled afresh.
 
     Nothing is hinted: Spark broadcasts `table` only if its measured size allows.
     """
     keys = [on] if isinstance(on, str) else list(on)
     theirs = {key: f"_their_{key}" for key in keys}
-    lane = f"hash({', '.join(map(quoted, keys))})"
+    # Each lookup in a chain has more columns than the one before, and so gets lanes of its own.
+    seed = len(rows.columns)
+    lane = f"hash({seed}, {', '.join(map(quoted, keys))})"
     if how in ("left", "left_anti") and not nulls_match:
         is_missing = " OR ".join(f"{quoted(key)} IS NULL" for key in keys)
         lane = f"if({is_missing}, hash({quoted(rows.columns[0])}), {lane})"
     as_ours = (f"try_cast({quoted(theirs[key])} AS {rows.schema[key].dataType.simpleString()})" for key in keys)
 
     equal = [f"{quoted(key)} {'<=>' if nulls_match else '='} {quoted(theirs[key])}" for key in keys]
-    condition = F.expr(" AND ".join([*equal, f"{lane} = hash({', '.join(as_ours)})"]))
+    condition = F.expr(" AND ".join([*equal, f"{lane} = hash({seed}, {', '.join(as_ours)})"]))
     return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 

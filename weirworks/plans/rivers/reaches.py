@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from weirworks.functions.text import MISSING_CODE
 from weirworks.functions.values import amount, finite, weighted_mean
 from weirworks.operators.joins import lookup
-from weirworks.operators.ordering import latest_per_key, value_ranks
+from weirworks.operators.ordering import value_ranks
 from weirworks.sources.tables import read_dams, read_reaches, read_table
 
 # A reach counts as free-flowing from this connectivity status index on.
@@ -15,8 +15,8 @@ FREE_FLOWING_CSI = 95
 
 def current_reaches(reaches: DataFrame, *columns: str) -> DataFrame:
     """One row per real reach id with the given columns. Where an id repeats, the layer's last row holds."""
-    keyed = reaches.where(F.col("hyriv_id") != MISSING_CODE).select("hyriv_id", "objectid", *columns)
-    return latest_per_key(keyed, ["hyriv_id"], ["objectid"]).drop("objectid")
+    by_id = reaches.where(F.col("hyriv_id") != MISSING_CODE).groupBy("hyriv_id")
+    return by_id.agg(*(F.max_by(name, "objectid").alias(name) for name in columns))
 
 
 def dammed_vs_undammed_reaches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,15 +10,20 @@ from weirworks.operators.ordering import latest_per_key
 from weirworks.plans.changes import edits
 from weirworks.plans.dams.flagship import highest_discharge, score_totals
 from weirworks.plans.dams.impact import mean_scores
+from weirworks.session import concurrently
 from weirworks.sources.snapshots import SnapshotTable
 from weirworks.sources.tables import read_dams, read_reaches
 from weirworks.storage import materialize, output_folder
-from weirworks.streaming.job import StreamJob, cached, first_sightings
+from weirworks.streaming.job import StreamJob, first_sightings
 from weirworks.streaming.tables import BatchTable
 
 
 class EditedDamStream(StreamJob):
-    """Keeps in `dams` the latest state of every edited dam, with the connectivity of its reach."""
+    """Keeps in `dams` the latest state of every edited dam, with the connectivity of its reach.
+
+    Each batch is first stored in `log` and taken from there, because Spark turns adaptive execution off for whatever
+    is computed straight from a stream with state, and a reach with many dams would then not be split.
+    """
 
     SOURCE = "barrier_edits"
     VALUES = ("dam_name", "hyriv_id", "cap_mcm")
@@ -26,6 +31,7 @@ class EditedDamStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, reaches: DataFrame):
         super().__init__(spark, folder)
         self.scores = materialize(mean_scores(reaches).select("hyriv_id", "avg_csi"))
+        self.log = BatchTable(spark, f"{folder}/log")
         self.dams = BatchTable(spark, f"{folder}/dams", merge=self._per_dam)
         self.quarantine = BatchTable(spark, f"{folder}/quarantine")
 
@@ -34,17 +40,21 @@ class EditedDamStream(StreamJob):
         return union_all([edits.invalid_edits(stream), first_sightings(valid)])
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
-        with cached(changes):
-            self.quarantine.write(changes.where("problem IS NOT NULL"), batch_id)
-            states = changes.where("problem IS NULL").selectExpr(
-                "dam_id",
-                *edits.EDIT_ORDER,
-                "1L AS edits",
-                "edit_kind = 'delete' AS is_deleted",
-                *(f"if(edit_kind = 'upsert', {name}, NULL) AS {name}" for name in self.VALUES),
-            )
-            scores = matching(self.scores, states, "hyriv_id")
-            self.dams.write(lookup(self._per_dam(states), scores, "hyriv_id"), batch_id)
+        self.log.write(changes, batch_id)
+        logged = self.log.read_batch(batch_id)
+        states = logged.where("problem IS NULL").selectExpr(
+            "dam_id",
+            *edits.EDIT_ORDER,
+            "1L AS edits",
+            "edit_kind = 'delete' AS is_deleted",
+            *(f"if(edit_kind = 'upsert', {name}, NULL) AS {name}" for name in self.VALUES),
+        )
+        scored = lookup(self._per_dam(states), matching(self.scores, states, "hyriv_id"), "hyriv_id")
+        concurrently(
+            self.spark,
+            lambda: self.dams.write(scored, batch_id),
+            lambda: self.quarantine.write(logged.where("problem IS NOT NULL"), batch_id),
+        )
 
     def result(self) -> DataFrame:
         state = ["edits", "edit_id AS last_edit_id", "is_deleted"]

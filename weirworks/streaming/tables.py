@@ -36,21 +36,29 @@ class BatchTable:
             return
         first = note["first"] if note else batch_id
         if self.merge and batch_id - first >= self.compact_every:
-            rows, first = self.merge(rows.unionByName(self._generation(note))), batch_id
+            rows, first = self.merge(rows.unionByName(self._generation(note).drop("batch"))), batch_id
         rows.write.mode("overwrite").parquet(f"{self.folder}/from-{first}/batch={batch_id}")
         self._journal.add({"first": first, "last": batch_id, "schema": rows.schema.jsonValue()})
 
     def read(self) -> DataFrame:
+        note = self._last_note()
+        rows = self._generation(note).drop("batch")
+        return self.merge(rows) if self.merge and note["first"] < note["last"] else rows
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that one batch appended to a table without `merge`."""
+        return self._generation(self._last_note()).where(F.col("batch") == batch_id).drop("batch")
+
+    def _last_note(self) -> dict:
         note = self._journal.last()
         if note is None:
             raise FileNotFoundError(f"No batch has been written to {self.folder}.")
-        rows = self._generation(note)
-        return self.merge(rows) if self.merge and note["first"] < note["last"] else rows
+        return note
 
     def _generation(self, note: dict) -> DataFrame:
         schema = StructType.fromJson(note["schema"]).add("batch", "long")
         stored = self.spark.read.schema(schema).parquet(f"{self.folder}/from-{note['first']}")
-        return stored.where(F.col("batch") <= note["last"]).drop("batch")
+        return stored.where(F.col("batch") <= note["last"])
 
     @property
     def _journal(self) -> Journal:
