@@ -195,6 +195,18 @@ def test_reservoir_flooded_reaches(spark, data_dir):
     assert_same_rows(mapped.reservoir_flooded_reaches(spark, data_dir), expected)
 
 
+def test_copies_of_an_outline_beside_copies_of_a_line_are_not_multiplied(spark, tmp_path):
+    """Testing every copy against every copy would take ten billion comparisons."""
+    lake = shapes.encode("Polygon", [[(0.0, 0.0), (0.04, 0.0), (0.0, 0.04)]])
+    passing, entering = (shapes.encode("LineString", [(0.035, 0.035), (end, end)]) for end in (0.03, 0.01))
+    folder = write_tables(
+        tmp_path,
+        reservoirs=[{"dam_id": number, "shape": lake} for number in range(100_000)],
+        river_network=[{"hyriv_id": number, "shape": passing if number else entering} for number in range(100_000)],
+    )
+    assert_same_rows(mapped.reservoir_flooded_reaches(spark, folder), [(number, 0) for number in range(100_000)])
+
+
 def test_duplicate_barrier_groups(spark, data_dir):
     assert_same_rows(duplicate_barrier_groups(spark, data_dir), expected_groups(data_dir))
 

@@ -1,6 +1,6 @@
 """Spatial joins, as equi-joins on grid cells followed by an exact test. Only things that share a cell ever meet."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirworks.functions import planar, wkb
@@ -66,28 +66,39 @@ def nearest_line(points: DataFrame, lines: DataFrame, line_id: str, within_m: fl
 
 def polygons_at(points: DataFrame, polygons: DataFrame, polygon_id: str) -> DataFrame:
     """One row per distinct position (`lon`, `lat`) and id of a polygon (`shape`) that holds it, borders included."""
-    probes = _distinct_positions(points).selectExpr("struct(lon AS x1, lat AS y1, lon AS x2, lat AS y2) AS segment")
-    return _covered(probes, polygons, polygon_id).selectExpr("_x AS lon", "_y AS lat", polygon_id).distinct()
+    as_segment = "struct(lon AS x1, lat AS y1, lon AS x2, lat AS y2) AS segment"
+    covered = _covered(_distinct_positions(points).selectExpr("lon", "lat", as_segment), polygons)
+    return _with_polygon_ids(covered, polygons, polygon_id)
 
 
 def lines_in_polygons(lines: DataFrame, line_id: str, polygons: DataFrame, polygon_id: str) -> DataFrame:
-    """The distinct pairs of ids where a line runs through or touches a polygon. Both frames have a `shape`."""
+    """The distinct pairs of ids where a line runs through or touches a polygon (`shape`). Line ids must be unique."""
     course = F.posexplode(line_course("shape")).alias("_segment_no", "segment")
-    probes = spread(lines.select(line_id, "shape")).select(line_id, course)
-    return _covered(probes, polygons, polygon_id).select(polygon_id, line_id).distinct()
+    covered = _covered(spread(lines.select(line_id, "shape")).select(line_id, course), polygons)
+    return _with_polygon_ids(covered.drop("_segment_no"), polygons, polygon_id)
 
 
 def _distinct_positions(points: DataFrame) -> DataFrame:
     return points.where(on_globe("lon", "lat")).select("lon", "lat").distinct()
 
 
-def _covered(probes: DataFrame, polygons: DataFrame, polygon_id: str) -> DataFrame:
-    """Pair distinct probes with each polygon that their `segment` touches or lies in. Its start is `_x`, `_y`.
+def _outline_key() -> Column:
+    """Copies of an outline share this key, so they are tested once however many ids they go by."""
+    return F.unhex(F.md5("shape")).alias("_outline")
+
+
+def _with_polygon_ids(covered: DataFrame, polygons: DataFrame, polygon_id: str) -> DataFrame:
+    ids = polygons.select(polygon_id, _outline_key()).distinct()
+    return lookup(ids, covered, "_outline", "inner").drop("_outline").distinct()
+
+
+def _covered(probes: DataFrame, polygons: DataFrame) -> DataFrame:
+    """Pair probes with each `_outline` that their `segment` touches or lies in. Their other columns must name them.
 
     A segment that touches no border lies wholly on the side where it starts, and that is inside a ring if a ray from
     there crosses an odd number of the ring's edges. The ray is only cast in the cell that holds the start.
     """
-    pieces, sizes = _filed_ring_pieces(polygons, polygon_id)
+    pieces, sizes = _filed_ring_pieces(polygons)
     sized = probes.withColumn("_size", F.explode(F.lit(sizes).cast("array<double>")))
     in_first_cell = F.expr(f"_row = {_row('segment.y1', '_size')} AND _column = {_column('segment.x1', '_size')}")
     tests = {
@@ -99,33 +110,36 @@ def _covered(probes: DataFrame, polygons: DataFrame, polygon_id: str) -> DataFra
         .join(pieces, ["_size", "_row", "_column"])
         .where(planar.boxes_meet("segment", "extent"))
         .select("*", in_first_cell.alias("_in_first_cell"))
-        .selectExpr("*", "segment.x1 AS _x", "segment.y1 AS _y", "explode(edges) AS edge")
+        .withColumn("edge", F.explode("edges"))
         .withColumns(tests)
         .where("_crosses OR _is_close")
     )
 
-    pair = [*probes.drop("segment").columns, "_x", "_y", polygon_id, "_outline", "polygon_no"]
-    per_ring = met.groupBy(*pair, "ring_no", "is_hole").agg(
+    pair = [*probes.drop("segment").columns, "_outline"]
+    per_ring = met.groupBy(*pair, "polygon_no", "ring_no", "is_hole").agg(
         F.bool_or(F.col("_is_close") & planar.segments_touch("segment", "edge")).alias("touches"),
         F.expr("count_if(_crosses) % 2 = 1").alias("is_inside"),
     )
     is_covered = "bool_or(touches) OR (bool_or(is_inside AND NOT is_hole) AND NOT bool_or(is_inside AND is_hole))"
-    return per_ring.groupBy(*pair).agg(F.expr(is_covered).alias("_is_covered")).where("_is_covered")
+    per_polygon = per_ring.groupBy(*pair, "polygon_no").agg(F.expr(is_covered).alias("is_covered"))
+    return per_polygon.where("is_covered").select(*pair)
 
 
-def _filed_ring_pieces(polygons: DataFrame, polygon_id: str) -> tuple[DataFrame, list[float]]:
+def _filed_ring_pieces(polygons: DataFrame) -> tuple[DataFrame, list[float]]:
     """The pieces of every ring under the cells in which they matter, and the cell sizes in use.
 
     A piece matters at its own latitudes, from the ring's western end to its own eastern one: that is its `extent`.
     A ring gets the finest cells of which it spans at most two, so neither a pond nor a sea is filed more than nine
-    times. Polygon ids may repeat, so each `_outline` is numbered as it is stored.
+    times.
     """
     span = f"least(greatest(max_x - min_x, max_y - min_y, {2 * FINEST_CELL}d), 360)"
     size = f"{FINEST_CELL}d * pow({CELL_GROWTH}, ceil(log({CELL_GROWTH}, {span} / {2 * FINEST_CELL}d)))"
     rings, measured = materialize_measured(
-        polygons.withColumn("_outline", F.monotonically_increasing_id())
-        .select(polygon_id, "_outline", F.posexplode(polygon_rings("shape")).alias("ring_no", "ring"))
-        .select(polygon_id, "_outline", "ring_no", "ring.*")
+        polygons.select("shape")
+        .distinct()
+        .select(_outline_key(), polygon_rings("shape").alias("rings"))
+        .selectExpr("_outline", "posexplode(rings) AS (ring_no, ring)")
+        .select("_outline", "ring_no", "ring.*")
         .where("size(edges) > 0")
         .selectExpr("*", f"{size} AS _size"),
         sizes=F.collect_set("_size"),

@@ -44,8 +44,7 @@ def reservoir_area(spark: SparkSession, data_dir: str) -> DataFrame:
 def reservoir_flooded_reaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the reaches that run through or touch each dam's reservoir."""
     reservoirs = read_table(spark, data_dir, "reservoirs").where(F.col("dam_id") != MISSING_CODE)
-    outlines = reservoirs.select("dam_id", "shape").distinct()
-    return lines_in_polygons(read_table(spark, data_dir, "river_network"), "hyriv_id", outlines, "dam_id")
+    return lines_in_polygons(read_table(spark, data_dir, "river_network"), "hyriv_id", reservoirs, "dam_id")
 
 
 def _checked_positions(dams: DataFrame, rivers: DataFrame, within_m: float) -> DataFrame:
