@@ -1,6 +1,7 @@
 """The command line, from a manifest to an answer."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -21,10 +22,12 @@ TOP_DAMS = """
 """
 
 
-def test_every_job_is_listed_with_a_summary(capsys):
+def test_the_list_of_jobs_is_complete_and_the_documented_one_is_current(capsys):
     assert main(["list"]) == 0
-    summaries = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
-    assert summaries.keys() == all_jobs().keys()
+    listing = capsys.readouterr().out
+    assert all(f"- `{name}`: " in listing for name in all_jobs())
+    documented = (Path(__file__).parents[1] / "docs/jobs.md").read_text(encoding="utf-8")
+    assert listing == documented, "run: python -m weirworks list > docs/jobs.md"
 
 
 def test_a_job_takes_its_parameters_as_options(spark, odd_dir, tmp_path):

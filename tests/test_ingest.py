@@ -127,6 +127,12 @@ def test_a_manifest_can_name_plain_files(spark, tmp_path):
     assert_same_rows(database.table("lakes"), [(4, None, None)])
 
 
+@pytest.mark.parametrize("name", ["", "..", "a/../../b", "Deliveries"])
+def test_a_dataset_cannot_be_named_after_another_folder(name):
+    with pytest.raises(ValueError, match="cannot be the name"):
+        DatasetSpec(name, "anywhere")
+
+
 def test_wrangle_to_parquet(spark, odd_dir):
     expected = [
         (table, name, len(rows), sum(row[name] is None for row in rows))

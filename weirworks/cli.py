@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from weirworks.jobs import all_jobs
+from weirworks.jobs import all_jobs, catalogue
 from weirworks.plans.ingest.database import filled_cell_counts, load_csv_exports, spot_checks
 from weirworks.plans.ingest.manifest import load_manifest
 from weirworks.plans.ingest.refresh import ingest, ingest_report, staged_tables
@@ -24,10 +24,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return options.command(options) or 0
 
 
-def _list_jobs(_: Namespace) -> None:
-    print("\n".join(f"{name:36}{inspect.getdoc(job).splitlines()[0]}" for name, job in sorted(all_jobs().items())))
-
-
 def _run_job(options: Namespace) -> None:
     arguments = {parameter.name: getattr(options, parameter.name) for parameter in _parameters(options.job)}
     _deliver(options.job(start_session(), **arguments), options)
@@ -79,7 +75,7 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    add_command("list", _list_jobs, "list the jobs")
+    add_command("list", lambda _: print(catalogue()), "list the jobs by topic")
 
     jobs = add_command("run", _run_job, "run a job on the raw tables").add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():

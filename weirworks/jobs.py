@@ -1,9 +1,10 @@
-"""Finding the jobs by name."""
+"""Finding and listing the jobs."""
 
 import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 
@@ -25,6 +26,19 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def catalogue() -> str:
+    """The jobs by topic, as Markdown, from the first lines of their own and their packages' docstrings."""
+    lines = ["# Jobs"]
+    for package, jobs in groupby(all_jobs().values(), lambda job: job.__module__.rpartition(".")[0]):
+        lines += ["", f"## {package}", "", _summary(importlib.import_module(package)), ""]
+        lines += [f"- `{job.__name__}`: {_summary(job)}" for job in jobs]
+    return "\n".join(lines)
+
+
+def _summary(documented: object) -> str:
+    return inspect.getdoc(documented).splitlines()[0]
+
+
 def _is_job(function: Callable) -> bool:
     parameters = list(inspect.signature(function).parameters)
     return not function.__name__.startswith("_") and parameters[:2] == ["spark", "data_dir"]

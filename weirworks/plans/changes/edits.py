@@ -121,9 +121,10 @@ def barrier_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def barrier_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write every version of every dam to `<out_dir>/history`, with the period in which it held, end excluded.
+    """Keep every version of every dam with the period in which it held, so that earlier answers can be traced.
 
-    The dam layer's own row is the first version and has no start. A delete ends a version without starting one.
+    The dam layer's own row is the first version and has no start. A delete ends a version without starting one, and a
+    period excludes its end. The table is written to `<out_dir>/history`.
     """
     values = ["dam_name", "country", "cap_mcm"]
     edits = valid_edits(read_table(spark, data_dir, "barrier_edits"))

@@ -1,6 +1,7 @@
 """The manifest: which raw datasets make up the database, how each is read and which cleaning it needs."""
 
 import json
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -17,6 +18,9 @@ from weirworks.sources.tables import table_path
 from weirworks.sources.workbooks import parse_workbooks
 from weirworks.storage import read_text
 
+# Folders that an ingest keeps beside the tables.
+RESERVED_NAMES = ("attempts", "deliveries")
+
 
 @dataclass(frozen=True)
 class DatasetSpec:
@@ -44,6 +48,11 @@ class DatasetSpec:
     text_columns: Sequence[str] = ()
     csv_options: Mapping[str, str | bool] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        # The name becomes a folder that is overwritten, so it must not lead anywhere else.
+        if not re.fullmatch("[a-z][a-z0-9_]*", self.table) or self.table in RESERVED_NAMES:
+            raise ValueError(f"{self.name!r} cannot be the name of a table.")
+
     @property
     def table(self) -> str:
         return self.name.lower()
