@@ -1,5 +1,6 @@
 """The streams must end with the same tables whatever the order of arrival, and whenever they are cut short."""
 
+import os
 from datetime import UTC, datetime
 from functools import partialmethod
 from random import Random
@@ -69,6 +70,16 @@ def test_shuffled_arrival_with_crashes(spark, odd_dir, tmp_path, monkeypatch, jo
     assert_same_rows(catch_up(), expected)
 
 
+def test_a_file_that_was_written_long_ago_is_not_too_late(spark, tmp_path):
+    job = corrections.EditActivityStream(spark, f"{tmp_path}/out")
+    for number, day in enumerate([datetime(2025, 1, 1, tzinfo=UTC), datetime(2001, 1, 1, tzinfo=UTC)]):
+        delivery = tmp_path / f"inbox/{number}.parquet"
+        write_rows(delivery, "barrier_edits", [{"edit_id": number, "edited_at": day, "received_at": day}])
+        os.utime(delivery, (day.timestamp(), day.timestamp()))
+        job.catch_up(f"{tmp_path}/inbox")
+    assert job.result().count() == 2
+
+
 def test_what_cannot_be_loaded_is_quarantined_with_its_reason(spark, tmp_path):
     day = datetime(2025, 1, 1, tzinfo=UTC)
     sound = {"edit_id": 1, "dam_id": 1, "edit_kind": "upsert", "edited_at": day, "received_at": day}

@@ -16,6 +16,9 @@ from weirworks.storage import new_folder
 # A backlog is worked off in micro-batches of at most this much input for each core of the cluster.
 BATCH_BYTES_PER_CORE = 512 << 20
 
+# By default Spark would skip a file that is dated a week before the newest one that it has seen.
+MAX_FILE_AGE = "36500d"
+
 
 class StreamJob(ABC):
     """A stream whose micro-batches update tables in one folder, which also holds its progress and state.
@@ -52,7 +55,7 @@ class StreamJob(ABC):
         """The stream of Parquet files that arrive in a folder."""
         batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
         reader = self.spark.readStream.schema(SCHEMAS[self.SOURCE])
-        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(inbox)
+        return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge=MAX_FILE_AGE).parquet(inbox)
 
     def catch_up(self, inbox: str) -> None:
         """Work through the files in a folder that the job has not seen yet, and stop."""
@@ -63,7 +66,7 @@ class StreamJob(ABC):
 
         The stream is stopped halfway and started again, so a backfill also proves that its progress can be resumed.
         """
-        inbox, arrival = new_folder(self.spark, f"{self.folder}/inbox"), F.unix_micros("received_at")
+        inbox, arrival = new_folder(self.spark, f"{self.folder}/inbox"), F.zeroifnull(F.unix_micros("received_at"))
         borders = archive.agg(F.percentile_approx(arrival, [n / periods for n in range(1, periods + 1)])).first()[0]
         spans = list(pairwise([-(2**63), *(borders or [0] * periods)[:-1], 2**63 - 1]))
         for leg in (spans[: periods // 2], spans[periods // 2 :]):

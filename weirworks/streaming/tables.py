@@ -47,7 +47,9 @@ class BatchTable:
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch appended to a table without `merge`."""
-        return self._generation(self._last_note()).where(F.col("batch") == batch_id).drop("batch")
+        note = self._last_note()
+        reader = self.spark.read.schema(StructType.fromJson(note["schema"]))
+        return reader.parquet(f"{self.folder}/from-{note['first']}/batch={batch_id}")
 
     def _last_note(self) -> dict:
         note = self._journal.last()
