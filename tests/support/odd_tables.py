@@ -192,4 +192,5 @@ def _odd_books() -> list[bytes]:
 
 
 def _odd_csv_files() -> list[str]:
-    return ["", "\N{BYTE ORDER MARK}\n", "Only a Header", "Dam Name\n \nLast", "Dam Name,dam_name\na,b\n"]
+    without_records = ["", "\N{BYTE ORDER MARK}\n", "Only a Header"]
+    return [*without_records, "Dam Name\n \nLast", "Row Index,Shape\n7,arch", "Dam Name,dam_name\na,b\n"]

@@ -45,11 +45,11 @@ def with_register(data_dir: str) -> dict[str, list[dict]]:
 
 
 def as_in_csv(data_dir: str) -> dict[str, list[dict]]:
-    def field(name: str, value: object) -> object:
-        return well_known_text(value) if name == "shape" else None if value == "" else value
+    def field(value: object) -> object:
+        return well_known_text(value) if isinstance(value, bytes) else None if value == "" else value
 
     tables = clean_tables(data_dir, [read_csv_text(file["csv_text"]) for file in raw_rows(data_dir, "planned_files")])
-    return {table: [{name: field(name, row[name]) for name in row} for row in rows] for table, rows in tables.items()}
+    return {table: [{name: field(row[name]) for name in row} for row in rows] for table, rows in tables.items()}
 
 
 def test_overnight_ingest_loads_every_cell_and_can_be_repeated(spark, data_dir, tmp_path):
@@ -144,7 +144,7 @@ def test_wrangle_to_parquet(spark, odd_dir):
 
 def test_wrangle_to_csv(spark, data_dir):
     expected = [
-        (table, len(rows), len(rows) - 1, sum(row.get("shape") is not None for row in rows))
+        (table, len(rows), len(rows) - 1, sum(table in LAYER_TABLES and row["shape"] is not None for row in rows))
         for table, rows in as_in_csv(data_dir).items()
     ]
     assert_same_rows(exports.wrangle_to_csv(spark, data_dir), expected)
@@ -166,8 +166,9 @@ def test_build_db_from_csv(spark, data_dir, tmp_path):
         for table, rows in tables.items()
     ]
     assert_same_rows(build_db_from_csv(spark, data_dir, str(tmp_path), database.name), expected)
-    assert_same_rows(database.table("gdw").drop("row_index"), tables["gdw"])
-    assert_same_rows(database.table("ffr").select("row_index"), [(number,) for number in range(len(tables["ffr"]))])
+    assert_same_rows(database.table("gdw").drop(exports.ROW_INDEX), tables["gdw"])
+    row_numbers = database.table("ffr").select(exports.ROW_INDEX)
+    assert_same_rows(row_numbers, [(number,) for number in range(len(tables["ffr"]))])
     largest = [dam["cap_mcm"] for dam in as_dicts(largest_dams(spark, data_dir))]
     assert [dam["cap_mcm"] for dam in stored_rows(tmp_path / "checks/largest_dams")] == largest
     with pytest.raises(ValueError, match="already has"):

@@ -17,7 +17,8 @@ from weirworks.sources.parquet import write_parquet
 from weirworks.sources.tables import clean_dam_attributes, read_table, table_path
 from weirworks.storage import output_folder
 
-ROW_INDEX = "row_index"
+# The leading column of a CSV export. The underscore keeps it apart from the datasets' own columns.
+ROW_INDEX = "_row_index"
 
 
 def export_parquet(spark: SparkSession, manifest: Sequence[DatasetSpec], folder: str) -> dict[str, DataFrame]:
@@ -48,14 +49,15 @@ def wrangle_to_parquet(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def wrangle_to_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the layers and the planned dams as cleaned CSV, and count the records and shapes that were written."""
-    written = export_csv(spark, planned_manifest(data_dir), output_folder(spark, out_dir, "wrangle_to_csv"))
+    manifest = planned_manifest(data_dir)
+    written = export_csv(spark, manifest, output_folder(spark, out_dir, "wrangle_to_csv"))
     reports = {
-        name: table.agg(
+        spec.table: written[spec.table].agg(
             F.count("*").alias("row_count"),
             F.max(ROW_INDEX).alias("last_index"),
-            F.count("shape" if "shape" in table.columns else F.lit(None)).alias("wkt_count"),
+            F.count("shape" if spec.is_parquet else F.lit(None)).alias("wkt_count"),
         )
-        for name, table in written.items()
+        for spec in manifest
     }
     return union_labelled(reports, "dataset")
 
@@ -82,4 +84,4 @@ def scan_parquet(spark: SparkSession, data_dir: str, table: str = "river_network
 def add_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the reaches from 0 without gaps, in the order of the layer's own row ids, which have gaps."""
     reaches = read_table(spark, data_dir, "reaches").select("objectid", F.col("reach_id").alias("hyriv_id"))
-    return ordering.add_row_index(reaches, ROW_INDEX, ["objectid"])
+    return ordering.add_row_index(reaches, "row_index", ["objectid"])
