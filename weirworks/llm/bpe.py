@@ -150,7 +150,8 @@ class Codec:
 
     def _encode_phrases(self, phrases: pa.Array) -> pa.ListArray:
         find_words, layout = regex.compile(SPLIT_PATTERN).findall, pa.list_(pa.binary())
-        words = [pa.array(list(map(find_words, run.to_pylist())), layout) for run in slices(phrases, QUERY_ROWS)]
+        runs = (run.to_numpy(zero_copy_only=False) for run in slices(phrases, QUERY_ROWS))
+        words = [pa.array(list(map(find_words, run)), layout) for run in runs]
         return _encode_by_parts(pa.chunked_array(words, layout).combine_chunks(), self._encode_words)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:

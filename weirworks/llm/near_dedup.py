@@ -19,10 +19,10 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weirworks.functions.values import clamp
 from weirworks.llm.arrow_text import slices
 from weirworks.llm.columns import stored_for_join, text_or_empty
 from weirworks.llm.shingles import bottom_sketches, first_linked
@@ -31,8 +31,6 @@ from weirworks.operators.frames import union_all, union_labelled
 from weirworks.operators.joins import lookup
 from weirworks.storage import materialize, materialize_measured
 
-CIRCLE = ("is_crowd", "circle")
-
 
 @dataclass(frozen=True)
 class NearCopySettings:
@@ -107,14 +105,14 @@ def _sketch(settings: NearCopySettings, size: int | None) -> Column:
 def _dropped(documents: DataFrame, sketched: DataFrame, settings: NearCopySettings) -> DataFrame:
     """The `doc_id` and `component_id` of all documents but the first of each component."""
     linkable = sketched.where("doc_id IS NOT NULL AND n_shingles > 0")
-    firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("rows"))
-    copied = stored_for_join(firsts.where("rows > 1").drop("rows"))
-    marked = lookup(linkable, copied, "digest")
-    copies = marked.where("doc_id > first_id").selectExpr("first_id AS a", "doc_id AS b")
-    sketches = marked.where("first_id IS NULL").union(marked.where("doc_id = first_id").distinct())
-
-    circles, texts = _suspects(documents, materialize(sketches.select("doc_id", "n_shingles", "hashes")), settings)
-    components = connected_components(materialize(_confirmed_links(circles, texts, settings).union(copies)))
+    alike = (F.first(name).alias(name) for name in ("n_shingles", "hashes"))
+    sketches = linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *alike)
+    sketches = materialize(sketches)
+    firsts = sketches.where("copies > 1").selectExpr("digest", "doc_id AS a")
+    copies = lookup(linkable.selectExpr("doc_id AS b", "digest"), firsts, "digest", "inner").select("a", "b")
+
+    links = _confirmed_links(*_suspects(documents, sketches, settings), settings)
+    components = connected_components(materialize(links.union(copies).where("a != b").distinct()))
     return stored_for_join(components.where("node != component").toDF("doc_id", "component_id"))
 
 
@@ -122,17 +120,16 @@ def _suspects(documents: DataFrame, sketches: DataFrame, settings: NearCopySetti
     """The circles of texts that may be linked, and those texts, which are read from `documents` only once."""
     listed = _shared_values(sketches, settings)
     pairs = materialize(_likely_pairs(listed, sketches, settings))
-    crowded = listed.where("needed <= 0").select("doc_id", F.lit(True).alias("is_crowded"))
-    wanted = crowded.union(pairs.selectExpr("explode(array(a, b))", "false"))
+    crowded = listed.where("needed <= 0").selectExpr("doc_id", "true AS is_crowded")
+    wanted = crowded.union(pairs.selectExpr("explode(array(x.doc_id, y.doc_id))", "false"))
     wanted = stored_for_join(wanted.groupBy("doc_id").agg(F.max("is_crowded").alias("is_crowded")))
     texts = documents.select("doc_id", text_or_empty().alias("text"))
     texts = materialize(lookup(texts, wanted, "doc_id", "inner").distinct())
 
     rare = _rare_shingles(texts.where("is_crowded"), settings)
-    pairs = pairs.union(_prefix_pairs(rare.where(F.col("length") <= settings.short_list)))
-    crowds = _crowds(rare.where(F.col("length") > settings.short_list))
-    circles = union_labelled({False: _neighbourhoods(pairs), True: crowds}, "is_crowd")
-    return materialize(circles.join(sketches.select("doc_id", "n_shingles"), "doc_id")), texts
+    crowds = rare.where(F.col("length") > settings.short_list).selectExpr("typical AS circle", "doc_id", "n_shingles")
+    pairs = pairs.union(_pairs_in_reach(rare.where(F.col("length") <= settings.short_list)))
+    return materialize(_neighbourhoods(pairs).union(crowds).distinct()), texts
 
 
 def _shared_values(sketches: DataFrame, settings: NearCopySettings) -> DataFrame:
@@ -148,25 +145,27 @@ def _shared_values(sketches: DataFrame, settings: NearCopySettings) -> DataFrame
 
 
 def _likely_pairs(listed: DataFrame, sketches: DataFrame, settings: NearCopySettings) -> DataFrame:
-    """The ids (a, b) that overlap enough in short lists and whose union's sketch then lies mostly in both texts."""
-    overlapping = (
+    """The texts `x` and `y` that overlap enough in short lists and whose union's sketch then lies mostly in both."""
+    pairs = (
         _pairs_within(listed.where(F.col("length") <= settings.short_list), "needed")
-        .groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
-        .agg(F.expr("count(*) >= min(greatest(x.needed, y.needed)) AS is_enough"))
-        .where("is_enough")
+        .groupBy(F.col("x.doc_id").alias("x_id"), F.col("y.doc_id").alias("y_id"))
+        .agg(F.expr("count(*) >= min(greatest(x.needed, y.needed)) AS overlaps_enough"))
+        .where("overlaps_enough")
     )
-    for end in "ab":
-        overlapping = lookup(overlapping, sketches.selectExpr(f"doc_id AS {end}", f"hashes AS of_{end}"), end, "inner")
-    of_union = F.slice(F.sort_array(F.array_union("of_a", "of_b")), 1, settings.sketch_size)
-    estimate = F.size(F.array_intersect(of_union, F.array_intersect("of_a", "of_b"))) / F.size(of_union)
-    return overlapping.where(estimate >= settings.least_estimate).select("a", "b")
+    for end in "xy":
+        own = sketches.selectExpr(f"doc_id AS {end}_id", f"(doc_id, n_shingles) AS {end}", f"hashes AS of_{end}")
+        pairs = pairs.join(own, f"{end}_id")
+    of_union = F.slice(F.sort_array(F.array_union("of_x", "of_y")), 1, settings.sketch_size)
+    estimate = F.size(F.array_intersect(of_union, F.array_intersect("of_x", "of_y"))) / F.size(of_union)
+    return pairs.where(estimate >= settings.least_estimate).select("x", "y")
 
 
 def _rare_shingles(texts: DataFrame, settings: NearCopySettings) -> DataFrame:
     """Inverted lists of each text's rarest shingles, in which any two similar texts are sure to meet.
 
     If a shingle is the rarest one that two texts share, the `rarer` ones of each count against them. That limits the
-    size of a partner to the entry's `reach`, and an entry goes if no text in its list is small enough.
+    size of a partner to the entry's `reach`, and an entry goes if no text in its list is small enough. The text with
+    the fewest rarer shingles is the list's `typical` one.
     """
     sets = materialize(texts.select("doc_id", F.xxhash64("text").alias("version"), _sketch(settings, None)))
     entries = sets.select("doc_id", "version", "sketch.n_shingles", F.explode("sketch.hashes").alias("value"))
@@ -178,15 +177,18 @@ def _rare_shingles(texts: DataFrame, settings: NearCopySettings) -> DataFrame:
         .where(f"holders > 1 AND (n_shingles - rarer) * {union} >= n_shingles * {shared}")
         .withColumn("reach", F.expr(f"(n_shingles - rarer) * {shared + union} DIV {shared} - n_shingles"))
     )
-    smallest = prefixes.groupBy("value").agg(F.min("n_shingles").alias("smallest"))
-    viable = materialize(lookup(prefixes, stored_for_join(smallest), "value", "inner").where("smallest <= reach"))
-    return lookup(viable, stored_for_join(viable.groupBy("value").agg(F.count("*").alias("length"))), "value", "inner")
+    lists = prefixes.groupBy("value").agg(
+        F.count("*").alias("length"),
+        F.min("n_shingles").alias("smallest"),
+        F.min_by("doc_id", F.struct("rarer", "n_shingles", "doc_id")).alias("typical"),
+    )
+    return lookup(prefixes, lists.where("length > 1"), "value", "inner").where("smallest <= reach")
 
 
-def _prefix_pairs(short_lists: DataFrame) -> DataFrame:
+def _pairs_in_reach(short_lists: DataFrame) -> DataFrame:
     pairs = _pairs_within(short_lists, "n_shingles", "reach")
-    within_reach = pairs.where("x.n_shingles <= y.reach AND y.n_shingles <= x.reach")
-    return within_reach.selectExpr("x.doc_id AS a", "y.doc_id AS b")
+    pairs = pairs.where("x.n_shingles <= y.reach AND y.n_shingles <= x.reach")
+    return pairs.select(*(F.col(end).dropFields("reach").alias(end) for end in "xy"))
 
 
 def _pairs_within(short_lists: DataFrame, *columns: str) -> DataFrame:
@@ -197,48 +199,36 @@ def _pairs_within(short_lists: DataFrame, *columns: str) -> DataFrame:
 
 
 def _neighbourhoods(pairs: DataFrame) -> DataFrame:
-    """Circles for pairs a < b, named by the least partner of a, so that a small family is compared in one go."""
-    both_ways = pairs.selectExpr("stack(2, a, b, b, a) AS (doc_id, partner)")
-    partners = both_ways.groupBy("doc_id").agg(
-        F.least("doc_id", F.min("partner")).alias("circle"),
-        F.collect_set(F.when(F.col("partner") > F.col("doc_id"), F.col("partner"))).alias("later"),
+    """Put each pair into the circle of the first partner of `x`, so that a small family is compared in one go."""
+    both_ways = pairs.selectExpr("stack(2, x, y, y, x) AS (own, partner)")
+    partners = both_ways.groupBy("own").agg(
+        F.expr("min(least(own.doc_id, partner.doc_id)) AS circle"),
+        F.expr("collect_set(partner) FILTER (WHERE partner > own) AS later"),
     )
-    members = partners.where(F.size("later") > 0).select("circle", F.explode(F.array_append("later", F.col("doc_id"))))
-    return members.toDF("circle", "doc_id").distinct()
-
-
-def _crowds(long_lists: DataFrame) -> DataFrame:
-    """Circles of the texts that long lists connect. The fewer `rarer` shingles a text has, the more typical it is."""
-    heads = long_lists.groupBy("value").agg(F.min("doc_id").alias("a"))
-    edges = lookup(long_lists, stored_for_join(heads), "value", "inner").groupBy("a", F.col("doc_id").alias("b"))
-    edges = materialize(edges.agg(F.min("rarer").alias("rarer")))
-    members = edges.groupBy(F.col("b").alias("doc_id")).agg(F.min("rarer").alias("rarer"))
-    return members.join(connected_components(edges.select("a", "b")).toDF("doc_id", "circle"), "doc_id")
+    return partners.where("size(later) > 0").selectExpr("circle", "inline(array_append(later, own))")
 
 
 def _confirmed_links(circles: DataFrame, texts: DataFrame, settings: NearCopySettings) -> DataFrame:
-    """Edges (a, b) that connect exactly the texts that confirmed links connect within each circle."""
-    typical = F.min_by("doc_id", F.struct("rarer", "n_shingles", "doc_id")).alias("typical")
-    outlines = circles.groupBy(*CIRCLE).agg(typical, _blocks_for(F.lit(True), settings).alias("blocks"))
-    members = lookup(circles, stored_for_join(outlines), CIRCLE)
-    members = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-    visits = members.where("blocks > 1").selectExpr(*CIRCLE, "typical AS doc_id", "typical", "blocks", "block")
-    found = _compared(union_all([members, visits.distinct()]), texts, settings)
+    """Edges (a, b) that connect the texts that confirmed links connect. A circle has the id of its typical text."""
+    sizes = circles.groupBy("circle").agg(_blocks_for(F.lit(True), settings).alias("blocks"))
+    members = lookup(circles, sizes, "circle", "inner").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    visits = members.where("blocks > 1").selectExpr("circle", "circle AS doc_id", "blocks", "block").distinct()
+    found = _compared(union_all([members, visits]), texts, settings)
     found, measured = materialize_measured(found, loose=F.expr("count_if(is_loose AND blocks > 1)"))
     if measured["loose"]:
         divided = found.where("blocks > 1 AND n_shingles IS NOT NULL")
         found = found.union(_compared(_block_pairs(divided, settings), texts, settings))
-    return found.where("a != doc_id").selectExpr("a", "doc_id AS b").distinct()
+    return found.selectExpr("a", "doc_id AS b")
 
 
 def _block_pairs(members: DataFrame, settings: NearCopySettings) -> DataFrame:
     """Put loose and settled texts into blocks of their own, and let each loose block meet every block of its circle."""
-    counts = members.groupBy(*CIRCLE).agg(
+    counts = members.groupBy("circle").agg(
         _blocks_for(F.col("is_loose"), settings).alias("loose"),
         _blocks_for(~F.col("is_loose"), settings).alias("settled"),
     )
     return (
-        lookup(members, stored_for_join(counts.where("loose > 0")), CIRCLE, "inner")
+        lookup(members, counts.where("loose > 0"), "circle", "inner")
         .selectExpr("*", "if(is_loose, 0, loose) + pmod(xxhash64(doc_id), if(is_loose, loose, settled)) AS own")
         .selectExpr("*", "explode(sequence(0, loose + if(is_loose, settled, 0) - 1)) AS other")
         .selectExpr("*", "greatest(own, other) * loose + least(own, other) AS block")
@@ -246,9 +236,10 @@ def _block_pairs(members: DataFrame, settings: NearCopySettings) -> DataFrame:
 
 
 def _blocks_for(is_counted: Column, settings: NearCopySettings) -> Column:
-    """Aggregate: the number of blocks that the counted texts fill."""
-    load = F.greatest(F.lit(1 / settings.block_texts), F.col("n_shingles") / settings.block_shingles)
-    return F.ceil(F.sum(F.when(is_counted, F.least(load, F.lit(1))).otherwise(0)))
+    """Aggregate: the number of blocks that the counted texts fill. It adds whole numbers, so every run agrees."""
+    least_load = math.ceil(settings.block_shingles / settings.block_texts)
+    load = clamp(F.col("n_shingles"), least_load, settings.block_shingles)
+    return F.ceil(F.sum(F.when(is_counted, load).otherwise(0)) / settings.block_shingles)
 
 
 def _compared(members: DataFrame, texts: DataFrame, settings: NearCopySettings) -> DataFrame:
@@ -257,11 +248,11 @@ def _compared(members: DataFrame, texts: DataFrame, settings: NearCopySettings)
     def compare(block: pa.Table) -> pa.Table:
         block = block.sort_by("doc_id")
         firsts = first_linked(block["text"].combine_chunks(), settings.shingle_words, settings.fraction)
-        is_settled = np.isin(firsts, firsts[pc.equal(block["doc_id"], block["typical"]).to_numpy()])
+        is_settled = np.isin(firsts, firsts[block["doc_id"].to_numpy() == block["circle"].to_numpy()])
         found = block.drop_columns(["block", "text"]).append_column("a", block["doc_id"].take(firsts))
         return found.append_column("is_loose", pa.array(~is_settled))
 
-    members = members.select(*CIRCLE, "block", "doc_id", "n_shingles", "typical", "blocks")
+    members = members.select("circle", "block", "doc_id", "n_shingles", "blocks")
     layout = members.selectExpr("* EXCEPT (block)", "doc_id AS a", "false AS is_loose").schema.toNullable()
-    filled = lookup(members, texts.select("doc_id", "text"), "doc_id", "inner")
-    return filled.groupBy(*CIRCLE, "block").applyInArrow(compare, layout)
+    filled = members.join(texts.select("doc_id", "text"), "doc_id")
+    return filled.groupBy("circle", "block").applyInArrow(compare, layout)

@@ -33,8 +33,8 @@ class Shingles:
 
     def hash_sets(self) -> Iterator[np.ndarray]:
         """Each text's distinct shingles as sorted 64-bit hashes, which do not depend on the other texts."""
-        word_hashes = map(xxhash.xxh3_64_intdigest, [b"", *self.words.cast(pa.binary()).to_pylist()])
-        stream = np.fromiter(word_hashes, np.uint64)[self.numbers]
+        words = [b"", *self.words.cast(pa.binary()).to_numpy(zero_copy_only=False)]
+        stream = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)[self.numbers]
         hashes = np.zeros(len(stream) - self.width + 1, np.uint64)
         for place in range(self.width):
             hashes += stream[place : place + len(hashes)]
