@@ -37,15 +37,21 @@ def cluster_like(spark: SparkSession) -> Iterator[SparkSession]:
         yield spark
 
 
+def tables_at_scale(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return tables_at_scale("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """Tables with enough rows for estimates and models to be assessed."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return tables_at_scale("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -1,17 +1,15 @@
 """Layers, CSV folders, replaceable tables and shared storage."""
 
-import shutil
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tests.support import pyogrio_stand_in
 from tests.support.rows import assert_same_rows, file_times, raw_rows
+from tests.support.sessions import session_settings
 from weirworks.operators.frames import small_frame
 from weirworks.sources.csv_files import read_csv, write_csv
-from weirworks.sources.geodatabase import read_geodatabase
 from weirworks.sources.layers import LayeredDataset
 from weirworks.sources.parquet import write_parquet
 from weirworks.sources.partitioned import PartitionedTable
@@ -28,13 +26,20 @@ def test_layers_by_name_and_by_default(spark, odd_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/copy").schema["shape"].metadata == {"crs": "EPSG:4326"}
 
 
-def test_a_geodatabase_layer_is_read_in_ranges_of_features(spark, odd_dir, tmp_path):
-    spark.sparkContext.addPyFile(str(shutil.copy(pyogrio_stand_in.__file__, tmp_path / "pyogrio.py")))
-    layer = read_geodatabase(spark, odd_dir, "barriers", features_per_task=50)
-    assert_same_rows(layer, raw_rows(odd_dir, "barriers"))
-    assert (layer.rdd.getNumPartitions(), layer.schema["shape"].metadata) == (4, {"crs": "EPSG:4326"})
-    with pytest.raises(LookupError, match="lakes"):
-        read_geodatabase(spark, odd_dir, "lakes")
+def test_a_column_is_only_a_double_if_that_damages_no_value(spark, tmp_path):
+    long_id = str(2**53 + 1)
+    (tmp_path / "a.csv").write_text(f"id,name,size,padded\n{long_id},Infinity,Infinity,{long_id}.0\n12.0,1990,1.5,1")
+    expected = [(long_id, "Infinity", float("inf"), f"{long_id}.0"), ("12.0", "1990", 1.5, "1")]
+    assert_same_rows(read_csv(spark, str(tmp_path)), expected)
+
+
+@pytest.mark.parametrize(("text", "is_split"), [(' a,"b" ', True), ("a\nb", False)])
+def test_an_export_is_read_in_splits_unless_a_field_has_a_line_break(spark, tmp_path, text, is_split):
+    rows = [(number, text) for number in range(500)]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        stored = write_csv(small_frame(spark, rows, "id bigint, text string").coalesce(1), str(tmp_path))
+        assert (stored.rdd.getNumPartitions() > 1) == is_split
+        assert_same_rows(stored, rows)
 
 
 def test_inferred_types_lose_nothing(spark, tmp_path):

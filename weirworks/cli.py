@@ -4,17 +4,21 @@ import inspect
 import json
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from weirworks.jobs import all_jobs, catalogue
-from weirworks.plans.ingest.database import filled_cell_counts, load_csv_exports, spot_checks
+from weirworks.plans.ingest.database import filled_cell_counts, load_csv_exports
 from weirworks.plans.ingest.manifest import load_manifest
 from weirworks.plans.ingest.refresh import ingest, ingest_report, staged_tables
+from weirworks.plans.ingest.verification import spot_checks, verify_database
 from weirworks.session import start_session
 from weirworks.sources.catalog import Database
 
+# The rows by which a job that goes on after a failure reports it.
+FAILED_ROWS = {"overnight_ingest": "row_count IS NULL"}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -24,9 +28,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return options.command(options) or 0
 
 
-def _run_job(options: Namespace) -> None:
+def _run_job(options: Namespace) -> int:
     arguments = {parameter.name: getattr(options, parameter.name) for parameter in _parameters(options.job)}
-    _deliver(options.job(start_session(), **arguments), options)
+    result = options.job(start_session(), **arguments)
+    _deliver(result, options)
+    has_failed = FAILED_ROWS.get(options.job.__name__)
+    return int(has_failed is not None and not result.where(has_failed).isEmpty())
 
 
 def _ingest(options: Namespace) -> int:
@@ -40,7 +47,15 @@ def _ingest(options: Namespace) -> int:
 def _load_csv(options: Namespace) -> None:
     database = Database.open(start_session(), options.location, options.database)
     load_csv_exports(options.folder, database)
-    for title, report in {"tables": filled_cell_counts(database), **spot_checks(database)}.items():
+    _show_reports({"tables": filled_cell_counts(database), **spot_checks(database.spark, database.tables())})
+
+
+def _verify(options: Namespace) -> None:
+    _show_reports(verify_database(start_session(), options.database, options.country, options.k))
+
+
+def _show_reports(reports: Mapping[str, DataFrame]) -> None:
+    for title, report in reports.items():
         print(title)
         report.show(100, truncate=False)
 
@@ -89,6 +104,11 @@ def _parser() -> ArgumentParser:
     load = add_command("load-csv", _load_csv, "create the five tables from CSV exports and check them", target)
     load.add_argument("folder", help="the output folder of wrangle_to_csv")
 
+    verify = add_command("verify", _verify, "check an existing database and ask it the main question; writes nothing")
+    verify.add_argument("database", help="its staging folder, as a path with a slash, or its name in the catalog")
+    verify.add_argument("--country", default="Turkey")
+    verify.add_argument("--k", type=int, default=5, help="the number of dams to list for that country")
+
     query = add_command("sql", _query, "query the staged tables, which needs no metastore", result)
     query.add_argument("statement", help="a statement in Spark SQL")
     query.add_argument("--staging", required=True, help="the staging folder of an ingest")

@@ -61,6 +61,11 @@ def parse_int(text: Column | str) -> Column:
     return F.when(number == F.rint(number), number.try_cast("int"))
 
 
+def parse_whole(text: Column | str, data_type: str) -> Column:
+    """The number spelled by digits alone, with an optional minus and a final ".0", if it fits the integer type."""
+    return F.regexp_substr(column(text), F.lit(r"\A-?[0-9]+(?=(?:\.0)?\z)")).try_cast(data_type)
+
+
 def parse_year(text: Column | str) -> Column:
     """The year in a text of exactly four digits, optionally followed by ".0"."""
     return _matched(text, r"\A[0-9]{4}(?=(?:\.0)?\z)", "int")

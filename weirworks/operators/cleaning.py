@@ -2,9 +2,9 @@
 
 import math
 from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirworks.functions.names import simple_name, snake_name, unique_names
@@ -57,6 +57,29 @@ def strip_units(table: DataFrame, names: Sequence[str]) -> DataFrame:
     return table.withColumns({name: first_number(name) for name in names})
 
 
+def as_trimmed_text(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Make columns text without surrounding spaces, null if that leaves nothing. Absent ones are added as null."""
+    values = {name: column(name) if name in table.columns else F.lit(None) for name in names}
+    trimmed = {name: F.trim(value.cast("string")) for name, value in values.items()}
+    return table.withColumns({name: F.nullif(text, F.lit("")) for name, text in trimmed.items()})
+
+
+def read_cells(table: DataFrame, readings: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
+    """Replace text columns by what their readings make of them."""
+    return table.withColumns({name: read(column(name)) for name, read in readings.items()})
+
+
+def unreadable_cells(
+    table: DataFrame, ids: Sequence[str], readings: Mapping[str, Callable[[Column], Column]]
+) -> DataFrame:
+    """The `ids`, `column_name` and `text` of each non-null cell that `read_cells` turns into null."""
+    cells = (
+        F.struct(F.lit(name).alias("column_name"), F.when(read(column(name)).isNull(), column(name)).alias("text"))
+        for name, read in readings.items()
+    )
+    return table.select(*map(column, ids), F.inline(F.filter(F.array(*cells), lambda cell: cell["text"].isNotNull())))
+
+
 def to_long(table: DataFrame, ids: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """One row per input row and numeric measure, as `variable` and `value`. Missing measures keep their row."""
     long = table.unpivot(list(map(quoted, ids)), list(map(quoted, measures)), "variable", "value")

@@ -1,17 +1,15 @@
 """Row numbers, running totals and top-k lists that never sort a whole table or a whole group in one task."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirworks.operators.frames import small_frame
 from weirworks.operators.joins import lookup
 from weirworks.storage import materialize
 
 # Up to this many files, the table of first row numbers (some 200 bytes a file) is broadcast.
-MAX_BROADCAST_FILES = 500_000
+MAX_BROADCAST_FILES = 100_000
 
 TOP_K_LANES = 256
 
@@ -55,21 +53,17 @@ def number_stored_rows(scan: DataFrame, name: str, sorted_by: Sequence[str] = ()
     """Put a gapless row number from 0 in front of a Parquet scan, without shuffling its rows.
 
     A row's number is its place in its file plus the rows of the files before it, so a retried task gives the same
-    numbers. If the table was written in the order `sorted_by`, the numbers follow that order. One count per file is
-    collected, which is no more than the file listing that Spark holds anyway.
+    numbers. If the table was written in the order `sorted_by`, the numbers follow that order. One task adds up
+    the files' counts, which are no more than the file listing that Spark holds anyway.
     """
     placed = scan.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
     sort_key = F.struct(*sorted_by) if sorted_by else F.lit(0)
-    files = (
-        placed.groupBy("_file")
-        .agg(F.count("*").alias("rows"), F.min(sort_key).alias("least"), F.max(sort_key).alias("greatest"))
-        .orderBy("least", "greatest", "_file")
-        .select("_file", "rows")
-        .collect()
+    files = placed.groupBy("_file").agg(
+        F.count("*").alias("rows"), F.min(sort_key).alias("least"), F.max(sort_key).alias("greatest")
     )
-    starts = zip((file["_file"] for file in files), accumulate((file["rows"] for file in files), initial=0))
-    offsets = small_frame(scan.sparkSession, starts, "_file string, _start bigint")
-    if len(files) <= MAX_BROADCAST_FILES:
+    so_far = F.sum("rows").over(Window.orderBy("least", "greatest", "_file"))
+    offsets = files.select("_file", (so_far - F.col("rows")).alias("_start"))
+    if len(scan.inputFiles()) <= MAX_BROADCAST_FILES:
         offsets = F.broadcast(offsets)
     numbered = placed.join(offsets, "_file").select((F.col("_start") + F.col("_place")).alias(name), "*")
     return numbered.drop("_file", "_start", "_place")

@@ -6,7 +6,7 @@ Functions that take `dams` and `reaches` expect them cleaned, as the database ta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirworks.operators.joins import lookup
+from weirworks.operators.joins import lookup, matching
 from weirworks.operators.ordering import top_k, top_k_per_group
 from weirworks.sources.tables import read_dams, read_reaches
 
@@ -22,25 +22,36 @@ def score_totals(reaches: DataFrame) -> DataFrame:
     )
 
 
-def connectivity_by_name(dams: DataFrame, totals: DataFrame) -> DataFrame:
-    """Per dam name and country, the highest discharge and the mean score of its reaches, given `score_totals`.
+def score_totals_at(dams: DataFrame, reaches: DataFrame) -> DataFrame:
+    """`score_totals` for the dams' reaches alone. Few reaches have a dam, so the others go before any is totalled."""
+    return score_totals(matching(reaches.select("hyriv_id", "csi"), dams, "hyriv_id"))
 
-    Namesakes merge, and so do all unnamed dams of a country. Dams without a known reach drop out.
+
+def scored_dams(dams: DataFrame, reaches: DataFrame) -> DataFrame:
+    """The dams that have a known reach, with its `score_totals`."""
+    named = dams.select("hyriv_id", "dam_name", "country", "dis_avg_ls")
+    return lookup(named, score_totals_at(dams, reaches), "hyriv_id", "inner")
+
+
+def connectivity_by_name(scored: DataFrame) -> DataFrame:
+    """Per name and country of `scored_dams`, the highest discharge and the mean score of their reaches.
+
+    Namesakes merge, and so do all unnamed dams of a country.
     """
-    return (
-        lookup(dams.select("hyriv_id", "dam_name", "country", "dis_avg_ls"), totals, "hyriv_id", "inner")
-        .groupBy("dam_name", "country")
-        .agg(
-            F.max("dis_avg_ls").alias("max_discharge_ls"),
-            F.try_divide(F.sum("score_sum"), F.sum("scores")).alias("avg_connectivity_index"),
-        )
+    return scored.groupBy("dam_name", "country").agg(
+        F.max("dis_avg_ls").alias("max_discharge_ls"),
+        F.try_divide(F.sum("score_sum"), F.sum("scores")).alias("avg_connectivity_index"),
     )
 
 
-def highest_discharge(dams: DataFrame, totals: DataFrame, country: str, k: int) -> DataFrame:
-    """The k rows of `connectivity_by_name` with the highest discharge in one country."""
-    named = connectivity_by_name(dams.where(F.col("country") == country), totals)
-    return top_k(named, "max_discharge_ls", k, ties=["dam_name"])
+def top_by_discharge(scored: DataFrame, k: int) -> DataFrame:
+    """The k rows of `connectivity_by_name` with the highest discharge."""
+    return top_k(connectivity_by_name(scored), "max_discharge_ls", k, ties=["dam_name"])
+
+
+def highest_discharge(dams: DataFrame, reaches: DataFrame, country: str, k: int) -> DataFrame:
+    """`top_by_discharge` for one country."""
+    return top_by_discharge(scored_dams(dams.where(F.col("country") == country), reaches), k)
 
 
 def largest_by_storage(dams: DataFrame, k: int = 10) -> DataFrame:
@@ -58,7 +69,7 @@ def river_preview(dams: DataFrame, reaches: DataFrame, n: int = 5) -> DataFrame:
 def top_dams_connectivity(spark: SparkSession, data_dir: str, country: str = "Turkey", k: int = 5) -> DataFrame:
     """How well connected is the river at the k dams of a country that have the highest discharge?"""
     dams = read_dams(spark, data_dir, where=F.col("country") == country)
-    return highest_discharge(dams, score_totals(read_reaches(spark, data_dir)), country, k)
+    return highest_discharge(dams, read_reaches(spark, data_dir), country, k)
 
 
 def top_dams_per_country(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -70,7 +81,7 @@ def top_dams_per_country(spark: SparkSession, data_dir: str, k: int = 5) -> Data
 
 def group_max_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest discharge and mean connectivity of every dam name in every country."""
-    return connectivity_by_name(read_dams(spark, data_dir), score_totals(read_reaches(spark, data_dir)))
+    return connectivity_by_name(scored_dams(read_dams(spark, data_dir), read_reaches(spark, data_dir)))
 
 
 def largest_dams(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -1,25 +1,23 @@
 """Loading tables into the database, and the checks that show what arrived."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirworks.operators.frames import small_frame, union_labelled
 from weirworks.operators.profiling import filled_counts
-from weirworks.plans.dams.flagship import largest_by_storage, river_preview
 from weirworks.plans.ingest.exports import ROW_INDEX, export_csv
-from weirworks.plans.ingest.manifest import DatasetSpec, layer_manifest, planned_manifest
-from weirworks.plans.ingest.refresh import ingest
+from weirworks.plans.ingest.manifest import DatasetSpec, layer_manifest, planned_manifest, register_manifest
+from weirworks.plans.ingest.refresh import load_database
+from weirworks.plans.ingest.verification import TABLES, existing_tables, spot_checks
 from weirworks.session import map_concurrently
-from weirworks.sources.catalog import Database
+from weirworks.sources.catalog import Database, count_table_rows, describe_tables
 from weirworks.sources.csv_files import read_csv
 from weirworks.sources.deliveries import without_origin
 from weirworks.sources.parquet import write_parquet
 from weirworks.storage import output_folder
 
-TABLES = ("gdw", "basinatlas", "riveratlas", "ffr", "fhred")
-
 
 def load_csv_exports(csv_folder: str, database: Database, tables: Sequence[str] = TABLES) -> None:
     """Create a table with inferred types from each export `<csv_folder>/<table>`. If any exists, create none."""
@@ -42,16 +40,6 @@ def filled_cell_counts(database: Database) -> DataFrame:
     return union_labelled({name: count(database.table(name)) for name in database.table_names()}, "table_name")
 
 
-def spot_checks(database: Database) -> dict[str, DataFrame]:
-    """Short reports on a new database: the dams' column types, whether storage sorts as a number, and the join key."""
-    dams, reaches = database.table("gdw"), database.table("ffr")
-    return {
-        "dam_columns": database.describe(["gdw"]),
-        "largest_dams": largest_by_storage(dams),
-        "dams_with_rivers": river_preview(dams, reaches),
-    }
-
-
 def build_db_from_csv(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
@@ -63,25 +51,31 @@ def build_db_from_csv(
     export_csv(spark, planned_manifest(data_dir), f"{folder}/csv")
     target = Database.open(spark, f"{folder}/database", database)
     load_csv_exports(f"{folder}/csv", target)
-    checks = spot_checks(target)
+    checks = spot_checks(spark, target.tables(["gdw", "ffr"]))
     map_concurrently(spark, lambda name: write_parquet(checks[name], f"{folder}/checks/{name}"), checks)
     return filled_cell_counts(target)
 
 
-def describe_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the four layers and list their columns, types and nullability as the database reports them."""
-    return _loaded(spark, layer_manifest(data_dir), output_folder(spark, out_dir, "describe_table")).describe()
+def describe_table(
+    spark: SparkSession, data_dir: str | None = None, out_dir: str | None = None, existing: str | None = None
+) -> DataFrame:
+    """List the columns, types and nullability of an `existing` database, or else of the four layers once loaded."""
+    return describe_tables(spark, _existing_or_loaded(spark, existing, layer_manifest, data_dir, out_dir))
 
 
-def list_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the four layers and list the tables that the database then has."""
-    database = _loaded(spark, layer_manifest(data_dir), output_folder(spark, out_dir, "list_tables"))
-    return small_frame(spark, [(name,) for name in database.table_names()], "table_name string")
+def list_tables(
+    spark: SparkSession, data_dir: str | None = None, out_dir: str | None = None, existing: str | None = None
+) -> DataFrame:
+    """List the tables of an `existing` database, or else of one that is loaded from the five datasets."""
+    tables = _existing_or_loaded(spark, existing, register_manifest, data_dir, out_dir)
+    return small_frame(spark, [(name,) for name in tables], "table_name string")
 
 
-def row_count_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the four layers and count the rows of each table, to be compared with the sources."""
-    return _loaded(spark, layer_manifest(data_dir), output_folder(spark, out_dir, "row_count_audit")).row_counts()
+def row_count_audit(
+    spark: SparkSession, data_dir: str | None = None, out_dir: str | None = None, existing: str | None = None
+) -> DataFrame:
+    """Count the rows of each table of an `existing` database, or else of one that is loaded from the five datasets."""
+    return count_table_rows(spark, _existing_or_loaded(spark, existing, register_manifest, data_dir, out_dir))
 
 
 def create_table_as(
@@ -94,7 +88,7 @@ def create_table_as(
     """Store one cleaned layer as a new table and return it. A table of that name is an error and stays unchanged."""
     folder = output_folder(spark, out_dir, "create_table_as")
     target, spec = Database.open(spark, f"{folder}/database", database), _layer_spec(data_dir, table)
-    target.create_table(table, spec.clean(spec.read(spark, folder)))
+    target.create_table(table, spec.load(spark, folder))
     return target.table(table)
 
 
@@ -103,15 +97,22 @@ def replace_table(
 ) -> DataFrame:
     """Refresh the table of one layer, whether or not it exists, and return it."""
     folder = output_folder(spark, out_dir, "replace_table")
-    return _loaded(spark, [_layer_spec(data_dir, table)], folder, database).table(table)
+    return load_database(spark, [_layer_spec(data_dir, table)], folder, database).table(table)
 
 
 def _layer_spec(data_dir: str, table: str) -> DatasetSpec:
     return {spec.table: spec for spec in layer_manifest(data_dir)}[table]
 
 
-def _loaded(spark: SparkSession, manifest: Sequence[DatasetSpec], folder: str, name: str | None = None) -> Database:
-    database = Database.open(spark, f"{folder}/database", name)
-    if errors := [outcome.error for outcome in ingest(manifest, f"{folder}/staging", database) if outcome.error]:
-        raise RuntimeError("; ".join(errors))
-    return database
+def _existing_or_loaded(
+    spark: SparkSession,
+    existing: str | None,
+    manifest: Callable[[str], list[DatasetSpec]],
+    data_dir: str | None,
+    out_dir: str | None,
+) -> dict[str, DataFrame]:
+    if existing:
+        return existing_tables(spark, existing)
+    if not data_dir:
+        raise ValueError("Name an existing database or a folder of raw tables.")
+    return load_database(spark, manifest(data_dir), output_folder(spark, out_dir, "database")).tables()

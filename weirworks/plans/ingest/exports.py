@@ -17,15 +17,15 @@ from weirworks.sources.parquet import write_parquet
 from weirworks.sources.tables import clean_dam_attributes, read_table, table_path
 from weirworks.storage import output_folder
 
-# The leading column of a CSV export. The underscore keeps it apart from the datasets' own columns.
-ROW_INDEX = "_row_index"
+# The leading column of a CSV export. No cleaned name has a space, so none of a dataset's own can clash with it.
+ROW_INDEX = "row index"
 
 
 def export_parquet(spark: SparkSession, manifest: Sequence[DatasetSpec], folder: str) -> dict[str, DataFrame]:
     """Clean each dataset into the Parquet table `<folder>/<table>`, and return the tables as stored."""
 
     def export(spec: DatasetSpec) -> tuple[str, DataFrame]:
-        return spec.table, write_parquet(spec.clean(spec.read(spark, folder)), f"{folder}/{spec.table}")
+        return spec.table, write_parquet(spec.load(spark, folder), f"{folder}/{spec.table}")
 
     return dict(map_concurrently(spark, export, manifest))
 
@@ -35,8 +35,8 @@ def export_csv(spark: SparkSession, manifest: Sequence[DatasetSpec], folder: str
 
     def export(spec: DatasetSpec) -> tuple[str, DataFrame]:
         number_rows = ordering.number_stored_rows if spec.is_parquet else ordering.add_row_index
-        numbered = number_rows(spec.read(spark, folder), ROW_INDEX)
-        return spec.table, write_csv(spec.clean(numbered), f"{folder}/{spec.table}")
+        numbered = number_rows(spec.load(spark, folder), ROW_INDEX)
+        return spec.table, write_csv(numbered, f"{folder}/{spec.table}")
 
     return dict(map_concurrently(spark, export, manifest))
 

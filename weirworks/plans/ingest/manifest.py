@@ -3,23 +3,48 @@
 import json
 import re
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirworks.functions.text import first_number, parse_date, parse_decimal, parse_whole
 from weirworks.operators import cleaning
 from weirworks.sources.csv_files import read_csv
 from weirworks.sources.csv_text import parse_csv_files
-from weirworks.sources.deliveries import read_deliveries, set_rejects_aside, with_all_columns
-from weirworks.sources.geodatabase import read_geodatabase
+from weirworks.sources.deliveries import SOURCE_FILE, SOURCE_ROW, load_as_table, read_deliveries
 from weirworks.sources.layers import LayeredDataset, read_layer
+from weirworks.sources.parquet import write_parquet
 from weirworks.sources.tables import table_path
 from weirworks.sources.workbooks import parse_workbooks
 from weirworks.storage import read_text
 
 # Folders that an ingest keeps beside the tables.
-RESERVED_NAMES = ("attempts", "deliveries")
+RESERVED_NAMES = ("attempts", "deliveries", "unreadable_cells")
+
+# Files whose headers may differ, read as text: lying at a path or glob, or held in a table with one file per row.
+DELIVERED_TYPES = ("xlsx", "mixed_csv", "xlsx_table", "csv_table")
+
+# What a column can be declared to be, and how its trimmed text is then read.
+READINGS: dict[str, Callable[[Column], Column]] = {
+    "string": lambda text: text,
+    "int": lambda text: parse_whole(text, "int"),
+    "bigint": lambda text: parse_whole(text, "bigint"),
+    "double": parse_decimal,
+    "number_with_unit": first_number,
+    "date": parse_date,
+}
+
+REGISTER_TYPES = {
+    "dam_name": "string",
+    "country": "string",
+    "river": "string",
+    "year": "int",
+    "height_m": "number_with_unit",
+    "res_capacity": "number_with_unit",
+    "status": "string",
+    "last_update": "date",
+}
 
 
 @dataclass(frozen=True)
@@ -36,6 +61,9 @@ class DatasetSpec:
         renames: New names for cleaned column names, to align join keys.
         text_columns: Columns to store as text whatever they hold.
         csv_options: For the type "csv", further arguments of `read_csv`, such as a `schema` or `sep`.
+        name_style: "simple" lower-cases names and turns spaces into underscores; "snake" makes them plain and unique.
+        column_types: A key of READINGS per cleaned and renamed column. A cell that does not fit becomes null, and a
+            declared column that the dataset lacks is added as null.
     """
 
     name: str
@@ -47,11 +75,15 @@ class DatasetSpec:
     renames: Mapping[str, str] = field(default_factory=dict)
     text_columns: Sequence[str] = ()
     csv_options: Mapping[str, str | bool] = field(default_factory=dict)
+    name_style: str = "simple"
+    column_types: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         # The name becomes a folder that is overwritten, so it must not lead anywhere else.
         if not re.fullmatch("[a-z][a-z0-9_]*", self.table) or self.table in RESERVED_NAMES:
             raise ValueError(f"{self.name!r} cannot be the name of a table.")
+        if self.name_style not in ("simple", "snake") or not set(self.column_types.values()) <= set(READINGS):
+            raise ValueError(f"{self.name} needs the name style simple or snake, and types from {list(READINGS)}.")
 
     @property
     def table(self) -> str:
@@ -67,13 +99,28 @@ class DatasetSpec:
             raise ValueError(f"Unknown dataset type {self.type!r}; use one of {sorted(READERS)}.")
         return READERS[self.type](spark, self, f"{work_dir}/deliveries/{self.table}")
 
-    def clean(self, raw: DataFrame) -> DataFrame:
-        """Clean the names and missing values and apply this dataset's own rules. No row is dropped."""
-        rows = cleaning.nan_to_null(cleaning.clean_names(raw))
-        if self.clear_sentinels:
-            rows = cleaning.sentinel_to_null(rows, keep=self.keep_sentinels_in)
-        rows = cleaning.rename_columns(rows, self.renames)
-        return cleaning.cast_to_string(rows, [name for name in self.text_columns if name in rows.columns])
+    def load(self, spark: SparkSession, work_dir: str) -> DataFrame:
+        """The rows with names and missing values cleaned and this dataset's own rules applied. No row is dropped.
+
+        Filled cells that do not fit their declared type are listed in `<work_dir>/unreadable_cells/<table>`, with their
+        file and row or, in a dataset that has none, with their row's first column.
+        """
+        rows = self.read(spark, work_dir)
+        origin = [SOURCE_FILE, SOURCE_ROW] if self.type in DELIVERED_TYPES else []
+        if not origin:
+            rows = cleaning.clean_names_snake(rows) if self.name_style == "snake" else cleaning.clean_names(rows)
+        rows = cleaning.rename_columns(cleaning.nan_to_null(rows), self.renames)
+        real_sentinels = [*origin, *(self.renames.get(name, name) for name in self.keep_sentinels_in)]
+
+        def cleared(table: DataFrame) -> DataFrame:
+            return cleaning.sentinel_to_null(table, keep=real_sentinels) if self.clear_sentinels else table
+
+        if readings := {name: READINGS[kind] for name, kind in self.column_types.items()}:
+            texts = cleared(cleaning.as_trimmed_text(rows, list(readings)))
+            unreadable = cleaning.unreadable_cells(texts, origin or rows.columns[:1], readings)
+            write_parquet(unreadable, f"{work_dir}/unreadable_cells/{self.table}")
+            rows = cleaning.read_cells(texts, readings)
+        return cleaning.cast_to_string(cleared(rows), [name for name in self.text_columns if name in rows.columns])
 
 
 def _read_delivered(spark: SparkSession, spec: DatasetSpec, folder: str) -> DataFrame:
@@ -81,19 +128,16 @@ def _read_delivered(spark: SparkSession, spec: DatasetSpec, folder: str) -> Data
     if spec.type == "mixed_csv":
         files = files.withColumn("csv_text", F.col("file_bytes").cast("string"))
     parse = parse_workbooks if spec.type.startswith("xlsx") else parse_csv_files
-    return with_all_columns(set_rejects_aside(parse(files), folder))
+    return load_as_table(parse(files, snake_case=spec.name_style == "snake"), folder)
 
 
 READERS: dict[str, Callable[[SparkSession, DatasetSpec, str], DataFrame]] = {
     # One Parquet table, or a folder that has one per layer.
     "parquet": lambda spark, spec, _: read_layer(spark, spec.path),
     "layers": lambda spark, spec, _: LayeredDataset.in_folder(spark, spec.path).read(spec.layer),
-    # A File Geodatabase, which takes the optional package pyogrio.
-    "gdb": lambda spark, spec, _: read_geodatabase(spark, spec.path, spec.layer),
     # CSV files that share a header, with inferred types.
     "csv": lambda spark, spec, _: read_csv(spark, spec.path, **spec.csv_options),
-    # Files whose headers may differ, as text: lying at a path or glob, or held in a table with one file per row.
-    **dict.fromkeys(("xlsx", "mixed_csv", "xlsx_table", "csv_table"), _read_delivered),
+    **dict.fromkeys(DELIVERED_TYPES, _read_delivered),
 }
 
 
@@ -121,6 +165,12 @@ def register_manifest(data_dir: str) -> list[DatasetSpec]:
     return [*layer_manifest(data_dir), register]
 
 
+def tidy_register_manifest(data_dir: str) -> list[DatasetSpec]:
+    """`register_manifest`, with the register under snake-case names, typed and cleared of missing-value codes."""
+    *layers, register = register_manifest(data_dir)
+    return [*layers, replace(register, name_style="snake", clear_sentinels=True, column_types=REGISTER_TYPES)]
+
+
 def planned_manifest(data_dir: str) -> list[DatasetSpec]:
     """The four layers, with the planned-dam CSV files as the fifth table."""
     planned = DatasetSpec("fhred", table_path(data_dir, "planned_files"), "csv_table", text_columns=["dam_name"])

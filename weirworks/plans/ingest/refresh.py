@@ -8,10 +8,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weirworks.functions.values import column
 from weirworks.operators.frames import small_frame
-from weirworks.plans.ingest.manifest import DatasetSpec, register_manifest
+from weirworks.plans.ingest.manifest import REGISTER_TYPES, DatasetSpec, register_manifest, tidy_register_manifest
 from weirworks.session import map_concurrently
 from weirworks.sources.catalog import Database
+from weirworks.sources.deliveries import SOURCE_FILE, SOURCE_ROW
+from weirworks.sources.parquet import write_parquet
 from weirworks.sources.snapshots import Journal, Snapshot, SnapshotTable
 from weirworks.storage import list_names, output_folder
 
@@ -63,7 +66,7 @@ class IngestRun:
         """Read, clean and write a dataset, unless an earlier attempt already has."""
         if staged := self.finished(spec):
             return staged
-        rows = spec.clean(spec.read(self.spark, self.staging))
+        rows = spec.load(self.spark, self.staging)
         return self.staged_table(spec).replace(rows, run=self.run, attempt=self.attempt, spec=_text(spec))
 
 
@@ -107,11 +110,37 @@ def staged_tables(spark: SparkSession, staging: str) -> dict[str, DataFrame]:
 def overnight_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Refresh the five tables of the database from the raw layers and workbooks, and count the rows of each."""
+    """Refresh the five tables of the database from the raw layers and workbooks, and count the rows of each.
+
+    A dataset that failed has a null count, whatever its table still holds. `<out_dir>/outcomes` gives the reason.
+    """
     folder = output_folder(spark, out_dir, "overnight_ingest")
     target = Database.open(spark, f"{folder}/database", database)
-    ingest(register_manifest(data_dir), f"{folder}/staging", target)
-    return target.row_counts()
+    outcomes = ingest(register_manifest(data_dir), f"{folder}/staging", target)
+    report = write_parquet(ingest_report(outcomes, target), f"{folder}/outcomes")
+    return report.selectExpr("dataset AS table_name", "if(status = 'ok', table_rows, NULL) AS row_count")
+
+
+def ingest_tidy_rules(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Refresh the five tables with the register tidied on its way in, and read its usual columns back.
+
+    Cells that could not be typed are listed in `<out_dir>/staging/unreadable_cells/fhred`.
+    """
+    folder = output_folder(spark, out_dir, "ingest_tidy_rules")
+    register = load_database(spark, tidy_register_manifest(data_dir), folder, database).table("fhred")
+    return register.select(column(SOURCE_FILE).alias("file_id"), column(SOURCE_ROW).alias("sheet_row"), *REGISTER_TYPES)
+
+
+def load_database(
+    spark: SparkSession, manifest: Sequence[DatasetSpec], folder: str, name: str | None = None
+) -> Database:
+    """Ingest a manifest by way of `<folder>/staging`. If any dataset fails, raise once the others are loaded."""
+    database = Database.open(spark, f"{folder}/database", name)
+    if errors := [outcome.error for outcome in ingest(manifest, f"{folder}/staging", database) if outcome.error]:
+        raise RuntimeError("; ".join(errors))
+    return database
 
 
 def _text(spec: DatasetSpec) -> str:

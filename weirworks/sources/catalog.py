@@ -1,7 +1,7 @@
 """The database: named tables in Spark's catalog, which users then query with `spark.sql`."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,8 @@ from weirworks.operators.frames import small_frame, union_labelled
 from weirworks.sources.snapshots import SnapshotTable
 from weirworks.storage import qualified
 
+SUCCESSOR_PREFIX = "_next_"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -45,30 +47,51 @@ class Database:
         rows.write.format("parquet").mode("errorifexists").saveAsTable(self._full_name(table))
 
     def replace_table(self, table: str, staged: SnapshotTable) -> None:
-        """Point a table at the complete version of staged files, in place of any earlier table. No row is copied."""
-        snapshot = staged.current()
-        schema = StructType.fromJson(snapshot.schema)
+        """Point a table at the complete version of staged files, in place of any earlier table. No row is copied.
+
+        With unchanged columns that is a single step. Otherwise the old table is only dropped once the new one exists.
+        """
+        snapshot, name = staged.current(), self._full_name(table)
+        schema = StructType.fromJson(snapshot.schema).toNullable()
         location = qualified(self.spark, staged.location(snapshot.version))
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._full_name(table)}")
-        self.spark.catalog.createTable(self._full_name(table), location, "parquet", schema)
-
-    def describe(self, tables: Iterable[str] | None = None) -> DataFrame:
-        """The columns of the given tables (all by default), with their types and nullability."""
-        columns = [
-            (table, number, field.name, field.dataType.simpleString(), field.nullable)
-            for table in (self.table_names() if tables is None else tables)
-            for number, field in enumerate(self.table(table).schema, start=1)
-        ]
-        layout = "table_name string, column_no int, column_name string, data_type string, is_nullable boolean"
-        return small_frame(self.spark, columns, layout)
-
-    def row_counts(self, tables: Iterable[str] | None = None) -> DataFrame:
-        """The number of rows in each of the given tables (all by default), counted in a single job."""
-        names = self.table_names() if tables is None else tables
-        counts = {table: self.table(table).agg(F.count("*").alias("row_count")) for table in names}
-        if not counts:
-            return small_frame(self.spark, [], "table_name string, row_count bigint")
-        return union_labelled(counts, "table_name")
+        catalog = self.spark.catalog
+        if not catalog.tableExists(name):
+            catalog.createTable(name, location, "parquet", schema)
+        elif catalog.getTable(name).tableType == "EXTERNAL" and self.table(table).schema == schema:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION :folder", {"folder": location})
+        else:
+            successor = self._full_name(f"{SUCCESSOR_PREFIX}{table}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {successor}")
+            catalog.createTable(successor, location, "parquet", schema)
+            self.spark.sql(f"DROP TABLE {name}")
+            self.spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
+
+    def tables(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
+        """The given tables (all by default) by name."""
+        return {name: self.table(name) for name in (self.table_names() if names is None else names)}
+
+    def row_counts(self, names: Iterable[str] | None = None) -> DataFrame:
+        """The number of rows in each of the given tables (all by default)."""
+        return count_table_rows(self.spark, self.tables(names))
 
     def _full_name(self, table: str) -> str:
         return f"{quoted(self.name)}.{quoted(table)}"
+
+
+def describe_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The columns of the named tables, with their types and nullability."""
+    columns = [
+        (name, number, field.name, field.dataType.simpleString(), field.nullable)
+        for name, table in tables.items()
+        for number, field in enumerate(table.schema, start=1)
+    ]
+    layout = "table_name string, column_no int, column_name string, data_type string, is_nullable boolean"
+    return small_frame(spark, columns, layout)
+
+
+def count_table_rows(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The number of rows in each of the named tables, counted in a single job."""
+    if not tables:
+        return small_frame(spark, [], "table_name string, row_count bigint")
+    counts = {name: table.agg(F.count("*").alias("row_count")) for name, table in tables.items()}
+    return union_labelled(counts, "table_name")

@@ -3,17 +3,24 @@
 Spark's defaults would trim text, treat backslashes as escapes and split records at quoted line breaks.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weirworks.functions.geometry import shape_to_wkt
 from weirworks.functions.values import column
 from weirworks.sources.layers import geometry_column
+from weirworks.storage import exists, publish_text
 
 # From narrow to wide: a column has the widest type that any of its fields needs.
 FIELD_TYPES = ("empty", "bigint", "double", "string")
 
+SPLITTABLE_MARKER = "_ONE_LINE_PER_RECORD"
+
+# What a field can spell, as bits. A long whole number fits a bigint, but a double would round it.
+_WHOLE, _LONG_WHOLE, _FRACTION, _INFINITY, _TEXT = 1, 2, 4, 8, 16
+_EXACT_IN_DOUBLE = 2**53
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -27,11 +34,18 @@ _DECIMAL = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write a CSV folder in place of any earlier one, with geometry as WKT, and return it as read back.
 
-    The only loss is that empty text, like null, becomes an empty field.
+    The only loss is that empty text, like null, becomes an empty field. If every record is one line, a marker in the
+    folder says so, and `read_csv` then splits the files over tasks.
     """
+    texts = [column(name) for name, data_type in rows.dtypes if data_type == "string"]
+    all_text, seen = F.concat_ws("", F.lit("".join(rows.columns)), *texts), Observation()
+    rows = rows.observe(seen, F.count_if(all_text.contains("\n") | all_text.contains("\r")).alias("broken"))
     if geometry := geometry_column(rows):
         rows = rows.withColumn(geometry, shape_to_wkt(column(geometry)))
     rows.write.mode("overwrite").csv(path, **_DIALECT, lineSep="\n", emptyValue="")
+    # With a single column, a blank field would be a blank line, which a split read skips.
+    if not seen.get["broken"] and len(rows.columns) > 1:
+        publish_text(rows.sparkSession, f"{path}/{SPLITTABLE_MARKER}", "")
     return read_csv(rows.sparkSession, path, rows.schema, line_end="\n")
 
 
@@ -41,13 +55,16 @@ def read_csv(
     schema: StructType | str | None = None,
     sep: str = ",",
     line_end: str | None = None,
-    quoted_line_breaks: bool = True,
+    quoted_line_breaks: bool | None = None,
 ) -> DataFrame:
     """Read CSV files that share a header. Without a `schema` the types are inferred, which takes one more pass.
 
     Name the `line_end` where it is known: Spark otherwise detects it, and rewrites line breaks inside fields to
-    match. Files without `quoted_line_breaks` can be split, so that several tasks share a large one.
+    match. Files without `quoted_line_breaks` can be split, so that several tasks share a large one. By default, all
+    are taken to have some unless `write_csv` has marked their folder.
     """
+    if quoted_line_breaks is None:
+        quoted_line_breaks = not exists(spark, f"{path}/{SPLITTABLE_MARKER}")
     # Left at its default, the escape for an escape is NUL, and that character would vanish from quoted fields.
     reader = spark.read.options(mode="FAILFAST", charToEscapeQuoteEscaping='"')
     rows = reader.csv(path, schema, **_DIALECT, sep=sep, lineSep=line_end, multiLine=quoted_line_breaks)
@@ -68,20 +85,32 @@ def infer_types(texts: DataFrame) -> DataFrame:
     """Make the all-numeric columns of a table of text bigint or double, going by every row.
 
     Spark's own inference would also take "12d" or "NaN" for numbers, and would lose the leading zeros of a code and
-    the last digits of a very long id.
+    the last digits of a very long id. "Infinity" counts as a number only in a column that also holds decimals.
     """
 
-    def lossless_type(text: str) -> Column:
-        empty, bigint, double, string = range(len(FIELD_TYPES))
+    def spelled(text: str) -> Column:
+        whole = f"try_cast(substring_index({text}, '.', 1) AS bigint)"
+        is_exact = f"{whole} BETWEEN -{_EXACT_IN_DOUBLE} AND {_EXACT_IN_DOUBLE}"
         return F.expr(rf"""
-            CASE WHEN {text} IS NULL THEN {empty}
-                WHEN {text} RLIKE r'\A(?:0|-?[1-9][0-9]*)\z' AND try_cast({text} AS bigint) IS NOT NULL THEN {bigint}
-                WHEN {text} RLIKE r'\A(?!-?[0-9]+\z)(?:{_DECIMAL}|-?Infinity)\z' THEN {double}
-                ELSE {string} END
+            CASE WHEN {text} IS NULL THEN 0
+                WHEN {text} RLIKE r'\A(?:0|-?[1-9][0-9]*)\z'
+                    THEN CASE WHEN {is_exact} THEN {_WHOLE} WHEN {whole} IS NULL THEN {_TEXT} ELSE {_LONG_WHOLE} END
+                WHEN {text} RLIKE r'\A-?[0-9]+\.0+\z' THEN if({is_exact}, {_FRACTION}, {_TEXT})
+                WHEN {text} RLIKE r'\A(?!-?[0-9]+\z){_DECIMAL}\z' THEN {_FRACTION}
+                WHEN {text} IN ('Infinity', '-Infinity') THEN {_INFINITY}
+                ELSE {_TEXT} END
         """)
 
     # The headers come from outside, so they are kept out of the SQL text.
     numbered = texts.toDF(*(f"text_{place}" for place in range(len(texts.columns))))
-    widest = numbered.agg(*(F.max(lossless_type(name)) for name in numbered.columns)).first()
-    types = {name: FIELD_TYPES[place or 0] for name, place in zip(texts.columns, widest)}
-    return texts.withColumns({name: column(name).cast(to) for name, to in types.items() if to in ("bigint", "double")})
+    found = numbered.agg(*(F.bit_or(spelled(name)) for name in numbered.columns)).first()
+    types = dict(zip(texts.columns, map(_lossless_type, found)))
+    return texts.withColumns({name: column(name).cast(to) for name, to in types.items() if to != "string"})
+
+
+def _lossless_type(spelled: int | None) -> str:
+    if not spelled or spelled & _TEXT:
+        return "string"
+    if spelled & _FRACTION:
+        return "string" if spelled & _LONG_WHOLE else "double"
+    return "string" if spelled & _INFINITY else "bigint"

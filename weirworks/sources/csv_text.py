@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirworks.functions.names import simple_header
+from weirworks.functions.names import simple_header, snake_header
 from weirworks.sources.deliveries import header_problem
 
 TOO_MANY_FIELDS = "more fields than the header has"
@@ -24,12 +24,12 @@ def raw_headers(files: DataFrame) -> DataFrame:
     return found.select("file_id", _fields(F.col("record")).alias("raw_header"))
 
 
-def parse_csv_files(files: DataFrame) -> DataFrame:
+def parse_csv_files(files: DataFrame, snake_case: bool = False) -> DataFrame:
     """Turn deliveries with a `csv_text` into the parsed form of `deliveries`, numbering records from 1.
 
     Empty lines are skipped, short records lack their last cells and over-long ones are rejected. Only the search for
     record ends needs a file in one piece. Its records are then dealt out in chunks, so that a file much larger than
-    the others does not hold up the rest of the job.
+    the others does not hold up the rest of the job. With `snake_case` the headers get unique snake-case names.
     """
     records = F.regexp_extract_all(_without_byte_order_mark("csv_text"), F.lit(_RECORD), 0)
     # Exploding a one-element array pins a costly expression, which Spark would otherwise copy into later filters.
@@ -37,6 +37,8 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
     header = simple_header(_fields(F.get("records", 0)))
     headed = split.withColumn("header", F.explode(F.array(header)))
     checked = headed.withColumn("problem", header_problem(F.col("header")))
+    if snake_case:
+        checked = checked.withColumn("header", snake_header(_fields(F.get("records", 0))))
 
     # Record 0 is the header; it stands for the file, and is all that is kept of a rejected or empty one.
     last_record = F.when(F.isnull("problem"), F.greatest(F.size("records") - 1, F.lit(0))).otherwise(0)

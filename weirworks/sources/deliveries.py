@@ -16,12 +16,17 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from weirworks.operators.frames import small_frame
 from weirworks.sources.parquet import write_divided
 
 log = logging.getLogger(__name__)
 
 COLLIDING_HEADERS = "column names collide after cleaning"
 MAX_COLUMNS = 16_384
+TOO_MANY_COLUMNS = "its column names would take the table past the most columns that it can have"
+
+# The columns that say where a row came from. No cleaned name has a space, so no delivered column can clash with them.
+SOURCE_FILE, SOURCE_ROW = "source file", "source row"
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
@@ -78,17 +83,37 @@ def named_cells(sources: Mapping[str, str]) -> list[Column]:
     return [cell_under(source).alias(output) for output, source in sources.items()]
 
 
-def with_all_columns(parsed: DataFrame) -> DataFrame:
-    """The accepted rows as text, under every name that any accepted file uses. `parsed` is read twice."""
-    headers = parsed.where(F.isnull("problem") & (F.col("row_no") == 0)).select(F.posexplode("header"))
-    in_use = headers.where(F.col("col") != "").groupBy("col").agg(F.mode("pos", deterministic=True).alias("pos"))
-    names = [row["col"] for row in in_use.orderBy("pos", "col").limit(MAX_COLUMNS + 1).collect()]
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"The files use more than {MAX_COLUMNS} column names and do not form one table.")
-    origin = [F.col("file_id").alias("_file_id"), F.col("row_no").alias("_row_no")]
-    return accepted_rows(parsed).select(*named_cells({name: name for name in names}), *origin)
+def load_as_table(parsed: DataFrame, folder: str, max_columns: int = MAX_COLUMNS) -> DataFrame:
+    """Set rejects aside in `folder`, and return the other rows as text, under every name that their files use.
+
+    If that makes more than `max_columns`, the names of narrow files go first, and files with any other are rejected.
+    """
+    accepted = set_rejects_aside(parsed, folder)
+    names = _names_in_use(accepted).orderBy("narrowest_file", F.desc("files"), "name").take(max_columns + 1)
+    if len(names) > max_columns:
+        allowed = small_frame(parsed.sparkSession, [(row.name,) for row in names[:max_columns]], "name string")
+        too_wide = _header_names(accepted).join(F.broadcast(allowed), "name", "left_anti").select("file_id").distinct()
+        rejected = accepted.where("row_no = 0").join(too_wide, "file_id").withColumn("problem", F.lit(TOO_MANY_COLUMNS))
+        rejected.write.mode("append").parquet(f"{folder}/verdict=rejected")
+        log.warning("Rejected files for having too many column names; see %s", folder)
+        accepted = accepted.join(too_wide, "file_id", "left_anti")
+        names = _names_in_use(accepted).collect()
+    in_order = {row.name: row.name for row in sorted(names, key=lambda row: (row.place, row.name))}
+    origin = [F.col("file_id").alias(SOURCE_FILE), F.col("row_no").alias(SOURCE_ROW)]
+    return accepted_rows(accepted).select(*named_cells(in_order), *origin)
 
 
 def without_origin(table: DataFrame) -> DataFrame:
     """A table without the columns that only record which file and row each of its rows came from."""
-    return table.drop("_file_id", "_row_no")
+    return table.drop(SOURCE_FILE, SOURCE_ROW)
+
+
+def _header_names(accepted: DataFrame) -> DataFrame:
+    files = accepted.where("row_no = 0").selectExpr("file_id", "size(header) AS width", "header")
+    return files.selectExpr("*", "posexplode(header) AS (place, name)").where("name != ''")
+
+
+def _names_in_use(accepted: DataFrame) -> DataFrame:
+    usual_place = F.mode("place", deterministic=True).alias("place")
+    uses = _header_names(accepted).groupBy("name")
+    return uses.agg(usual_place, F.min("width").alias("narrowest_file"), F.count("*").alias("files"))

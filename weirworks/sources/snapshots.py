@@ -53,11 +53,11 @@ class Snapshot:
 
 @dataclass(frozen=True)
 class SnapshotTable:
-    """A table kept in two alternating folders, with a journal that says which of them is complete.
+    """A table with one folder per version, and a journal that says which is the last complete one.
 
-    A new version overwrites the idle folder and only then enters the journal. It may therefore be computed from the
-    current version, and a failure changes nothing. There is one writer at a time, and a reader has to finish before
-    the second replacement after it began.
+    A new version is written to a folder of its own and only then enters the journal. It may therefore be computed from
+    the current version, and a failure changes nothing. A complete version is never touched again, so whatever still
+    points at it keeps its rows; removing old ones is left to their owner. There is one writer at a time.
     """
 
     spark: SparkSession
@@ -67,8 +67,12 @@ class SnapshotTable:
         note = self._journal.last()
         return Snapshot(**note) if note else None
 
+    def next_version(self) -> int:
+        current = self.current()
+        return current.version + 1 if current else 1
+
     def location(self, version: int) -> str:
-        return f"{self.folder}/{'odd' if version % 2 else 'even'}"
+        return f"{self.folder}/version-{version}"
 
     def read(self) -> DataFrame:
         snapshot = self.current()
@@ -78,8 +82,7 @@ class SnapshotTable:
 
     def replace(self, rows: DataFrame, expected_rows: int | None = None, **notes: Any) -> Snapshot:
         """Make `rows` the table. If their number is not `expected_rows`, raise and keep the old version."""
-        current = self.current()
-        version = current.version + 1 if current else 1
+        version = self.next_version()
         row_count = write_counted(rows, self.location(version))
         if expected_rows not in (None, row_count):
             raise ValueError(f"{self.folder} was not replaced: expected {expected_rows} rows, got {row_count}.")

@@ -1,7 +1,7 @@
 """Reading the first sheet of many .xlsx workbooks as text cells.
 
 A workbook is a zip archive, which cannot be split, and the format caps a sheet at about a million rows. Each is
-therefore unpacked by one task; Spark deals out the workbooks, and cleans and checks the headers.
+therefore unpacked by one task, which cleans its header once. Spark deals out the workbooks.
 """
 
 import io
@@ -11,17 +11,16 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import date, timedelta
-from functools import cache
+from functools import cache, partial
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from weirworks.functions.names import simple_header
-from weirworks.sources.deliveries import MAX_COLUMNS, header_problem
+from weirworks.functions.names import simple_name, snake_name, unique_names
+from weirworks.sources.deliveries import COLLIDING_HEADERS, MAX_COLUMNS
 
 ROWS_PER_BATCH = 10_000
 XML_CHUNK_BYTES = 1 << 16
@@ -44,26 +43,24 @@ _ROW_TYPE = pa.struct(
 )
 
 
-def parse_workbooks(books: DataFrame) -> DataFrame:
+def parse_workbooks(books: DataFrame, snake_case: bool = False) -> DataFrame:
     """Turn deliveries with `file_bytes` into the parsed form of `deliveries`, keeping their other columns.
 
     Row 1 of the sheet listed first is the header, and `row_no` is a row's number in that sheet. Rows without any
-    filled cell are skipped. A damaged workbook gives one rejected row and does not stop the others.
+    filled cell are skipped. A damaged workbook gives one rejected row and does not stop the others, and so does one whose
+    simply cleaned headers collide. With `snake_case` the other headers get unique snake-case names.
     """
     books = books.drop("file_name")
     schema = f"{books.drop('file_bytes').schema.toDDL()}, row_no int, header array<string>, cells array<string>"
     # Unpacking costs far more than moving the compressed bytes, and one split of a scan may hold most of the files.
-    rows = books.repartition("file_id").mapInArrow(_unpack, f"{schema}, problem string")
-    rows = rows.withColumn("header", simple_header(F.col("header")))
-    rows = rows.withColumn("problem", F.coalesce("problem", header_problem(F.col("header"))))
-    return rows.where(F.isnull("problem") | (F.col("row_no") == 0))
+    return books.repartition("file_id").mapInArrow(partial(_unpack, snake_case=snake_case), f"{schema}, problem string")
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpack(batches: Iterator[pa.RecordBatch], snake_case: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         deliveries, sources, rows = batch.drop_columns("file_bytes"), [], []
         for source, content in enumerate(batch["file_bytes"]):
-            for row in _parsed_rows(content.as_py() or b""):
+            for row in _parsed_rows(content.as_py() or b"", snake_case):
                 sources.append(source)
                 rows.append(row)
                 if len(rows) == ROWS_PER_BATCH:
@@ -78,13 +75,18 @@ def _side_by_side(deliveries: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBat
     return pa.record_batch(columns, [*deliveries.schema.names, *_ROW_TYPE.names])
 
 
-def _parsed_rows(content: bytes) -> list[tuple]:
+def _parsed_rows(content: bytes, snake_case: bool) -> list[tuple]:
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             sheet = dict(_Workbook(archive).rows())
     except _DAMAGE as error:
         return [(0, None, None, f"not a readable workbook: {error!r}")]
-    header = sheet.pop(1, [])
+    delivered = sheet.pop(1, [])
+    header = [name and simple_name(name) for name in delivered]
+    if len(set(header) - {None}) < len(header) - header.count(None):
+        return [(0, header, None, COLLIDING_HEADERS)]
+    if snake_case:
+        header = unique_names(snake_name(name or "") for name in delivered)
     return [(0, header, None, None), *((row_no, header, cells, None) for row_no, cells in sheet.items())]
 
 

@@ -7,6 +7,7 @@ executor, cut the lineage of iterative jobs and give the optimizer true sizes to
 import logging
 import posixpath
 import tempfile
+import threading
 import uuid
 from typing import Any
 
@@ -14,6 +15,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 log = logging.getLogger(__name__)
 
+# Where a local session without a checkpoint folder remembers the temporary one that it uses instead.
+LOCAL_ROOT_SETTING = "spark.weirworks.localRoot"
+_local_root_lock = threading.Lock()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -23,8 +28,10 @@ def shared_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="weirworks-"))
-    return context.getCheckpointDir()
+    with _local_root_lock:
+        if not spark.conf.get(LOCAL_ROOT_SETTING, None):
+            spark.conf.set(LOCAL_ROOT_SETTING, tempfile.mkdtemp(prefix="weirworks-"))
+    return spark.conf.get(LOCAL_ROOT_SETTING)
 
 
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
