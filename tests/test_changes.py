@@ -22,7 +22,7 @@ def test_edits_can_be_merged_in_any_parts_and_again(spark, odd_dir, tmp_path):
     assert all(stored[dam["dam_id"]][name] == dam[name] for dam in dams for name in ("shape", "comments"))
     invalid = [
         edit["edit_id"]
-        for edit in edits[:150]
+        for edit in edits + edits[:150]
         if None in (edit["dam_id"], edit["edited_at"]) or edit["edit_kind"] not in ("upsert", "delete")
     ]
     assert sorted(edit["edit_id"] for edit in stored_rows(tmp_path / "invalid_edits")) == sorted(invalid)
@@ -45,4 +45,5 @@ def test_register_upsert_keeps_the_latest_entry_and_can_be_repeated(spark, data_
 
     for _ in range(2):
         assert_same_rows(register_upsert(spark, data_dir, str(tmp_path)), expected.values())
-    assert tuple(len(stored_rows(tmp_path / "keyless" / source)) for source in ("old_edition", "workbooks")) == keyless
+    deliveries = ("old_edition/version=1", "workbooks/version=2", "workbooks/version=3")
+    assert [len(stored_rows(tmp_path / "keyless" / delivery)) for delivery in deliveries] == [*keyless, keyless[1]]

@@ -9,7 +9,7 @@ from weirworks.session import concurrently
 from weirworks.sources.parquet import write_parquet
 from weirworks.sources.snapshots import SnapshotTable
 from weirworks.sources.tables import clean_dam_attributes, read_dams, read_table
-from weirworks.storage import output_folder
+from weirworks.storage import materialize, output_folder
 
 # The attributes that an upsert sets, and the order in which a dam's edits take effect.
 EDITED_COLUMNS = ("dam_name", "country", "hyriv_id", "year_dam", "cap_mcm", "dis_avg_ls")
@@ -52,7 +52,11 @@ def apply_edits(stored: DataFrame, latest: DataFrame) -> DataFrame:
 
     An edit only takes effect if it is newer than the dam's last one, and a deleted dam stays as a marked row. So
     edits can be merged again, or in any number of batches in any order, with the same result.
+
+    The edits are stored first, so that Spark knows their size. A small batch is broadcast and no dam is shuffled.
     """
+    latest = materialize(latest)
+    new_ids = latest.select("dam_id").join(stored.join(latest, "dam_id", "left_semi"), "dam_id", "left_anti")
     edit = F.col("_edit")
     is_newer = F.struct(*(edit[name] for name in EDIT_ORDER)) > F.struct("last_edited_at", "last_edit_id")
     updates = {name: edit[name] for name in EDITED_COLUMNS if name in stored.columns} | {
@@ -60,7 +64,7 @@ def apply_edits(stored: DataFrame, latest: DataFrame) -> DataFrame:
         "last_edit_id": edit["edit_id"],
         "is_deleted": edit["edit_kind"] == "delete",
     }
-    paired = stored.join(latest.select("dam_id", F.struct("*").alias("_edit")), "dam_id", "full")
+    paired = union_all([stored, new_ids]).join(latest.select("dam_id", F.struct("*").alias("_edit")), "dam_id", "left")
     merged = paired.withColumns({name: F.when(is_newer, new).otherwise(F.col(name)) for name, new in updates.items()})
     return merged.drop("_edit")
 
@@ -71,7 +75,8 @@ def standing_dams(stored: DataFrame) -> DataFrame:
 
 
 def merge_edits(table: SnapshotTable, edits: DataFrame, quarantine: str) -> None:
-    """Merge delivered edits into a stored dam table, and write those that cannot be applied to `quarantine`."""
+    """Merge delivered edits into a stored dam table. Those that cannot be applied go to `<quarantine>/version=<n>`."""
+    quarantine = f"{quarantine}/version={table.next_version()}"
     concurrently(
         table.spark,
         lambda: table.replace(apply_edits(table.read(), latest_edits(valid_edits(edits)))),
@@ -83,7 +88,7 @@ def merge_barrier_edits(spark: SparkSession, data_dir: str, out_dir: str | None
     """Update, insert and delete dams in the stored table according to their latest edits, and read it back.
 
     The `SnapshotTable` in `<out_dir>/dams` is first filled from the dam layer if it is new. Edits that cannot be
-    applied go to `<out_dir>/invalid_edits`.
+    applied are added to `<out_dir>/invalid_edits`, under the version of the table that left them out.
     """
     folder = output_folder(spark, out_dir, "merge_barrier_edits")
     table = SnapshotTable(spark, f"{folder}/dams")

@@ -23,7 +23,8 @@ ENTRY_ORDER = {"received_at": "timestamp", "file_id": "bigint", "sheet_row": "in
 
 
 def upsert_entries(table: SnapshotTable, entries: DataFrame, quarantine: str) -> None:
-    """Keep the latest entry per country and dam name in a stored register. Keyless ones go to `quarantine`."""
+    """Keep a stored register's latest entry per country and name. Keyless ones go to `<quarantine>/version=<n>`."""
+    quarantine = f"{quarantine}/version={table.next_version()}"
     absent = {name: F.lit(None).cast(to) for name, to in ENTRY_ORDER.items() if name not in entries.columns}
     keyed = entries.withColumns({"country_key": text_key("country"), "name_key": text_key("dam_name"), **absent})
     has_key = F.isnotnull("country_key") & F.isnotnull("name_key")
@@ -63,8 +64,12 @@ def refresh_country_partition(
     The `PartitionedTable` is `<out_dir>/dams`.
     """
     folder = output_folder(spark, out_dir, "refresh_country_partition")
-    dams = read_dams(spark, data_dir).withColumn("country", F.nullif("country", F.lit("")))
-    first_load, second_load = (dams.withColumn("load_no", F.lit(number)) for number in (1, 2))
+    all_dams = read_dams(spark, data_dir)
+    own_dams = read_dams(spark, data_dir, where=F.col("country") == country) if country else all_dams
+    first_load, second_load = (
+        dams.withColumns({"country": F.nullif("country", F.lit("")), "load_no": F.lit(number)})
+        for number, dams in enumerate((all_dams, own_dams), start=1)
+    )
     table = PartitionedTable(spark, f"{folder}/dams", by="country")
     table.write(first_load)
     table.reload(country, second_load)

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirworks.functions.values import MICROS_PER_DAY, utc_date
-from weirworks.operators.frames import union_all
+from weirworks.operators.frames import union_all, union_labelled
 from weirworks.operators.joins import lookup, matching
 from weirworks.operators.ordering import latest_per_key
 from weirworks.plans.changes import edits
-from weirworks.plans.dams.flagship import highest_discharge, score_totals
+from weirworks.plans.dams.flagship import score_totals, top_by_discharge
 from weirworks.plans.dams.impact import mean_scores
 from weirworks.session import concurrently
 from weirworks.sources.snapshots import SnapshotTable
 from weirworks.sources.tables import read_dams, read_reaches
-from weirworks.storage import materialize, output_folder
+from weirworks.storage import output_folder
 from weirworks.streaming.job import StreamJob, first_sightings
 from weirworks.streaming.tables import BatchTable
 
@@ -22,7 +22,8 @@ class EditedDamStream(StreamJob):
     """Keeps in `dams` the latest state of every edited dam, with the connectivity of its reach.
 
     Each batch is first stored in `log` and taken from there, because Spark turns adaptive execution off for whatever
-    is computed straight from a stream with state, and a reach with many dams would then not be split.
+    is computed straight from a stream with state, and a reach with many dams would then not be split. That
+    state holds only the ids of the edits seen. The reaches' scores are those of the job's first start.
     """
 
     SOURCE = "barrier_edits"
@@ -30,19 +31,21 @@ class EditedDamStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, reaches: DataFrame):
         super().__init__(spark, folder)
-        self.scores = materialize(mean_scores(reaches).select("hyriv_id", "avg_csi"))
+        self.scores = self.stored_once("scores", mean_scores(reaches).select("hyriv_id", "avg_csi"))
         self.log = BatchTable(spark, f"{folder}/log")
         self.dams = BatchTable(spark, f"{folder}/dams", merge=self._per_dam)
         self.quarantine = BatchTable(spark, f"{folder}/quarantine")
 
     def changes(self, stream: DataFrame) -> DataFrame:
         valid = edits.valid_edits(stream).select("dam_id", *edits.EDIT_ORDER, "edit_kind", *self.VALUES)
-        return union_all([edits.invalid_edits(stream), first_sightings(valid)])
+        new_ids = first_sightings(valid.select("edit_id"))
+        return union_labelled({"invalid": edits.invalid_edits(stream), "valid": valid, "new": new_ids}, "entry")
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
         self.log.write(changes, batch_id)
         logged = self.log.read_batch(batch_id)
-        states = logged.where("problem IS NULL").selectExpr(
+        new_edits = logged.where("entry = 'valid'").distinct().join(logged.where("entry = 'new'"), "edit_id", "semi")
+        states = new_edits.selectExpr(
             "dam_id",
             *edits.EDIT_ORDER,
             "1L AS edits",
@@ -53,7 +56,7 @@ class EditedDamStream(StreamJob):
         concurrently(
             self.spark,
             lambda: self.dams.write(scored, batch_id),
-            lambda: self.quarantine.write(logged.where("problem IS NOT NULL"), batch_id),
+            lambda: self.quarantine.write(logged.where("entry = 'invalid'").drop("entry"), batch_id),
         )
 
     def result(self) -> DataFrame:
@@ -103,28 +106,44 @@ class EditActivityStream(StreamJob):
 class TopDamsStream(StreamJob):
     """Publishes in `answer`, after every batch, the connectivity at a country's k dams of highest discharge.
 
-    A maximum cannot be undone when its dam is deleted or moved, so the answer is taken afresh each time from the
-    country's dams and the latest edit of every dam.
+    The stream's state holds the latest edit of every dam, and a batch gives only those of the dams that it touches.
+    They update `home_dams`, the country's dams with their reaches' scores as of the job's first start. A maximum cannot
+    be undone when its dam is deleted or moved, so the answer is taken afresh from that one table.
     """
 
     SOURCE = "barrier_edits"
+    VALUES = ("dam_name", "country", "hyriv_id", "dis_avg_ls")
 
     def __init__(self, spark: SparkSession, folder: str, dams: DataFrame, reaches: DataFrame, country: str, k: int):
         super().__init__(spark, folder)
-        self.country, self.k = country, k
-        at_home = dams.where(F.col("country") == country).select("dam_id", *edits.EDITED_COLUMNS)
-        self.original_dams = edits.as_unedited(materialize(at_home))
-        self.totals = materialize(score_totals(reaches))
-        self.latest_edits = BatchTable(spark, f"{folder}/latest_edits", merge=edits.latest_edits)
+        self.is_at_home, self.k = F.col("country") == country, k
+        self.original_dams = dams.where(self.is_at_home).select("dam_id", *self.VALUES)
+        self.totals = self.stored_once("totals", score_totals(reaches))
+        self.log = BatchTable(spark, f"{folder}/log")
+        self.home_dams = BatchTable(spark, f"{folder}/home_dams", merge=self._per_dam)
         self.answer = SnapshotTable(spark, f"{folder}/answer")
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return edits.valid_edits(stream)
+        return edits.latest_edits(edits.valid_edits(stream))
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
-        self.latest_edits.write(edits.latest_edits(changes), batch_id)
-        dams = edits.standing_dams(edits.apply_edits(self.original_dams, self.latest_edits.read()))
-        self.answer.replace(highest_discharge(dams, self.totals, self.country, self.k), batch_id=batch_id)
+        self.log.write(changes, batch_id)
+        touched = self.log.read_batch(batch_id)
+        arriving = touched.where(self.is_at_home & (F.col("edit_kind") == "upsert")).select("dam_id", *self.VALUES)
+        if self.home_dams.exists():
+            # A dam that leaves keeps a row without scores, which hides its earlier ones.
+            known = self.home_dams.read().select("dam_id").join(touched, "dam_id", "left_semi")
+            others = known.join(arriving, "dam_id", "left_anti")
+        else:
+            others = self.original_dams.join(touched, "dam_id", "left_anti")
+        changed = union_all([arriving, others])
+        scored = lookup(changed, matching(self.totals, changed, "hyriv_id"), "hyriv_id")
+        self.home_dams.write(scored.withColumn("since_batch", F.lit(batch_id).cast("long")), batch_id)
+        self.answer.replace(top_by_discharge(self.home_dams.read().where("reach_rows > 0"), self.k), batch_id=batch_id)
+
+    @staticmethod
+    def _per_dam(states: DataFrame) -> DataFrame:
+        return latest_per_key(states, ["dam_id"], ["since_batch"])
 
     def result(self) -> DataFrame:
         return self.answer.read()

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from weirworks.sources.snapshots import SnapshotTable
 from weirworks.sources.tables import SCHEMAS, read_table
 from weirworks.storage import new_folder
 
@@ -24,7 +25,7 @@ class StreamJob(ABC):
     """A stream whose micro-batches update tables in one folder, which also holds its progress and state.
 
     No delivery is ever too late, so there are no watermarks and state grows with the number of distinct keys. It is
-    partitioned by key; on a cluster, keep it in RocksDB (`spark.sql.streaming.stateStore.providerClass`).
+    partitioned by key; `start_session` keeps it in RocksDB, off the heap.
     """
 
     # The raw table whose columns the stream has.
@@ -33,6 +34,13 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
+    def stored_once(self, name: str, rows: DataFrame) -> DataFrame:
+        """A table that is written to the job's folder at its first start, and only read at later ones."""
+        table = SnapshotTable(self.spark, f"{self.folder}/{name}")
+        if table.current() is None:
+            table.replace(rows)
+        return table.read()
+
     def changes(self, stream: DataFrame) -> DataFrame:
         """The streaming plan: what each micro-batch hands to `store`."""
         return stream
