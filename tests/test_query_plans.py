@@ -5,11 +5,20 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.support.sessions import session_settings
 from weirworks.jobs import all_jobs
+from weirworks.plans.changes.edits import apply_edits, as_unedited, latest_edits, valid_edits
+from weirworks.plans.dams.master import with_surroundings
+from weirworks.sources.partitioned import PartitionedTable
+from weirworks.sources.tables import read_dams, read_reaches, read_table
 
 JOBS = all_jobs()
 
 
+def shuffles(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
 @pytest.fixture
 def plan_of(cluster_like, sample_dir, capsys):
     def explain(job: str) -> str:
@@ -25,10 +34,37 @@ def test_the_main_question_reads_little_and_never_sorts_everything(plan_of):
     assert "EqualTo(country,Turkey)" in plan and "TakeOrderedAndProject" in plan
     assert set(re.findall("ReadSchema: struct<(.*)>", plan)) == {
         "dam_name:string,country:string,hyriv_id:bigint,dis_avg_ls:bigint",
+        "country:string,hyriv_id:bigint",
         "reach_id:bigint,csi:double",
     }
 
 
+def test_the_main_question_totals_only_the_reaches_of_its_dams(spark, sample_dir):
+    answer = JOBS["top_dams_connectivity"](spark, sample_dir)
+    steps = answer._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"partial_sum\(csi.*\n.*BroadcastHashJoin.*LeftSemi", steps)
+
+
+def test_the_master_table_moves_the_reaches_once(cluster_like, sample_dir):
+    dams, reaches = read_dams(cluster_like, sample_dir), read_reaches(cluster_like, sample_dir)
+    others = (read_table(cluster_like, sample_dir, name) for name in ("river_network", "basins", "reservoirs"))
+    assert shuffles(with_surroundings(dams, reaches, *others)) == 7
+
+
+def test_a_small_batch_of_edits_does_not_shuffle_the_stored_dams(spark, large_dir, capsys):
+    few = latest_edits(valid_edits(read_table(spark, large_dir, "barrier_edits").limit(20)))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        apply_edits(as_unedited(read_dams(spark, large_dir)), few).explain("formatted")
+    moved = re.findall(r"Exchange\nInput (.*)", capsys.readouterr().out)
+    assert moved and not any("comments" in columns for columns in moved)
+
+
+def test_reloading_a_country_reads_only_its_dams(spark, sample_dir, monkeypatch, capsys):
+    monkeypatch.setattr(PartitionedTable, "reload", lambda table, country, rows: rows.explain("formatted"))
+    JOBS["refresh_country_partition"](spark, sample_dir)
+    assert "EqualTo(country,Turkey)" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     ("job", "pushed"),
     [

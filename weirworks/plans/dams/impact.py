@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from weirworks.functions.values import finite
 from weirworks.operators.frames import union_labelled
-from weirworks.operators.joins import lookup
+from weirworks.operators.joins import lookup, matching
 from weirworks.operators.ordering import exact_median, scan_groups
 from weirworks.sources.tables import read_dams, read_reaches
 from weirworks.storage import materialize
@@ -25,7 +25,7 @@ def connectivity_by_dam_size(spark: SparkSession, data_dir: str) -> DataFrame:
     classes = [F.when(F.col("cap_mcm") >= bound, name) for name, bound in SIZE_CLASSES.items()]
     size_class, keys = F.coalesce(*classes, F.lit("unknown")).alias("size_class"), ["size_class", "main_use"]
     dams = read_dams(spark, data_dir, "dam_id", "hyriv_id", "cap_mcm", "main_use")
-    scored = lookup(dams, mean_scores(read_reaches(spark, data_dir)), "hyriv_id")
+    scored = lookup(dams, mean_scores(matching(read_reaches(spark, data_dir), dams, "hyriv_id")), "hyriv_id")
     scored = materialize(scored.select(size_class, "main_use", "avg_csi"))
     groups = scored.groupBy(*keys).agg(
         F.count("*").alias("dams"), F.count("avg_csi").alias("scored_dams"), F.avg("avg_csi").alias("avg_csi")

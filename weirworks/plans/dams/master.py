@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirworks.operators.cleaning import nan_to_null
-from weirworks.operators.joins import flag_known, lookup
-from weirworks.plans.dams.flagship import score_totals
+from weirworks.operators.frames import union_all
+from weirworks.operators.joins import lookup
 from weirworks.sources.snapshots import SnapshotTable
 from weirworks.sources.tables import read_dams, read_reaches, read_table
 from weirworks.storage import output_folder
@@ -16,23 +16,35 @@ def dam_master_table(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     The `SnapshotTable` in `out_dir` is replaced only if the new version has exactly as many rows as there are dams.
     """
+    table = SnapshotTable(spark, output_folder(spark, out_dir, "dam_master_table"))
     dams = read_dams(spark, data_dir, "dam_id", "dam_name", "country", "cap_mcm", "hyriv_id", "hybas_l12")
-    scores = score_totals(read_reaches(spark, data_dir)).select(
-        "hyriv_id", "reach_rows", F.try_divide("score_sum", "scores").alias("avg_csi")
+    others = (read_table(spark, data_dir, name) for name in ("river_network", "basins", "reservoirs"))
+    table.replace(with_surroundings(dams, read_reaches(spark, data_dir), *others), expected_rows=dams.count())
+    return table.read()
+
+
+def with_surroundings(
+    dams: DataFrame, reaches: DataFrame, rivers: DataFrame, basins: DataFrame, reservoirs: DataFrame
+) -> DataFrame:
+    """The dams with their reach's score and surroundings, their basin and a reservoir flag in place of their keys.
+
+    Scores, river attributes and the dams' keys meet in one aggregation, which totals a repeated key before the shuffle.
+    Only the dammed reaches go on from there, and the dams move once for each of their three keys.
+    """
+    measures = ["dis_m3_pyr", "ele_mt_cav"]
+    scores, keys = reaches.selectExpr("hyriv_id", "csi", "1 AS row"), dams.selectExpr("hyriv_id", "true AS is_dammed")
+    facts = union_all([scores, rivers.select("hyriv_id", *measures), keys])
+    per_reach = facts.groupBy("hyriv_id").agg(
+        F.count("row").alias("reach_rows"),
+        F.avg("csi").alias("avg_csi"),
+        *(F.max(name).alias(name) for name in (*measures, "is_dammed")),
     )
-    rivers = read_table(spark, data_dir, "river_network").select("hyriv_id", "dis_m3_pyr", "ele_mt_cav")
-    basins = read_table(spark, data_dir, "basins").selectExpr("hybas_id AS hybas_l12", "sub_area", "pop_ct_ssu")
-    reservoirs = read_table(spark, data_dir, "reservoirs").select("dam_id")
-
-    wide = (
-        dams.transform(lookup, scores, "hyriv_id")
-        .transform(lookup, rivers, "hyriv_id")
-        .transform(lookup, basins, "hybas_l12")
-        .transform(flag_known, "dam_id", reservoirs, "has_reservoir")
-        .drop("hyriv_id", "hybas_l12")
-        .fillna(0, "reach_rows")
+    flagged = reservoirs.select("dam_id").distinct().withColumn("has_reservoir", F.lit(True))
+    return (
+        dams.transform(lookup, per_reach.where("is_dammed"), "hyriv_id")
+        .transform(lookup, basins.selectExpr("hybas_id AS hybas_l12", "sub_area", "pop_ct_ssu"), "hybas_l12")
+        .join(flagged, "dam_id", "left")
+        .drop("hyriv_id", "hybas_l12", "is_dammed")
+        .fillna({"reach_rows": 0, "has_reservoir": False})
         .transform(nan_to_null)
     )
-    table = SnapshotTable(spark, output_folder(spark, out_dir, "dam_master_table"))
-    table.replace(wide, expected_rows=dams.count())
-    return table.read()

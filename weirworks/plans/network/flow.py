@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from weirworks.functions.values import amount, positive, weighted_mean
 from weirworks.operators.drainage import accumulate_upstream, downstream_totals, trace_downstream
-from weirworks.operators.joins import lookup
+from weirworks.operators.joins import lookup, matching
 from weirworks.plans.dams.impact import mean_scores
 from weirworks.sources.links import as_links, one_each, river_links
 from weirworks.sources.tables import read_dams, read_reaches, read_table
@@ -63,7 +63,8 @@ def dam_cascades(spark: SparkSession, data_dir: str, max_gap_km: float = CASCADE
     """Group dams that share a reach or follow each other closely, with each group's storage and connectivity."""
     tie = F.when(F.round("distance_km", 3) <= max_gap_km, F.col("next_reach")).alias("target")
     tied = _next_dammed_reaches(spark, data_dir).select("node", tie, "dams", "first_dam_id", "storage_mcm")
-    scores = mean_scores(read_reaches(spark, data_dir)).withColumnRenamed("hyriv_id", "node")
+    dammed = matching(read_reaches(spark, data_dir), read_dams(spark, data_dir, "hyriv_id"), "hyriv_id")
+    scores = mean_scores(dammed).withColumnRenamed("hyriv_id", "node")
     return (
         trace_downstream(tied)
         .join(scores, "node", "left")
