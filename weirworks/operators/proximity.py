@@ -22,8 +22,8 @@ AXES = ("x", "y", "z")
 # Cubes look for each other in tiles of this many cubes a side, which bounds the partners of a cube.
 CUBES_PER_TILE = 8
 
-# After this many halvings a cube is finer than the coordinates themselves.
-MAX_SPLITS = 40
+# Coordinates are rounded to about a nanometre. A finer cube holds a single position, so the splitting always ends.
+STEPS_PER_METRE = 2.0**30
 
 
 def proximity_groups(points: DataFrame, point_id: str, within_m: float) -> DataFrame:
@@ -35,8 +35,8 @@ def proximity_groups(points: DataFrame, point_id: str, within_m: float) -> DataF
     side = 0.999 * chord / math.sqrt(3)
     lon, lat = F.radians("lon"), F.radians("lat")
     in_space = zip(AXES, (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)))
-    placed = points.select(F.col(point_id).alias("id"), *((EARTH_RADIUS_M * at).alias(axis) for axis, at in in_space))
-    placed = materialize(placed.dropna())
+    metres = ((F.rint(EARTH_RADIUS_M * STEPS_PER_METRE * at) / STEPS_PER_METRE).alias(axis) for axis, at in in_space)
+    placed = materialize(points.select(F.col(point_id).alias("id"), *metres).dropna())
 
     cubes = materialize(_cubes(placed, side))
     joined = connected_components(_touching_cubes(placed, cubes, side, chord)).toDF("id", "component")
@@ -57,7 +57,7 @@ def _touching_cubes(points: DataFrame, cubes: DataFrame, side: float, chord: flo
     pairs = visits.join(homes, list(AXES)).selectExpr("left.id AS a", "right.id AS b", "left", "right").where("a < b")
 
     settled = []
-    for _ in range(MAX_SPLITS):
+    while True:
         compared, measured = materialize_measured(_compared(pairs, chord), open=F.count_if(~F.col("touch")))
         settled.append(compared.where("touch").select("a", "b"))
         if not measured["open"]:

@@ -14,28 +14,26 @@ MAX_NODES_PER_TASK = 500_000
 def strahler_orders(links: DataFrame, max_nodes: int = MAX_NODES_PER_TASK) -> DataFrame:
     """The `strahler` order of every `node` of `links` (see `drainage`). It is null on a loop.
 
-    Networks of up to `max_nodes` nodes are packed into tasks and ordered there. A larger network is never put in
-    one task. It is pruned with joins instead: its unbranched headwater streams have order 1, and all other nodes
-    have one more than their order in what remains, which has at most half as many sources.
+    Networks of up to `max_nodes` nodes are ordered in packs of less than twice that many. A larger network is
+    never put in one task. It is pruned with joins instead: its unbranched headwater streams have order 1, and all
+    other nodes have one more than their order in what remains, which has at most half as many sources.
     """
     traced = trace_downstream(links.select("node", "target", F.col("target").alias("link")))
     return _orders(materialize(traced.select("node", "link", "terminal").toDF("node", "target", "network")), max_nodes)
 
 
 def _orders(nodes: DataFrame, max_nodes: int) -> DataFrame:
-    sizes, measured = materialize_measured(
-        nodes.groupBy("network").agg(F.count("*").alias("size")), largest=F.max("size"), total=F.sum("size")
-    )
-    packs = max(nodes.sparkSession.sparkContext.defaultParallelism, (measured["total"] or 0) // max_nodes)
-    if (measured["largest"] or 0) <= max_nodes:
-        return _order_in_tasks(nodes, packs)
-    sized, fits = lookup(nodes, sizes, "network", "inner"), F.col("size") <= max_nodes
-    return _order_in_tasks(sized.where(fits), packs).union(_order_by_pruning(sized.where(~fits), max_nodes))
-
-
-def _order_in_tasks(nodes: DataFrame, packs: int) -> DataFrame:
-    packed = nodes.selectExpr("node", "target", f"pmod(hash(network), {packs}) AS pack").repartitionById(packs, "pack")
-    return packed.groupBy("pack").applyInArrow(path_doubling.strahler, "node bigint, strahler int")
+    sizes = nodes.groupBy("network").agg(F.count("*").alias("size")).withColumn("fits", F.col("size") <= max_nodes)
+    sizes, measured = materialize_measured(sizes, too_large=F.count_if(~F.col("fits")))
+    # Laid end to end, the networks that start within the same stretch of `max_nodes` form a pack.
+    pack = f"(size_so_far - size) DIV {max_nodes} AS pack"
+    packs = scan_groups(sizes, ["fits"], ["network"], sums=["size"]).selectExpr("network", "fits", pack)
+    packed = lookup(nodes, packs, "network", "inner")
+    in_packs = packed.where("fits").select("node", "target", "pack").groupBy("pack")
+    ordered = in_packs.applyInArrow(path_doubling.strahler, "node bigint, strahler int")
+    if not measured["too_large"]:
+        return ordered
+    return ordered.union(_order_by_pruning(packed.where("NOT fits").select(*nodes.columns), max_nodes))
 
 
 def _order_by_pruning(nodes: DataFrame, max_nodes: int) -> DataFrame:

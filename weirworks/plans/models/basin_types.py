@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirworks.operators.frames import small_frame, union_labelled
+from weirworks.plans.models.learning import UNLIMITED_STEPS
 from weirworks.sources.parquet import write_parquet
 from weirworks.sources.tables import MONTHLY_RAIN, read_table
 from weirworks.storage import output_folder
@@ -54,7 +55,7 @@ def _with_cluster_id(scaled: DataFrame, count: int, k: int, seed: int) -> DataFr
     k = scaled.select(*FEATURES).distinct().limit(k).count()
     if k < 2:
         return scaled.withColumn("cluster_id", F.lit(0))
-    learner = KMeans(k=k, initSteps=k, maxIter=200, tol=0.01, predictionCol="cluster_id")
+    learner = KMeans(k=k, initSteps=k, maxIter=UNLIMITED_STEPS, tol=0.01, predictionCol="cluster_id")
 
     points = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(scaled)
     # The starting centres depend on the order and division of the rows, so both are fixed by the ids.
@@ -62,5 +63,5 @@ def _with_cluster_id(scaled: DataFrame, count: int, k: int, seed: int) -> DataFr
     for restart in range(MAX_RESTARTS):
         model = learner.setSeed(seed + restart).fit(settled)
         if all(model.summary.clusterSizes):
-            break
-    return model.transform(points)
+            return model.transform(points)
+    raise RuntimeError(f"Each of {MAX_RESTARTS} starts left one of the {k} types empty. Try another seed or fewer.")

@@ -7,12 +7,13 @@ import logging
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, VectorAssembler
+from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirworks.functions.values import clamp, quoted
+from weirworks.operators.frames import spread
 from weirworks.operators.sampling import lottery_number
 from weirworks.sources.parquet import write_parquet
 from weirworks.storage import materialize, materialize_measured
@@ -24,8 +25,8 @@ TEST_SHARE = 0.2
 # A light ridge penalty keeps the fit stable when inputs are nearly the same, as two discharges are.
 PENALTY = 1e-3
 
-# Labels rarer than this many others are never suggested, which bounds the size of the classifier.
-MAX_CLASSES = 100
+# Spark's learners need a number of steps. With this many, only their tolerance ends a fit.
+UNLIMITED_STEPS = 2**31 - 1
 
 
 def split_column(label: str, seed: int, *group: Column | str) -> Column:
@@ -53,27 +54,33 @@ def regress(examples: DataFrame, folder: str, low: float, high: float) -> DataFr
     return scored
 
 
-def classify(examples: DataFrame, folder: str) -> DataFrame:
+def classify(examples: DataFrame, folder: str, max_training_rows: int) -> DataFrame:
     """Add a `prediction` of the text label; null if no row trains.
 
-    The model is saved in `<folder>/model` and that copy predicts. `<folder>/report` sets its accuracy on the test
-    rows beside that of always predicting the commonest training label.
+    Of more than `max_training_rows`, so many are drawn by their first column, and every label among them is learned.
+    The model is saved in `<folder>/model` and that copy predicts. `<folder>/report` sets its accuracy on the test rows
+    beside that of always predicting the commonest training label, and gives the rows and iterations of the fit.
     """
-    examples = _with_features(materialize(examples))
-    training = examples.where("split = 'train'")
-    commonest_first = training.groupBy("label").count().orderBy(F.desc("count"), "label")
-    classes = [row["label"] for row in commonest_first.take(MAX_CLASSES)]
-    if not classes:
+    examples, measured = materialize_measured(examples, training=F.expr("count_if(split = 'train')"))
+    training, key = examples.where("split = 'train'"), examples.columns[0]
+    if measured["training"] > max_training_rows:
+        training = spread(materialize(training.orderBy(F.xxhash64(key), key).limit(max_training_rows)))
+    counts = dict(training.groupBy("label").count().orderBy(F.desc("count"), "label").collect())
+    if not counts:
         log.warning("There are no training rows, so no model is saved in %s.", folder)
         return examples.withColumn("prediction", F.lit(None).cast("string"))
 
-    numbered = training.withColumn("label", F.array_position(F.lit(classes), F.col("label")) - 1)
-    learner = LogisticRegression(predictionCol="predicted_no", regParam=PENALTY, maxIter=30, tol=1e-3)
+    classes = list(counts)
+    numbering = StringIndexerModel.from_labels(classes, inputCol="label", outputCol="label_no")
+    learner = LogisticRegression(
+        labelCol="label_no", predictionCol="predicted_no", regParam=PENALTY, maxIter=UNLIMITED_STEPS, tol=1e-3
+    )
+    fitted = learner.fit(numbering.transform(_with_features(training)))
     naming = IndexToString(inputCol="predicted_no", outputCol="prediction", labels=classes)
-    model = PipelineModel([learner.fit(numbered.where("label >= 0")), naming])
-    scored = _saved(model, folder).transform(examples)
+    scored = _saved(PipelineModel([fitted, naming]), folder).transform(_with_features(examples))
     hit_rates = [F.avg((F.col("label") == guess).cast("double")) for guess in (F.col("prediction"), classes[0])]
-    _write_report(scored, "accuracy", *hit_rates, folder)
+    fit = {"training_rows": sum(counts.values()), "iterations": fitted.summary.totalIterations}
+    _write_report(scored, "accuracy", *hit_rates, folder, **fit)
     return scored
 
 
@@ -91,8 +98,8 @@ def _saved(model: Transformer, folder: str) -> Transformer:
     return type(model).load(f"{folder}/model")
 
 
-def _write_report(scored: DataFrame, metric: str, model: Column, baseline: Column, folder: str) -> None:
+def _write_report(scored: DataFrame, metric: str, model: Column, baseline: Column, folder: str, **facts: int) -> None:
     report = scored.where("split = 'test'").agg(
         F.lit(metric).alias("metric"), F.count("*").alias("test_rows"), model.alias("model"), baseline.alias("baseline")
     )
-    write_parquet(report, f"{folder}/report")
+    write_parquet(report.withColumns({name: F.lit(value) for name, value in facts.items()}), f"{folder}/report")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from weirworks.functions.values import clamp, finite, positive
 from weirworks.operators.frames import small_frame
-from weirworks.operators.joins import lookup
+from weirworks.operators.joins import lookup, matching
 from weirworks.operators.regression import least_squares
 from weirworks.plans.models.learning import classify, regress, split_column
 from weirworks.plans.quality.contents import PLAUSIBLE_YEARS
@@ -24,7 +24,7 @@ def fit_connectivity_regression(spark: SparkSession, data_dir: str) -> DataFrame
     sizes = [_logarithm(source).alias(term) for term, source in SIZE_TERMS.items()]
     dams = read_dams(spark, data_dir, "hyriv_id", *SIZE_TERMS.values()).select("hyriv_id", *sizes).dropna()
     scores = (
-        read_reaches(spark, data_dir)
+        matching(read_reaches(spark, data_dir), dams, "hyriv_id")
         .where(finite("csi").isNotNull())
         .groupBy("hyriv_id")
         .agg(F.count("*").alias("scores"), _exact_mean("csi").alias("csi"), F.var_pop("csi").alias("variance"))
@@ -70,14 +70,19 @@ def impute_dam_capacity(spark: SparkSession, data_dir: str, out_dir: str | None
     return predicted.withColumn("filled_mcm", F.coalesce("cap_mcm", "predicted_mcm"))
 
 
-def classify_dam_use(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 42) -> DataFrame:
-    """Suggest every dam's main use from its size, age and surroundings. Installed power would give the answer away."""
+def classify_dam_use(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 42, max_training_rows: int = 1_000_000
+) -> DataFrame:
+    """Suggest every dam's main use from its size, age and surroundings. Installed power would give the answer away.
+
+    The model learns from all training rows or, beyond `max_training_rows`, from a repeatable sample of that many.
+    """
     rivers = read_table(spark, data_dir, "river_network").select("hyriv_id", *SURROUNDINGS)
     inputs = F.struct(*map(_logarithm, SIZE_TERMS.values()), _plausible_year(), *SURROUNDINGS).alias("inputs")
     examples = lookup(read_dams(spark, data_dir), rivers, "hyriv_id").select(
         "dam_id", F.col("main_use").alias("label"), split_column("main_use", seed, "dam_id"), inputs
     )
-    scored = classify(examples, output_folder(spark, out_dir, "classify_dam_use"))
+    scored = classify(examples, output_folder(spark, out_dir, "classify_dam_use"), max_training_rows)
     return scored.selectExpr("dam_id", "label AS main_use", "split", "prediction AS predicted_use")
 
 
