@@ -2,7 +2,7 @@
 
 import math
 from functools import cache
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import numpy as np
 
@@ -10,6 +10,8 @@ from tests.support import shapes
 from tests.support.networks import connected_groups, path_from
 from tests.support.rows import assert_same_rows, counted_amount, grouped, is_finite, raw_rows, stored_rows, write_tables
 from tests.support.shapes import Point, Segment
+from weirworks.operators.frames import small_frame
+from weirworks.operators.spatial import filed_probes, filed_ring_pieces, polygons_at
 from weirworks.plans.linkage.matching import duplicate_barrier_groups
 from weirworks.plans.network.fragmentation import planned_dam_fragmentation
 from weirworks.plans.spatial import mapped, planned
@@ -220,3 +222,19 @@ def test_crowds_about_a_hundred_metres_apart_are_told_apart_exactly(spark, tmp_p
     expected = expected_groups(folder)
     assert 1 < len({group for _, group, _ in expected}) < len(centres)
     assert_same_rows(duplicate_barrier_groups(spark, folder), expected)
+
+
+def test_a_huge_outline_is_exact_and_draws_in_no_distant_probes(spark):
+    stray_vertex = [[(0.0, 0.0), (40.0, 38.0), (40.3, 39.6), (36.2, 39.1), (0.0, 0.0)]]
+    outlines = {1: stray_vertex, 2: [shapes.square(19.5, 19.5, 0.05)]}
+    encoded = [(number, shapes.encode("Polygon", rings)) for number, rings in outlines.items()]
+    polygons = small_frame(spark, encoded, "id bigint, shape binary")
+    places = list(product(np.arange(-60, 90, 1.5).tolist(), repeat=2))
+    points = small_frame(spark, places, "lon double, lat double")
+    expected = [(number, *place) for number, rings in outlines.items() for place in places if holds(rings, place)]
+    assert_same_rows(polygons_at(points, polygons, "id").select("id", "lon", "lat"), expected)
+
+    probes = points.selectExpr("*", "struct(lon AS x1, lat AS y1, lon AS x2, lat AS y2) AS segment")
+    filed = filed_probes(probes, filed_ring_pieces(polygons))
+    assert filed.where("least(lon, lat) < -1 OR greatest(lon, lat) > 41").isEmpty()
+    assert filed.groupBy("_size", "_row", "_column").count().where("count > 4").isEmpty()

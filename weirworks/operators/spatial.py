@@ -7,13 +7,14 @@ from weirworks.functions import planar, wkb
 from weirworks.functions.geometry import line_course, line_segments, on_globe, polygon_rings, shape_summary
 from weirworks.operators.frames import spread
 from weirworks.operators.joins import lookup
-from weirworks.storage import materialize, materialize_measured
+from weirworks.storage import materialize
 
 # Lines within this distance of the least one count as equally near.
 TIE_METRES = 0.001
 
-# The cells that rings are filed under: the finest, in degrees, and the step from one size to the next.
+# The cells that rings are filed under: the finest and coarsest, in degrees, and the step from one size to the next.
 FINEST_CELL = 1 / 16
+COARSEST_CELL = 1
 CELL_GROWTH = 4
 
 # Rings are filed in pieces of this many edges, so that a probe only meets the part of an outline at its latitude.
@@ -52,6 +53,8 @@ def nearest_line(points: DataFrame, lines: DataFrame, line_id: str, within_m: fl
         .join(searches, ["_row", "_column"])
         .select("lon", "lat", line_id, planar.metres_to_segment("lon", "lat", "segment").alias("_metres"))
         .where(F.col("_metres") <= within_m + TIE_METRES)
+        .groupBy("lon", "lat", line_id)
+        .agg(F.min("_metres").alias("_metres"))
     )
 
     least = nearby.groupBy("lon", "lat").agg(F.min("_metres").alias("distance_m"))
@@ -98,15 +101,14 @@ def _covered(probes: DataFrame, polygons: DataFrame) -> DataFrame:
     A segment that touches no border lies wholly on the side where it starts, and that is inside a ring if a ray from
     there crosses an odd number of the ring's edges. The ray is only cast in the cell that holds the start.
     """
-    pieces, sizes = _filed_ring_pieces(polygons)
-    sized = probes.withColumn("_size", F.explode(F.lit(sizes).cast("array<double>")))
+    pieces = filed_ring_pieces(polygons)
     in_first_cell = F.expr(f"_row = {_row('segment.y1', '_size')} AND _column = {_column('segment.x1', '_size')}")
     tests = {
         "_crosses": F.col("_in_first_cell") & planar.ray_crosses("segment.x1", "segment.y1", "edge"),
         "_is_close": planar.boxes_meet("segment", "edge"),
     }
     met = (
-        _in_cells_along(sized, "_size", "_size")
+        filed_probes(probes, pieces)
         .join(pieces, ["_size", "_row", "_column"])
         .where(planar.boxes_meet("segment", "extent"))
         .select("*", in_first_cell.alias("_in_first_cell"))
@@ -125,37 +127,49 @@ def _covered(probes: DataFrame, polygons: DataFrame) -> DataFrame:
     return per_polygon.where("is_covered").select(*pair)
 
 
-def _filed_ring_pieces(polygons: DataFrame) -> tuple[DataFrame, list[float]]:
-    """The pieces of every ring under the cells in which they matter, and the cell sizes in use.
+def filed_probes(probes: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Each probe under the cells that its `segment` passes, but only of the sizes that are in use around there.
+
+    That is looked up by coarsest cell, so the set of them has under 200,000 members however many outlines there are.
+    """
+    row, column = (f"floor({number} * _size / {COARSEST_CELL})" for number in ("_row", "_column"))
+    region = F.expr(f"({row} * 1000 + {column}) * 100 + int(_size / {FINEST_CELL})")
+    regions = dict(pieces.groupBy("_size").agg(F.collect_set(region)).collect())
+    in_use = ", ".join(str(number) for numbers in regions.values() for number in numbers) or "NULL"
+    sized = probes.withColumn("_size", F.explode(F.lit(sorted(regions)).cast("array<double>")))
+    placed = _in_cells_along(sized, "_size", "_size").withColumn("_region", region)
+    return placed.where(f"_region IN ({in_use})").drop("_region")
+
+
+def filed_ring_pieces(polygons: DataFrame) -> DataFrame:
+    """The pieces of every ring under the cells in which they matter.
 
     A piece matters at its own latitudes, from the ring's western end to its own eastern one: that is its `extent`.
-    A ring gets the finest cells of which it spans at most two, so neither a pond nor a sea is filed more than nine
-    times.
+    A ring gets the finest cells of which it spans at most two. One that is too large for that is filed under many of
+    the coarsest, so that no cell ever gathers the probes of a continent.
     """
-    span = f"least(greatest(max_x - min_x, max_y - min_y, {2 * FINEST_CELL}d), 360)"
+    span = f"least(greatest(max_x - min_x, max_y - min_y, {2 * FINEST_CELL}d), {COARSEST_CELL})"
     size = f"{FINEST_CELL}d * pow({CELL_GROWTH}, ceil(log({CELL_GROWTH}, {span} / {2 * FINEST_CELL}d)))"
-    rings, measured = materialize_measured(
+    rings = materialize(
         polygons.select("shape")
         .distinct()
         .select(_outline_key(), polygon_rings("shape").alias("rings"))
         .selectExpr("_outline", "posexplode(rings) AS (ring_no, ring)")
         .select("_outline", "ring_no", "ring.*")
         .where("size(edges) > 0")
-        .selectExpr("*", f"{size} AS _size"),
-        sizes=F.collect_set("_size"),
+        .selectExpr("*", f"{size} AS _size")
     )
     extent = (
         "struct(min_x AS x1, array_min(edges.y1 || edges.y2) AS y1,"
         " array_max(edges.x1 || edges.x2) AS x2, array_max(edges.y1 || edges.y2) AS y2)"
     )
-    pieces = (
+    return (
         rings.selectExpr("*", f"explode(sequence(1, size(edges), {EDGES_PER_PIECE})) AS _first_edge")
         .withColumn("edges", F.expr(f"slice(edges, _first_edge, {EDGES_PER_PIECE})"))
         .selectExpr("*", f"{extent} AS extent")
         .selectExpr("*", _each_row(f"extent.y1 - {_MARGIN}", f"extent.y2 + {_MARGIN}", "_size"))
         .selectExpr("*", _each_column(f"extent.x1 - {_MARGIN}", f"extent.x2 + {_MARGIN}", "_size"))
     )
-    return pieces, sorted(measured["sizes"])
 
 
 def _in_cells_along(segments: DataFrame, height: str, width: str) -> DataFrame:
