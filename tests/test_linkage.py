@@ -106,3 +106,31 @@ def test_the_inventory_accounts_for_every_source_row_once(spark, odd_dir, tmp_pa
         [(dam["inventory_id"], dam["mapped_points"] + dam["register_entries"] + dam["plans"]) for dam in dams],
         [(dam, len(rows)) for dam, rows in grouped(records, "inventory_id").items()],
     )
+
+
+def test_a_contradiction_keeps_namesakes_apart_and_unmapped_records_find_each_other(spark, tmp_path):
+    def named(name: str, key: str = "row_id", **more) -> dict:
+        return {key: next(ids), "dam_name": name, "country": "Velavia", **more}
+
+    ids = iter(range(1, 100))
+    folder = write_tables(
+        tmp_path,
+        barriers=[named("Aldermere", "dam_id", river="Sal", year_dam=1960)],
+        register_rows=[
+            named("Aldermere", river="Ulm", year_built="1965"),
+            named("Aldermere", river="Sal", year_built="2015"),
+            named("Dunwater", river="Tor", year_built="1980"),
+            named("Dunwater", river="Tor"),
+            named("Dunwatter", river="Tor", year_built="1981"),
+            named("Elmgate 1"),
+            named("Elmgate 2"),
+            named("Fernby", river="Vel", year_built="1900"),
+            named("Fernby", river="Vel", year_built="2000"),
+            named("Fernby", river="Vel"),
+        ],
+        planned_dams=[named("Gorsedale", lon=lon, lat=40.0, start_year=2030) for lon in (20.0, 20.0001, 25.0)],
+    )
+    unified_dam_inventory(spark, folder, folder)
+    dams = grouped(stored_rows(tmp_path / "records"), "inventory_id").values()
+    expected = [[1], [2], [3], [4, 5, 6], [7], [8], [9], [10], [11], [12, 13], [14]]
+    assert sorted(sorted(record["source_id"] for record in records) for records in dams) == expected

@@ -148,3 +148,35 @@ def test_plans_never_raise_a_score(spark, data_dir):
     for reach in reaches:
         now, then = reach["csi"], reach["planned_csi"]
         assert then is None if now is None else min(now, 0) <= then <= now
+
+
+def test_a_project_that_is_listed_twice_is_built_once(spark, tmp_path):
+    """Three equal rivers of three reaches. A dam holds a quarter of the first one's flow, a plan of the second's."""
+    lines = {n: encode("LineString", [divmod(n, 10)] * 2) for start in (1, 11, 21) for n in range(start, start + 3)}
+    flows, scores = {1: 10.0, 2: 10.0, 3: 100.0}, {1: 95.0, 2: 80.0, 3: 99.0}
+    folder = write_tables(
+        tmp_path,
+        river_network=[dict(hyriv_id=n, next_down=n + 1, dis_m3_pyr=flows[n % 10], shape=lines[n]) for n in lines],
+        reaches=[{"objectid": n, "reach_id": n, "csi": scores.get(n, 100.0)} for n in lines],
+        barriers=[{"dam_id": 1, "hyriv_id": 2, "cap_mcm": 78.84, "power_mw": 10.0}],
+        planned_dams=[{"row_id": row_id, "lon": 1.0, "lat": 2.0, "capacity_mw": 10.0} for row_id in (1, 2)],
+    )
+    rescored = rescore_connectivity_with_plans(spark, folder).select("hyriv_id", "planned_csi")
+    assert_same_rows(rescored, [(n, scores[n % 10] if n < 20 else 100.0) for n in lines])
+
+
+def test_every_label_is_learned_even_the_rarest_of_150(spark, tmp_path):
+    dams = [{"dam_id": number, "main_use": f"use {number % 149}", "dam_hgt_m": 10.0} for number in range(149 * 20)]
+    dams += [{"dam_id": 10_000 + number, "main_use": "rarest", "dam_hgt_m": 300.0} for number in range(6)]
+    scored = predictions.classify_dam_use(spark, write_tables(tmp_path, barriers=dams), str(tmp_path)).toPandas()
+    [report] = stored_rows(tmp_path / "report")
+    assert report["training_rows"] == (scored["split"] == "train").sum() and report["iterations"] > 0
+    assert set(scored[scored.dam_id >= 10_000].predicted_use) == {"rarest"}
+
+
+def test_the_training_rows_can_be_bounded(spark, tmp_path):
+    dams = [{"dam_id": number, "main_use": "ab"[number % 2], "dam_hgt_m": 1.0 + number % 2} for number in range(200)]
+    folder = write_tables(tmp_path, barriers=dams)
+    scored = predictions.classify_dam_use(spark, folder, folder, max_training_rows=40)
+    assert scored.where("predicted_use = main_use").count() == 200
+    assert stored_rows(tmp_path / "report")[0]["training_rows"] == 40

@@ -6,7 +6,7 @@ and once without each place, and the candidates are totalled per listing before
 about one row per place at most, however many namesakes and look-alikes there are.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirworks.operators.frames import spread, union_labelled
@@ -30,18 +30,29 @@ def closest_names(wanted: DataFrame, known: DataFrame, block: str, name: str, kn
     named = union_labelled(sides, "_wanted").dropna(subset=[block, name])
     names = materialize(named.groupBy(block, name).agg(*totals, F.max("_wanted").alias("_wanted")))
 
-    # Only names without an equal are searched for. Spark would underrate the size of the listings, so it is told to
-    # merge them, in the partitions in which the index is totalled, rather than broadcast either side.
-    searches = _listings(names.where("candidates IS NULL").select(block, name), name).alias("search")
-    listed = _listings(names.where("candidates > 0"), name).repartition("_text", block)
+    # Only names without an equal are searched for.
+    unmatched = names.where("candidates IS NULL").select(block, name)
+    near = _within_one_edit(unmatched, names.where("candidates > 0"), block, name, totals)
+    return union_labelled({0: names.where("_wanted AND candidates > 0").drop("_wanted"), 1: near}, "edits")
+
+
+def least_look_alikes(names: DataFrame, block: str, name: str, value: str) -> DataFrame:
+    """For each stored (block, name) of MIN_FUZZY_LENGTH, the least `value` among it and the names one edit away."""
+    return _within_one_edit(names.select(block, name), names, block, name, [F.min(value).alias(value)])
+
+
+def _within_one_edit(wanted: DataFrame, known: DataFrame, block: str, name: str, totals: list[Column]) -> DataFrame:
+    # Spark would underrate the size of the listings, so it is told to merge them, in the partitions in which the index
+    # is totalled, rather than broadcast either side.
+    searches = _listings(wanted, name).alias("search")
+    listed = _listings(known, name).repartition("_text", block)
     index = listed.groupBy("_text", block, "_place", "_starts_run").agg(*totals).hint("merge").alias("index")
     one_edit_apart = """
         CASE WHEN search._place = 0 THEN index._starts_run
             WHEN index._place = 0 THEN search._starts_run
             ELSE search._place = index._place END
     """
-    near = searches.join(index, ["_text", block]).where(one_edit_apart).groupBy(block, name).agg(*totals)
-    return union_labelled({0: names.where("_wanted AND candidates > 0").drop("_wanted"), 1: near}, "edits")
+    return searches.join(index, ["_text", block]).where(one_edit_apart).groupBy(block, name).agg(*totals)
 
 
 def _listings(names: DataFrame, name: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """One record per real dam, from the dam layer, the register and the list of plans.
 
 Mapped points that lie together are one dam. Plans, and then register entries, join a dam that is already known if
-their name singles it out and nothing speaks against it. Otherwise they start a dam of their own, together with their
-repeats. Doubt therefore leaves two records rather than merging two dams.
+their name singles it out and nothing speaks against it. The others form new dams with those of their namesakes among
+which nothing is contradictory. Doubt therefore leaves two records rather than merging two dams.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,8 +12,9 @@ from weirworks.functions.geometry import on_globe
 from weirworks.functions.planar import METRES_PER_DEGREE
 from weirworks.functions.text import folded_key, tidy_text
 from weirworks.functions.values import positive
+from weirworks.operators.drainage import trace_downstream
 from weirworks.operators.frames import union_all, union_labelled
-from weirworks.operators.fuzzy import closest_names
+from weirworks.operators.fuzzy import closest_names, least_look_alikes
 from weirworks.operators.joins import lookup, matching
 from weirworks.operators.proximity import proximity_groups
 from weirworks.operators.spatial import with_position
@@ -25,6 +26,8 @@ from weirworks.sources.parquet import write_parquet
 from weirworks.sources.tables import read_dams, read_table
 from weirworks.storage import materialize, output_folder
 
+Pair = tuple[str, str]
+
 MAPPED, REGISTERED, PLANNED = "barriers", "register_rows", "planned_dams"
 
 # For each attribute, the sources from most to least trusted. Within a source the latest update holds.
@@ -48,7 +51,9 @@ MAX_YEAR_GAP = 10
 # What tells namesakes in a country apart, from the most to the least telling. Two years that are at most
 # MAX_YEAR_GAP apart share one of the two staggered eras.
 BLOCKS = (
+    ("to_json(struct(river_key, year, position))",),
     ("rint(10 * position.lon)", "rint(10 * position.lat)"),
+    ("floor(10 * position.lon)", "floor(10 * position.lat)"),
     ("river_key", "year"),
     ("river_key",),
     ("year",),
@@ -118,22 +123,49 @@ def _grouped_by_position(mapped: DataFrame) -> DataFrame:
 
 
 def _respelled(typed: DataFrame, known: DataFrame) -> DataFrame:
-    """Give a hand-typed record the `name_id` of a known name if that is the only one a typing error away."""
+    """Give a hand-typed record the `name_id` of a known name if that is the only one a typing error away.
+
+    A name that is like no known one takes the commonest typed spelling that near. Other digits make another name.
+    """
     name = ["country_key", "dam_name_key"]
-    closest = closest_names(typed, known.select(*name, "name_id").distinct(), *name, "name_id")
-    corrections = closest.where("edits = 1 AND candidates = 1").selectExpr(*name, "name_id AS corrected")
+    closest = materialize(closest_names(typed, known.select(*name, "name_id").distinct(), *name, "name_id"))
+    to_known = closest.where("edits = 1 AND candidates = 1").selectExpr(*name, "name_id AS corrected")
+
+    spellings = typed.where("name_id IS NOT NULL").groupBy(*name, "name_id").count().join(closest, name, "left_anti")
+    spellings = spellings.selectExpr(
+        "dam_name_key",
+        "struct(country_key, regexp_replace(dam_name_key, '[^0-9]', '') AS digits) AS block",
+        "struct(-count AS rarity, name_id) AS spelling",
+    )
+    to_typed = least_look_alikes(materialize(spellings), "block", "dam_name_key", "spelling")
+    corrections = to_known.union(to_typed.select("block.country_key", "dam_name_key", "spelling.name_id"))
     return lookup(typed, corrections, name).withColumn("name_id", F.coalesce("corrected", "name_id")).drop("corrected")
 
 
 def _assigned(records: DataFrame, known: DataFrame) -> DataFrame:
     """The records of one source, each with the `inventory_id` of a known dam or else of a new one."""
-    # Repeats agree in all that linking looks at, so they are linked alike. Without a name none can be recognised.
-    identity = "if(name_id IS NULL, NULL, struct(name_id, river_key, year, position)) AS identity"
-    keyed = records.selectExpr("*", identity)
-    founders = keyed.groupBy("identity").agg(F.min("source_id").alias("founder"))
-    linked = lookup(keyed, founders, "identity").join(_links(records, known), "source_id", "left")
-    new_dam = _inventory_id(F.coalesce("founder", "source_id"))
-    return linked.select(*records.columns, F.coalesce("link", new_dam).alias("inventory_id"))
+    linked = materialize(records.join(_links(records, known), "source_id", "left"))
+    founders = _founders(linked.where("link IS NULL AND name_id IS NOT NULL"))
+    dam = F.coalesce("link", _inventory_id(F.coalesce("founder", "source_id"))).alias("inventory_id")
+    return linked.join(founders, "source_id", "left").select(*records.columns, dam)
+
+
+def _founders(records: DataFrame) -> DataFrame:
+    """`source_id` and `founder`. A record follows the fullest one of any of its blocks in which no two contradict."""
+    block = ["name_id", "breadth", "block"]
+    gaps = "int(river_key IS NULL) + int(year IS NULL) + int(position IS NULL)"
+    is_unanimous = _is_plausible(
+        rivers=("min(river_key)", "max(river_key)"),
+        years=("min(year)", "max(year)"),
+        lons=("min(position.lon)", "max(position.lon)"),
+        lats=("min(position.lat)", "max(position.lat)"),
+    )
+    placed = _in_blocks(records)
+    leader = F.expr(f"min(struct({gaps} AS gaps, source_id)) AS leader")
+    leaders = placed.groupBy(*block).agg(leader, is_unanimous.alias("is_unanimous")).where("is_unanimous")
+    followed = lookup(placed, leaders, block, "inner").groupBy(F.col("source_id").alias("node"))
+    traced = trace_downstream(followed.agg(F.min("leader")["source_id"].alias("target")))
+    return traced.selectExpr("node AS source_id", "terminal AS founder")
 
 
 def _links(records: DataFrame, known: DataFrame) -> DataFrame:
@@ -149,7 +181,9 @@ def _links(records: DataFrame, known: DataFrame) -> DataFrame:
         .where("is_sole")
     )
     proposed = lookup(_in_blocks(records), sole_bearers, ["name_id", "breadth", "block"], "inner")
-    return proposed.where(_is_plausible()).groupBy("source_id").agg(F.expr("min_by(dam.inventory_id, breadth) AS link"))
+    compared = ((name, f"dam.{name}") for name in ("river_key", "year", "position.lon", "position.lat"))
+    plausible = proposed.where(_is_plausible(*compared))
+    return plausible.groupBy("source_id").agg(F.expr("min_by(dam.inventory_id, breadth) AS link"))
 
 
 def _in_blocks(records: DataFrame) -> DataFrame:
@@ -157,12 +191,11 @@ def _in_blocks(records: DataFrame) -> DataFrame:
     return records.selectExpr("*", f"posexplode(array({blocks})) AS (breadth, block)").where("block IS NOT NULL")
 
 
-def _is_plausible() -> Column:
-    """Positions decide if both are known. Otherwise the river or the year has to agree, if either can be compared."""
-    east, north = "(position.lon - dam.position.lon) * cos(radians(position.lat))", "position.lat - dam.position.lat"
+def _is_plausible(rivers: Pair, years: Pair, lons: Pair, lats: Pair) -> Column:
+    """Whether none of river, year and position, each given as two SQL values, is known to differ too much."""
+    east, north = f"({' - '.join(lons)}) * cos(radians({lats[0]}))", " - ".join(lats)
     is_near = f"hypot({east}, {north}) * {METRES_PER_DEGREE} <= {MAX_POSITION_GAP_M}"
-    agrees = f"greatest(river_key = dam.river_key, abs(year - dam.year) <= {MAX_YEAR_GAP})"
-    return F.expr(f"coalesce({is_near}, {agrees}, true)")
+    return F.expr(f"least({' = '.join(rivers)}, abs({' - '.join(years)}) <= {MAX_YEAR_GAP}, {is_near}, true)")
 
 
 def _most_trusted(name: str, sources: tuple[str, ...]) -> Column:

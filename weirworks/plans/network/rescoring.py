@@ -21,7 +21,7 @@ from weirworks.operators.joins import lookup
 from weirworks.operators.regression import least_squares
 from weirworks.plans.network.flow import regulation_pct
 from weirworks.plans.rivers.reaches import FREE_FLOWING_CSI
-from weirworks.plans.spatial.planned import on_nearest_reach
+from weirworks.plans.spatial.planned import distinct_projects, on_nearest_reach
 from weirworks.session import concurrently
 from weirworks.sources.links import as_links
 from weirworks.sources.parquet import write_parquet
@@ -37,10 +37,12 @@ DISCHARGE_RANGE = 5.0
 def rescore_connectivity_with_plans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give every scored reach its `planned_csi`, and say whether it would stop flowing freely.
 
-    A score never rises, and stays as it is where no plan adds pressure. The fitted costs go to `<out_dir>/costs`.
+    A project that is listed twice is built once. A score never rises, and stays as it is where no plan adds pressure.
+    The fitted costs go to `<out_dir>/costs`.
     """
     dams, rivers = read_dams(spark, data_dir), read_table(spark, data_dir, "river_network")
-    planned = _with_likely_storage(on_nearest_reach(read_table(spark, data_dir, "planned_dams"), rivers), dams)
+    projects = distinct_projects(read_table(spark, data_dir, "planned_dams"))
+    planned = _with_likely_storage(on_nearest_reach(projects, rivers), dams)
     reaches = read_reaches(spark, data_dir).select("objectid", "hyriv_id", finite("csi").alias("csi"))
     reaches = materialize(lookup(reaches, dam_pressures(rivers, dams, planned), "hyriv_id"))
 

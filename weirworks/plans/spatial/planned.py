@@ -15,6 +15,11 @@ from weirworks.storage import output_folder
 MAX_RIVER_DISTANCE_M = 1000
 
 
+def distinct_projects(planned: DataFrame) -> DataFrame:
+    """One row per project, under its lowest `row_id`. Rows that differ in nothing else are the same project."""
+    return planned.groupBy(*planned.drop("row_id").columns).agg(F.min("row_id").alias("row_id")).select(planned.columns)
+
+
 def on_nearest_reach(dams: DataFrame, river_network: DataFrame, within_m: float = MAX_RIVER_DISTANCE_M) -> DataFrame:
     """Add to dams (`lon`, `lat`) the `hyriv_id` of the nearest reach and `distance_m`, in whole metres."""
     located = nearest_line(dams, river_network, "hyriv_id", within_m)
