@@ -1,24 +1,49 @@
 """One spelling per country, so that filters and groups by country lose no dams."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirworks.functions.text import folded_key
-from weirworks.operators.frames import union_all
+from weirworks.operators.frames import small_frame, union_all
 from weirworks.operators.joins import lookup
 from weirworks.sources.tables import read_table
 
 DAM_SOURCES = ("barriers", "register_rows", "planned_dams")
 
+# Official, former and short names of countries, each with the name that is most used in English.
+COUNTRY_ALIASES = {
+    "Burma": "Myanmar",
+    "Cabo Verde": "Cape Verde",
+    "Côte d'Ivoire": "Ivory Coast",
+    "Czechia": "Czech Republic",
+    "Iran (Islamic Republic of)": "Iran",
+    "Lao People's Democratic Republic": "Laos",
+    "Republic of Korea": "South Korea",
+    "Russian Federation": "Russia",
+    "Swaziland": "Eswatini",
+    "Syrian Arab Republic": "Syria",
+    "Timor-Leste": "East Timor",
+    "Türkiye": "Turkey",
+    "UK": "United Kingdom",
+    "United States of America": "United States",
+    "USA": "United States",
+}
+
 
-def harmonize_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+def harmonize_countries(spark: SparkSession, data_dir: str, aliases: Mapping[str, str] = COUNTRY_ALIASES) -> DataFrame:
     """Map every spelling of a country in the dam sources to the commonest one, with the rows that use it.
 
-    Spellings belong together if they differ only in case, accents, spaces or punctuation. Other names for the same
-    country are not recognised, and a missing country has no standard.
+    Spellings belong together if they differ only in case, accents, spaces or punctuation, or if `aliases` gives one
+    as another name for the other. A missing country has no standard.
     """
     countries = union_all(read_table(spark, data_dir, name).select("country") for name in DAM_SOURCES)
     spellings = countries.groupBy("country").agg(F.count("*").alias("row_count"))
+    names = small_frame(spark, aliases.items(), "alias string, usual string").coalesce(1)
+    names = names.select(folded_key("alias").alias("key"), folded_key("usual").alias("usual"))
     keyed = spellings.withColumn("key", folded_key(F.trim("country")))
+    keyed = keyed.join(F.broadcast(names.groupBy("key").agg(F.min("usual").alias("usual"))), "key", "left")
+    keyed = keyed.withColumn("key", F.coalesce("usual", "key"))
     commonest = F.expr("trim(min_by(country, struct(-row_count, country))) AS standard_country")
     return lookup(keyed, keyed.groupBy("key").agg(commonest), "key").select("country", "standard_country", "row_count")

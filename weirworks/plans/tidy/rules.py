@@ -31,18 +31,16 @@ def sentinel_to_null_except(
     dataset = LayeredDataset.of_tables(spark, data_dir)
 
     def clean(name: str) -> DataFrame:
-        # The cells are counted on their way to being written, so each layer is read once.
-        raw, delivered = dataset.read(name), Observation()
-        counted = raw.observe(delivered, filled_counts(raw).alias("filled"), sentinel_counts(raw).alias("sentinels"))
-        rows = write_counted(cleaning.sentinel_to_null(counted, keep), f"{folder}/{name}")
-        counts = zip(raw.columns, delivered.get["sentinels"], (rows - filled for filled in delivered.get["filled"]))
-        return small_frame(spark, counts, "column_name string, sentinels bigint, nulls bigint")
-
-    counts = union_labelled(dict(zip(LAYERS, map_concurrently(spark, clean, LAYERS))), "table_name")
-    kept = F.when(F.col("column_name").isin(*keep), F.col("sentinels")).otherwise(0)
-    return counts.withColumn("kept", kept).selectExpr(
-        "table_name", "column_name", "sentinels - kept AS replaced", "kept", "nulls + sentinels - kept AS null_count"
-    )
+        # The cells are counted before and after cleaning, on their way to being written, so each layer is read once.
+        raw, before, after = dataset.read(name), Observation(), Observation()
+        sentinels, filled = sentinel_counts(raw).alias("sentinels"), filled_counts(raw).alias("filled")
+        cleaned = cleaning.sentinel_to_null(raw.observe(before, sentinels), keep)
+        rows = write_counted(cleaned.observe(after, sentinels, filled), f"{folder}/{name}")
+        counts = zip(raw.columns, before.get["sentinels"], after.get["sentinels"], after.get["filled"])
+        lines = [(column, found - kept, kept, rows - cells) for column, found, kept, cells in counts]
+        return small_frame(spark, lines, "column_name string, replaced bigint, kept bigint, null_count bigint")
+
+    return union_labelled(dict(zip(LAYERS, map_concurrently(spark, clean, LAYERS))), "table_name")
 
 
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
