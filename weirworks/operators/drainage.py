@@ -41,7 +41,7 @@ def trace_downstream(
     sums: Sequence[str] = (),
     minima: Sequence[str] = (),
     firsts: Sequence[str] = (),
-    block_nodes: int = MAX_BLOCK_NODES,
+    block_nodes: int | None = None,
 ) -> DataFrame:
     """Follow every node to its `terminal`, taking sums, minima and first non-null values along the whole path.
 
@@ -49,20 +49,21 @@ def trace_downstream(
     null. Two nodes are therefore connected exactly if they have the same terminal. Other columns pass through.
     """
     kinds = {"sum": sums, "least": minima, "first": firsts}
-    traced = _traced(_as_spans(links), {name: kind for kind in kinds for name in kinds[kind]}, _Level(block_nodes))
+    level = _Level(block_nodes or MAX_BLOCK_NODES)
+    traced = _traced(_as_spans(links), {name: kind for kind in kinds for name in kinds[kind]}, level)
     finite_sums = {name: F.expr(f"if(ends_in_loop, NULL, {name})") for name in sums}
     return traced.withColumns(finite_sums).drop("target", "_lowest")
 
 
 def accumulate_upstream(
-    links: DataFrame, sums: Sequence[str] = (), maxima: Sequence[str] = (), block_nodes: int = MAX_BLOCK_NODES
+    links: DataFrame, sums: Sequence[str] = (), maxima: Sequence[str] = (), block_nodes: int | None = None
 ) -> DataFrame:
     """For every node, the sums and maxima over itself and all nodes that drain through it.
 
     On a loop they are null, and `loop_id` is the loop's lowest node. Elsewhere `loop_id` is null.
     """
     nodes = links.selectExpr("node", "target", *sums, *maxima, "bigint(NULL) AS loop_id")
-    totals = _accumulated(_as_spans(nodes), sums, maxima, _Level(block_nodes))
+    totals = _accumulated(_as_spans(nodes), sums, maxima, _Level(block_nodes or MAX_BLOCK_NODES))
     return totals.withColumns({name: F.expr(f"if(loop_id IS NULL, {name}, NULL)") for name in (*sums, *maxima)})
 
 

@@ -1,11 +1,14 @@
-"""Dams and stored water by basin."""
+"""Dams, stored water and river systems by basin."""
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from weirworks.functions.text import MISSING_CODE
 from weirworks.functions.values import amount
+from weirworks.operators.joins import lookup
+from weirworks.sources.parquet import write_parquet
 from weirworks.sources.tables import read_table
+from weirworks.storage import materialize, output_folder
 
 BASIN_LEVELS = 12
 
@@ -31,6 +34,24 @@ def basin_level_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def basin_system_crosswalk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tie the scored reaches' river systems to the basins that those reaches lie in, since the two ids do not join.
+
+    A reach counts by its last scored row. The system with most of a basin's reaches `is_main`, the lowest on a tie,
+    and a basin without any has one main row with no system. The table replaces `<out_dir>/crosswalk`.
+    """
+    scored = read_table(spark, data_dir, "reaches").where(F.col("reach_id") != MISSING_CODE)
+    systems = scored.groupBy(F.col("reach_id").alias("hyriv_id")).agg(F.max_by("bas_id", "objectid").alias("bas_id"))
+    rivers = read_table(spark, data_dir, "river_network").selectExpr("hyriv_id", "hybas_l12 AS hybas_id")
+    ties = systems.dropna().join(rivers, "hyriv_id").groupBy("hybas_id", "bas_id")
+    basins = read_table(spark, data_dir, "basins").select("hybas_id")
+    ties = materialize(lookup(ties.agg(F.count("*").alias("reach_count")), basins, "hybas_id", "left_semi"))
+    mains = ties.groupBy("hybas_id").agg(F.expr("min_by(bas_id, (-reach_count, bas_id)) AS main_id"))
+    tied = lookup(ties, mains, "hybas_id", "inner").selectExpr(*ties.columns, "bas_id = main_id AS is_main")
+    untied = basins.join(mains, "hybas_id", "left_anti").selectExpr("hybas_id", "NULL", "0L", "true")
+    return write_parquet(tied.union(untied), f"{output_folder(spark, out_dir, 'basin_system_crosswalk')}/crosswalk")
+
+
 def _with_dams(spark: SparkSession, data_dir: str) -> DataFrame:
     dams = _by_basin(read_table(spark, data_dir, "barriers")).agg(
         F.count("*").alias("dams"), F.sum(amount("cap_mcm")).alias("storage_mcm")
