@@ -36,7 +36,7 @@ def expected_ids(vocabulary):
 @settings(deadline=None, max_examples=60)
 @given(st.lists(st.text(st.sampled_from("aeths'l1.= \t\n\x1c\x85\u00a0é²文😀"), max_size=50), min_size=1, max_size=30))
 def test_any_batch_is_encoded_like_tiktoken_and_decoded_again(codec, expected_ids, texts):
-    ids = codec.encode(pa.array(["skipped", *texts])[1:])
+    [ids] = codec.encode(pa.array(["skipped", *texts])[1:])
     assert ids.to_pylist() == list(map(expected_ids, texts))
     assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 

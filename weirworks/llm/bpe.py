@@ -27,10 +27,12 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Repeats of a word within this much text are merged once.
 TEXT_BYTES = 32 << 20
 # The token rows that one DuckDB query is given.
-QUERY_ROWS = 1 << 17
+QUERY_ROWS = 1 << 16
 # The query takes one step over a word's rows per merge, so a longer word gets the same merges from a heap.
 MAX_QUERY_WORD_BYTES = 256
 
+TOKEN_LISTS = pa.list_(pa.int32())
+
 # A row is a token that covers the bytes from `start` to `stop` of its word. Each step emits either the word with
 # one pair contracted, in the row of the pair's right half, or else the same word marked as finished. A pair is
 # packed into one number that sorts by rank, then by place: rank, start and stop of its left half, 16 bits apart.
@@ -105,7 +107,8 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = Codec(vocabulary)
         for batch in batches:
-            yield from map(codec.encode, slices(batch.fill_null(""), TEXT_BYTES))
+            for texts in slices(batch, TEXT_BYTES):
+                yield from codec.encode(texts)
 
     return documents.withColumn("token_ids", encoded(F.col("text").cast("string")))
 
@@ -119,7 +122,9 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decoded(token_ids: pa.Array) -> pa.Array:
-        return pa.concat_arrays([codec.decode(lists) for lists in slices(token_ids, QUERY_ROWS)])
+        texts = pa.concat_arrays([codec.decode(lists) for lists in slices(token_ids, QUERY_ROWS)])
+        pa.default_memory_pool().release_unused()
+        return texts
 
     return encoded.withColumn("decoded", decoded("token_ids"))
 
@@ -130,9 +135,10 @@ class Codec:
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each text."""
-        return _encode_by_parts(_phrases(texts), self._encode_phrases)
+    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """The token ids of each text, for a short run of texts at a time."""
+        yield from _encode_by_parts([_phrases(run.fill_null("")) for run in slices(texts)], self._encode_phrases)
+        pa.default_memory_pool().release_unused()
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids."""
@@ -152,7 +158,7 @@ class Codec:
         find_words, layout = regex.compile(SPLIT_PATTERN).findall, pa.list_(pa.binary())
         runs = (run.to_numpy(zero_copy_only=False) for run in slices(phrases, QUERY_ROWS))
         words = [pa.array(list(map(find_words, run)), layout) for run in runs]
-        return _encode_by_parts(pa.chunked_array(words, layout).combine_chunks(), self._encode_words)
+        return pa.chunked_array(_encode_by_parts(words, self._encode_words), TOKEN_LISTS).combine_chunks()
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """The token ids of each word. A word that is itself a token is not taken apart."""
@@ -165,7 +171,7 @@ class Codec:
         encoded = [
             as_lists(whole.drop_null(), np.ones_like(known)),
             *map(self._merge_by_query, slices(words.take(usual), QUERY_ROWS)),
-            pa.array(heaped, pa.list_(pa.int32())),
+            pa.array(heaped, TOKEN_LISTS),
         ]
         return pa.concat_arrays(encoded).take(np.argsort(np.concatenate([known, usual, long])))
 
@@ -209,11 +215,19 @@ def _phrases(texts: pa.Array) -> pa.ListArray:
     return as_lists(phrases, np.diff(np.searchsorted(cuts, borders)))
 
 
-def _encode_by_parts(parts: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
-    """Encode each distinct part once, and string together the tokens of each list of parts."""
-    coded = parts.values.dictionary_encode()
-    tokens = encode(coded.dictionary).take(coded.indices)
-    return pa.ListArray.from_arrays(tokens.offsets.take(parts.offsets), tokens.values)
+def _encode_by_parts(runs: list[pa.ListArray], encode: Callable[[pa.Array], pa.ListArray]) -> Iterator[pa.ListArray]:
+    """Encode the distinct parts of all runs once, and for each run string together the tokens of each list of parts."""
+    if not runs:
+        return
+    coded = pa.chunked_array([run.values for run in runs]).dictionary_encode()
+    distinct = coded.chunks[-1].dictionary if coded.chunks else runs[0].values
+    numbers = pa.chunked_array([chunk.indices for chunk in coded.chunks], pa.int32())
+    pa.default_memory_pool().release_unused()
+    encoded = encode(distinct)
+    for run in runs:
+        own, numbers = numbers[: len(run.values)], numbers[len(run.values) :]
+        tokens = encoded.take(own.combine_chunks())
+        yield pa.ListArray.from_arrays(tokens.offsets.take(run.offsets), tokens.values)
 
 
 def merge_by_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:
