@@ -69,7 +69,7 @@ class MultiIndex:
 def build_index(
     embeddings: DataFrame,
     k: int = 5,
-    recall: float = 0.97,
+    recall: float = 0.98,
     max_training_rows: int = 20_000,
     trial_queries: int = 200,
     seed: int = 0,
