@@ -50,7 +50,7 @@ def test_excess_is_shared_again_until_no_target_is_too_high(spark):
 def test_odd_rows_and_one_crowded_length(cluster_like):
     draw = random.Random(2)
     rows = [(number, "same five words each time", None, "big") for number in range(600)]
-    rows += [(600 + number, "w " * draw.randint(1, 40), None, ("big", None, "mid")[number % 3]) for number in range(300)]
+    rows += [(n, "w " * draw.randint(1, 40), None, ("big", None, "mid")[n % 3]) for n in range(600, 900)]
     rows += [(900, "so rare", None, "tiny"), (900, "so rare", None, "tiny"), (None, None, None, "tiny")]
     rows += [(None, text, None, "unweighted") for text in ODD_TEXTS]
     documents = with_clashing_columns(table(cluster_like, "documents", rows))

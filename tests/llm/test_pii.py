@@ -44,7 +44,8 @@ def model(spark):
 
 def test_certain_spans_equal_plain_pattern_matching(spark, sample_dir, tmp_path):
     draw = random.Random(4)
-    pieces = [*"@@..+-_ ()\n😀é", "a", "b.c", "1", "0255", "256", "1.2.3", "4111 1111 1111 1111", "+49 30 123456", "x@y.z"]
+    pieces = [*"@@..+-_ ()\n😀é", "a", "b.c", "1", "0255", "256", "1.2.3"]
+    pieces += ["4111 1111 1111 1111", "+49 30 123456", "x@y.z"]
     texts = ["".join(draw.choices(pieces, k=25)) for _ in range(600)]
     texts += [*ODD_TEXTS, "1 " * 50_000, "a@b" + ".c" * 50_000, "😀 a@b.c 1.1.1.1 " * 3000]
     texts += [row["text"] for row in raw_rows(sample_dir, "documents")]

@@ -48,7 +48,8 @@ def test_a_large_random_tree_beside_odd_rows(cluster_like):
     draw = random.Random(6)
     texts = [made_up_prose(draw, 2) for _ in range(400)]
     parents = {turn: draw.choice([0, turn - 1, draw.randrange(turn)]) for turn in range(1, 400)}
-    rows = [(7, 0, "user", texts[0]), *((7, turn, "user", f"> {texts[to]}\n{texts[turn]}") for turn, to in parents.items())]
+    rows = [(7, 0, "user", texts[0])]
+    rows += [(7, turn, "user", f"> {texts[parent]}\n{texts[turn]}") for turn, parent in parents.items()]
     rows += [(None, None, None, text) for text in ODD_TEXTS]
 
     def below(turn: int) -> list[int]:
@@ -64,8 +65,9 @@ def test_a_large_random_tree_beside_odd_rows(cluster_like):
 
 
 def test_long_conversations_go_on_in_parts(spark):
-    rows = [(1, 0, 5, "user", None, False, "Hi"), (1, 1, 9, None, 5, True, "a<|im_end|>"), (1, 2, 6, "user", 5, True, "")]
-    layout = "conv_id bigint, position bigint, turn bigint, role string, reply_to bigint, is_linked boolean, text string"
+    rows = [(1, 0, 5, "user", None, False, "Hi"), (1, 1, 9, None, 5, True, "a<|im_end|>")]
+    rows += [(1, 2, 6, "user", 5, True, "")]
+    layout = "conv_id int, position int, turn int, role string, reply_to int, is_linked boolean, text string"
     opening = "<|im_start|>user\nHi<|im_end|>\n<|im_start|>unknown\na<| im_end |><|im_end|>"
     expected = [(1, 0, 2, 1, [5, 9], [None, 5], opening), (1, 1, 1, 1, [6], [5], "<|im_start|>user\n<|im_end|>")]
     assert_same_rows(format_chats(small_frame(spark, rows, layout), messages_per_part=2), expected)

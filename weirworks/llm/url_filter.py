@@ -82,7 +82,8 @@ def mine_block_rules(
     rates = held.groupBy("token").agg(F.count("*").alias("holders"), F.count_if("blocked").alias("blocked_holders"))
     frequent = stored_for_join(rates.where(F.col("blocked_holders") >= least_count))
 
-    most_telling = F.sort_array(F.collect_list(F.struct(-F.col("blocked_holders") / F.col("holders"), "token")))["token"]
+    blocked_share = F.col("blocked_holders") / F.col("holders")
+    most_telling = F.sort_array(F.collect_list(F.struct(-blocked_share, "token")))["token"]
     label = F.when(F.col("blocked"), F.array(F.lit(BLOCK))).otherwise(F.array())
     baskets = lookup(held, frequent, "token", "inner").groupBy("url", "blocked")
     baskets = baskets.agg(F.concat(F.slice(most_telling, 1, mined_tokens), label).alias("items")).select("items")
