@@ -10,10 +10,11 @@ JOBS = all_jobs()
 # The jobs that report on tables or columns, and so have rows even when those are empty.
 REPORT_ROWS = {
     **dict.fromkeys(["approx_distinct_by_country", "count_future_dams", "count_rows", "shared_key_count"], 1),
-    **dict.fromkeys(["fit_connectivity_regression", "list_tables", "row_count_audit"], 4),
+    **dict.fromkeys(["list_tables", "row_count_audit"], 5),
     **dict.fromkeys(["build_db_from_csv", "export_geoparquet", "list_layers", "overnight_ingest", "wrangle_to_csv"], 5),
     "explore_datasets": 2,
     "approx_key_overlap": 3,
+    "fit_connectivity_regression": 4,
     "key_coverage": 6,
     "column_profile": 55,
     "describe_table": 59,

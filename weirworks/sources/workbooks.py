@@ -53,7 +53,8 @@ def parse_workbooks(books: DataFrame, snake_case: bool = False) -> DataFrame:
     books = books.drop("file_name")
     schema = f"{books.drop('file_bytes').schema.toDDL()}, row_no int, header array<string>, cells array<string>"
     # Unpacking costs far more than moving the compressed bytes, and one split of a scan may hold most of the files.
-    return books.repartition("file_id").mapInArrow(partial(_unpack, snake_case=snake_case), f"{schema}, problem string")
+    dealt = books.repartition("file_id")
+    return dealt.mapInArrow(partial(_unpack, snake_case=snake_case), f"{schema}, problem string")
 
 
 def _unpack(batches: Iterator[pa.RecordBatch], snake_case: bool) -> Iterator[pa.RecordBatch]:
