@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from weirworks.llm.arrow_text import as_lists
 from weirworks.llm.clustering import k_means
 from weirworks.llm.columns import seeded_draw, stored_for_join, text_or_empty
+from weirworks.operators.joins import lookup
 from weirworks.operators.ordering import top_k_per_group
 from weirworks.storage import materialize_measured
 
@@ -64,9 +65,7 @@ def fit_language_model(
     Rows without an id, a language or a letter teach nothing, and a repeated id counts once per language. Each language
     is clustered in a task of its own, and the model takes 64 kB per centroid.
     """
-    labelled = documents.select("doc_id", "lang").dropna().distinct()
-    order = [seeded_draw("doc_id", seed), F.col("doc_id")]
-    drawn = top_k_per_group(labelled, ["lang"], order, max_texts_per_language, "place").drop("place")
+    drawn = _drawn(documents.select("doc_id", "lang").dropna().distinct(), max_texts_per_language, seed)
 
     @F.arrow_udf("struct<buckets: array<bigint>, counts: array<bigint>>")
     def counted(texts: pa.Array) -> pa.Array:
@@ -122,6 +121,14 @@ def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     return buckets, counts[buckets]
 
 
+def _drawn(labelled: DataFrame, size: int, seed: int) -> DataFrame:
+    """The `size` ids of each language with the lowest draws. Only a few more are ranked, however common it is."""
+    draw = seeded_draw("doc_id", seed)
+    counted = lookup(labelled, stored_for_join(labelled.groupBy("lang").count()), "lang", "inner")
+    likely = counted.where((draw / 2.0**64 + 0.5) * F.col("count") <= 1.25 * size + 50)
+    return top_k_per_group(likely, ["lang"], [draw, F.col("doc_id")], size, "place").select("doc_id", "lang")
+
+
 def _unit_weights(buckets: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     weights = (1 + np.log(counts, dtype=np.float32)) * idf[buckets]
     return weights / np.sqrt(weights @ weights)
