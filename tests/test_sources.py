@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support.rows import assert_same_rows, file_times, raw_rows
+from tests.support.rows import assert_same_rows, file_times
 from tests.support.sessions import session_settings
 from weirworks.operators.frames import small_frame
 from weirworks.sources.csv_files import read_csv, write_csv
