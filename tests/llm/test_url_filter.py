@@ -1,11 +1,15 @@
 """URL filtering. All URLs are made up."""
 
-from itertools import product
+import random
+from collections import Counter
+from itertools import combinations, product
+
+import pytest
 
 from tests.llm.support import table, with_clashing_columns
 from tests.support.rows import as_dicts, assert_same_rows
 from weirworks.llm.queries import URL_RULES, labelled_urls, url_verdicts
-from weirworks.llm.url_filter import MinedRule, judge_urls, mine_block_rules
+from weirworks.llm.url_filter import MINED_RULES, judge_urls, mine_block_rules
 from weirworks.operators.frames import small_frame
 
 
@@ -13,6 +17,22 @@ def labelled(spark, rows):
     return with_clashing_columns(small_frame(spark, rows, "url string, blocked boolean"))
 
 
+def all_rules(urls: list[tuple[list[str], bool]], least_count: int, least_confidence: float) -> list[tuple]:
+    """The rules of up to three tokens, from counting every combination of every URL."""
+    holders, hits = Counter(), Counter()
+    for tokens, blocked in urls:
+        parts = [frozenset(part) for size in (1, 2, 3) for part in combinations(tokens, size)]
+        holders.update(parts)
+        hits.update(parts if blocked else [])
+    shares = {part: hits[part] / holders[part] for part in hits if hits[part] >= least_count}
+    rules = {part: share for part, share in shares.items() if share >= least_confidence}
+    return [
+        (sorted(rule, key=lambda token: (holders[frozenset([token])], token)), share, hits[rule])
+        for rule, share in rules.items()
+        if not any(part < rule and rules[part] >= share for part in rules)
+    ]
+
+
 def test_written_rules_and_odd_urls(spark):
     long_path = "/a" * 50_000
     cases = [
@@ -30,24 +50,38 @@ def test_written_rules_and_odd_urls(spark):
         *((url, "", "", None, "allow") for url in ("example.net/", "", None)),
     ]
     pages = with_clashing_columns(table(spark, "pages", [(None, case[0]) for case in cases]))
-    assert_same_rows(judge_urls(pages, URL_RULES, []).select("url", "host", "path", "rule", "verdict"), cases)
+    judged = judge_urls(pages, URL_RULES, small_frame(spark, [], MINED_RULES))
+    assert_same_rows(judged.select("url", "host", "path", "rule", "verdict"), cases)
 
 
 def test_a_combination_is_mined_although_its_words_are_harmless_alone(spark):
     sites = product(["free", "city"], ["chips", "maps"], range(20))
     rows = [(f"http://{a}.test/{b}/{number}", (a, b) == ("free", "chips")) for a, b, number in sites]
     rows += [("http://rare.test/", True)] * 50 + [(None, True), ("http://free.test/chips/", None)]
-    assert mine_block_rules(labelled(spark, rows)) == [MinedRule(["host:free", "path:chips"], 1.0, 20)]
+    assert_same_rows(mine_block_rules(labelled(spark, rows)), [(["host:free", "path:chips"], 1.0, 20)])
 
 
 def test_urls_that_share_many_words_do_not_swamp_the_mining(spark):
     words = "/".join(a + b for a, b in product("abcdefgh", repeat=2))
     rows = [(f"http://a.test/{words if number % 2 else 'home'}/{number}", bool(number % 2)) for number in range(60)]
-    assert [len(rule.tokens) for rule in mine_block_rules(labelled(spark, rows))] == [1] * 8
+    assert [len(rule.tokens) for rule in mine_block_rules(labelled(spark, rows)).collect()] == [1] * 64
+
+
+@pytest.mark.parametrize("basket_tokens", [3, 9])
+def test_rules_of_long_urls_equal_a_count_of_all_combinations(spark, basket_tokens):
+    draw, vocabulary = random.Random(4), [a + b for a, b in product("abcde", repeat=2)]
+    paths = [draw.sample(vocabulary, draw.choice([1, 4, 10, 20])) for _ in range(200)]
+    marks = [{"aa", "cc", "ee"} <= set(path) or draw.random() < 0.1 for path in paths]
+    rows = [(f"x://a/{'/'.join(path)}/{number}", marks[number]) for number, path in enumerate(paths)]
+    tokens = [["host:a", *(f"path:{word}" for word in path)] for path in paths]
+    expected = all_rules(list(zip(tokens, marks)), 10, 0.75)
+    assert len(expected) > 10
+    mined = mine_block_rules(labelled(spark, rows), min_confidence=0.75, basket_tokens=basket_tokens)
+    assert_same_rows(mined, expected)
 
 
 def test_the_best_mined_rule_blocks_unless_a_written_one_fits(spark):
-    mined = [MinedRule(["host:free", "path:chips"], 0.95, 20), MinedRule(["query:bet"], 0.99, 10)]
+    mined = small_frame(spark, [(["host:free", "path:chips"], 0.95, 20), (["query:bet"], 0.99, 10)], MINED_RULES)
     cases = [
         ("http://FREE.test/chips", "block", "host:free & path:chips"),
         ("http://free.test/chips?bet=1", "block", "query:bet"),

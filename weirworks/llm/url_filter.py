@@ -1,13 +1,12 @@
 """URL filtering by written rules and, where none fits, by association rules mined from labelled URLs.
 
-A URL becomes a set of tokens: the words of its host, path and query. FP-growth finds the combinations that go with
-blocked pages. Those with enough support and confidence are filed under one token each, and a URL is only checked
-against the rules filed under its own tokens.
+A URL becomes a set of tokens: the words of its host, path and query. FP-growth finds the combinations that recur in
+blocked URLs, and a recount over all labelled URLs gives their exact support and confidence. Those that have enough of
+both are filed under their rarest token, and a URL is only checked against the rules filed under its own tokens.
 """
 
 import string
 from collections.abc import Sequence
-from itertools import combinations
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -17,10 +16,14 @@ from pyspark.sql import functions as F
 from weirworks.llm.columns import stored_for_join
 from weirworks.operators.frames import small_frame
 from weirworks.operators.joins import lookup
-from weirworks.storage import materialize_measured
+from weirworks.storage import materialize, materialize_measured
 
 ALLOW, BLOCK = "allow", "block"
 URL_PARTS = "://([^/?#]*)([^?#]*)([^#]*)"
+# URLs with all the `tokens`, the rarest first, were blocked `support` times: a share `confidence` of them.
+MINED_RULES = "tokens array<string>, confidence double, support bigint"
+# Any count can be written with this many digits.
+COUNT_DIGITS = 19
 
 
 class WrittenRule(NamedTuple):
@@ -31,14 +34,6 @@ class WrittenRule(NamedTuple):
     verdict: str
 
 
-class MinedRule(NamedTuple):
-    """URLs with all these tokens, the rarest first, were blocked `support` times: a share `confidence` of them."""
-
-    tokens: list[str]
-    confidence: float
-    support: int
-
-
 def url_host() -> Column:
     """What follows the first :// of `url`, up to a /, ? or #, with A to Z in lower case. Empty without a ://."""
     return F.translate(_url_part(1), string.ascii_uppercase, string.ascii_lowercase)
@@ -66,43 +61,37 @@ def mine_block_rules(
     min_urls: int = 10,
     min_confidence: float = 0.9,
     max_rule_tokens: int = 3,
-    mined_tokens: int = 8,
-) -> list[MinedRule]:
-    """Rules that predict the boolean `blocked` from `url`. One that a part of itself matches in confidence is pruned.
-
-    A rule must hold for `min_urls` URLs and the share `min_support` of all. FP-growth lists every subset of a frequent
-    set, so it is given the `mined_tokens` of each URL that are blocked most often. With the defaults there can thus be
-    no more than 46,000 rules. Rows with a null URL or label are ignored, and a repeated URL counts once, as blocked if
-    any of its rows is. Without enough blocked URLs there are no rules.
+    basket_tokens: int = 9,
+) -> DataFrame:
+    """All MINED_RULES that predict the boolean `blocked` from `url`, but those that a part of them predicts as well.
+
+    A rule must hold for `min_urls` URLs and the share `min_support` of all. Every token of every URL is mined:
+    `basket_tokens` bounds the depth of FP-growth and does not change the rules. Rows with a null URL or label are
+    ignored, and a repeated URL counts once, as blocked if any of its rows is. Without enough blocked URLs, as in an
+    empty table, there are no rules. Other columns are not read.
     """
     urls = labelled.dropna(subset=["url", "blocked"]).groupBy("url").agg(F.max("blocked").alias("blocked"))
     urls, measured = materialize_measured(urls, urls=F.count("*"))
-    least_count = max(min_urls, min_support * measured["urls"])
-    held = urls.withColumn("token", F.explode(url_tokens()))
-    rates = held.groupBy("token").agg(F.count("*").alias("holders"), F.count_if("blocked").alias("blocked_holders"))
-    frequent = stored_for_join(rates.where(F.col("blocked_holders") >= least_count))
+    least_count = max(min_urls, min_support * measured["urls"], 1)
+    itemized = _itemized(urls, measured["urls"], least_count)
 
-    blocked_share = F.col("blocked_holders") / F.col("holders")
-    most_telling = F.sort_array(F.collect_list(F.struct(-blocked_share, "token")))["token"]
-    label = F.when(F.col("blocked"), F.array(F.lit(BLOCK))).otherwise(F.array())
-    baskets = lookup(held, frequent, "token", "inner").groupBy("url", "blocked")
-    baskets = baskets.agg(F.concat(F.slice(most_telling, 1, mined_tokens), label).alias("items")).select("items")
+    baskets = _baskets(itemized.where("blocked"), max_rule_tokens, basket_tokens)
     baskets, measured = materialize_measured(baskets, baskets=F.count("*"))
-    if not measured["baskets"]:
-        return []
-
-    growth = FPGrowth(minSupport=(least_count - 1e-6) / measured["baskets"], minConfidence=min_confidence)
-    found = growth.fit(baskets).associationRules
-    found = found.where((F.col("consequent")[0] == BLOCK) & (F.size("antecedent") <= max_rule_tokens))
-    by_token = lookup(found.withColumn("token", F.explode("antecedent")), frequent, "token", "inner")
-    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "token")))["token"].alias("tokens")
-    rules = by_token.groupBy("antecedent", "confidence", "support").agg(rarest_first).collect()
-    return _without_redundant(
-        [MinedRule(rule.tokens, rule.confidence, round(rule.support * measured["baskets"])) for rule in rules]
-    )
+    if measured["baskets"] < least_count:
+        return small_frame(labelled.sparkSession, [], MINED_RULES)
+    itemsets = FPGrowth(minSupport=(least_count - 1e-6) / measured["baskets"]).fit(baskets).freqItemsets
+    candidates = itemsets.where(F.size("items") <= max_rule_tokens).select(_tokens_of("items").alias("tokens"))
 
+    holders = itemized.groupBy("alone", "combinable")
+    holders = holders.agg(F.count("*").alias("urls"), F.count_if("blocked").alias("hits"))
+    holders = holders.select("urls", "hits", _tokens_of(F.concat("alone", "combinable")).alias("held"))
+    counted = _contained(holders, candidates).groupBy("tokens")
+    counted = counted.agg((F.sum("hits") / F.sum("urls")).alias("confidence"), F.sum("hits").alias("support"))
+    rules = counted.where((F.col("support") >= least_count) & (F.col("confidence") >= min_confidence))
+    return _without_redundant(materialize(rules))
 
-def judge_urls(pages: DataFrame, written: Sequence[WrittenRule], mined: Sequence[MinedRule]) -> DataFrame:
+
+def judge_urls(pages: DataFrame, written: Sequence[WrittenRule], mined: DataFrame) -> DataFrame:
     """Per input row: `page_id`, `url`, `host`, `path`, the written `rule`, the `verdict`, `mined_rule`, `confidence`.
 
     The longest written rule that fits decides, and of two as long, one that blocks. Without one, a URL is blocked if
@@ -110,16 +99,8 @@ def judge_urls(pages: DataFrame, written: Sequence[WrittenRule], mined: Sequence
     has no :// has an empty host and path and is allowed. Repeated rows stay, ids may be null, an empty table gives no
     rows, and other columns are not read.
     """
-    rules = small_frame(pages.sparkSession, mined, "tokens array<string>, confidence double, support bigint")
-    index = rules.withColumns({"token": F.col("tokens")[0], "mined_rule": F.array_join("tokens", " & ")})
-    matches = (
-        pages.select("url", url_tokens().alias("held"))
-        .withColumn("token", F.explode("held"))
-        .join(F.broadcast(index), "token")
-        .where(F.size(F.array_except("tokens", "held")) == 0)
-        .groupBy("url")
-        .agg(F.max(F.struct("confidence", "support", "mined_rule")).alias("best"))
-    )
+    best = F.max(F.struct("confidence", "support", F.array_join("tokens", " & ").alias("mined_rule"))).alias("best")
+    matches = _contained(pages.select("url", url_tokens().alias("held")), mined).groupBy("url").agg(best)
     parsed = lookup(pages.select("page_id", "url"), stored_for_join(matches), "url")
     parsed = parsed.withColumns({"host": url_host(), "path": url_path()}).withColumn("written", _longest_fit(written))
     verdict = F.coalesce("written.verdict", F.when(F.isnull("best"), ALLOW).otherwise(BLOCK)).alias("verdict")
@@ -142,11 +123,56 @@ def _longest_fit(written: Sequence[WrittenRule]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
-def _without_redundant(rules: list[MinedRule]) -> list[MinedRule]:
-    confidences = {frozenset(rule.tokens): rule.confidence for rule in rules}
+def _itemized(urls: DataFrame, n_urls: int, least_count: float) -> DataFrame:
+    """Per URL, whether it is `blocked` and its frequent tokens as items: each behind its count, to sort by rarity.
+
+    A token that only blocked URLs have, or that all have, is part of no longer rule. Such tokens are listed as `alone`
+    and the others as `combinable`.
+    """
+    held = urls.withColumn("token", F.explode(url_tokens()))
+    rates = held.groupBy("token").agg(F.count("*").alias("holders"), F.count_if("blocked").alias("blocked_holders"))
+    frequent = rates.where(F.col("blocked_holders") >= least_count).selectExpr(
+        "token",
+        f"concat(lpad(holders, {COUNT_DIGITS}, '0'), token) AS item",
+        f"holders IN (blocked_holders, {n_urls}) AS is_alone",
+    )
+    listed = lookup(held, stored_for_join(frequent), "token", "inner").groupBy("url", "blocked").agg(
+        F.expr("sort_array(collect_list(item) FILTER (WHERE is_alone)) AS alone"),
+        F.expr("sort_array(collect_list(item) FILTER (WHERE NOT is_alone)) AS combinable"),
+    )
+    return materialize(listed.drop("url"))
+
+
+def _baskets(urls: DataFrame, rule_tokens: int, basket_tokens: int) -> DataFrame:
+    """For each URL, short lists of `items` such that any `rule_tokens` of its combinable ones share a list.
+
+    FP-growth lists every subset of a frequent set, so its work would double with each token that long URLs share. The
+    tokens are therefore cut into runs, and every choice of `rule_tokens` runs is a basket: one for a usual URL. A
+    combination may be in several baskets of a long URL, so it can be counted too often but is never missed.
+    """
+    width = max(basket_tokens // rule_tokens, 1)
+    runs = f"greatest(int(ceil(size(combinable) / {width})), {rule_tokens})"
+    chosen = urls.selectExpr("combinable", "-1 AS run", "slice(combinable, 1, 0) AS items")
+    for to_choose in range(rule_tokens, 0, -1):
+        chosen = chosen.withColumn("run", F.expr(f"explode(sequence(run + 1, {runs} - {to_choose}))"))
+        chosen = chosen.withColumn("items", F.expr(f"concat(items, slice(combinable, run * {width} + 1, {width}))"))
+    singles = urls.selectExpr("explode(transform(alone, item -> array(item))) AS items")
+    return singles.union(chosen.select("items").where("size(items) > 0"))
+
+
+def _tokens_of(items: Column | str) -> Column:
+    """The tokens of some items, the rarest first."""
+    return F.transform(F.sort_array(items), lambda item: F.substr(item, F.lit(COUNT_DIGITS + 1)))
+
+
+def _contained(holders: DataFrame, rules: DataFrame) -> DataFrame:
+    """Join each row to the rules whose `tokens` are all among those it has `held`, through their first token."""
+    index = stored_for_join(rules.withColumn("token", F.col("tokens")[0]))
+    filed = lookup(holders.withColumn("token", F.explode("held")), index, "token", "inner")
+    return filed.where(F.size(F.array_except("tokens", "held")) == 0)
 
-    def is_redundant(rule: MinedRule) -> bool:
-        parts = (part for size in range(1, len(rule.tokens)) for part in combinations(rule.tokens, size))
-        return any(confidences.get(frozenset(part), 0) >= rule.confidence for part in parts)
 
-    return sorted(rule for rule in rules if not is_redundant(rule))
+def _without_redundant(rules: DataFrame) -> DataFrame:
+    parts = _contained(rules.selectExpr("tokens AS held", "confidence AS of_whole"), rules)
+    redundant = parts.where("size(tokens) < size(held) AND confidence >= of_whole").selectExpr("held AS tokens")
+    return rules.join(redundant, "tokens", "left_anti")
