@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from weirworks.operators.drainage import trace_downstream
 from weirworks.operators.joins import lookup
-from weirworks.storage import materialize, materialize_measured
+from weirworks.storage import materialize_measured, materialize_outcome
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,7 +18,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a, b = F.col("a"), F.col("b")
     ends = edges.select(F.explode(F.array(a, b)).alias("node"), F.least(a, b).alias("lower"))
     links = ends.groupBy("node").agg(F.min(F.when(F.col("lower") < F.col("node"), F.col("lower"))).alias("target"))
-    trees = materialize(trace_downstream(links).select("node", F.col("terminal").alias("component")))
+    traced = materialize_outcome(edges.sparkSession, lambda: trace_downstream(links).select("node", "terminal"))
+    trees = traced.toDF("node", "component")
 
     placed = lookup(lookup(edges, trees.toDF("a", "tree_a"), "a", "inner"), trees.toDF("b", "tree_b"), "b", "inner")
     between = placed.select(F.least("tree_a", "tree_b").alias("a"), F.greatest("tree_a", "tree_b").alias("b"))

@@ -7,7 +7,7 @@ from weirworks.operators import path_doubling
 from weirworks.operators.drainage import trace_downstream
 from weirworks.operators.joins import lookup
 from weirworks.operators.ordering import scan_groups
-from weirworks.storage import materialize, materialize_measured
+from weirworks.storage import materialize, materialize_measured, materialize_outcome
 
 MAX_NODES_PER_TASK = 500_000
 
@@ -19,8 +19,12 @@ def strahler_orders(links: DataFrame, max_nodes: int = MAX_NODES_PER_TASK) -> Da
     never put in one task. It is pruned with joins instead: its unbranched headwater streams have order 1, and all
     other nodes have one more than their order in what remains, which has at most half as many sources.
     """
-    traced = trace_downstream(links.select("node", "target", F.col("target").alias("link")))
-    return _orders(materialize(traced.select("node", "link", "terminal").toDF("node", "target", "network")), max_nodes)
+
+    def in_networks() -> DataFrame:
+        traced = trace_downstream(links.select("node", "target", F.col("target").alias("link")))
+        return traced.select("node", "link", "terminal").toDF("node", "target", "network")
+
+    return _orders(materialize_outcome(links.sparkSession, in_networks), max_nodes)
 
 
 def _orders(nodes: DataFrame, max_nodes: int) -> DataFrame:
@@ -48,8 +52,11 @@ def _order_by_pruning(nodes: DataFrame, max_nodes: int) -> DataFrame:
         return nodes.select("node", F.lit(None).cast("int").alias("strahler"))
 
     unbranched = nodes.select("node", F.when(F.col("target_inflows") == 1, F.col("target")).alias("target"))
-    stream_of = trace_downstream(unbranched).select("node", F.col("terminal").alias("stream"))
-    nodes = materialize(nodes.join(stream_of, "node"))
+
+    def in_streams() -> DataFrame:
+        return nodes.join(trace_downstream(unbranched).select("node", F.col("terminal").alias("stream")), "node")
+
+    nodes = materialize_outcome(nodes.sparkSession, in_streams)
     headwaters = nodes.where(F.isnull("inflows")).select("stream")
     mouths = nodes.where(F.col("node") == F.col("stream")).join(headwaters, "stream", "left_anti")
     pruned = lookup(mouths, nodes.select("node", "stream").toDF("target", "next_stream"), "target")

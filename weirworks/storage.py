@@ -9,6 +9,9 @@ import posixpath
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,6 +22,9 @@ log = logging.getLogger(__name__)
 LOCAL_ROOT_SETTING = "spark.weirworks.localRoot"
 _local_root_lock = threading.Lock()
 
+# The file system and path of each scratch folder that this thread has made within its innermost `scratch_scope`.
+_scoped_folders: ContextVar[list[tuple[Any, Any]]] = ContextVar("scoped_folders")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -51,19 +57,38 @@ def new_folder(spark: SparkSession, folder: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder on shared storage that is removed when the application ends."""
+    """Make a new folder on shared storage that is removed when its `scratch_scope`, or else the application, ends."""
     folder = new_folder(spark, f"{shared_root(spark)}/scratch-{uuid.uuid4().hex}")
     file_system, path = _resolve(spark, folder)
     file_system.deleteOnExit(path)
+    _scoped_folders.get([]).append((file_system, path))
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that this thread makes within the block when it ends. Write results before that."""
+    made: list[tuple[Any, Any]] = []
+    outer = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for file_system, path in made:
+            if file_system.delete(path, True):
+                file_system.cancelDeleteOnExit(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a scratch table, and return that table."""
-    spark = rows.sparkSession
+    return _stored_in(scratch_folder(rows.sparkSession), rows)
+
+
+def materialize_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Like `materialize` for what `compute` returns, and remove the scratch tables that it made on the way."""
     folder = scratch_folder(spark)
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with scratch_scope():
+        return _stored_in(folder, compute())
 
 
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -117,6 +142,11 @@ def publish_text(spark: SparkSession, location: str, text: str) -> None:
         raise FileExistsError(f"{location} was written by another job.")
 
 
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """The Hadoop file system and path of a location, so that any store Spark can read will do."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirworks.sources.snapshots import SnapshotTable
 from weirworks.sources.tables import SCHEMAS, read_table
-from weirworks.storage import new_folder
+from weirworks.storage import new_folder, scratch_scope
 
 # A backlog is worked off in micro-batches of at most this much input for each core of the cluster.
 BATCH_BYTES_PER_CORE = 512 << 20
@@ -55,7 +55,12 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start the job, or continue it from its saved progress. `trigger` is as for `DataStreamWriter.trigger`."""
-        writer = self.changes(stream).writeStream.outputMode("update").foreachBatch(self.store)
+
+        def store_batch(changes: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                self.store(changes, batch_id)
+
+        writer = self.changes(stream).writeStream.outputMode("update").foreachBatch(store_batch)
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
