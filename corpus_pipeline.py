@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weirworks.llm import bpe, exact_dedup, mixing, near_dedup, quality, queries
 from weirworks.sources.tables import table_path
-from weirworks.storage import output_folder
+from weirworks.storage import output_folder, scratch_scope
+
+NEAR_COPIES = near_dedup.NearCopySettings(similarity=0.8, shingle_words=5)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,8 +25,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near copies. Rows without an id or without words stay."""
-    return near_dedup.drop_near_copies(docs)
+    """Keep the least id of each group of texts linked by a similarity of 0.8. Rows without an id or words stay."""
+    return near_dedup.drop_near_copies(docs, NEAR_COPIES)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,11 +53,12 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Apply the stages to the folder's documents and return the last one's table.
 
     Each stage is written as Parquet under its name in `out_dir`, by default a new folder on shared storage, and is read
-    back for the next. A stage's folder must not exist yet.
+    back for the next. A stage's folder must not exist yet. Its intermediate tables go as soon as it is written.
     """
     folder = output_folder(spark, out_dir, "corpus_pipeline")
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
