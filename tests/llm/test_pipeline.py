@@ -40,5 +40,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert decoded == Counter((row["doc_id"], (row["text"] or "").encode()) for row in mixed)
 
 
+def test_near_copies_go_from_a_similarity_of_four_fifths(spark):
+    words = [f"word{number}" for number in range(104)]
+    # The second text has 80 of the first one's 100 shingles, and the third has 79.
+    documents = table(spark, "documents", enumerate(map(" ".join, [words, words[:84], words[21:]])))
+    assert sorted(row.doc_id for row in corpus_pipeline.drop_near_copies(spark, documents, "").collect()) == [0, 2]
+
+
 def test_no_documents_give_no_tokens(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path)).collect() == []
