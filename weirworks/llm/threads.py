@@ -13,10 +13,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirworks.llm.columns import text_or_empty
+from weirworks.llm.columns import stored_for_join, text_or_empty
 from weirworks.operators.drainage import accumulate_upstream, trace_downstream
 from weirworks.operators.joins import lookup
-from weirworks.operators.ordering import add_row_index, scan_groups
+from weirworks.operators.ordering import add_row_index, number_stored_rows, scan_groups
 from weirworks.storage import materialize
 
 QUOTE_MARKS = re.compile(r"(?:[ \t]*+>)*+")
@@ -50,10 +50,13 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     header = ["conv_id", "turn", "role"]
     digest = F.unhex(F.sha2(F.to_json(F.struct(*header, text_or_empty().alias("text"))), 256)).alias("digest")
     stored = materialize(messages.select(*header, digest, parsed(text_or_empty()).alias("parsed")))
-    nodes = materialize(add_row_index(stored.select(*header, "digest").distinct(), "node", [*header, "digest"]))
-    contents = stored.select("digest", "parsed.*")
+    stored = number_stored_rows(stored, "row")
+    # Of repeated rows only the first becomes a node, so the texts and passages need no shuffle to lose their repeats.
+    firsts = stored.groupBy(*header, "digest").agg(F.min("row").alias("row"))
+    nodes = materialize(add_row_index(firsts, "node", [*header, "digest"]).drop("digest"))
 
-    listed = contents.select("digest", "passages").dropDuplicates(["digest"]).join(nodes, "digest")
+    numbers = stored_for_join(nodes.select("row", "node"))
+    listed = stored.select("row", "conv_id", "parsed.passages").join(numbers, "row")
     quoted = _quoted_parents(listed.select("conv_id", "node", F.inline("passages")))
     openings = nodes.groupBy("conv_id").agg(F.min("node").alias("opening"))
     links = lookup(nodes, openings, "conv_id", nulls_match=True).join(quoted, "node", "left")
@@ -62,8 +65,9 @@ def thread_messages(messages: DataFrame) -> DataFrame:
 
     placed = _depth_first(links.withColumn("parent", F.col("target")))
     placed = lookup(placed, nodes.selectExpr("node AS parent", "turn AS reply_to"), "parent")
-    placed = placed.join(nodes, "node").join(contents.select("digest", "text").distinct(), "digest")
-    return placed.select("conv_id", "position", "turn", "role", "reply_to", "is_linked", "text")
+    placed = stored_for_join(placed.join(numbers, "node").select("row", "position", "reply_to", "is_linked"))
+    threaded = stored.join(placed, "row")
+    return threaded.select("conv_id", "position", "turn", "role", "reply_to", "is_linked", "parsed.text")
 
 
 def format_chats(threaded: DataFrame, messages_per_part: int = 64) -> DataFrame:
