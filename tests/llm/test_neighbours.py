@@ -45,6 +45,17 @@ def test_fewer_candidates_than_asked_for(spark, vectors):
     assert_same_rows(search(build_index(embeddings), embeddings.where("vec_id = 0")), nearest(vectors, 0, 5))
 
 
+def test_queries_that_crowd_into_one_of_several_clusters(spark):
+    draw = np.random.default_rng(3)
+    drawn = np.repeat(draw.normal(size=(6, 8)), 60, axis=0) + draw.normal(scale=0.05, size=(360, 8))
+    vectors = dict(enumerate(drawn.astype(np.float32).tolist()))
+    embeddings = table(spark, "embeddings", vectors.items())
+    index = build_index(embeddings, recall=1, trial_queries=360)
+    found = search(index, embeddings.where("vec_id <= 60"), block_queries=8)
+    assert_same_rows(found, [row for query_id in range(61) for row in nearest(vectors, query_id, 5)])
+    assert search(index, embeddings.where("vec_id < 0")).collect() == []
+
+
 def test_recall_on_the_sample(spark, large_dir):
     vectors = {row["vec_id"]: row["embedding"] for row in raw_rows(large_dir, "embeddings")}
     expected = {(row[0], row[2]) for vec_id in vectors if vec_id % 50 == 0 for row in nearest(vectors, vec_id, 5)}

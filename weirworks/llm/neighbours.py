@@ -5,7 +5,8 @@ cells in the order of its summed distances to their two centroids, which a heap
 entries of those cells are reranked on the original vectors. How many cells to visit is measured against brute force.
 
 Entries and queries meet in shards of bounded size: the cells of one first-half centroid, divided further if they hold
-many entries, against one block of queries. Only the codebooks, the cell sizes and a few trial queries are broadcast.
+many entries, against one block of the queries that visit them. An entry is copied once per such block, and not moved
+at all if no query comes near it. Only the codebooks, the cell sizes and a few trial queries are broadcast.
 """
 
 import heapq
@@ -18,14 +19,14 @@ from itertools import takewhile
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirworks.llm.clustering import k_means, squared_distances
 from weirworks.llm.columns import seeded_draw
 from weirworks.operators.frames import small_frame, spread
 from weirworks.operators.ordering import top_k_per_group
-from weirworks.storage import materialize, materialize_measured
+from weirworks.storage import materialize
 
 ENTRIES_PER_CELL = 16
 MAX_CENTROIDS = 1024
@@ -118,10 +119,8 @@ def search(
     if not index.probes:
         return _nearest(small_frame(queries.sparkSession, [], MATCHES), k).drop("cell")
     queries = _usable(queries).where(F.size("embedding") == index.dimensions)
-    queries, measured = materialize_measured(queries, queries=F.count("*"))
-    blocks, row_length = max(math.ceil(measured["queries"] / block_queries), 1), len(index.codebooks.second)
-    row_sizes = index.cell_sizes.reshape(-1, row_length).sum(axis=1)
-    parts = F.get(F.lit((row_sizes // shard_entries + 1).tolist()), F.col("centroid").cast("int"))
+    rows, row_length = len(index.codebooks.first), len(index.codebooks.second)
+    parts = _of_centroid(index.cell_sizes.reshape(rows, row_length).sum(axis=1) // shard_entries + 1)
     codebooks, sizes, probes = index.codebooks, index.cell_sizes.tolist(), index.probes
 
     @F.arrow_udf("array<array<bigint>>")
@@ -132,17 +131,19 @@ def search(
             routes.append(np.split(cells, np.flatnonzero(np.diff(cells // row_length)) + 1))
         return pa.array(routes, pa.list_(pa.list_(pa.int64())))
 
-    asking = (
-        spread(queries)
-        .withColumn("cells", F.explode(cells_by_centroid("embedding")))
-        .withColumn("centroid", F.expr(f"cells[0] DIV {row_length}"))
-        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
-        .withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks))
-    )
+    routed = materialize(spread(materialize(queries)).withColumn("cells", cells_by_centroid("embedding")))
+    visits = routed.withColumn("cells", F.explode("cells")).withColumn("centroid", F.expr(f"cells[0] DIV {row_length}"))
+    counted = visits.groupBy("centroid").count().toArrow()
+    visitors = np.bincount(counted["centroid"].to_numpy(), counted["count"].to_numpy(), rows)
+    blocks = _of_centroid(np.ceil(visitors / block_queries).astype(int))
+
+    asking = visits.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    asking = asking.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks))
     offered = (
         index.entries.withColumn("centroid", F.expr(f"cell DIV {row_length}"))
+        .where(blocks > 0)
         .withColumn("part", F.pmod(F.xxhash64("vec_id"), parts))
-        .withColumn("block", F.explode(F.expr(f"sequence(0L, {blocks - 1})")))
+        .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
     )
     shard = ["centroid", "part", "block"]
     shards = asking.groupBy(*shard).cogroup(offered.groupBy(*shard))
@@ -165,6 +166,11 @@ def walk_cells(first: np.ndarray, second: np.ndarray, sizes: list[int]) -> Itera
             heapq.heappush(frontier, (down[row + 1] + across[0], row + 1, 0))
 
 
+def _of_centroid(values: np.ndarray) -> Column:
+    """The value that belongs to a row's first-half `centroid`."""
+    return F.get(F.lit(values.tolist()), F.col("centroid").cast("int"))
+
+
 def _visited_cells(walk: Iterator[int], sizes: list[int], probes: int, entries: int) -> list[int]:
     """The first `probes` cells, and more if those hold fewer than `entries`."""
     visited = []
