@@ -13,8 +13,10 @@ their targets at random instead, which still removes a third of them per level.
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import chain
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -123,10 +125,13 @@ class _Level:
         combines = {name: _COMBINES[kind][1] for name, kind in {**kinds, "_lowest": "least"}.items()}
         linked, block_nodes = spans.selectExpr("*", "target AS _link"), self.block_nodes
 
+        def follow_block(block: pa.Table) -> Iterator[pa.RecordBatch]:
+            for batch in _detached_batches(path_doubling.follow(block, combines)):
+                yield batch.append_column("_block", pa.repeat(block["node"][0], len(batch)))
+
         def follow_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _blocks(batches, block_nodes):
-                name = pa.repeat(block["node"][0], len(block))
-                yield from path_doubling.follow(block, combines).append_column("_block", name).to_batches()
+            # A loop variable would keep each block in memory while the next one is read.
+            return chain.from_iterable(map(follow_block, _blocks(batches, block_nodes)))
 
         followed = linked.mapInArrow(follow_blocks, linked.schema.toNullable().add("_block", "long"))
         return followed.withColumn("_task", F.spark_partition_id())
@@ -141,16 +146,21 @@ class _Contraction(NamedTuple):
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    """Regroup a task's batches into tables of at most so many rows."""
+    """Regroup a task's batches, without copying them, into tables of at most so many rows."""
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
         waiting.append(batch)
         while sum(map(len, waiting)) > rows:
-            table = pa.Table.from_batches(waiting)
-            yield table[:rows].combine_chunks()
-            waiting = table[rows:].to_batches()
+            yield pa.Table.from_batches(waiting)[:rows]
+            waiting = pa.Table.from_batches(waiting)[rows:].to_batches()
     if waiting:
-        yield pa.Table.from_batches(waiting).combine_chunks()
+        yield pa.Table.from_batches(waiting)
+
+
+def _detached_batches(answers: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Copies of a table's batches. Spark holds on to the last one, and a slice would keep whole columns in memory."""
+    for batch in answers.to_batches():
+        yield batch.take(np.arange(len(batch)))
 
 
 def _as_spans(links: DataFrame) -> DataFrame:
@@ -192,4 +202,8 @@ def _accumulated(spans: DataFrame, sums: Sequence[str], maxima: Sequence[str], l
     nodes = longer.selectExpr("_task", "_block", "_link AS target", "_lowest", "node", *sums, *greatest)
     blocks = nodes.repartitionById(tasks, "_task").groupBy("_task", "_block")
     layout = nodes.select("node", *sums, *greatest).schema.toNullable()
-    return blocks.applyInArrow(lambda block: path_doubling.accumulate(block, sums, maxima), layout)
+
+    def accumulate_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _detached_batches(path_doubling.accumulate(pa.Table.from_batches(batches), sums, maxima))
+
+    return blocks.applyInArrow(accumulate_block, layout)

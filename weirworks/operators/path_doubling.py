@@ -1,9 +1,12 @@
 """Following links within one block of nodes, held as an Arrow table. `drainage` deals out the blocks.
 
 Every step doubles the length of the span that each row covers, so a path of n links takes log2(n) vectorised steps.
+Only one step and one column are worked on at a time, so the memory needed does not depend on the length of the paths.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections import deque
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +14,9 @@ import pyarrow.compute as pc
 
 Combine = Callable[[pa.Array, pa.Array], pa.Array]
 
+# Arrow's hash table is over ten times the size of the ids in it, so a block's nodes are hashed this many at a time.
+_NODES_PER_LOOKUP = 60_000
+
 
 def add_known(own: pa.Array, ahead: pa.Array) -> pa.Array:
     """The sum of two spans, of which the second may be absent."""
@@ -19,12 +25,12 @@ def add_known(own: pa.Array, ahead: pa.Array) -> pa.Array:
 
 def follow(block: pa.Table, combines: Mapping[str, Combine]) -> pa.Table:
     """Lengthen every span until it ends, leaves the block or has gone around a loop, combining its values."""
-    *jumps, beyond = _jumps(block)
     columns = {name: block[name] for name in block.column_names}
-    last = pa.array(np.arange(len(block)))
-    for ahead in jumps:
+    last = pa.array(np.arange(len(block), dtype=np.int32))
+    for ahead, beyond in pairwise(_jumps(_next_rows(block))):
         last = pc.coalesce(last.take(ahead), last)
-        columns |= {name: combine(columns[name], columns[name].take(ahead)) for name, combine in combines.items()}
+        for name, combine in combines.items():
+            columns[name] = combine(columns[name], columns[name].take(ahead))
 
     columns["target"] = pc.if_else(beyond.is_valid(), None, block["target"].take(last))
     columns["terminal"] = pc.coalesce(columns["_lowest"].take(beyond), block["terminal"].take(last))
@@ -51,7 +57,7 @@ def strahler(block: pa.Table) -> pa.Table:
     A node exceeds an order exactly if it lies at or below a junction of two streams that reach that order.
     """
     flow = _Flow(block)
-    sources, receivers = flow.steps[0]
+    sources, receivers = _row_pairs(flow.next_rows)
     order, reaches_order = np.zeros(len(block), np.int32), ~flow.on_loop
     while reaches_order.any():
         order += reaches_order
@@ -61,31 +67,46 @@ def strahler(block: pa.Table) -> pa.Table:
 
 
 class _Flow:
-    """A block's jumps as pairs of row numbers, along which values can be passed downstream."""
+    """A block's links as row numbers, along which values can be passed downstream."""
 
     def __init__(self, block: pa.Table):
-        *jumps, beyond = _jumps(block)
-        self.steps = [(np.flatnonzero(ahead.is_valid()), ahead.drop_null().to_numpy()) for ahead in jumps]
+        self.next_rows = _next_rows(block)
+        [beyond] = deque(_jumps(self.next_rows), maxlen=1)
         self.on_loop = np.bincount(beyond.drop_null().to_numpy(), minlength=len(block)) > 0
 
     def passed_down(self, values: np.ndarray, combine: np.ufunc) -> np.ndarray:
         totals = values.copy()
-        for sources, receivers in self.steps:
+        for ahead, _ in pairwise(_jumps(self.next_rows)):
+            sources, receivers = _row_pairs(ahead)
             combine.at(totals, receivers, totals[sources])
         return totals
 
     def greatest_upstream(self, values: pa.ChunkedArray) -> pa.ChunkedArray:
         """Ranks are passed down in place of the values, which may be of any type and may be null."""
-        ascending = pc.array_sort_indices(values, null_placement="at_start").to_numpy()
-        return values.take(ascending[self.passed_down(np.argsort(ascending), np.maximum)])
+        ascending = pc.array_sort_indices(values, null_placement="at_start").to_numpy().astype(np.int32)
+        return values.take(ascending[self.passed_down(np.argsort(ascending).astype(np.int32), np.maximum)])
+
+
+def _next_rows(block: pa.Table) -> pa.Array:
+    """The row of each row's target, or null if that is not in the block."""
+    rows = pa.nulls(len(block), pa.int32())
+    for start in range(0, len(block), _NODES_PER_LOOKUP):
+        found = pc.index_in(block["target"], block["node"].slice(start, _NODES_PER_LOOKUP)).combine_chunks()
+        rows = pc.coalesce(rows, pc.add(found, pa.scalar(start, pa.int32())))
+    return rows
+
+
+def _row_pairs(ahead: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A mask of the rows from which a jump starts, and the rows on which they land."""
+    return ahead.is_valid().to_numpy(zero_copy_only=False), ahead.drop_null().to_numpy()
 
 
-def _jumps(block: pa.Table) -> list[pa.Array]:
+def _jumps(ahead: pa.Array) -> Iterator[pa.Array]:
     """The rows that lie 1, 2, 4, ... links ahead of each row, or null. The last jump only ever lands on a loop."""
-    jumps = [pc.index_in(block["target"], block["node"]).combine_chunks()]
-    while True:
-        jumps.append(jumps[-1].take(jumps[-1]))
+    yield ahead
+    for doublings in count(1):
+        ended, ahead = ahead.null_count, ahead.take(ahead)
+        yield ahead
         # Once no further path ends, the others run into loops, and none of them has more nodes than they number.
-        only_loops_remain = jumps[-1].null_count == jumps[-2].null_count
-        if only_loops_remain and 2 ** (len(jumps) - 1) >= len(block) - jumps[-1].null_count:
-            return jumps
+        if ahead.null_count == ended and 2**doublings >= len(ahead) - ended:
+            return
