Gather the inverted lists of near_copies in one shuffle

Symptom: near_copies shuffled 7.5 times the bytes for five times the documents.
Evidence: Sketch values were shuffled to be counted, and shuffled again to meet their counts once those outgrew a broadcast: 23 MB at 0.10 GB of documents, 281 MB at 0.51 GB. Texts that only share a stock phrase were then paired too.
Fix: Measure each list in the shuffle that gathers it, and keep only the texts that share enough to have a partner. A bounded set of values known to have long lists bypasses that shuffle, so boilerplate does not pile up in one task. The links do not depend on that set.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 547 -> 536 s, shuffle 0.85 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 2.22 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 2624 -> 1992 s, shuffle 12.64 -> 9.35 GB, spill 2.33 -> 0.00 GB, read 20.92 -> 21.06 GB, longest task 28 -> 32 s, peak JVM execution memory of a task 705 -> 302 MB; with hot keys, at 0.6 GB of input CPU 487 -> 576 s, shuffle 0.62 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.13 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 340 -> 340 MB.

@@ -29,8 +29,14 @@ from weirworks.llm.shingles import bottom_sketches, first_linked
 from weirworks.operators.components import connected_components
 from weirworks.operators.frames import union_all
 from weirworks.operators.joins import lookup
+from weirworks.operators.ordering import top_k
 from weirworks.storage import materialize, materialize_measured
 
+# This share of the texts shows the lists that are over some fifty times the length of a short one.
+HOT_PROBE_SHARE = 0.02
+# So many hot values are broadcast at most. Any further one holds about a hundred-thousandth of the entries, or less.
+MAX_HOT_VALUES = 100_000
+
 
 @dataclass(frozen=True)
 class NearCopySettings:
@@ -133,21 +139,42 @@ def _suspects(documents: DataFrame, sketches: DataFrame, settings: NearCopySetti
 
 
 def _shared_values(sketches: DataFrame, settings: NearCopySettings) -> DataFrame:
-    """The inverted lists with more than one entry: `value`, `length`, `doc_id` and the overlap that text has `needed`.
+    """The inverted lists with more than one entry: `value`, `is_long`, `doc_id` and the overlap that text has `needed`.
 
-    That is how many short lists it must share with a similar text even if they share all of its long ones.
+    That is how many short lists it must share with a similar text even if they share all of its long ones. A text that
+    is in fewer than that has no partner and is left out. The lists are measured in the one shuffle that gathers them,
+    and those that are known to be long are never gathered.
     """
     entries = sketches.select("doc_id", F.size("hashes").alias("retained"), F.explode("hashes").alias("value"))
-    lengths = entries.groupBy("value").agg(F.count("*").alias("length")).where("length > 1")
-    in_long_lists = F.count_if(F.col("length") > settings.short_list).over(Window.partitionBy("doc_id"))
-    needed = F.ceil(F.col("retained") * settings.least_estimate) - in_long_lists
-    return materialize(lookup(entries, stored_for_join(lengths), "value", "inner").withColumn("needed", needed))
+    hot = F.broadcast(_hot_values(sketches, settings))
+    length = F.count("*").over(Window.partitionBy("value"))
+    measured = entries.join(hot, "value", "left_anti").withColumn("length", length).where("length > 1")
+    shared = union_all(
+        [
+            measured.withColumn("is_long", F.col("length") > settings.short_list).drop("length"),
+            entries.join(hot, "value", "left_semi").withColumn("is_long", F.lit(True)),
+        ]
+    )
+    own = Window.partitionBy("doc_id")
+    needed = F.ceil(F.col("retained") * settings.least_estimate) - F.count_if("is_long").over(own)
+    counted = shared.withColumns({"needed": needed, "in_short_lists": F.count_if(~F.col("is_long")).over(own)})
+    return materialize(counted.where("in_short_lists >= needed").select("value", "is_long", "doc_id", "needed"))
+
+
+def _hot_values(sketches: DataFrame, settings: NearCopySettings) -> DataFrame:
+    """The commonest values whose lists are long within a small share of the texts, and so certainly among all.
+
+    They only keep the tasks even: a long list that is not among them is found when the lists are measured.
+    """
+    values = sketches.sample(HOT_PROBE_SHARE, seed=0).select(F.explode("hashes").alias("value"))
+    long_lists = values.groupBy("value").count().where(F.col("count") > settings.short_list)
+    return materialize(top_k(long_lists, "count", MAX_HOT_VALUES, ties=["value"]).select("value"))
 
 
 def _likely_pairs(listed: DataFrame, sketches: DataFrame, settings: NearCopySettings) -> DataFrame:
     """The texts `x` and `y` that overlap enough in short lists and whose union's sketch then lies mostly in both."""
     pairs = (
-        _pairs_within(listed.where(F.col("length") <= settings.short_list), "needed")
+        _pairs_within(listed.where("NOT is_long"), "needed")
         .groupBy(F.col("x.doc_id").alias("x_id"), F.col("y.doc_id").alias("y_id"))
         .agg(F.expr("count(*) >= min(greatest(x.needed, y.needed)) AS overlaps_enough"))
         .where("overlaps_enough")
