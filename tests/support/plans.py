@@ -25,6 +25,6 @@ def written_plans() -> Iterator[list[str]]:
         yield plans
 
 
-def shuffle_keys(plan: str) -> list[str]:
-    """The first key of each shuffle in a plan."""
-    return re.findall(r"Arguments: hashpartitioning\((\w+)", plan)
+def shuffle_keys(plan: str, carrying: str = r"\w+") -> list[str]:
+    """The first key of each shuffle in a plan, or of those that move the column `carrying`."""
+    return re.findall(rf"\b{carrying}#.*\nArguments: hashpartitioning\((\w+)", plan)

Shuffle the suspects' texts twice, not four times, in near_copies

Symptom: The bytes of text that near_copies moved grew twice as fast as the corpus.
Evidence: At 0.51 GB of documents, the same 68 MB of suspects' texts went through four shuffles: to drop repeated rows, to join their circles, to form blocks, and to join again for the few circles that need a second comparison. At 0.10 GB there were two of 14 MB.
Fix: Drop repeats only among rows that share an id, and let the texts of divided circles travel with the first comparison's result, so the second needs no join to all texts.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 547 -> 536 s, shuffle 0.85 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 2.22 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 2624 -> 1992 s, shuffle 12.64 -> 9.35 GB, spill 2.33 -> 0.00 GB, read 20.92 -> 21.06 GB, longest task 28 -> 32 s, peak JVM execution memory of a task 705 -> 302 MB; with hot keys, at 0.6 GB of input CPU 487 -> 576 s, shuffle 0.62 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.13 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 340 -> 340 MB.

@@ -28,7 +28,7 @@ from weirworks.llm.columns import stored_for_join, text_or_empty
 from weirworks.llm.shingles import bottom_sketches, first_linked
 from weirworks.operators.components import connected_components
 from weirworks.operators.frames import union_all
-from weirworks.operators.joins import lookup
+from weirworks.operators.joins import flag_known, lookup
 from weirworks.operators.ordering import top_k
 from weirworks.storage import materialize, materialize_measured
 
@@ -117,20 +117,26 @@ def _dropped(documents: DataFrame, sketched: DataFrame, settings: NearCopySettin
     firsts = sketches.where("copies > 1").selectExpr("digest", "doc_id AS a")
     copies = lookup(linkable.selectExpr("doc_id AS b", "digest"), firsts, "digest", "inner").select("a", "b")
 
-    links = _confirmed_links(*_suspects(documents, sketches, settings), settings)
+    repeated_ids = sketched.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    links = _confirmed_links(*_suspects(documents, sketches, repeated_ids, settings), settings)
     components = connected_components(materialize(links.union(copies).where("a != b").distinct()))
     return stored_for_join(components.where("node != component").toDF("doc_id", "component_id"))
 
 
-def _suspects(documents: DataFrame, sketches: DataFrame, settings: NearCopySettings) -> tuple[DataFrame, DataFrame]:
+def _suspects(
+    documents: DataFrame, sketches: DataFrame, repeated_ids: DataFrame, settings: NearCopySettings
+) -> tuple[DataFrame, DataFrame]:
     """The circles of texts that may be linked, and those texts, which are read from `documents` only once."""
     listed = _shared_values(sketches, settings)
     pairs = materialize(_likely_pairs(listed, sketches, settings))
     crowded = listed.where("needed <= 0").selectExpr("doc_id", "true AS is_crowded")
     wanted = crowded.union(pairs.selectExpr("explode(array(x.doc_id, y.doc_id))", "false"))
-    wanted = stored_for_join(wanted.groupBy("doc_id").agg(F.max("is_crowded").alias("is_crowded")))
+    wanted = wanted.groupBy("doc_id").agg(F.max("is_crowded").alias("is_crowded"))
+    wanted = stored_for_join(flag_known(wanted, "doc_id", repeated_ids, "is_repeated"))
     texts = documents.select("doc_id", text_or_empty().alias("text"))
-    texts = materialize(lookup(texts, wanted, "doc_id", "inner").distinct())
+    texts = materialize(lookup(texts, wanted, "doc_id", "inner"))
+    # Only rows that share an id can be equal, so the other texts need no shuffle to lose their repeats.
+    texts = texts.where("NOT is_repeated").union(texts.where("is_repeated").distinct())
 
     rare = _rare_shingles(texts.where("is_crowded"), settings)
     crowds = rare.where(F.col("length") > settings.short_list).selectExpr("typical AS circle", "doc_id", "n_shingles")
@@ -240,11 +246,12 @@ def _confirmed_links(circles: DataFrame, texts: DataFrame, settings: NearCopySet
     sizes = circles.groupBy("circle").agg(_blocks_for(F.lit(True), settings).alias("blocks"))
     members = lookup(circles, sizes, "circle", "inner").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
     visits = members.where("blocks > 1").selectExpr("circle", "circle AS doc_id", "blocks", "block").distinct()
-    found = _compared(union_all([members, visits]), texts, settings)
+    filled = union_all([members, visits]).join(texts.select("doc_id", "text"), "doc_id")
+    found = _compared(filled, settings, keep_divided_texts=True)
     found, measured = materialize_measured(found, loose=F.expr("count_if(is_loose AND blocks > 1)"))
     if measured["loose"]:
         divided = found.where("blocks > 1 AND n_shingles IS NOT NULL")
-        found = found.union(_compared(_block_pairs(divided, settings), texts, settings))
+        found = found.union(_compared(_block_pairs(divided, settings), settings))
     return found.selectExpr("a", "doc_id AS b")
 
 
@@ -255,7 +262,7 @@ def _block_pairs(members: DataFrame, settings: NearCopySettings) -> DataFrame:
         _blocks_for(~F.col("is_loose"), settings).alias("settled"),
     )
     return (
-        lookup(members, counts.where("loose > 0"), "circle", "inner")
+        lookup(members, stored_for_join(counts.where("loose > 0")), "circle", "inner")
         .selectExpr("*", "if(is_loose, 0, loose) + pmod(xxhash64(doc_id), if(is_loose, loose, settled)) AS own")
         .selectExpr("*", "explode(sequence(0, loose + if(is_loose, settled, 0) - 1)) AS other")
         .selectExpr("*", "greatest(own, other) * loose + least(own, other) AS block")
@@ -269,17 +276,22 @@ def _blocks_for(is_counted: Column, settings: NearCopySettings) -> Column:
     return F.ceil(F.sum(F.when(is_counted, load).otherwise(0)) / settings.block_shingles)
 
 
-def _compared(members: DataFrame, texts: DataFrame, settings: NearCopySettings) -> DataFrame:
-    """Give each member the least id `a` linked to it in its block. It `is_loose` unless linked to the typical text."""
+def _compared(members: DataFrame, settings: NearCopySettings, keep_divided_texts: bool = False) -> DataFrame:
+    """Give each member the least id `a` linked to it in its block. It `is_loose` unless linked to the typical text.
+
+    With `keep_divided_texts`, members of a circle of several blocks keep their `text`, so that they can be compared
+    again without another join to the texts of all suspects. Any other `text` becomes null.
+    """
 
     def compare(block: pa.Table) -> pa.Table:
         block = block.sort_by("doc_id")
         firsts = first_linked(block["text"].combine_chunks(), settings.shingle_words, settings.fraction)
         is_settled = np.isin(firsts, firsts[block["doc_id"].to_numpy() == block["circle"].to_numpy()])
-        found = block.drop_columns(["block", "text"]).append_column("a", block["doc_id"].take(firsts))
-        return found.append_column("is_loose", pa.array(~is_settled))
+        keeps_texts = keep_divided_texts and block["blocks"][0].as_py() > 1
+        texts = block["text"] if keeps_texts else pa.nulls(len(block), block["text"].type)
+        found = block.drop_columns(["block", "text"]).append_column("text", texts)
+        return found.append_column("a", block["doc_id"].take(firsts)).append_column("is_loose", pa.array(~is_settled))
 
-    members = members.select("circle", "block", "doc_id", "n_shingles", "blocks")
+    members = members.select("circle", "block", "doc_id", "n_shingles", "blocks", "text")
     layout = members.selectExpr("* EXCEPT (block)", "doc_id AS a", "false AS is_loose").schema.toNullable()
-    filled = members.join(texts.select("doc_id", "text"), "doc_id")
-    return filled.groupBy("circle", "block").applyInArrow(compare, layout)
+    return members.groupBy("circle", "block").applyInArrow(compare, layout)
