@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tests.support.plans import formatted_plan, shuffle_keys
 from tests.support.rows import as_dicts, assert_same_rows
 from tests.support.sessions import session_settings
+from weirworks import storage
 from weirworks.operators import joins, ordering
 from weirworks.operators.frames import small_frame
 
@@ -57,6 +59,35 @@ def test_row_numbers_have_no_gaps_across_files(skewed):
     assert_same_rows(ordering.add_row_index(skewed, "n").select("n"), [(n,) for n in range(4000)])
 
 
+def test_stored_rows_are_numbered_in_one_scan_just_as_by_counting(spark, tmp_path, monkeypatch):
+    folder = f"{tmp_path}/dams 100% é+#"
+    rows = spark.range(0, 3000, 1, 3).selectExpr("nullif(id DIV 2, 5) AS id", "elt(id % 2 + 1, 'a b/c', NULL) AS part")
+    options = {"parquet.block.size": "1024", "parquet.summary.metadata.level": "ALL"}
+    rows.write.options(**options).partitionBy("part").parquet(folder)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        numbered = ordering.number_stored_rows(spark.read.parquet(folder), "n")
+        plan = formatted_plan(numbered)
+        assert plan.count("ReadSchema") == 1 and not shuffle_keys(plan)
+        assert_same_rows(numbered.select("n"), spark.range(3000))
+        assert_same_rows(numbered.drop("n"), rows)
+        monkeypatch.setattr(storage, "MAX_FOOTER_FILES", 5)
+        counted = ordering.number_stored_rows(spark.read.parquet(folder), "n")
+        assert formatted_plan(counted).count("ReadSchema") == 2
+        assert_same_rows(numbered, counted)
+
+
+def test_files_without_rows_leave_no_gaps_in_the_numbers(spark, tmp_path):
+    def numbered() -> DataFrame:
+        return ordering.number_stored_rows(spark.read.schema("id bigint").parquet(str(tmp_path)), "n").select("n")
+
+    assert_same_rows(numbered(), [])
+    for size in (0, 5):
+        spark.range(size).write.mode("append").parquet(str(tmp_path))
+        assert_same_rows(numbered(), spark.range(size))
+    (tmp_path / "blank.parquet").touch()
+    assert_same_rows(numbered(), spark.range(5))
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
 def test_lookup_equals_a_plain_join(skewed, how):
     table = small_frame(skewed.sparkSession, [(7, "a"), (9, "b"), (9, "c"), (None, "d")], "key int, label string")

@@ -1,12 +1,14 @@
 """Row numbers, running totals and top-k lists that never sort a whole table or a whole group in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weirworks.operators.frames import small_frame
 from weirworks.operators.joins import lookup
-from weirworks.storage import materialize
+from weirworks.storage import footer_row_counts, materialize
 
 # Up to this many files, the table of first row numbers (some 200 bytes a file) is broadcast.
 MAX_BROADCAST_FILES = 100_000
@@ -50,23 +52,34 @@ def add_row_index(rows: DataFrame, name: str, order: Sequence[str] = ()) -> Data
 
 
 def number_stored_rows(scan: DataFrame, name: str, sorted_by: Sequence[str] = ()) -> DataFrame:
-    """Put a gapless row number from 0 in front of a Parquet scan, without shuffling its rows.
+    """Put a gapless row number from 0 in front of the scan of a whole Parquet table, without shuffling its rows.
 
     A row's number is its place in its file plus the rows of the files before it, so a retried task gives the same
-    numbers. If the table was written in the order `sorted_by`, the numbers follow that order. One task adds up
-    the files' counts, which are no more than the file listing that Spark holds anyway.
+    numbers. If the table was written in the order `sorted_by`, the numbers follow that order. Without an order, the
+    files' counts come from their footers where possible, and the table is scanned only once.
     """
     placed = scan.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    if not sorted_by and (counts := footer_row_counts(scan)):
+        files = sorted(counts)
+        starts = accumulate((counts[file] for file in files), initial=0)
+        offsets = small_frame(scan.sparkSession, zip(files, starts), "_file string, _start bigint").coalesce(1)
+    else:
+        offsets = _counted_offsets(placed, sorted_by)
+    if len(scan.inputFiles()) <= MAX_BROADCAST_FILES:
+        offsets = F.broadcast(offsets)
+    start = F.coalesce("_start", F.raise_error(F.concat(F.lit("No row count for the file "), "_file")))
+    numbered = placed.join(offsets, "_file", "left").select((start + F.col("_place")).alias(name), "*")
+    return numbered.drop("_file", "_start", "_place")
+
+
+def _counted_offsets(placed: DataFrame, sorted_by: Sequence[str]) -> DataFrame:
+    """Each file's first row number. One task adds up the counts, which are no more than Spark's own file listing."""
     sort_key = F.struct(*sorted_by) if sorted_by else F.lit(0)
     files = placed.groupBy("_file").agg(
         F.count("*").alias("rows"), F.min(sort_key).alias("least"), F.max(sort_key).alias("greatest")
     )
     so_far = F.sum("rows").over(Window.orderBy("least", "greatest", "_file"))
-    offsets = files.select("_file", (so_far - F.col("rows")).alias("_start"))
-    if len(scan.inputFiles()) <= MAX_BROADCAST_FILES:
-        offsets = F.broadcast(offsets)
-    numbered = placed.join(offsets, "_file").select((F.col("_start") + F.col("_place")).alias(name), "*")
-    return numbered.drop("_file", "_start", "_place")
+    return files.select("_file", (so_far - F.col("rows")).alias("_start"))
 
 
 def scan_groups(

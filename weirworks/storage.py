@@ -10,14 +10,20 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from weirworks.session import map_concurrently
+
 log = logging.getLogger(__name__)
 
+# Up to this many Parquet footers are read where the application runs. More files are better left to the executors.
+MAX_FOOTER_FILES = 1_000
+
 # Where a local session without a checkpoint folder remembers the temporary one that it uses instead.
 LOCAL_ROOT_SETTING = "spark.weirworks.localRoot"
 _local_root_lock = threading.Lock()
@@ -119,6 +125,34 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def footer_row_counts(scan: DataFrame) -> dict[str, int] | None:
+    """The rows in each file of a Parquet table, by `_metadata.file_path`, without reading any of them.
+
+    None if there are too many files or a footer is unreadable, so that the rows have to be counted by a scan.
+    """
+    spark = scan.sparkSession
+    # The listing includes Parquet's summary files, which a scan skips.
+    files = [file for file in scan.inputFiles() if not posixpath.basename(file).startswith("_")]
+    if len(files) > MAX_FOOTER_FILES:
+        return None
+    java, settings = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+    as_path, as_uri = getattr(java, "org.apache.hadoop.fs.Path"), getattr(java, "java.net.URI")
+    input_file = getattr(java, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath
+    options = getattr(java, "org.apache.parquet.HadoopReadOptions").builder
+    reader = getattr(java, "org.apache.parquet.hadoop.ParquetFileReader")
+
+    def count(file: str) -> tuple[str, int]:
+        # Parsing the path a second time gives it the spelling that it has in `_metadata`.
+        path = as_path(as_path(as_uri(file)).toString())
+        with closing(reader(input_file(path, settings), options(settings, path).build())) as footer:
+            return path.toUri().toString(), footer.getRecordCount()
+
+    try:
+        return dict(map_concurrently(spark, count, files))
+    except Py4JJavaError:
+        return None
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file, such as a manifest or a marker."""
     file_system, path = _resolve(spark, location)
