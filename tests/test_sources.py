@@ -1,15 +1,17 @@
 """Layers, CSV folders, replaceable tables and shared storage."""
 
+import re
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from tests.support.plans import formatted_plan
 from tests.support.rows import assert_same_rows, file_times
 from tests.support.sessions import session_settings
 from weirworks.operators.frames import small_frame
-from weirworks.sources.csv_files import read_csv, write_csv
+from weirworks.sources.csv_files import infer_types, read_csv, write_csv
 from weirworks.sources.layers import LayeredDataset
 from weirworks.sources.parquet import write_parquet
 from weirworks.sources.partitioned import PartitionedTable
@@ -51,6 +53,30 @@ def test_inferred_types_lose_nothing(spark, tmp_path):
     assert_same_rows(table, rows)
 
 
+def test_types_on_either_side_of_every_border(spark):
+    texts = {
+        "bigint": ["0", "-7", "9" * 15, "-" + "9" * 15, "9" * 16, str(2**63 - 1), str(-(2**63))],
+        "double": ["-0.0", "007.50", "9" * 15 + ".0", f"{2**53}.00", f"{2**53 + 1}.5", "1e5", "-1.5E-7"],
+        "string": ["-0", "00", "+1", "1.", ".5", " 1", "1\n", "", "@", "A1", "é", "9" * 16 + ".0", str(2**63), None],
+    }
+    cases = [(text, text, kind) for kind, some in texts.items() for text in some]
+    cases += [(text, "1.5", "double") for text in ("Infinity", "-Infinity", "9" * 15, str(2**53), None)]
+    cases += [("9" * 16, "1.5", "string"), ("Infinity", "1", "string"), ("Infinite", "1.5", "string")]
+    *rows, kinds = zip(*cases)
+    table = small_frame(spark, rows, ", ".join(f"case_{number} string" for number in range(len(cases))))
+    assert tuple(kind for _, kind in infer_types(table).dtypes) == kinds
+    assert infer_types(table.select("case_0").limit(0)).dtypes == [("case_0", "string")]
+
+
+def test_words_and_short_numbers_are_typed_with_one_match_at_most(spark, monkeypatch):
+    texts, plans = small_frame(spark, [("1.5",)], "size string"), []
+    monkeypatch.setattr(type(texts), "first", lambda found: plans.append(formatted_plan(found)) or found.head())
+    assert infer_types(texts).dtypes == [("size", "double")]
+    first_match = re.search(r"RLIKE\(\S+, \\A(\S+)\\z\)", plans[0])
+    assert ">= A" in plans[0][: first_match.start()]
+    assert all(re.fullmatch(first_match[1], number) for number in ("0", "-12", "12.0", "0.25"))
+
+
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     awkward = ["a", '"', ",", "\n", "\r", "\\", " ", "#", "\0", "\N{BYTE ORDER MARK}"]
     texts = ["".join(chars) for length in range(1, 5) for chars in product(awkward, repeat=length)]

@@ -29,6 +29,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _DECIMAL = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+# A whole part of up to 15 digits is always exact in a double.
+_SHORT_NUMBER = r"(?:-?[0-9]{1,15}+\.[0-9]++|-?[1-9][0-9]{0,14}+|0)"
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
@@ -91,8 +93,11 @@ def infer_types(texts: DataFrame) -> DataFrame:
     def spelled(text: str) -> Column:
         whole = f"try_cast(substring_index({text}, '.', 1) AS bigint)"
         is_exact = f"{whole} BETWEEN -{_EXACT_IN_DOUBLE} AND {_EXACT_IN_DOUBLE}"
+        # Nearly all fields are words or short numbers, so those are settled first, with one match at most.
         return F.expr(rf"""
             CASE WHEN {text} IS NULL THEN 0
+                WHEN {text} >= 'A' AND {text} != 'Infinity' THEN {_TEXT}
+                WHEN {text} RLIKE r'\A{_SHORT_NUMBER}\z' THEN if(contains({text}, '.'), {_FRACTION}, {_WHOLE})
                 WHEN {text} RLIKE r'\A(?:0|-?[1-9][0-9]*)\z'
                     THEN CASE WHEN {is_exact} THEN {_WHOLE} WHEN {whole} IS NULL THEN {_TEXT} ELSE {_LONG_WHOLE} END
                 WHEN {text} RLIKE r'\A-?[0-9]+\.0+\z' THEN if({is_exact}, {_FRACTION}, {_TEXT})
