@@ -8,11 +8,12 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.support.deliveries import read_csv_text, read_workbook, workbook
+from tests.support.plans import formatted_plan
 from tests.support.rows import as_dicts, assert_same_rows, file_times, raw_rows, stored_rows, write_tables
 from tests.support.shapes import well_known_text
 from weirworks.plans.dams.flagship import largest_dams
 from weirworks.plans.ingest import exports
-from weirworks.plans.ingest.database import build_db_from_csv, create_table_as, load_csv_exports
+from weirworks.plans.ingest.database import build_db_from_csv, create_table_as, filled_cell_counts, load_csv_exports
 from weirworks.plans.ingest.manifest import DatasetSpec, layer_manifest
 from weirworks.plans.ingest.refresh import IngestRun, ingest, ingest_report, overnight_ingest
 from weirworks.sources.catalog import Database
@@ -175,6 +176,23 @@ def test_build_db_from_csv(spark, data_dir, tmp_path):
         load_csv_exports(f"{tmp_path}/csv", database)
 
 
+def test_loaded_tables_are_only_scanned_for_their_counts_if_rows_are_missing(spark, tmp_path):
+    records = {"odd": '0,7,a\n0,7,a\n1,,\n2,,"b\nc"\n3,8,""\n', "bare": ""}
+    for name, text in records.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "part.csv").write_text(f"{exports.ROW_INDEX},id,name\n{text}")
+    database = Database.open(spark, f"{tmp_path}/database")
+    loaded = load_csv_exports(str(tmp_path), database, list(records))
+    report = filled_cell_counts(database, loaded)
+    assert "Scan parquet" not in formatted_plan(report)
+    assert_same_rows(report, [("odd", 5, 6), ("bare", 0, 0)])
+    assert_same_rows(report, filled_cell_counts(database))
+
+    database.create_table("other", spark.range(3))
+    spark.sql(f"INSERT OVERWRITE {database.name}.odd VALUES (0, 7, NULL)")
+    assert_same_rows(filled_cell_counts(database, loaded), [("odd", 1, 1), ("bare", 0, 0), ("other", 3, 3)])
+
+
 def test_creating_a_table_twice_leaves_the_first(spark, odd_dir, sample_dir):
     database = Database.open(spark)
     rows = create_table_as(spark, odd_dir, database=database.name).count()

@@ -1,8 +1,9 @@
 """Loading tables into the database, and the checks that show what arrived."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from weirworks.operators.frames import small_frame, union_labelled
@@ -16,28 +17,45 @@ from weirworks.sources.catalog import Database, count_table_rows, describe_table
 from weirworks.sources.csv_files import read_csv
 from weirworks.sources.deliveries import without_origin
 from weirworks.sources.parquet import write_parquet
-from weirworks.storage import output_folder
+from weirworks.storage import footer_row_counts, output_folder
 
 
-def load_csv_exports(csv_folder: str, database: Database, tables: Sequence[str] = TABLES) -> None:
-    """Create a table with inferred types from each export `<csv_folder>/<table>`. If any exists, create none."""
+class CellCounts(NamedTuple):
+    """A table's rows and non-null data cells."""
+
+    row_count: int
+    filled_cells: int
+
+
+def load_csv_exports(csv_folder: str, database: Database, tables: Sequence[str] = TABLES) -> dict[str, CellCounts]:
+    """Create a table with inferred types from each export `<csv_folder>/<table>`. If any exists, create none.
+
+    Return the counts of what went into each table, taken from the parsed and typed rows while they are written.
+    """
     if taken := sorted(set(tables) & set(database.table_names())):
         raise ValueError(f"The database {database.name} already has these tables: {', '.join(taken)}")
 
-    def load(table: str) -> None:
-        database.create_table(table, read_csv(database.spark, f"{csv_folder}/{table}", line_end="\n"))
+    def load(table: str) -> tuple[str, CellCounts]:
+        rows, written = read_csv(database.spark, f"{csv_folder}/{table}", line_end="\n"), Observation()
+        database.create_table(table, rows.observe(written, *_cell_counts(rows)))
+        return table, CellCounts(**written.get)
 
-    map_concurrently(database.spark, load, tables)
+    return dict(map_concurrently(database.spark, load, tables))
 
 
-def filled_cell_counts(database: Database) -> DataFrame:
-    """The rows and non-null data cells of every table, which a damaged load would change."""
+def filled_cell_counts(database: Database, loaded: Mapping[str, CellCounts] | None = None) -> DataFrame:
+    """The rows and non-null data cells of every table, which a damaged load would change.
 
-    def count(table: DataFrame) -> DataFrame:
-        filled = F.aggregate(filled_counts(without_origin(table).drop(ROW_INDEX)), F.expr("0L"), lambda a, b: a + b)
-        return table.agg(F.count("*").alias("row_count"), filled.alias("filled_cells"))
+    A table that was just `loaded` is not scanned again if its stored files' footers confirm that all rows arrived.
+    """
+
+    def count(name: str) -> DataFrame:
+        table, written = database.table(name), (loaded or {}).get(name)
+        if written and (stored := footer_row_counts(table)) and sum(stored.values()) == written.row_count:
+            return small_frame(database.spark, [written], "row_count bigint, filled_cells bigint")
+        return table.agg(*_cell_counts(table))
 
-    return union_labelled({name: count(database.table(name)) for name in database.table_names()}, "table_name")
+    return union_labelled({name: count(name) for name in database.table_names()}, "table_name")
 
 
 def build_db_from_csv(
@@ -50,10 +68,10 @@ def build_db_from_csv(
     folder = output_folder(spark, out_dir, "build_db_from_csv")
     export_csv(spark, planned_manifest(data_dir), f"{folder}/csv")
     target = Database.open(spark, f"{folder}/database", database)
-    load_csv_exports(f"{folder}/csv", target)
+    loaded = load_csv_exports(f"{folder}/csv", target)
     checks = spot_checks(spark, target.tables(["gdw", "ffr"]))
     map_concurrently(spark, lambda name: write_parquet(checks[name], f"{folder}/checks/{name}"), checks)
-    return filled_cell_counts(target)
+    return filled_cell_counts(target, loaded)
 
 
 def describe_table(
@@ -100,6 +118,12 @@ def replace_table(
     return load_database(spark, [_layer_spec(data_dir, table)], folder, database).table(table)
 
 
+def _cell_counts(table: DataFrame) -> list[Column]:
+    """Aggregates: the fields of `CellCounts`."""
+    filled = F.aggregate(filled_counts(without_origin(table).drop(ROW_INDEX)), F.expr("0L"), lambda a, b: a + b)
+    return [F.count("*").alias("row_count"), filled.alias("filled_cells")]
+
+
 def _layer_spec(data_dir: str, table: str) -> DatasetSpec:
     return {spec.table: spec for spec in layer_manifest(data_dir)}[table]
 
